@@ -1,26 +1,24 @@
-"""Strict splitting of one-line RFC 4180 records.
+"""Strict checking and splitting of one-line RFC 4180 records.
 
 Spark's own CSV reader repairs misplaced quotes, accepts numbers such as `1e3` and knows only one
-word for null. Validation needs to see those faults, so lines are split by a regular expression.
+word for null. Validation needs to see those faults, so records are matched by regular expressions.
+Their quantifiers are possessive, which keeps matching linear and off the stack for any length.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import constant
-
 # The spellings of a missing value.
 NULL_WORDS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 # The accepted form of each numeric type, narrowest first. Eighteen digits always fit a bigint.
-NUMBER_FORMS = {
-    "bigint": r"\A-?[0-9]{1,18}\z",
-    "double": r"\A-?[0-9]{1,18}(?:\.[0-9]+)?\z",
-}
+NUMBER_FORMS = {"bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+(?:\.[0-9]++)?"}
 
-# One field and its comma, starting where the last one ended. The quantifiers are possessive, which
-# keeps matching linear and off the stack however long a field is.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_BARE_TEXT = r'[^",]*+'
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -28,27 +26,31 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def split_record(record: Column) -> Column:
-    """The record's fields, quotes included, as far as its quoting is right."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+def has_fields(record: Column, types: Sequence[str]) -> Column:
+    """Whether the record is rightly quoted and holds a value of each type in turn, or a null."""
+    return record.rlike(rf"\A{','.join(map(_field_pattern, types))}\z")
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of a rightly quoted record, without their enclosing quotes."""
+    field = rf'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(field), 1)
 
 
-def is_well_formed(record: Column, fields: Column, count: int) -> Column:
-    """Whether splitting gave `count` fields and left nothing of the record over."""
-    return (F.size(fields) == count) & (F.array_join(fields, ",") == record)
+def field_value(field: Column, data_type: str) -> Column:
+    """What a split field of a known type stands for."""
+    if data_type == "string":
+        return F.when(~field.isin(*NULL_WORDS), F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(~field.isin(*NULL_WORDS), field.cast(data_type))
 
 
-def field_text(field: Column) -> Column:
-    """What a field says once its quotes are undone; null for a missing value."""
-    spellings = [*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS)]
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(F.array_contains(constant(spellings, "array<string>"), field), F.lit(None))
-        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+def is_number(field: Column, data_type: str) -> Column:
+    """Whether a split field is a number of the given type."""
+    return field.rlike(rf"\A{NUMBER_FORMS[data_type]}\z")
 
 
-def reads_as(text: Column, data_type: str) -> Column:
-    """Whether the text is missing or a number of the given type."""
-    return text.isNull() | text.rlike(NUMBER_FORMS[data_type])
+def _field_pattern(data_type: str) -> str:
+    if data_type == "string":
+        return f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+    value = "|".join([NUMBER_FORMS[data_type], *map(re.escape, NULL_WORDS)])
+    return f'(?:{value}|"(?:{value})")'

@@ -28,8 +28,8 @@ from foldwise.sources.folders import materialize
 
 Batch = TypeVar("Batch")
 
-# The most patterns times indicators in one block: 128 MB as a dense matrix of doubles.
-BLOCK_ENTRIES = 2**24
+# The most patterns times codes in a broadcast block: 256 MB as a dense matrix of doubles.
+BLOCK_ENTRIES = 2**25
 
 # The most patterns that a task of a partitioned table works on at once.
 BLOCK_ROWS = 10_000
@@ -186,7 +186,7 @@ class BroadcastTable:
         self.block_rows = size
         self._spark = patterns.sparkSession
         self.parallel_batches = self._spark.sparkContext.defaultParallelism
-        ordered = patterns.orderBy(*patterns.columns).limit(size).toArrow()
+        ordered = patterns.orderBy(CODES, "negatives", "positives").limit(size).toArrow()
         self._batch = self._spark.sparkContext.broadcast(ordered.combine_chunks().to_batches()[0])
 
     def run(self, work: Work, batches: Sequence[Batch], schema: pa.Schema) -> DataFrame:

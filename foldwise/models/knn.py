@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import constant
@@ -11,13 +12,32 @@ from foldwise.models.base import Classifier, Fit, Model, first_fit, require
 from foldwise.models.training_set import FOLD, TrainingSet
 from foldwise.operators.encoding import CODES, OneHotEncoder
 from foldwise.operators.joins import lookup_join
-from foldwise.operators.neighbours import nearest_by_fold
+from foldwise.operators.neighbours import PatternIndex
 
 # Vote totals this close are a tie, which goes to class 0.
 TIE_MARGIN = 1e-9
 
 _SETTINGS_TYPE = "array<struct<metric: string, n_neighbors: int, weights: string, held_out: int>>"
 
+# An index holds at least this many neighbours, so that a search and its winner use the same one.
+_SHARED_NEIGHBOURS = 17
+
+_DISTANCE = "if(fit.metric = 'manhattan', voter.distance, sqrt(voter.distance))"
+
+# Voters come nearest first, so the tally knows by then whether any was at distance 0.
+_WEIGHT = f"""CASE WHEN fit.weights = 'uniform' OR voter.distance = 0 THEN 1D
+                   WHEN tally.exact THEN 0D ELSE 1 / {_DISTANCE} END"""
+
+_TALLIES = f"""
+transform(fits, fit -> aggregate(
+    slice(filter(neighbours, neighbour -> neighbour.fold <> fit.held_out), 1, fit.n_neighbors),
+    struct(0D AS ayes, 0D AS noes, double(NULL) AS farthest, false AS exact),
+    (tally, voter) -> struct(
+        tally.ayes + if(voter.label = 1, {_WEIGHT}, 0) AS ayes,
+        tally.noes + if(voter.label = 0, {_WEIGHT}, 0) AS noes,
+        {_DISTANCE} AS farthest,
+        tally.exact OR voter.distance = 0 AS exact)))"""
+
 
 @dataclass(frozen=True)
 class NearestNeighbours(Classifier):
@@ -43,16 +63,17 @@ class NearestNeighbours(Classifier):
         rows = training.rows.select(
             F.col(training.id_col).alias("id"), F.col(training.label_col).alias("label"), FOLD, CODES
         )
-        return NeighbourModel(training.encoder, rows, training.n_folds, fits)
+        k = max(_SHARED_NEIGHBOURS, *(fit.classifier.n_neighbors for fit in fits))
+        build = partial(PatternIndex, rows, training.encoder, training.n_folds, k)
+        return NeighbourModel(training.encoder, training.shared(("neighbours", k), build), fits)
 
 
 @dataclass(frozen=True)
 class NeighbourModel(Model):
-    """The training rows themselves. One search for the largest count serves all fits."""
+    """An index of the training rows. One search for the largest count serves all fits."""
 
     encoder: OneHotEncoder
-    rows: DataFrame
-    n_folds: int
+    index: PatternIndex
     fits: Sequence[Fit]
 
     def predict(self, encoded: DataFrame) -> DataFrame:
@@ -63,34 +84,15 @@ class NeighbourModel(Model):
 
     def votes(self, encoded: DataFrame) -> DataFrame:
         """The arrays of `predict` for each distinct `codes`, and the farthest voters' distances."""
-        most = max(fit.classifier.n_neighbors for fit in self.fits)
         settings = [{**asdict(fit.classifier), "held_out": fit.held_out} for fit in self.fits]
-        votes = F.transform(constant(settings, _SETTINGS_TYPE), _vote).alias("votes")
-        nearest = nearest_by_fold(self.rows, encoded, self.encoder, self.n_folds, most)
-        return nearest.select(CODES, votes).select(
-            CODES,
-            F.transform("votes", lambda v: F.try_divide(v.yes, v.yes + v.no)).alias("probabilities"),
-            F.transform("votes", lambda v: (v.yes - v.no > TIE_MARGIN).cast("long")).alias("classes"),
-            F.transform("votes", lambda v: v.farthest).alias("last_distances"),
-        )
-
-
-def _vote(fit: Column) -> Column:
-    """The totals for (`yes`) and against (`no`) class 1 under one fit, and the `farthest` voter."""
-    allowed = F.filter("neighbours", lambda neighbour: neighbour.fold != fit.held_out)
-
-    def tally(yes: Column, no: Column, farthest: Column, exact: Column) -> Column:
-        return F.struct(yes.alias("yes"), no.alias("no"), farthest.alias("farthest"), exact.alias("exact"))
-
-    def add(so_far: Column, voter: Column) -> Column:
-        distance = F.when(fit.metric == "manhattan", voter.distance).otherwise(F.sqrt(voter.distance))
-        weight = (
-            F.when((fit.weights == "uniform") | (voter.distance == 0), 1.0)
-            .when(so_far.exact, 0.0)
-            .otherwise(1 / distance)
+        return (
+            self.index.nearest(encoded)
+            .withColumn("fits", constant(settings, _SETTINGS_TYPE))
+            .selectExpr(CODES, f"{_TALLIES} AS tallies")
+            .selectExpr(
+                CODES,
+                "transform(tallies, t -> try_divide(t.ayes, t.ayes + t.noes)) AS probabilities",
+                f"transform(tallies, t -> bigint(t.ayes - t.noes > {TIE_MARGIN})) AS classes",
+                "tallies.farthest AS last_distances",
+            )
         )
-        yes, no = so_far.yes + weight * voter.label, so_far.no + weight * (1 - voter.label)
-        return tally(yes, no, distance, so_far.exact | (voter.distance == 0))
-
-    nothing = tally(F.lit(0.0), F.lit(0.0), F.lit(None).cast("double"), F.lit(False))
-    return F.aggregate(F.slice(allowed, 1, fit.n_neighbors), nothing, add)

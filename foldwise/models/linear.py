@@ -31,8 +31,8 @@ class LinearModel(Model):
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         all_fits = constant([_by_code(weights) for weights in self.weights], "array<array<double>>")
-        scored = encoded.withColumn("_margins", F.transform(all_fits, self._margin))
-        return scored.select(
+        margins = F.expr(f"transform(_fits, _weights -> {self._margin()})")
+        return encoded.withColumn("_fits", all_fits).withColumn("_margins", margins).select(
             *encoded.columns,
             F.transform("_margins", sigmoid).alias("probabilities"),
             F.transform("_margins", self._class_of).alias("classes"),
@@ -40,12 +40,17 @@ class LinearModel(Model):
 
     def score_rows(self, encoded: DataFrame) -> DataFrame:
         """A plain projection: no join, no shuffle, and usable on a stream."""
-        margin = self._margin(constant(_by_code(self.weights[0]), "array<double>"))
-        return encoded.withColumns({"probability": sigmoid(margin), "predicted": self._class_of(margin)})
+        weights, margin = constant(_by_code(self.weights[0]), "array<double>"), F.col("_margin")
+        scored = encoded.withColumn("_weights", weights).withColumn("_margin", F.expr(self._margin()))
+        return scored.select(
+            *encoded.columns,
+            sigmoid(margin).alias("probability"),
+            self._class_of(margin).alias("predicted"),
+        )
 
-    def _margin(self, by_code: Column) -> Column:
-        terms = (by_code[F.col(CODES)[at]] for at in range(len(self.encoder.columns)))
-        return row_sum(terms) + F.element_at(by_code, -1)
+    def _margin(self) -> str:
+        terms = [f"_weights[{CODES}[{at}]]" for at in range(len(self.encoder.columns))]
+        return " + ".join([*terms, "element_at(_weights, -1)"])
 
     def _class_of(self, margin: Column) -> Column:
         return (margin > self.threshold).cast("long")

@@ -6,9 +6,10 @@ is lost, and a search of thousands of fits reads the raw rows once.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from threading import Lock
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from foldwise.operators.folds import N_FOLDS
 from foldwise.operators.projection import require_columns
 from foldwise.sources.folders import materialize
 
+T = TypeVar("T")
+
 FOLD = "fold"
 COUNTS = ("negatives", "positives")
 
@@ -39,6 +42,8 @@ class TrainingSet:
     label_col: str
     n_folds: int = N_FOLDS
     block_entries: int = BLOCK_ENTRIES
+    _derived: dict = field(default_factory=dict, init=False, repr=False)
+    _locks: dict = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def one_hot(
@@ -94,17 +99,26 @@ class TrainingSet:
         patterns = materialize(_count_patterns(rows, [CODES], self.label_col, self.n_folds))
         return replace(self, rows=rows, patterns=patterns)
 
-    @cached_property
+    def shared(self, key: Hashable, build: Callable[[], T]) -> T:
+        """Something derived from this set, built only once however many fits and threads ask."""
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._derived:
+                self._derived[key] = build()
+            return self._derived[key]
+
+    @property
     def table(self) -> BroadcastTable | PartitionedTable:
         """The patterns laid out for iterative training, after a check of their size."""
+        return self.shared("table", self._lay_out)
+
+    def _lay_out(self) -> BroadcastTable | PartitionedTable:
         size = self.patterns.count()
-        width = max(self.encoder.n_codes, len(self.encoder.questions))
-        if size * width <= self.block_entries:
+        fullness = size * self.encoder.n_codes / self.block_entries
+        if fullness <= 1:
             return BroadcastTable(self.patterns, size)
         # A fixed layout makes seeded row sampling repeatable, also when a task is run again.
-        parts = math.ceil(size * width / self.block_entries)
-        laid_out = self.patterns.repartition(parts, CODES).sortWithinPartitions(CODES)
-        return PartitionedTable(materialize(laid_out))
+        laid_out = self.patterns.repartition(math.ceil(4 * fullness), CODES)
+        return PartitionedTable(materialize(laid_out.sortWithinPartitions(CODES)))
 
 
 def _labelled_rows(
@@ -116,17 +130,13 @@ def _labelled_rows(
 
 
 def _count_patterns(rows: DataFrame, keys: list[str], label_col: str, n_folds: int) -> DataFrame:
-    label, fold = F.col(label_col), F.col(FOLD)
-    fault = F.format_string(
-        f"Need a label of 0 or 1 and a fold below {n_folds}, not %s and %s", label, fold
-    )
-    cell = F.when(label.isin(0, 1) & fold.between(0, n_folds - 1), label * n_folds + fold)
-    counts = [F.count_if(F.col("cell") == number) for number in range(2 * n_folds)]
-    return (
-        rows.select(*keys, cell.otherwise(F.raise_error(fault)).alias("cell"))
-        .groupBy(*keys)
-        .agg(
-            F.array(*counts[:n_folds]).alias("negatives"),
-            F.array(*counts[n_folds:]).alias("positives"),
-        )
-    )
+    cell = f"""if(_label IN (0, 1) AND {FOLD} BETWEEN 0 AND {n_folds - 1}, 2 * {FOLD} + _label,
+        raise_error(printf('Need a label of 0 or 1 and a fold below {n_folds}, not %s and %s',
+                           _label, {FOLD})))"""
+
+    def per_fold(label: int) -> Column:
+        counts = ", ".join(f"count_if(_cell = {2 * fold + label})" for fold in range(n_folds))
+        return F.expr(f"array({counts})").alias(COUNTS[label])
+
+    cells = rows.withColumnRenamed(label_col, "_label").select(*keys, F.expr(cell).alias("_cell"))
+    return cells.groupBy(*keys).agg(per_fold(0), per_fold(1))

@@ -12,10 +12,9 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, NumericType, StringType
 
-from foldwise.functions.columns import constant
-from foldwise.functions.scores import row_sum
+from foldwise.functions.columns import constant, named, quoted
 from foldwise.operators.profile import quantile_edges
 from foldwise.operators.projection import present, require_columns
 from foldwise.sources.tables import collect_bounded, small_table
@@ -98,8 +97,7 @@ class OneHotEncoder:
 
         Numbers ascend as numbers and text by code point.
         """
-        require_columns(df, features)
-        seen = feature_values(df, features, keep=[]).dropna().distinct()
+        seen = feature_values(require_columns(df, features), features, keep=[]).dropna().distinct()
         rows = collect_bounded(seen, MAX_CATEGORIES, "categories to one-hot encode")
         fitted = []
         for column, name in features.items():
@@ -148,51 +146,38 @@ class OneHotEncoder:
         return small_table(spark, rows, "slot long, feature string, category string, indicator string")
 
     def encode(self, df: DataFrame) -> DataFrame:
-        codes, start, width = [], 0, self.width
-        for feature in self.features:
-            kept = len(feature.categories[self.drop_first :])
-            by_rank = [width] * (1 + self.drop_first) + list(range(start, start + kept))
-            codes.append(constant(by_rank, "array<int>")[_rank(df, feature)])
-            start += kept
-        return df.withColumn(CODES, F.array(*codes))
+        return df.withColumn(CODES, self._codes(self._ranks(df)))
 
-    def mark_unseen(self, df: DataFrame) -> DataFrame:
-        """Name each row's first null or unseen value in `refused_feature` and `refused_value`.
+    def encode_strict(self, df: DataFrame, fail: bool = False) -> DataFrame:
+        """As `encode`, but refuse rows with a null or unseen value.
 
-        Both are null for a row that the vocabulary covers. The check matters most with
-        `drop_first`, where an unseen value would pass for the dropped category.
+        That matters most with `drop_first`, where such a value would pass for the dropped category.
+        A refused row has null `codes` and names its first such value in `refused_feature` and
+        `refused_value`. With `fail`, it stops the job instead, with a message that names the value.
         """
-        unseen = [
-            F.when(
-                _rank(df, feature) == 0,
-                F.array(F.lit(feature.name), F.col(feature.column).cast("string")),
-            )
-            for feature in self.features
-        ]
-        first = F.coalesce(*unseen)
-        return df.withColumns({"refused_feature": first[0], "refused_value": first[1]})
-
-    def encode_or_fail(self, df: DataFrame) -> DataFrame:
-        """As `encode`, but a null or unseen value fails the job with a message that names it."""
-        message = F.format_string("Unseen value '%s' of %s", "refused_value", "refused_feature")
-        checked = F.when(F.col("refused_feature").isNull(), F.col(CODES))
-        marked = self.encode(self.mark_unseen(df))
-        return marked.select(*df.columns, checked.otherwise(F.raise_error(message)).alias(CODES))
-
-    def indicators(self) -> list[Column]:
-        """For each slot, whether an encoded row sets it."""
-        codes = [F.col(CODES)[position] for position in range(len(self.features))]
-        return [codes[position] == slot for slot, (position, _) in enumerate(self.slots)]
+        ranks, unseen = F.col("_ranks"), F.col("_unseen")
+        names = constant([feature.name for feature in self.features], "array<string>")
+        values = F.array(*(F.expr(f"string({quoted(column)})") for column in self.columns))
+        feature, value = (F.when(unseen > 0, F.element_at(each, unseen)) for each in (names, values))
+        codes = F.when(unseen == 0, self._codes([ranks[at] for at in range(len(self.features))]))
+        if fail:
+            message = F.format_string("Unseen value '%s' of %s", value, feature)
+            codes = codes.otherwise(F.raise_error(message))
+        return (
+            df.withColumn("_ranks", F.array(*self._ranks(df)))
+            .withColumn("_unseen", F.array_position(ranks, 0).cast("int"))
+            .withColumns({CODES: codes, "refused_feature": feature, "refused_value": value})
+            .drop("_ranks", "_unseen")
+        )
 
     def dense(self) -> Column:
         """An encoded row as an array of zeros and ones, ready for `array_to_vector`."""
-        return F.array(*(flag.cast("double") for flag in self.indicators())).cast("array<double>")
+        elements = ", ".join(f"double({is_set})" for is_set in self._indicators())
+        return F.expr(f"array({elements})").cast("array<double>")
 
     def unset_features(self) -> Column:
         """How many features of an encoded row set no indicator."""
-        width = self.width
-        positions = range(len(self.features))
-        return row_sum((F.col(CODES)[at] == width).cast("long") for at in positions)
+        return (F.size(CODES) - F.size(F.array_remove(CODES, self.width))).cast("long")
 
     def column_names(self) -> list[str]:
         """The indicator names, made fit to be the columns of one table.
@@ -213,8 +198,30 @@ class OneHotEncoder:
 
     def named_columns(self) -> list[Column]:
         """An encoded row as one 0/1 column per indicator."""
-        flags = zip(self.indicators(), self.column_names())
-        return [flag.cast("long").alias(name) for flag, name in flags]
+        flags = zip(self._indicators(), self.column_names())
+        return [F.expr(f"bigint({is_set}) AS {quoted(name)}") for is_set, name in flags]
+
+    def _ranks(self, df: DataFrame) -> list[Column]:
+        """The place of each value among its feature's categories, from 1; 0 if it has none."""
+        schema, ranks = require_columns(df, self.columns).schema, []
+        for column, _, texts in self.features:
+            categories = constant(list(texts), "array<string>")
+            if not isinstance(schema[column].dataType, StringType):
+                categories = categories.cast(ArrayType(schema[column].dataType))
+            ranks.append(F.coalesce(F.array_position(categories, named(column)), F.lit(0)))
+        return ranks
+
+    def _codes(self, ranks: list[Column]) -> Column:
+        codes, start, width = [], 0, self.width
+        for feature, rank in zip(self.features, ranks):
+            kept = len(feature.categories[self.drop_first :])
+            by_rank = [width] * (1 + self.drop_first) + list(range(start, start + kept))
+            codes.append(F.get(constant(by_rank, "array<int>"), rank))
+            start += kept
+        return F.array(*codes)
+
+    def _indicators(self) -> list[str]:
+        return [f"{CODES}[{position}] = {slot}" for slot, (position, _) in enumerate(self.slots)]
 
 
 @dataclass(frozen=True)
@@ -260,20 +267,12 @@ class ThresholdEncoder:
     def encode(self, df: DataFrame) -> DataFrame:
         codes = []
         for (name, edges), missing in zip(self.edges.items(), self._starts()):
-            value = present(df, name)
-            code = F.when(value.isNull(), missing)
-            for number, edge in enumerate(edges, start=1):
-                code = code.when(value <= edge, missing + number)
-            codes.append(code.otherwise(missing + len(edges) + 1))
+            value = quoted(name)
+            cases = [f"WHEN {value} IS NULL OR isnan({value}) THEN {missing}"]
+            for code, edge in enumerate(edges, start=missing + 1):
+                cases.append(f"WHEN {value} <= double('{edge}') THEN {code}")
+            codes.append(F.expr(f"CASE {' '.join(cases)} ELSE {missing + len(edges) + 1} END"))
         return df.withColumn(CODES, F.array(*codes))
 
     def _starts(self) -> list[int]:
         return list(accumulate((len(edges) + 2 for edges in self.edges.values()), initial=0))
-
-
-def _rank(df: DataFrame, feature: Feature) -> Column:
-    """The place of a row's value among the feature's categories, from 1; 0 if it has none."""
-    data_type = require_columns(df, [feature.column]).schema[feature.column].dataType
-    texts = constant(list(feature.categories), "array<string>")
-    categories = texts.cast(f"array<{data_type.simpleString()}>")
-    return F.coalesce(F.array_position(categories, F.col(feature.column)), F.lit(0))

@@ -6,12 +6,15 @@ and a row gets the same fold however the table is partitioned.
 
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Iterable
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import quoted
+
 N_FOLDS = 5
 
 # The first pass counts ids on a logarithmic scale with this many steps per factor of e. That needs
@@ -25,7 +28,7 @@ _PARTS = 16_384
 class _IdRange(NamedTuple):
     """`rows` rows of one class whose ids run from `low` to `high`."""
 
-    label: object
+    label: int
     low: int
     high: int
     rows: int
@@ -37,16 +40,17 @@ def stratified_fold(df: DataFrame, id_col: str, label_col: str, n_folds: int = N
     This equals `ntile(n_folds) - 1` over each class, a window that would push the whole table
     through two tasks. Only the first id of each fold is needed, and a few counting passes over two
     columns find those exactly: two for ids in the low millions, and at most six for any ids.
-    Ids must be unique whole numbers, and classes few.
+    Ids and labels must be whole numbers, the ids unique and the labels few.
     """
     if n_folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
-    row_id, label = F.col(id_col), F.col(label_col)
-    keys = df.select(label.alias("label"), row_id.cast("long").alias("id")).dropna()
-    fold = F.when(label.isNull() | row_id.isNull(), F.lit(None))
-    for (value, number), start in sorted(_fold_starts(keys, n_folds).items(), reverse=True):
-        fold = fold.when((label == value) & (row_id >= start), number)
-    return fold.otherwise(0).cast("long")
+    row_id, label = quoted(id_col), quoted(label_col)
+    keys = df.selectExpr(f"bigint({label}) AS label", f"bigint({row_id}) AS id").dropna()
+    cases = " ".join(
+        f"WHEN {label} = {value} AND {row_id} >= {start}L THEN {fold}L"
+        for (value, fold), start in sorted(_fold_starts(keys, n_folds).items(), reverse=True)
+    )
+    return F.expr(f"CASE WHEN {label} IS NULL OR {row_id} IS NULL THEN NULL {cases} ELSE 0L END")
 
 
 def shuffled_fold(id_col: str, seed: int, n_folds: int = N_FOLDS) -> Column:
@@ -63,10 +67,9 @@ def balanced_weight(df: DataFrame, label_col: str) -> Column:
     return F.when(label == 0, weights[0]).when(label == 1, weights[1]).cast("double")
 
 
-def _fold_starts(keys: DataFrame, n_folds: int) -> dict[tuple[object, int], int]:
+def _fold_starts(keys: DataFrame, n_folds: int) -> dict[tuple[int, int], int]:
     """The lowest id of every class and fold from 1 on, by narrowing a range around each."""
-    magnitude = F.log1p(F.abs(F.col("id").cast("double")))
-    coarse = _count_ranges(keys, F.col("label"), F.floor(F.signum("id") * magnitude * _LOG_STEPS))
+    coarse = _count_ranges(keys, "label", f"floor(signum(id) * log1p(abs(double(id))) * {_LOG_STEPS})")
     wanted = {}
     for label, ranges in coarse.items():
         rows = sum(part.rows for part in ranges)
@@ -94,25 +97,22 @@ def _narrow(ranges: list[_IdRange], rank: int) -> tuple[_IdRange, int]:
 
 def _subdivide(keys: DataFrame, ranges: list[_IdRange]) -> list[list[_IdRange]]:
     """Cut several disjoint ranges into parts in one pass. The filter reaches the scan."""
-    row_id = F.col("id")
-    in_any, place = F.lit(False), F.lit(None)
-    for number, (label, low, high, _) in enumerate(ranges):
-        inside = (F.col("label") == label) & row_id.between(low, high)
-        width = (high - low) // _PARTS + 1
-        part = F.expr(f"array({number}L, (id - {low}L) div {width}L)")
-        in_any, place = in_any | inside, F.when(inside, part).otherwise(place)
-    placed = keys.where(in_any).withColumn("place", place)
-    parts = _count_ranges(placed, F.col("place")[0], F.col("place")[1])
-    return [parts[number] for number in range(len(ranges))]
-
-
-def _count_ranges(keys: DataFrame, group: Column, bucket: Column) -> dict[object, list[_IdRange]]:
-    """Per group, the ascending id ranges made by a bounded, monotone `bucket` of the id."""
-    counts = keys.groupBy(group.alias("group"), "label", bucket).agg(
-        F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("rows")
-    )
-    columns = counts.select("group", *_IdRange._fields).toArrow().to_pydict()
+    inside = [f"(label = {label} AND id BETWEEN {low}L AND {high}L)" for label, low, high, _ in ranges]
+    buckets = [f"(id - {low}L) div {(high - low) // _PARTS + 1}L" for _, low, high, _ in ranges]
+
+    def by_range(values: Iterable) -> str:
+        return "CASE " + " ".join(map("WHEN {} THEN {}".format, inside, values)) + " END"
+
+    numbers = range(len(ranges))
+    parts = _count_ranges(keys.where(" OR ".join(inside)), by_range(numbers), by_range(buckets))
+    return [parts[number] for number in numbers]
+
+
+def _count_ranges(keys: DataFrame, owner: str, bucket: str) -> dict[int, list[_IdRange]]:
+    """Per `owner`, the ascending id ranges of a bounded, monotone `bucket`. Both are given in SQL."""
+    placed = keys.selectExpr("*", f"{owner} AS owner", f"{bucket} AS bucket")
+    counts = placed.groupBy("owner", "label", "bucket").agg(F.min("id"), F.max("id"), F.count("*"))
     ranges = defaultdict(list)
-    for name, *fields in sorted(zip(*columns.values())):
-        ranges[name].append(_IdRange(*fields))
+    for number, *fields in sorted(zip(*counts.drop("bucket").toArrow().to_pydict().values())):
+        ranges[number].append(_IdRange(*fields))
     return ranges

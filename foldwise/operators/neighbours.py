@@ -7,11 +7,15 @@ because every row filed there with as many indicators is at least as near. Each
 keeps only `k` entries per fold, and the work grows linearly with the number of distinct patterns.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from itertools import accumulate
+from operator import mul
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.scores import row_sum
 from foldwise.operators.encoding import CODES, OneHotEncoder
+from foldwise.operators.joins import salted_join
 from foldwise.operators.ordered import first_rows
 from foldwise.sources.folders import materialize
 
@@ -19,80 +23,105 @@ from foldwise.sources.folders import materialize
 MAX_FEATURES = 12
 
 
-def nearest_by_fold(
-    rows: DataFrame, queries: DataFrame, encoder: OneHotEncoder, n_folds: int, k: int
-) -> DataFrame:
-    """For each distinct `codes` of the queries, its `neighbours`, nearest and then lowest id first.
+class PatternIndex:
+    """Finds up to `k` neighbours among `rows` of `id`, `label`, `fold` and `codes`."""
+
+    def __init__(self, rows: DataFrame, encoder: OneHotEncoder, n_folds: int, k: int) -> None:
+        self._bases = [len(feature.categories) + 1 for feature in encoder.features]
+        if len(self._bases) > MAX_FEATURES or math.prod(self._bases) * n_folds >= 2**63:
+            raise ValueError("Too many features or categories; search these rows as dense vectors")
+        self.k, self._spare, self._n_folds = k, encoder.width, n_folds
 
-    `rows` has `id`, `label`, `fold` and `codes`. A neighbour has the `distance` in differing
-    indicators and the first three of these. The list starts with the `k` nearest rows, and still
-    does after those of any one fold are taken out.
-    """
-    if len(encoder.columns) > MAX_FEATURES:
-        raise ValueError(f"Search rows of more than {MAX_FEATURES} features as dense vectors")
-    spare = encoder.width
+        # Rows with the same codes and fold are equally near to everything: a group of at most k.
+        # Leading with one number makes the sort inside each task cheap.
+        keys = ["sort_key", CODES, "fold"]
+        keyed = rows.withColumn("sort_key", F.expr(f"({self._number('-1')}) * {n_folds} + fold"))
+        self._groups = materialize(
+            first_rows(keyed, keys, ["id"], k)
+            .groupBy(*keys)
+            .agg(F.min("id").alias("head"), F.collect_list(F.struct("id", "label")).alias("members"))
+        )
 
-    def size(codes: str) -> Column:
-        return F.size(F.array_remove(codes, spare))
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """For each distinct `codes` of the queries, its `neighbours`: nearest, then lowest id first.
 
-    # Rows with the same codes and fold are equally near to everything: a group of at most k.
-    groups = materialize(
-        first_rows(rows, [CODES, "fold"], ["id"], k)
-        .groupBy(CODES, "fold")
-        .agg(F.min("id").alias("group"), F.collect_list(F.struct("id", "label")).alias("members"))
-    )
-    filed = _with_subsets(groups, encoder).select(
-        "subset", size(CODES).alias("size"), "fold", "group", F.size("members").alias("rows")
-    )
-    fold_rows = [F.sum(F.when(F.col("fold") == fold, F.col("rows"))) for fold in range(n_folds)]
-    index = (
-        first_rows(filed, ["subset", "size", "fold"], ["group"], k)
-        .groupBy("subset", "size")
-        .agg(
-            F.collect_list("group").alias("groups"),
-            (F.sum("rows") - F.greatest(F.lit(0), *fold_rows) >= k).alias("suffices"),
+        A neighbour has its `distance` in differing indicators, `id`, `label` and `fold`. The list
+        starts with the `k` nearest rows, and still does after those of any one fold are taken out.
+        """
+        spare = self._spare
+        distance = " + ".join(
+            f"if({CODES}[{at}] = theirs[{at}], 0,"
+            f" int({CODES}[{at}] <> {spare}) + int(theirs[{at}] <> {spare}))"
+            for at in range(len(self._bases))
+        )
+        measured = (
+            self._candidates(queries.select(CODES).distinct())
+            .join(self._groups.withColumnRenamed(CODES, "theirs"), "head")
+            .selectExpr("query", CODES, f"{distance} AS distance", "fold", "head", "members")
+        )
+        # The k nearest rows of a fold lie in its k nearest groups.
+        closest = first_rows(measured, ["query", "fold"], ["distance", "head"], self.k)
+        rows = "transform(members, m -> struct(distance, m.id AS id, m.label AS label, fold))"
+        per_fold = f"slice(sort_array(flatten(collect_list({rows}))), 1, {self.k}) AS nearest"
+        return (
+            closest.groupBy("query", "fold", CODES)
+            .agg(F.expr(per_fold))
+            .groupBy("query", CODES)
+            .agg(F.expr("sort_array(flatten(collect_list(nearest))) AS neighbours"))
+            .drop("query")
         )
-    )
 
-    # Nothing beyond the nearest subset that alone has k rows outside every fold can be needed.
-    bound = size(CODES) + F.col("size") - 2 * size("subset")
-    radius = F.min(F.when(F.col("suffices"), F.col("bound"))).over(Window.partitionBy(CODES))
-    candidates = (
-        _with_subsets(queries.select(CODES).distinct(), encoder)
-        .join(index, "subset")
-        .select(CODES, "groups", "suffices", bound.alias("bound"))
-        .withColumn("radius", radius)
-        .where(F.col("radius").isNull() | (F.col("bound") <= F.col("radius")))
-        .select(CODES, F.explode("groups").alias("group"))
-        .distinct()
-    )
+    def _candidates(self, queries: DataFrame) -> DataFrame:
+        """Each query with the `head` of every group that may hold one of its neighbours."""
+        filed = self._with_subsets(self._groups).selectExpr(
+            "subset", "indicators AS their_indicators", "fold", "head", "size(members) AS rows"
+        )
+        fold_rows = ", ".join(f"sum(if(fold = {fold}, rows, 0))" for fold in range(self._n_folds))
+        index = (
+            first_rows(filed, ["subset", "their_indicators", "fold"], ["head"], self.k)
+            .groupBy("subset", "their_indicators")
+            .agg(
+                F.collect_list("head").alias("heads"),
+                F.expr(f"sum(rows) - greatest(0, {fold_rows}) >= {self.k} AS suffices"),
+            )
+        )
+        # Every query asks for the smallest subsets, so those keys are hot.
+        matches = salted_join(self._with_subsets(queries), index, ["subset"]).selectExpr(
+            f"{self._number('-1')} AS query",
+            CODES,
+            "heads",
+            "suffices",
+            "indicators + their_indicators - 2 * bit_count(kept) AS bound",
+        )
+        # Nothing beyond the nearest subset that alone has k rows outside every fold is needed.
+        radius = "min(if(suffices, bound, NULL)) OVER (PARTITION BY query)"
+        return (
+            matches.dropna(subset="bound")
+            .withColumn("radius", F.expr(radius))
+            .where("radius IS NULL OR bound <= radius")
+            .select("query", CODES, F.explode("heads").alias("head"))
+            .distinct()
+        )
 
-    differences = []
-    for at in range(len(encoder.columns)):
-        mine, theirs = F.col(CODES)[at], F.col("theirs")[at]
-        set_by_either = (mine != spare).cast("int") + (theirs != spare).cast("int")
-        differences.append(F.when(mine == theirs, 0).otherwise(set_by_either))
-    measured = candidates.join(groups.withColumnRenamed(CODES, "theirs"), "group").select(
-        CODES, row_sum(differences).alias("distance"), "fold", F.inline("members")
-    )
-    neighbour = F.struct("distance", "id", "label", "fold")
-    return (
-        first_rows(measured, [CODES, "fold"], ["distance", "id"], k)
-        .groupBy(CODES)
-        .agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))
-    )
+    def _with_subsets(self, patterns: DataFrame) -> DataFrame:
+        """Each pattern with its number of `indicators`, once per `subset` of them.
 
+        `kept` has a bit for each feature in the subset.
+        """
+        features = len(self._bases)
+        present = " + ".join(f"if({CODES}[{at}] = {self._spare}, 0, {2**at})" for at in range(features))
+        return (
+            patterns.withColumn("present", F.expr(present))
+            .withColumn("kept", F.expr(f"explode(sequence(0, {2**features - 1}))"))
+            .where("(kept & present) = kept")
+            .selectExpr("*", f"{self._number('kept')} AS subset", "bit_count(present) AS indicators")
+        )
 
-def _with_subsets(patterns: DataFrame, encoder: OneHotEncoder) -> DataFrame:
-    """Each pattern once per `subset` of its indicators: its codes with the others unset."""
-    positions, spare = range(len(encoder.columns)), encoder.width
-    codes = [F.col(CODES)[at] for at in positions]
-    unset = row_sum((code == spare).cast("int") * 2**at for at, code in enumerate(codes))
-    kept = F.col("_kept")
-    subset = [F.when(kept.bitwiseAND(2**at) > 0, codes[at]).otherwise(spare) for at in positions]
-    return (
-        patterns.withColumn("_kept", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(codes) - 1))))
-        .where(kept.bitwiseAND(unset) == 0)
-        .withColumn("subset", F.array(*subset))
-        .drop("_kept")
-    )
+    def _number(self, kept: str) -> str:
+        """SQL for a number that identifies the kept indicators, with one digit for each feature."""
+        places = accumulate(self._bases, mul, initial=1)
+        return " + ".join(
+            f"if(({kept} & {2**at}) = 0 OR {CODES}[{at}] = {self._spare}, 0L,"
+            f" ({CODES}[{at}] % {max(base - 1, 1)} + 1) * {place}L)"
+            for at, (base, place) in enumerate(zip(self._bases, places))
+        )

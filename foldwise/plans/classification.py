@@ -181,14 +181,11 @@ def variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     # The recipes differ in nothing but the fare.
     both = sentinel_features(test.withColumn("mean_fare", mean_filled_fare(test)), keep=["mean_fare"])
     first = full.transform(both).withColumnRenamed("probability", "probability_full")
-    second = drop_first.transform(first.withColumn("fare", F.col("mean_fare")))
-    probability = F.when(F.col("refused_feature").isNull(), F.col("probability"))
-    return drop_first.encoder.mark_unseen(second).select(
-        ID,
-        "probability_full",
-        probability.alias("probability_drop_first"),
-        ((F.col("probability_full") > 0.5) != (probability > 0.5)).alias("differs"),
-    )
+    strict = drop_first.encoder.encode_strict(first.withColumn("fare", F.col("mean_fare")))
+    second = drop_first.score_rows(strict.select(ID, "probability_full", CODES))
+    chances = second.select(ID, "probability_full", F.col("probability").alias("probability_drop_first"))
+    differs = (F.col("probability_full") > 0.5) != (F.col("probability_drop_first") > 0.5)
+    return chances.withColumn("differs", differs)
 
 
 def raw_column_boosting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from foldwise.operators.projection import column_mean, fill_missing, require_col
 from foldwise.sources.csv_lines import PLACE, accepted_rows, parse_lines, read_lines, rejected_lines
 from foldwise.sources.folders import materialize
 from foldwise.sources.submissions import SubmissionFormat
-from foldwise.sources.tables import holds_csv, read_table
+from foldwise.sources.tables import holds_csv, read_table, write_tables
 
 ID = "passenger_id"
 LABEL = "survived"
@@ -91,7 +91,7 @@ def mean_features(passengers: DataFrame, mean_from: DataFrame | None = None) ->
 
 def refused_rows(features: DataFrame, encoder: OneHotEncoder) -> DataFrame:
     """The passengers with a null or unseen value, and the first such value of each."""
-    refused = encoder.mark_unseen(features).dropna(subset="refused_feature")
+    refused = encoder.encode_strict(features).dropna(subset="refused_feature")
     return refused.select(ID, "refused_feature", "refused_value")
 
 
@@ -119,12 +119,12 @@ def parse_passenger_lines(lines: DataFrame, dataset: str) -> DataFrame:
 def read_passengers(spark: SparkSession, location: str, dataset: str, quarantine: str) -> DataFrame:
     """A 'train' or 'test' list with one row per id, from a Parquet table or from CSV files.
 
-    Bad CSV lines are written to `quarantine`. Of several lines for one id, the last one counts.
+    Bad CSV lines go to a table in `quarantine`. Of several lines for one id, the last one counts.
     """
     if not holds_csv(spark, location):
         return spark.read.parquet(location)
     parsed = parse_passenger_lines(read_lines(spark, location), dataset)
-    rejected_lines(parsed).write.parquet(quarantine)
+    write_tables(spark, quarantine, {dataset: rejected_lines(parsed)})
     return materialize(last_rows(accepted_rows(parsed), [ID], PLACE).drop(*PLACE))
 
 

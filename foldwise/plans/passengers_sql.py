@@ -1,11 +1,15 @@
 """The feature recipes, encodings and folds in DuckDB SQL, as parts for the other SQL modules."""
 
-FEATURE_COLUMNS = "pclass, sex, fare, sibsp_parch, name_master, fem_hfare_pcl3"
+
+def nan_to_null(column: str) -> str:
+    """Goes by the text, as DuckDB can miss a NaN in a Parquet file when asked with `isnan`."""
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
+
 
 # Both lists in one table, without NaN.
-PEOPLE = """
+PEOPLE = f"""
 people AS (
-    SELECT * REPLACE (if(isnan(age), NULL, age) AS age, if(isnan(fare), NULL, fare) AS fare)
+    SELECT * REPLACE ({nan_to_null("age")} AS age, {nan_to_null("fare")} AS fare)
     FROM (
         SELECT 'train' AS dataset, * FROM train_passengers
         UNION ALL BY NAME SELECT 'test' AS dataset, * FROM test_passengers)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.columns import constant, named, nan_to_null
 from foldwise.operators.correlation import indicator_correlations
-from foldwise.operators.encoding import OneHotEncoder
+from foldwise.operators.encoding import CODES, OneHotEncoder
 from foldwise.operators.folds import balanced_weight, shuffled_fold, stratified_fold
 from foldwise.operators.projection import column_mean, require_columns, union_tagged
 from foldwise.plans.passengers import (
@@ -82,11 +82,8 @@ def onehot_apply_strict(spark: SparkSession, data_dir: str, fail: bool = False)
     """
     _, encoder = _fit_drop_first(spark, data_dir)
     features = mean_features(passenger_table(spark, data_dir, "test"))
-    encoded = encoder.encode_or_fail(features) if fail else encoder.encode(features)
-    accepted = F.when(F.col("refused_feature").isNull(), encoder.dense())
-    return encoder.mark_unseen(encoded).select(
-        ID, accepted.alias("features"), "refused_feature", "refused_value"
-    )
+    dense = F.when(F.col(CODES).isNotNull(), encoder.dense()).alias("features")
+    return encoder.encode_strict(features, fail).select(ID, dense, "refused_feature", "refused_value")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +100,7 @@ def store_matrices(train: DataFrame, test: DataFrame, out: str) -> DataFrame:
     """
     spark = train.sparkSession
     features = {"train": sentinel_features(require_columns(train, [LABEL])), "test": sentinel_features(test)}
-    encoder = OneHotEncoder.fit(features["train"], FEATURES)
+    encoder = _fit(features["train"])
     indicators = encoder.named_columns()
     matrices = {
         name: encoder.encode(rows).select(*rows.drop(*FEATURES).columns, *indicators)
@@ -149,12 +146,17 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.select(ID, LABEL, balanced_weight(train, LABEL).alias("weight"))
 
 
+def _fit(features: DataFrame, drop_first: bool = False) -> OneHotEncoder:
+    """Combinations are few, so finding them first is cheaper than listing every row's values."""
+    return OneHotEncoder.fit(features.select(*FEATURES).distinct(), FEATURES, drop_first)
+
+
 def _fit_full(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OneHotEncoder]:
     features = sentinel_features(passenger_table(spark, data_dir, "train"))
-    return features, OneHotEncoder.fit(features, FEATURES)
+    return features, _fit(features)
 
 
 def _fit_drop_first(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OneHotEncoder]:
     features = mean_features(passenger_table(spark, data_dir, "train"))
     accepted = features.dropna(subset=list(FEATURES))
-    return features, OneHotEncoder.fit(accepted, FEATURES, drop_first=True)
+    return features, _fit(accepted, drop_first=True)

@@ -18,7 +18,7 @@ from foldwise.plans.passengers import (
     sentinel_features,
 )
 from foldwise.sources.csv_lines import PLACE, accepted_rows, infer_types, read_lines, rejected_lines
-from foldwise.sources.folders import child, fresh_folder, require_absent
+from foldwise.sources.folders import child, fresh_folder, materialize, require_absent
 from foldwise.sources.tables import holds_csv, read_table, table_path, write_tables
 
 
@@ -37,7 +37,8 @@ def files_to_submission(spark: SparkSession, train: str, test: str, out: str) ->
     write_tables(spark, out, {"rejected_lines": _by_dataset(parsed, rejected_lines)})
 
     model = NaiveBayes().fit(full_training_set(accepted_rows(parsed["train"]), folds=False))
-    scored = model.transform(sentinel_features(accepted_rows(parsed["test"]), keep=PLACE))
+    features = materialize(sentinel_features(accepted_rows(parsed["test"]), keep=PLACE))
+    scored = model.transform(features)
     rows = scored.select(*PLACE, ID, F.col("predicted").alias(LABEL))
     SUBMISSION.write(rows, submission)
     return rows

@@ -1,5 +1,7 @@
 """The results of the queries on saved predictions in DuckDB SQL."""
 
+from foldwise.plans.passengers_sql import nan_to_null
+
 _VOTERS = ("logistic", "forest", "gradient", "regularized", "bayes", "knn", "stack")
 
 _CLASSES = f"""
@@ -14,10 +16,11 @@ votes AS (
     FROM classes WHERE model IN {_VOTERS} GROUP BY ALL
 )"""
 
-_SCORES = """
+_SCORES = f"""
 scores AS (
     SELECT run_id, model, score, survived
-    FROM saved_predictions JOIN train_passengers USING (passenger_id) WHERE NOT isnan(score)
+    FROM saved_predictions JOIN train_passengers USING (passenger_id)
+    WHERE {nan_to_null("score")} IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY run_id, model, passenger_id ORDER BY saved_at DESC, score) = 1
 )"""

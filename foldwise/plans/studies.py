@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.models.stacking import distinct_patterns
 from foldwise.models.training_set import TrainingSet
 from foldwise.operators.encoding import CODES
 from foldwise.operators.joins import lookup_join
@@ -50,7 +51,7 @@ class Study:
         """Check that nothing would be overwritten, and read both lists."""
         require_absent(spark, *(child(out, part) for part in ("submissions", "reports", "quarantine")))
         lists = [
-            read_passengers(spark, location, name, table_path(child(out, "quarantine"), name))
+            read_passengers(spark, location, name, child(out, "quarantine"))
             for name, location in (("train", train), ("test", test))
         ]
         return cls(*lists, out)
@@ -109,11 +110,12 @@ class Study:
         encoder, names = training.encoder, ["logistic", "forest"]
         tuned = concurrently(self.spark, {n: partial(_tune_and_refit, training, n) for n in names})
 
-        refused = F.col("refused_feature").isNotNull().alias("refused")
-        rows = encoder.encode(encoder.mark_unseen(features["test"])).select(ID, refused, CODES)
+        test = encoder.encode_strict(features["test"]).select(ID, CODES)
+        classes = distinct_patterns(test).dropna()
         for name in names:
-            accepted_class = F.when(~F.col("refused"), F.col("predicted")).alias(name)
-            rows = tuned[name].model.score_rows(rows).select(*rows.columns, accepted_class)
+            predicted = tuned[name].model.predict(classes)
+            classes = predicted.select(*classes.columns, F.col("classes")[0].alias(name))
+        rows = lookup_join(test, classes, [CODES]).select(ID, F.isnull(CODES).alias("refused"), *names)
         accepted = rows.where(~F.col("refused"))
 
         reports = tuning_reports(self.spark, tuned)
@@ -125,7 +127,7 @@ class Study:
             reports["forest_differences"] = compare_submissions(self.spark, pair)
         self._publish(accepted, names, reports)
         winner = asdict(tuned["logistic"].tuning.best.classifier)
-        return rows.drop(CODES).withColumns({name: F.lit(value) for name, value in winner.items()})
+        return rows.withColumns({name: F.lit(value) for name, value in winner.items()})
 
     def _tuned_stack(self) -> tuple[TunedStack, DataFrame]:
         features = sentinel_features(self.test)

@@ -1,10 +1,12 @@
 """The results of the queries on search and boosting logs in DuckDB SQL."""
 
+from foldwise.plans.passengers_sql import nan_to_null
+
 _SCORE_COLUMNS = ", ".join(f"max(score) FILTER (fold = {n}) AS score_{n}" for n in range(5))
 
 _RESULTS = f"""
 latest AS (
-    SELECT * FROM (SELECT * REPLACE (if(isnan(score), NULL, score) AS score) FROM fold_scores)
+    SELECT * FROM (SELECT * REPLACE ({nan_to_null("score")} AS score) FROM fold_scores)
     WHERE fold BETWEEN 0 AND 4
     QUALIFY row_number() OVER (
         PARTITION BY candidate_id, fold ORDER BY logged_at DESC, score DESC NULLS LAST) = 1
@@ -50,14 +52,15 @@ SELECT run_id, model, stage, mean_score, sd_score,
        rank() OVER (PARTITION BY run_id ORDER BY round(mean_score, 12) DESC) AS score_rank
 FROM (SELECT * FROM winners QUALIFY stage = max(stage) OVER (PARTITION BY run_id, model))"""
 
-CUT_BOOSTING_HISTORIES = """
+CUT_BOOSTING_HISTORIES = f"""
 WITH complete AS (
     SELECT run_id, round_no,
            avg(train_auc ORDER BY fold) AS train_auc_mean, stddev_pop(train_auc) AS train_auc_sd,
            avg(valid_auc ORDER BY fold) AS valid_auc_mean, stddev_pop(valid_auc) AS valid_auc_sd,
            row_number() OVER (PARTITION BY run_id ORDER BY round_no) AS place
     FROM (SELECT DISTINCT * FROM boosting_rounds)
-    WHERE fold BETWEEN 0 AND 4 AND NOT isnan(train_auc) AND NOT isnan(valid_auc)
+    WHERE fold BETWEEN 0 AND 4
+      AND {nan_to_null("train_auc")} + {nan_to_null("valid_auc")} IS NOT NULL
     GROUP BY run_id, round_no HAVING count(*) = 5
 ),
 bests AS (

@@ -19,6 +19,8 @@ NEIGHBOURS = 9
 # The stored labels from this one up are class 1.
 FIRST_POSITIVE_LABEL = 5
 
+_VOTES = "vec_id long, fold long, actual long, neighbour_ids array<long>, predicted long"
+
 
 def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, labelled embeddings as `id`, `vector` and a `label` of 0 or 1."""
@@ -53,6 +55,8 @@ def _neighbour_votes(
 ) -> DataFrame:
     vectors = materialize(labelled_vectors(spark, data_dir))
     vectors = vectors.withColumn("fold", stratified_fold(vectors, "id", "label"))
+    if vectors.isEmpty():
+        return small_table(spark, [], _VOTES)
     found = search(VectorIndex(vectors, NEIGHBOURS))
     labels = F.col("neighbours.label")
     vote = majority(F.size(F.array_remove(labels, 0)), F.size(labels))

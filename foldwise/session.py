@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording where each column expression was made costs a dozen calls into the JVM apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long training runs checkpoint often; Spark may drop the copies that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streaming jobs accept rows however late, so their state belongs on disk.

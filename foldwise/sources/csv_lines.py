@@ -5,19 +5,18 @@ works the same on a stream, and a bad line can always be traced to its place.
 """
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.functions.csv_fields import (
+    NULL_WORDS,
     NUMBER_FORMS,
-    field_text,
-    is_well_formed,
-    reads_as,
-    split_record,
+    field_value,
+    has_fields,
+    is_number,
+    split_fields,
     without_carriage_return,
 )
 from foldwise.operators.joins import lookup_join
@@ -59,15 +58,14 @@ def parse_lines(lines: DataFrame, schema: StructType, checks: Mapping[str, Colum
     are conditions that the typed columns must meet.
     """
     types = {field.name: field.dataType.simpleString() for field in schema}
-    texts = [field_text(F.get("fields", at)).alias(name) for at, name in enumerate(types)]
-    split = _split_lines(lines, len(types)).select(*LINE_COLUMNS, "well_formed", *texts)
-    numbers = [reads_as(F.col(name), kind) for name, kind in types.items() if kind != "string"]
-    fault = F.when(~F.col("well_formed"), "malformed")
-    fault = fault.when(~reduce(and_, numbers, F.lit(True)), "bad_number")
-    typed = [F.col(name).try_cast(kind).alias(name) for name, kind in types.items()]
-    failed = [F.when(~check.eqNullSafe(True), reason) for reason, check in checks.items()]
-    parsed = split.select(*LINE_COLUMNS, *typed, fault.alias("reason"))
-    return parsed.withColumn("reason", F.coalesce("reason", *failed))
+    record, fields = F.col("record"), F.col("fields")
+    typed = [field_value(fields[at], types[name]).alias(name) for at, name in enumerate(types)]
+    fault = F.when(has_fields(record, ["string"] * len(types)), "bad_number").otherwise("malformed")
+    reason = F.when(fields.isNull(), fault)
+    for name, check in checks.items():
+        reason = reason.when(~check.eqNullSafe(True), name)
+    parsed = _split_lines(lines, list(types.values())).select(*LINE_COLUMNS, record, fields, *typed)
+    return parsed.select(*LINE_COLUMNS, *types, reason.alias("reason"))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -86,34 +84,32 @@ def infer_types(lines: DataFrame, field_count: int) -> DataFrame:
 
     A column without any value is a double, the type in which a number can be missing.
     """
-    kinds, names = [*NUMBER_FORMS, "string"], [f"field_{at}" for at in range(field_count)]
-    texts = [field_text(F.col("fields")[at]).alias(name) for at, name in enumerate(names)]
-
-    def summary(number: int, text: Column) -> Column:
-        width = F.when(text.isNull(), F.lit(None))
-        for at, kind in enumerate(NUMBER_FORMS):
-            width = width.when(reads_as(text, kind), at)
-        widest = F.coalesce(F.max(width.otherwise(len(NUMBER_FORMS))), F.lit(kinds.index("double")))
-        return F.struct(
-            F.lit(number).cast("long").alias("column_no"),
+    kinds, field = [*NUMBER_FORMS, "string"], F.col("field")
+    narrowest = F.when(field.isin(*NULL_WORDS), F.lit(None))
+    for at, kind in enumerate(NUMBER_FORMS):
+        narrowest = narrowest.when(is_number(field, kind), at)
+    widest = F.coalesce(F.max("kind"), F.lit(kinds.index("double")))
+    return (
+        _split_lines(lines, ["string"] * field_count)
+        .select("file_name", F.posexplode("fields").alias("position", "field"))
+        .withColumn("kind", narrowest.otherwise(kinds.index("string")))
+        .groupBy("file_name", (F.col("position") + 1).cast("long").alias("column_no"))
+        .agg(
             F.lit(kinds)[widest].alias("inferred_type"),
             F.count("*").alias("row_count"),
-            F.count(text).alias("filled"),
+            F.count("kind").alias("filled"),
         )
-
-    columns = [summary(number, F.col(name)) for number, name in enumerate(names, start=1)]
-    records = _split_lines(lines, field_count).where("well_formed").select("file_name", *texts)
-    per_file = records.groupBy("file_name").agg(F.array(*columns).alias("columns"))
-    return per_file.select("file_name", F.inline("columns"))
+    )
 
 
-def _split_lines(lines: DataFrame, field_count: int) -> DataFrame:
+def _split_lines(lines: DataFrame, types: list[str]) -> DataFrame:
+    """The data lines with their `record` and its `fields`, which are null unless all types fit."""
     record = F.col("record")
+    fields = F.when(has_fields(record, types), split_fields(record))
     return (
         require_columns(lines, LINE_COLUMNS)
         .where((F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r"))
         .withColumn("record", without_carriage_return(F.col("line_text")))
-        # Behind a generator, the split runs once per line instead of once per pushed-down filter.
-        .withColumn("fields", F.explode(F.array(split_record(record))))
-        .withColumn("well_formed", is_well_formed(record, F.col("fields"), field_count))
+        # Behind a generator, matching runs once per line instead of once per pushed-down filter.
+        .withColumn("fields", F.explode(F.array(fields)))
     )

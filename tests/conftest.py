@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from foldwise.session import build_session
+from tests.awkward_tables import write_awkward_tables
 from tests.sample import Sample
 
 
@@ -27,6 +28,14 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Small tables in which nearly every row is an edge case."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def sample(spark, data_dir) -> Sample:
     return Sample(spark, data_dir)

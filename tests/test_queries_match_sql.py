@@ -101,6 +101,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_same_table(query(spark, data_dir).toArrow(), duckdb_result(data_dir, sql))
+def test_query_matches_sql(spark, request, tables, query, sql):
+    folder = request.getfixturevalue(tables)
+    assert_same_table(query(spark, folder).toArrow(), duckdb_result(folder, sql))
