@@ -60,6 +60,13 @@ class Block:
     def __len__(self) -> int:
         return len(self.codes)
 
+    def indicators(self, columns: int) -> np.ndarray:
+        """By pattern and code: 1 where the pattern has it. The last column is all ones instead."""
+        matrix = np.zeros((len(self), columns))
+        np.put_along_axis(matrix, self.codes, 1.0, axis=1)
+        matrix[:, -1] = 1.0
+        return matrix
+
     def fitted(self, held_out: int | np.ndarray) -> np.ndarray:
         """Each pattern's negatives and positives outside a fold, or outside each of several."""
         return self._fitted[:, held_out]

@@ -13,15 +13,22 @@ from pyspark.sql import DataFrame
 from foldwise.functions.scores import SCORE_DECIMALS
 from foldwise.models.base import require
 from foldwise.models.blocks import Block, Blocks, spread, start_scores
+from foldwise.models.residual_trees import ResidualGrower, Rule, Sampling
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.tree_ensemble import PAIRS_AT_ONCE, Grown, Series, TreeClassifier
-from foldwise.models.trees import Nodes, Rule, TreeGrower, tree_keys
+from foldwise.models.tree_ensemble import Grown, Series, TreeClassifier
+from foldwise.models.trees import PAIRS_AT_ONCE, Nodes, Questions
 from foldwise.operators.encoding import Encoder
 from foldwise.sources.folders import materialize
 
 # Smaller gains are rounding noise.
 MIN_GAIN = 1e-6
 
+# Boosted trees are kept complete, so their cost doubles with every level.
+MAX_DEPTH = 10
+
+# With fewer (series, pattern) pairs than this, a round costs little more than its overhead.
+_PAIRS_WORTH_A_TASK = 1000
+
 HISTORY_SCHEMA = pa.schema(
     {
         "round_no": pa.int64(),
@@ -50,7 +57,7 @@ class Boosting(TreeClassifier):
 
     def __post_init__(self) -> None:
         require(self.n_estimators >= 1, "n_estimators must be at least 1")
-        require(self.max_depth >= 1, "max_depth must be at least 1")
+        require(1 <= self.max_depth <= MAX_DEPTH, f"max_depth must be from 1 to {MAX_DEPTH}")
         require(0 < self.subsample <= 1, "subsample must be above 0 and at most 1")
 
     @abstractmethod
@@ -59,10 +66,12 @@ class Boosting(TreeClassifier):
 
     @classmethod
     def batches(cls, training: TrainingSet, series: list[Series]) -> list[Sequence[Series]]:
-        """Keep series with the same row samples together, so that each sample is drawn once."""
+        """Keep series of one depth and row sample together, since these share the most work."""
         table = training.table
-        ordered = sorted(series, key=_sampling)
-        return spread(ordered, table.parallel_batches, PAIRS_AT_ONCE // table.block_rows)
+        ordered = sorted(series, key=lambda each: (each.classifier.max_depth, _sampling(each)))
+        worthwhile = math.ceil(len(series) * table.block_rows / _PAIRS_WORTH_A_TASK)
+        tasks = min(table.parallel_batches, worthwhile)
+        return spread(ordered, tasks, PAIRS_AT_ONCE // table.block_rows)
 
     @classmethod
     def grow(cls, blocks: Blocks, encoder: Encoder, batch: Sequence[Series]) -> Iterator[Grown]:
@@ -70,7 +79,7 @@ class Boosting(TreeClassifier):
         everyone = np.arange(len(batch))
         owners = everyone.repeat([len(series.sizes) for series in batch])
         sizes = np.array([size for series in batch for size in series.sizes.values()])
-        members = owners[:, None] == everyone
+        members = (owners[:, None] == everyone).astype(float)
         longest = (members * sizes[:, None]).argmax(axis=0)
 
         margins = np.zeros(len(batch)) if cls.second_order else _log_odds(blocks, batch)
@@ -79,13 +88,11 @@ class Boosting(TreeClassifier):
         yield Grown(everyone, unsplit, Nodes(everyone, unsplit, 0.0 * everyone, np.c_[margins, margins]))
 
         rules = [series.classifier.rule(len(encoder.names)) for series in batch]
-        grower = TreeGrower(encoder, rules, draw_per_node=not cls.second_order, stop_when_pure=False)
-        seeds = [series.classifier.seed for series in batch]
         samplings = list(map(_sampling, batch))
+        grower = ResidualGrower(Questions(encoder), rules, samplings, cls.second_order)
         for number in range(sizes.max()):
-            statistics = partial(_statistics, samplings, longest, number, cls.second_order)
-            shares = members * (number < sizes[:, None]) * 1.0
-            nodes = grower.grow(blocks, tree_keys(seeds, number), statistics, shares)
+            nodes = grower.grow(blocks, longest, members * (number < sizes[:, None]))
+            blocks.settle()
             yield Grown(everyone, np.full(len(batch), number), nodes)
 
 
@@ -186,8 +193,8 @@ def early_stopping(training: TrainingSet, boosting: Boosting, patience: int) ->
     return materialize(training.table.run(work, [batch], HISTORY_SCHEMA))
 
 
-def _sampling(series: Series) -> tuple[int, float, int]:
-    return series.held_out, series.classifier.subsample, series.classifier.seed
+def _sampling(series: Series) -> Sampling:
+    return Sampling(series.held_out, series.classifier.subsample, series.classifier.seed)
 
 
 def _log_odds(blocks: Blocks, batch: Sequence[Series]) -> np.ndarray:
@@ -197,23 +204,6 @@ def _log_odds(blocks: Blocks, batch: Sequence[Series]) -> np.ndarray:
     return positives - negatives
 
 
-def _statistics(samplings: list, score_rows: np.ndarray, number: int, second_order: bool, block: Block):
-    """Residuals and curvatures of one round. Keeping each row by chance is a binomial over counts."""
-    samples = {}
-    for held_out, share, seed in set(samplings):
-        counts = block.fitted(held_out)
-        if share < 1:
-            random = np.random.default_rng([seed, block.seed, number])
-            counts = random.binomial(counts.astype(np.int64), share)
-        samples[held_out, share, seed] = counts
-    negatives, positives = np.array([samples[key] for key in samplings], float).swapaxes(0, 1)
-    rows = negatives + positives
-    probability = 1 / (1 + np.exp(-block.scores[score_rows]))
-    expected = rows * probability
-    curvature = expected * (1 - probability)
-    return curvature if second_order else rows, positives - expected, curvature
-
-
 def _mean_and_deviation(areas: np.ndarray) -> tuple[float, float]:
     """Over the folds that hold both classes. Without any, nothing beats chance."""
     known = [area for area in areas.tolist() if not math.isnan(area)] or [0.5]

@@ -2,16 +2,17 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 
 from foldwise.models.base import require
 from foldwise.models.blocks import Block, Blocks, start_scores
+from foldwise.models.gini_trees import GiniGrower, Limits
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.tree_ensemble import PAIRS_AT_ONCE, Grown, Series, TreeClassifier
-from foldwise.models.trees import Rule, TreeGrower, tree_keys
+from foldwise.models.tree_ensemble import Grown, Series, TreeClassifier
+from foldwise.models.trees import PAIRS_AT_ONCE, Questions
 from foldwise.operators.encoding import Encoder
 
 # Trees that share their passes over the patterns.
@@ -56,36 +57,31 @@ class RandomForest(TreeClassifier):
         ).T[:, :, None]
         blocks.update(partial(start_scores, np.zeros(len(sizes))))
         step = min(max(PAIRS_AT_ONCE // blocks.block_rows, 1), _TREES_AT_ONCE)
+        grower = GiniGrower(Questions(encoder))
         for index, (forest, held_out, _) in enumerate(batch):
-            rules = [forest._rule(len(encoder.names))] * step
-            grower = TreeGrower(encoder, rules, draw_per_node=True, stop_when_pure=True)
+            limits = forest._limits(len(encoder.names))
             for first in range(0, forest.n_estimators, step):
                 numbers = np.arange(first, min(first + step, forest.n_estimators))
                 shares = ((owners == index) & (numbers < sizes)).astype(float)
-                statistics = partial(forest._statistics, held_out, numbers)
-                nodes = grower.grow(blocks, tree_keys([forest.seed], numbers), statistics, shares)
+                sampler = partial(forest._sample, held_out, numbers)
+                nodes = grower.grow(blocks, limits, numbers, sampler, shares)
+                blocks.settle()
                 yield Grown(np.full(len(numbers), index), numbers, nodes)
 
-    def _rule(self, features: int) -> Rule:
-        return Rule(
-            drawn_features=self.max_features or max(math.isqrt(features), 1),
-            max_depth=self.max_depth or math.inf,
-            min_split=max(self.min_samples_split, 2 * self.min_samples_leaf),
-            min_child=self.min_samples_leaf,
-            min_gain=-math.inf,
-        )
+    def tree_settings(self) -> "RandomForest":
+        """A node too small for two leaves stays whole whatever `min_samples_split` says."""
+        split = max(self.min_samples_split, 2 * self.min_samples_leaf)
+        return replace(self, n_estimators=1, min_samples_split=split)
 
-    def _statistics(self, held_out: int, numbers: np.ndarray, block: Block):
-        """Rows and positives per tree. Drawing rows with replacement is a multinomial over counts."""
-        counts = block.fitted(held_out)
-        if self.bootstrap and (rows := counts.sum()):
+    def _limits(self, features: int) -> Limits:
+        drawn, depth = self.max_features or math.isqrt(features), self.max_depth or math.inf
+        return Limits(drawn, depth, self.min_samples_split, self.min_samples_leaf, self.seed)
+
+    def _sample(self, held_out: int, numbers: np.ndarray, block: Block) -> np.ndarray:
+        """Each tree's rows. Drawing them with replacement is a multinomial over the counts."""
+        counts = block.fitted(held_out).ravel()
+        samples = counts[:, None].repeat(len(numbers), axis=1)
+        if self.bootstrap and (rows := int(counts.sum())):
             random = np.random.default_rng([self.seed, block.seed, numbers[0]])
-            occupied = np.flatnonzero(counts)
-            samples = np.zeros((len(numbers), counts.size))
-            samples[:, occupied] = random.multinomial(
-                int(rows), counts.ravel()[occupied] / rows, len(numbers)
-            )
-        else:
-            samples = np.tile(counts.ravel(), (len(numbers), 1))
-        negatives, positives = np.hsplit(samples, 2)
-        return negatives + positives, positives, negatives + positives
+            samples[counts > 0] = random.multinomial(rows, counts[counts > 0] / rows, len(numbers)).T
+        return samples.reshape(2, len(block), -1)

@@ -94,14 +94,7 @@ def _batches(training: TrainingSet, fits: Sequence[Fit], size: int) -> list[dict
 def _one_hot_design(training: TrainingSet) -> tuple[Design, int]:
     require(isinstance(training.encoder, OneHotEncoder), "A linear model needs one-hot codes")
     size = training.encoder.n_codes
-
-    def design(block: Block) -> np.ndarray:
-        matrix = np.zeros((len(block), size))
-        np.put_along_axis(matrix, block.codes, 1.0, axis=1)
-        matrix[:, -1] = 1.0
-        return matrix
-
-    return design, size
+    return partial(Block.indicators, columns=size), size
 
 
 def _dense_design(block: Block) -> np.ndarray:

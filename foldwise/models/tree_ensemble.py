@@ -18,7 +18,7 @@ from foldwise.functions.scores import sigmoid
 from foldwise.models.base import ACCURACY_SCHEMA, Classifier, Fit, Model, accuracy_columns
 from foldwise.models.blocks import Blocks
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.trees import Nodes, answer_table, question_table
+from foldwise.models.trees import PAIRS_AT_ONCE, Nodes, Questions
 from foldwise.operators.encoding import CODES, Encoder
 from foldwise.sources.folders import materialize
 
@@ -26,9 +26,6 @@ from foldwise.sources.folders import materialize
 # applied in instalments.
 BROADCAST_NODES = 3_000_000
 
-# The (tree, pattern) pairs that a task follows at once, which bounds its memory.
-PAIRS_AT_ONCE = 2**20
-
 # One row per tree, with the arrays of `Nodes`.
 TREE_SCHEMA = pa.schema(
     {
@@ -119,11 +116,11 @@ class TreeModel(Model):
         trees = self.trees.where(F.pmod("tree_no", F.lit(instalments)) == instalment).drop("gains")
         table = trees.toArrow().sort_by([("fit_no", "ascending"), ("tree_no", "ascending")])
         shared = trees.sparkSession.sparkContext.broadcast(table)
-        questions, fits = question_table(self.encoder), len(self.divisors)
+        questions, fits = Questions(self.encoder), len(self.divisors)
 
         @F.arrow_udf("array<double>")
         def leaf_sums(codes: pa.Array) -> pa.Array:
-            answers = answer_table(to_matrix(codes), questions)
+            answers = questions.answers(to_matrix(codes))
             return from_matrix(_walk(shared.value, answers, fits).T)
 
         return leaf_sums(CODES)
@@ -138,6 +135,10 @@ class TreeClassifier(Classifier):
     scores_are_margins = True
     importance = "total_gain"
 
+    def tree_settings(self) -> "TreeClassifier":
+        """A value that is equal for all classifiers that would grow the same trees."""
+        return replace(self, n_estimators=1)
+
     @classmethod
     @abstractmethod
     def batches(cls, training: TrainingSet, series: list[Series]) -> list[Sequence[Series]]:
@@ -179,7 +180,7 @@ class TreeClassifier(Classifier):
 def _as_series(fits: Sequence[Fit]) -> list[Series]:
     sizes = defaultdict(dict)
     for number, (classifier, held_out) in enumerate(fits):
-        sizes[replace(classifier, n_estimators=1), held_out][number] = classifier.n_estimators
+        sizes[classifier.tree_settings(), held_out][number] = classifier.n_estimators
     return [
         Series(replace(classifier, n_estimators=max(taken.values())), held_out, taken)
         for (classifier, held_out), taken in sizes.items()

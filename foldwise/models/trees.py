@@ -1,59 +1,24 @@
-"""Level-wise tree growth from histograms, shared by the forest and both boosted models.
+"""What the forest's deep trees and the shallow trees of boosting have in common."""
 
-Several trees grow together, and each level needs one sum over the pattern table: a weight and a
-target per node and code. A node scores `shrink(target, l1)^2 / (weight + l2)`. Depending on what is
-summed, that is the Gini criterion, the squared error or the gain of second-order boosting.
-
-Weight and target travel as the real and imaginary part of one number, which halves the scatters.
-"""
-
-from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-from foldwise.models.blocks import Block, Blocks
 from foldwise.operators.encoding import Encoder
 
 # Gains within this share of the best one tie, and the first question wins.
 TIE_TOLERANCE = 1e-6
 
-# The most histogram entries in one sum over the table. A wider level takes several sums.
-HISTOGRAM_ENTRIES = 2**22
-
-# A node draws its features by picking one of 2^12 fixed random orders.
-_ORDER_BITS = 12
-
-# Added to a feature's turn in that order to put it behind all features that can split the node.
-_UNUSABLE = np.int16(2**14)
-
-# 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-# Gives a block's weight, target and leaf divisor, each indexed by tree and pattern.
-Statistics = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-
-class Rule(NamedTuple):
-    """How one tree grows. `min_split` and `min_child` bound the weight of a node and its sides."""
-
-    drawn_features: int
-    max_depth: float
-    min_split: float
-    min_child: float
-    min_gain: float
-    rate: float = 1.0
-    l1: float = 0.0
-    l2: float = 0.0
+# The (tree, pattern) pairs that a task follows at once, which bounds its memory.
+PAIRS_AT_ONCE = 2**20
 
 
 class Nodes(NamedTuple):
-    """The nodes of several trees, level by level. An unsplit node has question -1.
+    """The nodes of several trees, each tree's in breadth-first order.
 
-    `values` has what a node's no side and yes side add to the score. NaN marks a side that leads
-    on: within a tree, the first such side leads to the second node, the next to the third.
+    Every row answers no to question -1. `values` has what a node's no side and yes side add to the
+    score. NaN marks a side that leads on: a tree's first such side leads to its second node, the
+    next to its third.
     """
 
     tree: np.ndarray
@@ -62,192 +27,27 @@ class Nodes(NamedTuple):
     values: np.ndarray
 
 
-def question_table(encoder: Encoder) -> np.ndarray:
-    """The encoder's questions as four rows: subject, position, low and high."""
-    return np.array(encoder.questions, dtype=np.int64).reshape(-1, 4).T
-
-
-def answer_table(codes: np.ndarray, questions: np.ndarray) -> np.ndarray:
-    """Each question's answer for each pattern, and a last row of noes for question -1."""
-    _, position, low, high = questions
-    asked = codes.T[position]
-    return np.pad((asked >= low[:, None]) & (asked < high[:, None]), [(0, 1), (0, 0)])
-
-
-def tree_keys(seeds: Sequence[int], numbers: Sequence[int] | int) -> np.ndarray:
-    """What fixes a tree's feature draws, whichever other trees it is grown with."""
-    return _mix(_mix(np.array(seeds, np.uint64) + np.uint64(1)) + np.array(numbers, np.uint64))
-
-
-class TreeGrower:
-    """Grows one tree per rule at a time.
-
-    With `draw_per_node`, every node draws its own features and keeps drawing until one of them can
-    split it; otherwise a tree draws once. With `stop_when_pure`, a node whose target is none or all
-    of its weight becomes a leaf.
-    """
-
-    def __init__(
-        self, encoder: Encoder, rules: Sequence[Rule], draw_per_node: bool, stop_when_pure: bool
-    ) -> None:
-        self._questions = question_table(encoder)
-        self._n_codes = encoder.n_codes
-        self._rules = np.array(rules, dtype=float).T.copy()
-        self._draw_per_node = draw_per_node
-        self._stop_when_pure = stop_when_pure
-        subject, _, low, high = self._questions
-        self._one_hot = np.array_equal([low, high - 1], [np.arange(len(low))] * 2)
-        turns = np.tile(np.arange(len(encoder.names), dtype=np.int16), (2**_ORDER_BITS, 1))
-        self._turns = np.random.default_rng(0).permuted(turns, axis=1).take(subject, axis=1)
-
-    def grow(
-        self, blocks: Blocks, keys: np.ndarray, statistics: Statistics, shares: np.ndarray
-    ) -> Nodes:
-        """Grow a tree for each of the `tree_keys`, and add `shares @ leaf values` to the scores."""
-        blocks.update(partial(_plant, statistics, self._questions))
-        tree, levels = np.arange(len(keys)), []
-        for depth in count(1):
-            question, gain, leads_on = self._split_level(blocks, tree, keys, depth)
-            levels.append((tree, question, gain, leads_on))
-            blocks.update(partial(_descend, question, leads_on))
-            sides = leads_on.nonzero()[0]
-            if not len(sides):
-                break
-            tree, keys = tree[sides >> 1], keys[sides >> 1]
-            if self._draw_per_node:
-                keys = _mix(keys + (sides & 1).view(np.uint64))
-
-        tree, question, gain, leads_on = map(np.concatenate, zip(*levels))
-        rule = Rule(*self._rules.take(tree.repeat(2), axis=1))
-        target, divisor = blocks.total(_leaf_sums, (2, len(leads_on)))
-        values = rule.rate * _shrink(target, rule.l1) / np.maximum(divisor + rule.l2, 1e-150)
-        blocks.update(partial(_harvest, values, shares))
-        blocks.settle()
-        return Nodes(tree, question, gain, np.where(leads_on, np.nan, values).reshape(-1, 2))
-
-    def _split_level(self, blocks: Blocks, tree: np.ndarray, keys: np.ndarray, depth: int):
-        span = max(HISTOGRAM_ENTRIES // max(self._n_codes, self._questions.shape[1]), 1)
-        parts = []
-        for start in range(0, len(tree), span):
-            stop = min(start + span, len(tree))
-            measure = partial(_histogram, self._n_codes, start, stop)
-            sums = blocks.total(measure, (self._n_codes + 1, 2 * (stop - start))).view(complex)
-            parts.append(self._split(sums, tree[start:stop], keys[start:stop], depth))
-        return parts[0] if len(parts) == 1 else tuple(map(np.concatenate, zip(*parts)))
-
-    def _split(self, sums: np.ndarray, tree: np.ndarray, keys: np.ndarray, depth: int):
-        """Each node's question and gain, and for each of its two sides whether it leads on."""
-        size, rule = len(tree), Rule(*self._rules.take(tree, axis=1))
-        whole, yes = sums[-1], self._per_question(sums)
-        entry = self._candidates(whole.real, yes.real.copy(), rule, keys).ravel().nonzero()[0]
-
-        node, right = entry % size, yes.ravel()[entry]
-        parts = np.array([whole[node] - right, right, whole[node]])
-        scores = _shrink(parts.imag, rule.l1[node]) ** 2 / (parts.real + rule.l2[node])
-        gains = scores[0] + scores[1] - scores[2]
-        best = np.full(size, -1.0)
-        np.maximum.at(best, node, gains)
-        bar = np.where(best > rule.min_gain, best - TIE_TOLERANCE * abs(best), np.inf)
-        tied = (gains >= bar[node]).nonzero()[0]
-        chosen = np.full(size, len(entry))
-        np.minimum.at(chosen, node[tied], tied)
-
-        right = np.concatenate([right, [0]])[chosen]
-        sides = np.array([whole - right, right])
-        leads_on = (sides.real >= rule.min_split) & ((chosen < len(entry)) & (rule.max_depth > depth))
-        if self._stop_when_pure:
-            leads_on &= (sides.imag > 0) & (sides.imag < sides.real)
-        question = np.concatenate([entry, [-1]])[chosen] // size
-        return question, np.concatenate([gains, [0]])[chosen], leads_on.T.ravel()
-
-    def _per_question(self, sums: np.ndarray) -> np.ndarray:
-        """The sums on the yes side of every question, from the sums per code."""
-        _, _, low, high = self._questions
-        if self._one_hot:
-            return sums[: len(low)]
-        below = sums.cumsum(axis=0) - sums
-        return below[high] - below[low]
-
-    def _candidates(self, whole: np.ndarray, yes: np.ndarray, rule: Rule, keys: np.ndarray):
-        """By question and node: whether it was drawn and leaves both sides enough weight."""
-        orders = (keys >> np.uint64(64 - _ORDER_BITS)).view(np.int64)
-        turn = self._turns.take(orders, axis=0).T.copy()
-        turn += ((yes < rule.min_child) | (yes > whole - rule.min_child)) * _UNUSABLE
-        last_turn = np.minimum(rule.drawn_features, _UNUSABLE).astype(np.int16) - 1
-        if self._draw_per_node:
-            last_turn = np.maximum(last_turn, turn.min(axis=0, initial=_UNUSABLE) % _UNUSABLE)
-        return turn <= last_turn
-
-
-class _Growth:
-    """Where the (pattern, tree) pairs of one block are on their way down the growing trees."""
-
-    def __init__(self, block: Block, questions: np.ndarray, trees: int) -> None:
-        self.trees = trees
-        self.answers = answer_table(block.codes, questions).ravel()
-        self.codes = block.codes.T.astype(np.int64, order="C")
-        pairs = np.arange(len(block) * trees)
-        self._roots = (pairs, *np.divmod(pairs, trees))
-        self.leaf = np.empty_like(pairs)
-
-    def restart(self, weight: np.ndarray, target: np.ndarray, divisor: np.ndarray) -> None:
-        self.pair, self.pattern, self.node = self._roots
-        self.nodes, self.sides_above = self.trees, 0
-        self.target, self.divisor = target.T.ravel(), divisor.T.ravel()
-        self.amount = weight.T.astype(complex, order="C").ravel()
-        self.amount.imag = self.target
-
-
-def _plant(statistics: Statistics, questions: np.ndarray, block: Block) -> None:
-    weight, target, divisor = statistics(block)
-    if block.growth is None or block.growth.trees != len(weight):
-        block.growth = _Growth(block, questions, len(weight))
-    block.growth.restart(weight, target, divisor)
-
-
-def _histogram(n_codes: int, start: int, stop: int, block: Block) -> np.ndarray:
-    """The sums by code, and in a last row over all codes, for the nodes from `start` to `stop`."""
-    growth, size = block.growth, stop - start
-    pattern, node, amount = growth.pattern, growth.node, growth.amount
-    if size < growth.nodes:
-        inside = (node >= start) & (node < stop)
-        pattern, node, amount = pattern[inside], node[inside] - start, amount[inside]
-    sums = np.zeros((n_codes + 1) * size, dtype=complex)
-    np.add.at(sums[-size:], node, amount)
-    for offsets in growth.codes * size:
-        entry = offsets[pattern]
-        entry += node
-        np.add.at(sums, entry, amount)
-    return sums.view(float)
-
-
-def _descend(question: np.ndarray, leads_on: np.ndarray, block: Block) -> None:
-    growth = block.growth
-    side = 2 * growth.node + growth.answers[(question * len(block))[growth.node] + growth.pattern]
-    growth.leaf[growth.pair] = side + growth.sides_above
-    growth.sides_above += len(leads_on)
-    growth.nodes = np.count_nonzero(leads_on)
-    if growth.nodes:
-        going = leads_on[side].nonzero()[0]
-        growth.node = (leads_on.cumsum() - 1)[side[going]]
-        growth.pair, growth.pattern = growth.pair[going], growth.pattern[going]
-        growth.amount = growth.amount.take(going)
-
-
-def _leaf_sums(block: Block) -> np.ndarray:
-    growth = block.growth
-    amounts = (growth.target, growth.divisor)
-    return np.array([np.bincount(growth.leaf, amount, growth.sides_above) for amount in amounts])
-
-
-def _harvest(values: np.ndarray, shares: np.ndarray, block: Block) -> None:
-    block.scores += shares @ values[block.growth.leaf].reshape(len(block), -1).T
+class Questions:
+    """An encoder's questions as arrays."""
 
+    def __init__(self, encoder: Encoder) -> None:
+        table = np.array(encoder.questions, dtype=np.int64).reshape(-1, 4)
+        self.subject, self._position, self._low, self._high = table.T
+        self.n_codes, self.n_features = encoder.n_codes, len(encoder.names)
+        self._one_per_code = np.array_equal([self._low, self._high - 1], [range(len(table))] * 2)
 
-def _shrink(target: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    return target - np.minimum(np.maximum(target, -l1), l1) if np.count_nonzero(l1) else target
+    def __len__(self) -> int:
+        return len(self.subject)
 
+    def answers(self, codes: np.ndarray) -> np.ndarray:
+        """By question and pattern: the answer. A last row of noes is for question -1."""
+        asked = codes.T[self._position]
+        inside = (asked >= self._low[:, None]) & (asked < self._high[:, None])
+        return np.pad(inside, [(0, 1), (0, 0)])
 
-def _mix(keys: np.ndarray) -> np.ndarray:
-    keys = keys * _GOLDEN
-    return (keys ^ (keys >> np.uint64(32))) * _GOLDEN
+    def yes_sums(self, by_code: np.ndarray) -> np.ndarray:
+        """Turn sums by code, along the first axis, into sums over each question's yes side."""
+        if self._one_per_code:
+            return by_code[: len(self)]
+        up_to = by_code.cumsum(axis=0)
+        return up_to[self._high - 1] - up_to[self._low] + by_code[self._low]

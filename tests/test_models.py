@@ -8,7 +8,7 @@ from numpy.testing import assert_allclose
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from foldwise.models import tree_ensemble, trees
+from foldwise.models import gini_trees, tree_ensemble
 from foldwise.models.base import Fit
 from foldwise.models.bayes import NaiveBayes
 from foldwise.models.blocks import BroadcastTable, PartitionedTable
@@ -118,7 +118,7 @@ def test_a_forest_without_randomness_is_one_gini_tree(either, things, dense, lim
 def test_wide_levels_and_large_ensembles_are_handled_in_parts(training, things, monkeypatch):
     forest = RandomForest(n_estimators=20)
     whole = probabilities(forest.fit(training), things)
-    monkeypatch.setattr(trees, "HISTOGRAM_ENTRIES", 100)
+    monkeypatch.setattr(gini_trees, "HISTOGRAM_ENTRIES", 100)
     monkeypatch.setattr(tree_ensemble, "BROADCAST_NODES", 300)
     assert_allclose(probabilities(forest.fit(training), things), whole)
 
