@@ -83,7 +83,8 @@ def tune(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def score(spark: SparkSession, arguments: Arguments) -> None:
     """Write a submission by a stored model."""
-    scored = classification.score_from_store(_passengers(spark, arguments, "test"), arguments.model_dir)
+    passengers = _passengers(spark, arguments, "test")
+    scored = classification.score_from_store(passengers, arguments.model_dir)
     SUBMISSION.write(scored, child(arguments.out, "submission"))
 
 
@@ -130,7 +131,7 @@ def stream_accuracy(spark: SparkSession, arguments: Arguments) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="foldwise", description="Passenger survival jobs on Spark.")
+    parser = argparse.ArgumentParser("foldwise", description="Passenger survival jobs on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set one")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -174,7 +175,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _passengers(spark: SparkSession, arguments: Arguments, dataset: str) -> DataFrame:
-    return read_passengers(spark, getattr(arguments, dataset), dataset, child(arguments.out, "quarantine"))
+    quarantine = child(arguments.out, "quarantine")
+    return read_passengers(spark, getattr(arguments, dataset), dataset, quarantine)
 
 
 def _study(spark: SparkSession, arguments: Arguments) -> Study:

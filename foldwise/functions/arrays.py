@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 def is_finite_vector(vector: Column, length: int) -> Column:
     """Whether the array has this many elements and none is null, NaN or infinite."""
     infinity = float("inf")
+    # A search that finds nothing gives null if any element is null.
     complete = (F.size(vector) == length) & F.array_contains(vector, F.lit(infinity)).isNotNull()
     # Spark orders NaN above infinity.
     return complete & (F.array_min(vector) > -infinity) & (F.array_max(vector) < infinity)
 
 
-def to_matrix(column: pa.Array) -> np.ndarray:
+def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow list column as a matrix with one row per list."""
-    values = column.flatten().to_numpy(zero_copy_only=False)
+    values = pc.list_flatten(column).to_numpy(zero_copy_only=False)
     return values.reshape(len(column), len(values) // max(len(column), 1))
 
 

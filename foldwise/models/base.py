@@ -93,7 +93,8 @@ def accuracy_columns(
         return np.array([correct, negatives + positives]).sum(axis=2)
 
     correct, rows = blocks.total(tally, (2, len(folds)))
-    return {"fit_no": list(held_out), "score": pa.array(correct / np.maximum(rows, 1), mask=rows == 0)}
+    scores = pa.array(correct / np.maximum(rows, 1), mask=rows == 0)
+    return {"fit_no": list(held_out), "score": scores}
 
 
 def require(condition: bool, message: str) -> None:

@@ -1,4 +1,4 @@
-"""Multinomial naive Bayes with additive smoothing. Unlike MLlib's, its class prior is unsmoothed."""
+"""Multinomial naive Bayes with additive smoothing. Unlike in MLlib, the prior is not smoothed."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwise.models.base import Classifier, Fit, require
 from foldwise.models.linear import LinearModel
-from foldwise.models.training_set import TrainingSet
+from foldwise.models.training_set import COUNTS, TrainingSet
 from foldwise.operators.encoding import CODES, OneHotEncoder, feature_values
 from foldwise.sources.folders import materialize
 
@@ -52,32 +52,28 @@ class NaiveBayes(Classifier):
         Stays in Spark throughout, so it serves a vocabulary of any size.
         """
         counts, known = materialize(counts), F.col("category").isNotNull()
-        totals = counts.agg(
-            F.struct(
-                F.count_if(known).alias("width"),
-                F.size(F.collect_set("feature")).alias("features"),
-                F.array(F.sum("negatives"), F.sum("positives")).alias("values"),
-                F.array(*(F.sum(F.when(known, F.col(c))) for c in ("negatives", "positives"))).alias("ones"),
-            )
+        # Every row has one value, or a null, of each feature.
+        features = F.size(F.collect_set("feature"))
+        class_rows = [F.call_function("div", F.sum(name), features) for name in COUNTS]
+        class_ones = [F.sum(F.when(known, F.col(name))) for name in COUNTS]
+        totals = F.struct(
+            F.array(*class_rows).alias("rows"),
+            F.array(*class_ones).alias("ones"),
+            F.count_if(known).alias("indicators"),
         )
-        label = F.col(label_col)
-        by_class = (
-            counts.where(known)
-            .withColumn("total", totals.scalar())
-            .select(
-                "total",
-                F.concat_ws("_", "feature", "category").alias("indicator"),
-                F.posexplode(F.array("negatives", "positives")).alias(label_col, "ones"),
-            )
+        by_class = counts.where(known).select(
+            counts.agg(totals).scalar().alias("total"),
+            F.concat_ws("_", "feature", "category").alias("indicator"),
+            F.posexplode(F.array(*COUNTS)).alias(label_col, "ones"),
         )
-        values = F.col("total.values")
-        smoothed = F.col("total.ones")[label] + self.alpha * F.col("total.width")
-        return by_class.where(values[label] > 0).select(
+        label, rows = F.col(label_col), F.col("total.rows")
+        smoothed = F.col("total.ones")[label] + self.alpha * F.col("total.indicators")
+        return by_class.where(rows[label] > 0).select(
             label.cast("long"),
             "indicator",
-            F.call_function("div", values[label], F.col("total.features")).alias("class_rows"),
+            rows[label].alias("class_rows"),
             "ones",
-            F.ln(values[label] / (values[0] + values[1])).alias("log_prior"),
+            F.ln(rows[label] / (rows[0] + rows[1])).alias("log_prior"),
             F.ln((F.col("ones") + self.alpha) / smoothed).alias("log_likelihood"),
         )
 

@@ -49,7 +49,8 @@ class Block:
 
     def __init__(self, batch: pa.RecordBatch) -> None:
         self.codes = to_matrix(batch[CODES])
-        self.scores = to_matrix(batch["scores"]).T.copy() if "scores" in batch.schema.names else None
+        has_scores = "scores" in batch.schema.names
+        self.scores = to_matrix(batch["scores"]).T.copy() if has_scores else None
         self.seed = zlib.crc32(self.codes[:1].tobytes())
         self.growth = None
         by_fold = np.stack([to_matrix(batch[name]).T for name in ("negatives", "positives")])
@@ -152,7 +153,8 @@ class ManyBlocks:
             for batch, block in blocks:
                 yield batch.select(names).append_column("scores", from_matrix(block.scores.T))
 
-        self._patterns = materialize(self._map(with_scores, f"{inputs.toDDL()}, scores array<double>"))
+        scored = self._map(with_scores, f"{inputs.toDDL()}, scores array<double>")
+        self._patterns = materialize(scored)
         self._pending = []
 
     def roc_auc(self, curves: Curves, count: int) -> np.ndarray:

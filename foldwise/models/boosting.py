@@ -85,7 +85,8 @@ class Boosting(TreeClassifier):
         margins = np.zeros(len(batch)) if cls.second_order else _log_odds(blocks, batch)
         blocks.update(partial(start_scores, margins[owners]))
         unsplit = np.full(len(batch), -1)
-        yield Grown(everyone, unsplit, Nodes(everyone, unsplit, 0.0 * everyone, np.c_[margins, margins]))
+        stumps = Nodes(everyone, unsplit, np.zeros(len(batch)), np.c_[margins, margins])
+        yield Grown(everyone, unsplit, stumps)
 
         rules = [series.classifier.rule(len(encoder.names)) for series in batch]
         samplings = list(map(_sampling, batch))

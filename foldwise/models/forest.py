@@ -50,17 +50,26 @@ class RandomForest(TreeClassifier):
         count = min(len(series), 2 * training.table.parallel_batches)
         return [by_size[start::count] for start in range(count)]
 
+    @classmethod
+    def fit_batches(cls, training: TrainingSet, series: list[Series]) -> list[Sequence[Series]]:
+        """One batch per step, so that even a single forest is spread over tasks."""
+        step, parts = _step(training.table.block_rows), []
+        for forest, held_out, sizes, _ in series:
+            for first in range(0, forest.n_estimators, step):
+                stop = min(first + step, forest.n_estimators)
+                parts.append([Series(replace(forest, n_estimators=stop), held_out, sizes, first)])
+        return parts
+
     @classmethod
     def grow(cls, blocks: Blocks, encoder: Encoder, batch: Sequence[Series]) -> Iterator[Grown]:
         owners, sizes = np.array(
             [(index, size) for index, series in enumerate(batch) for size in series.sizes.values()]
         ).T[:, :, None]
         blocks.update(partial(start_scores, np.zeros(len(sizes))))
-        step = min(max(PAIRS_AT_ONCE // blocks.block_rows, 1), _TREES_AT_ONCE)
-        grower = GiniGrower(Questions(encoder))
-        for index, (forest, held_out, _) in enumerate(batch):
+        step, grower = _step(blocks.block_rows), GiniGrower(Questions(encoder))
+        for index, (forest, held_out, _, start) in enumerate(batch):
             limits = forest._limits(len(encoder.names))
-            for first in range(0, forest.n_estimators, step):
+            for first in range(start, forest.n_estimators, step):
                 numbers = np.arange(first, min(first + step, forest.n_estimators))
                 shares = ((owners == index) & (numbers < sizes)).astype(float)
                 sampler = partial(forest._sample, held_out, numbers)
@@ -83,5 +92,11 @@ class RandomForest(TreeClassifier):
         samples = counts[:, None].repeat(len(numbers), axis=1)
         if self.bootstrap and (rows := int(counts.sum())):
             random = np.random.default_rng([self.seed, block.seed, numbers[0]])
-            samples[counts > 0] = random.multinomial(rows, counts[counts > 0] / rows, len(numbers)).T
+            chances = counts[counts > 0] / rows
+            samples[counts > 0] = random.multinomial(rows, chances, len(numbers)).T
         return samples.reshape(2, len(block), -1)
+
+
+def _step(block_rows: int) -> int:
+    """How many trees are grown at once."""
+    return min(max(PAIRS_AT_ONCE // block_rows, 1), _TREES_AT_ONCE)

@@ -49,7 +49,12 @@ class GiniGrower:
         self._turns = np.random.default_rng(0).permuted(turns, axis=1)[:, questions.subject].copy()
 
     def grow(
-        self, blocks: Blocks, limits: Limits, numbers: np.ndarray, sampler: Sampler, shares: np.ndarray
+        self,
+        blocks: Blocks,
+        limits: Limits,
+        numbers: np.ndarray,
+        sampler: Sampler,
+        shares: np.ndarray,
     ) -> Nodes:
         """Grow the trees of these `numbers`, and add `shares @ leaf values` to the scores.
 
@@ -122,7 +127,8 @@ def _plant(questions: Questions, sampler: Sampler, block: Block) -> None:
     counts = (negatives + (1 + 1j) * positives).ravel()
     trees, pair = negatives.shape[1], np.arange(len(counts))
     answers = questions.answers(block.codes).ravel()
-    block.growth = _Descent(answers, np.empty(len(pair)), trees, pair, *np.divmod(pair, trees), counts)
+    pattern, root = np.divmod(pair, trees)
+    block.growth = _Descent(answers, np.empty(len(pair)), trees, pair, pattern, root, counts)
 
 
 def _histogram(n_codes: int, start: int, stop: int, block: Block) -> np.ndarray:
@@ -155,7 +161,7 @@ def _harvest(shares: np.ndarray, block: Block) -> None:
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:
-    """What a split raises by as much as it lowers the row-weighted Gini impurity, up to a factor."""
+    """A split raises the sum of this in proportion to its decrease in Gini impurity."""
     return counts.imag**2 / np.maximum(counts.real, 1)
 
 

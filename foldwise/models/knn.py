@@ -1,5 +1,6 @@
 """Classification by a vote of the nearest training rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -17,26 +18,17 @@ from foldwise.operators.neighbours import PatternIndex
 # Vote totals this close are a tie, which goes to class 0.
 TIE_MARGIN = 1e-9
 
-_SETTINGS_TYPE = "array<struct<metric: string, n_neighbors: int, weights: string, held_out: int>>"
+_FITS_BY_FOLD = """array<struct<
+    held_out: int,
+    fits: array<struct<fit_no: int, metric: string, n_neighbors: int, weights: string>>>>"""
 
 # An index holds at least this many neighbours, so that a search and its winner use the same one.
 _SHARED_NEIGHBOURS = 17
 
-_DISTANCE = "if(fit.metric = 'manhattan', voter.distance, sqrt(voter.distance))"
+_DISTANCE = "if(metric = 'manhattan', voter.distance, sqrt(voter.distance))"
 
-# Voters come nearest first, so the tally knows by then whether any was at distance 0.
-_WEIGHT = f"""CASE WHEN fit.weights = 'uniform' OR voter.distance = 0 THEN 1D
-                   WHEN tally.exact THEN 0D ELSE 1 / {_DISTANCE} END"""
-
-_TALLIES = f"""
-transform(fits, fit -> aggregate(
-    slice(filter(neighbours, neighbour -> neighbour.fold <> fit.held_out), 1, fit.n_neighbors),
-    struct(0D AS ayes, 0D AS noes, double(NULL) AS farthest, false AS exact),
-    (tally, voter) -> struct(
-        tally.ayes + if(voter.label = 1, {_WEIGHT}, 0) AS ayes,
-        tally.noes + if(voter.label = 0, {_WEIGHT}, 0) AS noes,
-        {_DISTANCE} AS farthest,
-        tally.exact OR voter.distance = 0 AS exact)))"""
+_WEIGHT = f"""CASE WHEN weights = 'uniform' OR voter.distance = 0 THEN 1D
+                   WHEN least_distance = 0 THEN 0D ELSE 1 / {_DISTANCE} END"""
 
 
 @dataclass(frozen=True)
@@ -60,9 +52,8 @@ class NearestNeighbours(Classifier):
     @classmethod
     def fit_many(cls, training: TrainingSet, fits: Sequence[Fit]) -> "NeighbourModel":
         require(isinstance(training.encoder, OneHotEncoder), "The search needs one-hot codes")
-        rows = training.rows.select(
-            F.col(training.id_col).alias("id"), F.col(training.label_col).alias("label"), FOLD, CODES
-        )
+        rows = training.rows.select(training.id_col, training.label_col, FOLD, CODES)
+        rows = rows.toDF("id", "label", "fold", CODES)
         k = max(_SHARED_NEIGHBOURS, *(fit.classifier.n_neighbors for fit in fits))
         build = partial(PatternIndex, rows, training.encoder, training.n_folds, k)
         return NeighbourModel(training.encoder, training.shared(("neighbours", k), build), fits)
@@ -84,15 +75,32 @@ class NeighbourModel(Model):
 
     def votes(self, encoded: DataFrame) -> DataFrame:
         """The arrays of `predict` for each distinct `codes`, and the farthest voters' distances."""
-        settings = [{**asdict(fit.classifier), "held_out": fit.held_out} for fit in self.fits]
-        return (
+        by_fold = defaultdict(list)
+        for fit_no, (classifier, held_out) in enumerate(self.fits):
+            by_fold[held_out].append({"fit_no": fit_no, **asdict(classifier)})
+        folds = [{"held_out": held_out, "fits": fits} for held_out, fits in by_fold.items()]
+        voters = (
             self.index.nearest(encoded)
-            .withColumn("fits", constant(settings, _SETTINGS_TYPE))
-            .selectExpr(CODES, f"{_TALLIES} AS tallies")
+            .select("*", F.inline(constant(folds, _FITS_BY_FOLD)))
+            .withColumn("allowed", F.expr("filter(neighbours, each -> each.fold <> held_out)"))
+            .withColumn("least_distance", F.expr("get(allowed, 0).distance"))
+            .select("*", F.inline("fits"))
+            .withColumn("voter", F.explode_outer(F.slice("allowed", 1, F.col("n_neighbors"))))
+        )
+        tally = f"""struct(
+            fit_no,
+            try_divide(sum({_WEIGHT} * voter.label), sum({_WEIGHT})) AS probability,
+            if(sum({_WEIGHT} * (2 * voter.label - 1)) > {TIE_MARGIN}, 1L, 0L) AS class,
+            max({_DISTANCE}) AS farthest) AS tally"""
+        return (
+            voters.groupBy("query", CODES, "fit_no")
+            .agg(F.expr(tally))
+            .groupBy("query", CODES)
+            .agg(F.sort_array(F.collect_list("tally")).alias("tallies"))
             .selectExpr(
                 CODES,
-                "transform(tallies, t -> try_divide(t.ayes, t.ayes + t.noes)) AS probabilities",
-                f"transform(tallies, t -> bigint(t.ayes - t.noes > {TIE_MARGIN})) AS classes",
+                "tallies.probability AS probabilities",
+                "tallies.class AS classes",
                 "tallies.farthest AS last_distances",
             )
         )

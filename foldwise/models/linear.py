@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import constant
-from foldwise.functions.scores import row_sum, sigmoid
+from foldwise.functions.scores import sigmoid
 from foldwise.models.base import Model
 from foldwise.operators.encoding import CODES, OneHotEncoder
 
@@ -32,7 +32,8 @@ class LinearModel(Model):
     def predict(self, encoded: DataFrame) -> DataFrame:
         all_fits = constant([_by_code(weights) for weights in self.weights], "array<array<double>>")
         margins = F.expr(f"transform(_fits, _weights -> {self._margin()})")
-        return encoded.withColumn("_fits", all_fits).withColumn("_margins", margins).select(
+        scored = encoded.withColumn("_fits", all_fits).withColumn("_margins", margins)
+        return scored.select(
             *encoded.columns,
             F.transform("_margins", sigmoid).alias("probabilities"),
             F.transform("_margins", self._class_of).alias("classes"),
@@ -41,7 +42,8 @@ class LinearModel(Model):
     def score_rows(self, encoded: DataFrame) -> DataFrame:
         """A plain projection: no join, no shuffle, and usable on a stream."""
         weights, margin = constant(_by_code(self.weights[0]), "array<double>"), F.col("_margin")
-        scored = encoded.withColumn("_weights", weights).withColumn("_margin", F.expr(self._margin()))
+        weighted = encoded.withColumn("_weights", weights)
+        scored = weighted.withColumn("_margin", F.expr(self._margin()))
         return scored.select(
             *encoded.columns,
             sigmoid(margin).alias("probability"),

@@ -72,7 +72,9 @@ class LogisticRegression(Classifier):
 
         return training.table.run(work, _batches(training, fits, size), ACCURACY_SCHEMA)
 
-    def fit_vectors(self, df: DataFrame, vector_col: str, label_col: str, length: int) -> list[float]:
+    def fit_vectors(
+        self, df: DataFrame, vector_col: str, label_col: str, length: int
+    ) -> list[float]:
         """The coefficients, and last the intercept, for dense vectors of the given length.
 
         Such rows do not repeat, so they stay where they are and every step is one pass over them.
@@ -87,7 +89,8 @@ class LogisticRegression(Classifier):
 
 
 def _batches(training: TrainingSet, fits: Sequence[Fit], size: int) -> list[dict[int, Fit]]:
-    runs = spread(list(enumerate(fits)), training.table.parallel_batches, HESSIAN_ENTRIES // size**2)
+    numbered, most = list(enumerate(fits)), HESSIAN_ENTRIES // size**2
+    runs = spread(numbered, training.table.parallel_batches, most)
     return list(map(dict, runs))
 
 

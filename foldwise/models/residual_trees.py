@@ -22,7 +22,7 @@ _TINY = 1e-150
 
 
 class Rule(NamedTuple):
-    """How one fit's trees grow. `min_split` and `min_child` bound the weight of a node and a side."""
+    """How a fit's trees grow. `min_split` and `min_child` bound the weight of nodes and sides."""
 
     drawn_features: int
     max_depth: int
@@ -148,7 +148,8 @@ class _Round:
         if sampling not in self.samples or number % rounds == 0:
             random = np.random.default_rng([sampling.seed, block.seed, number // rounds])
             trials = counts.astype(np.int64)[..., None]
-            self.samples[sampling] = random.binomial(trials, sampling.share, (*counts.shape, rounds))
+            shape = (*counts.shape, rounds)
+            self.samples[sampling] = random.binomial(trials, sampling.share, shape)
         return self.samples[sampling][..., number % rounds]
 
 
@@ -166,7 +167,8 @@ def _start_round(
     rows, probability = negatives + positives, 1 / (1 + np.exp(-block.scores[margin_rows]))
     expected = rows * probability
     curvature = expected * (1 - probability)
-    state.statistics = np.array([curvature if second_order else rows, positives - expected, curvature])
+    weight = curvature if second_order else rows
+    state.statistics = np.array([weight, positives - expected, curvature])
     state.nodes, state.node = len(rows), np.arange(len(rows))[:, None]
 
 

@@ -14,7 +14,9 @@ from foldwise.operators.encoding import Encoder, Feature, OneHotEncoder, Thresho
 from foldwise.sources import folders
 from foldwise.sources.tables import read_table, small_table, table_path, write_tables
 
-_VOCABULARY = "position int, column string, feature string, categories array<string>, drop_first boolean"
+_VOCABULARY = (
+    "position int, column string, feature string, categories array<string>, drop_first boolean"
+)
 _EDGES = "position int, column string, edges array<double>"
 _WEIGHTS = "weights array<array<double>>, threshold double"
 _ENSEMBLE = "divisors array<double>, scores_are_margins boolean, importance string"
@@ -57,7 +59,9 @@ def stored_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The scores that `continue_search` has finished storing."""
     parts = [folders.child(folder, name) for name in folders.list_names(spark, folder, "from-*")]
     finished = [part for part in parts if folders.is_finished(spark, part)]
-    return spark.read.schema(_SCORES).parquet(*finished) if finished else small_table(spark, [], _SCORES)
+    if not finished:
+        return small_table(spark, [], _SCORES)
+    return spark.read.schema(_SCORES).parquet(*finished)
 
 
 def continue_search(

@@ -42,12 +42,14 @@ class Series(NamedTuple):
     """The trees of one setting and fold.
 
     Fits that differ only in `n_estimators` use the same trees, so these are grown once. `sizes`
-    maps the number of each such fit to how many of the trees it takes.
+    maps the number of each such fit to how many of the trees it takes. Trees that do not depend on
+    each other can be grown in several parts, and a part starts at tree number `first`.
     """
 
     classifier: "TreeClassifier"
     held_out: int
     sizes: dict[int, int]
+    first: int = 0
 
 
 class Grown(NamedTuple):
@@ -96,8 +98,9 @@ class TreeModel(Model):
         subjects = constant([q.subject for q in self.encoder.questions], "array<int>")
         tree_gain = F.aggregate("gains", F.lit(0.0), lambda total, gain: total + gain)
         gain = F.greatest("gains", F.lit(0.0))
+        share = F.when(F.col("tree_gain") > 0, gain / F.col("tree_gain")).otherwise(0)
         measure = {
-            "tree_share": F.sum(F.when(F.col("tree_gain") > 0, gain / F.col("tree_gain")).otherwise(0)),
+            "tree_share": F.sum(share),
             "total_gain": F.sum(gain),
             "mean_gain": F.avg(gain),
         }[self.importance]
@@ -144,6 +147,11 @@ class TreeClassifier(Classifier):
     def batches(cls, training: TrainingSet, series: list[Series]) -> list[Sequence[Series]]:
         """The series in groups that are best grown together."""
 
+    @classmethod
+    def fit_batches(cls, training: TrainingSet, series: list[Series]) -> list[Sequence[Series]]:
+        """As `batches`, for when the trees are wanted and not their scores."""
+        return cls.batches(training, series)
+
     @classmethod
     @abstractmethod
     def grow(cls, blocks: Blocks, encoder: Encoder, batch: Sequence[Series]) -> Iterator[Grown]:
@@ -156,7 +164,7 @@ class TreeClassifier(Classifier):
         def work(blocks: Blocks, batch: Sequence[Series]) -> dict:
             return _tree_columns(batch, cls.grow(blocks, encoder, batch))
 
-        trees = training.table.run(work, cls.batches(training, _as_series(fits)), TREE_SCHEMA)
+        trees = training.table.run(work, cls.fit_batches(training, _as_series(fits)), TREE_SCHEMA)
         divisors = [1 if cls.scores_are_margins else fit.classifier.n_estimators for fit in fits]
         return TreeModel(
             encoder, materialize(trees), divisors, cls.scores_are_margins, cls.importance

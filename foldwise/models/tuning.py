@@ -106,7 +106,11 @@ def grid_search(training: TrainingSet, start: Classifier, grid: Grid) -> Search:
 
 
 def random_search(
-    training: TrainingSet, start: Classifier, space: Mapping[str, Distribution], draws: int, seed: int
+    training: TrainingSet,
+    start: Classifier,
+    space: Mapping[str, Distribution],
+    draws: int,
+    seed: int,
 ) -> Search:
     """Try seeded random draws of all the space's parameters."""
     random = np.random.default_rng(seed)

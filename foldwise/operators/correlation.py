@@ -30,7 +30,8 @@ def indicator_correlations(patterns: DataFrame, encoder: OneHotEncoder, rows_col
     ones_of = constant([ones.get(slot, 0) for slot in range(spare)], "array<double>")
     name_of = constant(encoder.names, "array<string>")
 
-    together = item_pairs(slots, "slots", rows_col).groupBy("a", "b").agg(F.sum(rows_col).alias("n"))
+    pairs = item_pairs(slots, "slots", rows_col)
+    together = pairs.groupBy("a", "b").agg(F.sum(rows_col).alias("n"))
     matrix_rows = together.groupBy("a").agg(
         F.map_from_entries(F.collect_list(F.struct("b", "n"))).alias("shared")
     )

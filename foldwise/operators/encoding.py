@@ -143,7 +143,8 @@ class OneHotEncoder:
             (slot, self.features[position].name, category, name)
             for slot, ((position, category), name) in enumerate(zip(self.slots, self.names))
         ]
-        return small_table(spark, rows, "slot long, feature string, category string, indicator string")
+        schema = "slot long, feature string, category string, indicator string"
+        return small_table(spark, rows, schema)
 
     def encode(self, df: DataFrame) -> DataFrame:
         return df.withColumn(CODES, self._codes(self._ranks(df)))
@@ -158,7 +159,8 @@ class OneHotEncoder:
         ranks, unseen = F.col("_ranks"), F.col("_unseen")
         names = constant([feature.name for feature in self.features], "array<string>")
         values = F.array(*(F.expr(f"string({quoted(column)})") for column in self.columns))
-        feature, value = (F.when(unseen > 0, F.element_at(each, unseen)) for each in (names, values))
+        feature = F.when(unseen > 0, F.element_at(names, unseen))
+        value = F.when(unseen > 0, F.element_at(values, unseen))
         codes = F.when(unseen == 0, self._codes([ranks[at] for at in range(len(self.features))]))
         if fail:
             message = F.format_string("Unseen value '%s' of %s", value, feature)
@@ -236,11 +238,10 @@ class ThresholdEncoder:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], bins: int = 32) -> "ThresholdEncoder":
         """Cut each column into at most `bins` intervals of nearly equal size."""
-        require_columns(df, columns)
-        rows = quantile_edges(df, columns, bins).collect()
-        return cls(
-            {name: sorted({row.edge for row in rows if row.column_name == name}) for name in columns}
-        )
+        edges = {name: set() for name in columns}
+        for row in quantile_edges(require_columns(df, columns), columns, bins).collect():
+            edges[row.column_name].add(row.edge)
+        return cls({name: sorted(values) for name, values in edges.items()})
 
     @property
     def columns(self) -> list[str]:

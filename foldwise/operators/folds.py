@@ -69,7 +69,8 @@ def balanced_weight(df: DataFrame, label_col: str) -> Column:
 
 def _fold_starts(keys: DataFrame, n_folds: int) -> dict[tuple[int, int], int]:
     """The lowest id of every class and fold from 1 on, by narrowing a range around each."""
-    coarse = _count_ranges(keys, "label", f"floor(signum(id) * log1p(abs(double(id))) * {_LOG_STEPS})")
+    logarithmic = f"floor(signum(id) * log1p(abs(double(id))) * {_LOG_STEPS})"
+    coarse = _count_ranges(keys, "label", logarithmic)
     wanted = {}
     for label, ranges in coarse.items():
         rows = sum(part.rows for part in ranges)
@@ -97,7 +98,7 @@ def _narrow(ranges: list[_IdRange], rank: int) -> tuple[_IdRange, int]:
 
 def _subdivide(keys: DataFrame, ranges: list[_IdRange]) -> list[list[_IdRange]]:
     """Cut several disjoint ranges into parts in one pass. The filter reaches the scan."""
-    inside = [f"(label = {label} AND id BETWEEN {low}L AND {high}L)" for label, low, high, _ in ranges]
+    inside = ["(label = {} AND id BETWEEN {}L AND {}L)".format(*part) for part in ranges]
     buckets = [f"(id - {low}L) div {(high - low) // _PARTS + 1}L" for _, low, high, _ in ranges]
 
     def by_range(values: Iterable) -> str:
@@ -109,7 +110,7 @@ def _subdivide(keys: DataFrame, ranges: list[_IdRange]) -> list[list[_IdRange]]:
 
 
 def _count_ranges(keys: DataFrame, owner: str, bucket: str) -> dict[int, list[_IdRange]]:
-    """Per `owner`, the ascending id ranges of a bounded, monotone `bucket`. Both are given in SQL."""
+    """Per `owner`, the ascending id ranges of a bounded, monotone `bucket`. Both are SQL."""
     placed = keys.selectExpr("*", f"{owner} AS owner", f"{bucket} AS bucket")
     counts = placed.groupBy("owner", "label", "bucket").agg(F.min("id"), F.max("id"), F.count("*"))
     ranges = defaultdict(list)

@@ -11,11 +11,9 @@ from foldwise.sources.folders import materialize
 # The most rows of a lookup table that are broadcast. Callers pass tables of short, bounded rows.
 BROADCAST_ROWS = 200_000
 
-# Keys are hashed into this many buckets to find the hot ones.
-KEY_BUCKETS = 4096
-
-# A bucket is hot when it holds this many times the rows of an average bucket.
-HOT_FACTOR = 8
+# To find the hot keys, keys are hashed into this many buckets per shuffle partition, within bounds.
+_BUCKETS_PER_TASK = 8
+_MIN_BUCKETS, _MAX_BUCKETS = 2**10, 2**19
 
 
 def lookup_join(
@@ -37,9 +35,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFram
 
     Only the lookup rows of hot buckets are copied, once for each task that shares the bucket.
     Adaptive execution cannot do this by itself when the lookup side comes from an aggregation.
+    The keys must have the same types on both sides.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
-    ways = constant(_ways_per_bucket(rows, bucket), "array<int>")[bucket]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(max(_BUCKETS_PER_TASK * tasks, _MIN_BUCKETS), _MAX_BUCKETS)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    ways = constant(_ways_per_bucket(rows, bucket, buckets), "array<int>")[bucket]
     salt = F.pmod(F.hash(*map(named, rows.columns)), ways)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], "left").drop("_salt")
@@ -52,8 +53,8 @@ def mark_members(rows: DataFrame, others: DataFrame, key: str, flag: str) -> Dat
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def _ways_per_bucket(rows: DataFrame, bucket: Column) -> list[int]:
-    """Into how many parts each bucket must be cut for none to be hot."""
+def _ways_per_bucket(rows: DataFrame, bucket: Column, buckets: int) -> list[int]:
+    """Into how many parts each bucket must be cut for none to exceed a task's fair share."""
     sizes = dict(rows.groupBy(bucket).count().collect())
-    fair_size = HOT_FACTOR * max(sum(sizes.values()) / KEY_BUCKETS, 1)
-    return [math.ceil(sizes.get(number, 1) / fair_size) for number in range(KEY_BUCKETS)]
+    fair_size = _BUCKETS_PER_TASK * max(sum(sizes.values()) / buckets, 1)
+    return [math.ceil(sizes.get(number, 1) / fair_size) for number in range(buckets)]

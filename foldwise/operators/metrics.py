@@ -1,10 +1,16 @@
 """Scoring predictions against known outcomes. Labels are 0 or 1."""
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.sources.folders import materialize
 
+# The most groups that are singled out by a filter, which can reach the scan.
+_MAX_LISTED_GROUPS = 50
+
 
 def accuracy(df: DataFrame, groups: list[str], predicted_col: str, label_col: str) -> DataFrame:
     """Per group: the rows `scored`, those predicted `correct` and their ratio."""
@@ -66,8 +72,8 @@ def approx_roc_auc(
 ) -> DataFrame:
     """`roc_auc` within `tolerance`, from one histogram of at most `steps + 2` bins per group.
 
-    Only pairs that share a bin can be misjudged, so the histogram also bounds its own error. If
-    scores crowd into so few bins that the bound is missed, the exact area is computed instead.
+    Only pairs that share a bin can be misjudged, so the histogram also bounds its own error. A
+    group whose scores crowd into so few bins that it misses the bound gets its exact area instead.
     """
     counts = _as_counts(df, groups, score_col, label_col)
     bins = counts.groupBy(*groups, F.width_bucket("score", F.lit(0.0), F.lit(1.0), F.lit(steps)))
@@ -78,9 +84,15 @@ def approx_roc_auc(
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
     ranges = _with_tied_wins(histogram)
     doubts = ranges.groupBy(*groups).agg((F.sum(mixed) > tolerance * pairs).alias("too_coarse"))
-    if not doubts.where("too_coarse").isEmpty():
+    crowded = doubts.where("too_coarse").take(_MAX_LISTED_GROUPS + 1)
+    estimates = _merge_ranges(ranges, groups).select(*groups, *_area_columns())
+    if not crowded:
+        return estimates
+    if len(crowded) > _MAX_LISTED_GROUPS:
         return roc_auc_from_counts(counts, groups)
-    return _merge_ranges(ranges, groups).select(*groups, *_area_columns())
+    matches = ([F.col(name).eqNullSafe(row[name]) for name in groups] for row in crowded)
+    is_crowded = reduce(or_, (reduce(and_, match, F.lit(True)) for match in matches))
+    return estimates.where(~is_crowded).union(roc_auc_from_counts(counts.where(is_crowded), groups))
 
 
 def _as_counts(df: DataFrame, groups: list[str], score_col: str, label_col: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.operators.encoding import CODES, OneHotEncoder
-from foldwise.operators.joins import salted_join
 from foldwise.operators.ordered import first_rows
 from foldwise.sources.folders import materialize
 
@@ -35,18 +34,19 @@ class PatternIndex:
         # Rows with the same codes and fold are equally near to everything: a group of at most k.
         # Leading with one number makes the sort inside each task cheap.
         keys = ["sort_key", CODES, "fold"]
-        keyed = rows.withColumn("sort_key", F.expr(f"({self._number('-1')}) * {n_folds} + fold"))
+        keyed = rows.withColumn("sort_key", F.expr(f"({self._number()}) * {n_folds} + fold"))
         self._groups = materialize(
             first_rows(keyed, keys, ["id"], k)
             .groupBy(*keys)
-            .agg(F.min("id").alias("head"), F.collect_list(F.struct("id", "label")).alias("members"))
+            .agg(F.expr("min(id) AS head"), F.expr("collect_list(struct(id, label)) AS members"))
         )
 
     def nearest(self, queries: DataFrame) -> DataFrame:
-        """For each distinct `codes` of the queries, its `neighbours`: nearest, then lowest id first.
+        """For each distinct `codes` of the queries, its `neighbours` by distance and then id.
 
         A neighbour has its `distance` in differing indicators, `id`, `label` and `fold`. The list
         starts with the `k` nearest rows, and still does after those of any one fold are taken out.
+        `query` numbers the codes, and the result is partitioned by it.
         """
         spare = self._spare
         distance = " + ".join(
@@ -68,7 +68,6 @@ class PatternIndex:
             .agg(F.expr(per_fold))
             .groupBy("query", CODES)
             .agg(F.expr("sort_array(flatten(collect_list(nearest))) AS neighbours"))
-            .drop("query")
         )
 
     def _candidates(self, queries: DataFrame) -> DataFrame:
@@ -85,9 +84,10 @@ class PatternIndex:
                 F.expr(f"sum(rows) - greatest(0, {fold_rows}) >= {self.k} AS suffices"),
             )
         )
-        # Every query asks for the smallest subsets, so those keys are hot.
-        matches = salted_join(self._with_subsets(queries), index, ["subset"]).selectExpr(
-            f"{self._number('-1')} AS query",
+        # The smallest subsets are hot. Both sides are shuffled just for this join, which lets
+        # adaptive execution split those keys.
+        matches = self._with_subsets(queries).join(index, "subset").selectExpr(
+            f"{self._number()} AS query",
             CODES,
             "heads",
             "suffices",
@@ -96,8 +96,7 @@ class PatternIndex:
         # Nothing beyond the nearest subset that alone has k rows outside every fold is needed.
         radius = "min(if(suffices, bound, NULL)) OVER (PARTITION BY query)"
         return (
-            matches.dropna(subset="bound")
-            .withColumn("radius", F.expr(radius))
+            matches.withColumn("radius", F.expr(radius))
             .where("radius IS NULL OR bound <= radius")
             .select("query", CODES, F.explode("heads").alias("head"))
             .distinct()
@@ -109,16 +108,17 @@ class PatternIndex:
         `kept` has a bit for each feature in the subset.
         """
         features = len(self._bases)
-        present = " + ".join(f"if({CODES}[{at}] = {self._spare}, 0, {2**at})" for at in range(features))
+        bits = (f"if({CODES}[{at}] = {self._spare}, 0, {2**at})" for at in range(features))
         return (
-            patterns.withColumn("present", F.expr(present))
+            patterns.withColumn("present", F.expr(" + ".join(bits)))
             .withColumn("kept", F.expr(f"explode(sequence(0, {2**features - 1}))"))
             .where("(kept & present) = kept")
-            .selectExpr("*", f"{self._number('kept')} AS subset", "bit_count(present) AS indicators")
+            .withColumn("subset", F.expr(self._number("kept")))
+            .withColumn("indicators", F.bit_count("present"))
         )
 
-    def _number(self, kept: str) -> str:
-        """SQL for a number that identifies the kept indicators, with one digit for each feature."""
+    def _number(self, kept: str = "-1") -> str:
+        """SQL for a number, one digit per feature, that identifies all or the kept indicators."""
         places = accumulate(self._bases, mul, initial=1)
         return " + ".join(
             f"if(({kept} & {2**at}) = 0 OR {CODES}[{at}] = {self._spare}, 0L,"

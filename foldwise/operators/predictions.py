@@ -42,7 +42,9 @@ def aligned_classes(log: DataFrame, keys: Sequence[str], models: Sequence[str])
     return with_valid_class(log).where(model.isin(*models)).groupBy(*keys).agg(*columns)
 
 
-def aligned_tables(tables: Mapping[str, DataFrame], keys: Sequence[str], class_col: str) -> DataFrame:
+def aligned_tables(
+    tables: Mapping[str, DataFrame], keys: Sequence[str], class_col: str
+) -> DataFrame:
     """`aligned_classes` for one table per model. A key with both classes takes the lower."""
     classes = {
         name: table.select(*keys, F.col(class_col).alias("predicted"), F.lit(0).alias("saved_at"))
@@ -59,19 +61,38 @@ def vote_columns(models: Sequence[str], class_col: str) -> list[Column]:
     return [votes.alias("votes"), yes_votes.alias("yes_votes"), winner.alias(class_col)]
 
 
-def ballots(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, a `ballot`: each model's latest class as an array sorted by model."""
-    entries = F.sort_array(F.collect_list(F.struct("model", "predicted")))
-    return latest_classes(log, keys).groupBy(*keys).agg(entries.alias("ballot"))
+def ballots(log: DataFrame, keys: Sequence[str], most_named: int = 24) -> DataFrame:
+    """Per key, a `ballot`: each model's latest class as an array sorted by model.
+
+    With few models, naming them in the aggregation saves one of two shuffles of the whole log.
+    """
+    models = sorted(row.model for row in log.select("model").distinct().take(most_named + 1))
+    if not 0 < len(models) <= most_named:
+        entries = F.sort_array(F.collect_list(F.struct("model", "predicted")))
+        return latest_classes(log, keys).groupBy(*keys).agg(entries.alias("ballot"))
+    classes = F.array(*(_latest_class(F.col("model") == name) for name in models))
+    everyone = F.arrays_zip(F.lit(models).alias("model"), "predicted")
+    ballot = F.filter(everyone, lambda entry: entry.predicted.isNotNull())
+    settled = with_valid_class(log).groupBy(*keys).agg(classes.alias("predicted"))
+    return settled.select(*keys, ballot.alias("ballot"))
 
 
-def ballot_with_vote(voters: Sequence[str], name: str) -> Column:
-    """A `ballot` with the voters' majority as the model `name`, in place of any saved under it."""
+def classes_with_vote(cases: DataFrame, voters: Sequence[str], name: str) -> DataFrame:
+    """Unfold `ballots` into one row per model, with the voters' majority as the model `name`.
+
+    That takes the place of any class saved under the name.
+    """
+    votes = F.size("_votes")
+    winner = F.when(votes > 0, majority(F.size(F.array_remove("_votes", 0)), votes))
+    vote = F.struct(F.lit(name).alias("model"), winner.alias("predicted"))
     cast = F.filter("ballot", lambda entry: entry.model.isin(*voters))
-    yes_votes = F.size(F.array_remove(cast.predicted, 0))
-    vote = F.struct(F.lit(name).alias("model"), majority(yes_votes, F.size(cast)).alias("predicted"))
-    saved = F.filter("ballot", lambda entry: entry.model != name)
-    return F.when(F.size(cast) > 0, F.array_append(saved, vote)).otherwise(saved)
+    return (
+        cases.withColumn("_votes", cast.predicted)
+        .select("*", F.posexplode(F.array_prepend("ballot", vote)).alias("_place", "_entry"))
+        .where((F.col("_place") == 0) | (F.col("_entry.model") != name))
+        .select(*cases.drop("ballot").columns, "_entry.*")
+        .dropna(subset="predicted")
+    )
 
 
 def differences(aligned: DataFrame, left: str, right: str) -> DataFrame:
@@ -122,12 +143,12 @@ def audit(log: DataFrame, run_col: str, id_col: str) -> DataFrame:
     )
     missing = F.sum("credited").over(Window.partitionBy(run_col)) - F.col("ids")
     faults = F.col("row_count") - F.col("ids") + F.col("invalid_rows") + F.col("missing_ids")
-    return per_model.withColumn("missing_ids", missing).withColumn("is_sound", faults == 0).drop("credited")
+    with_missing = per_model.withColumn("missing_ids", missing).drop("credited")
+    return with_missing.withColumn("is_sound", faults == 0)
 
 
 def _latest_class(applies: Column) -> Column:
     """Keeps the last time of each class. Two fixed-width values let Spark aggregate by hashing."""
-    zero, one = (
-        F.max(F.when(applies & (F.col("predicted") == value), F.col("saved_at"))) for value in (0, 1)
-    )
+    predicted, saved_at = F.col("predicted"), F.col("saved_at")
+    zero, one = (F.max(F.when(applies & (predicted == value), saved_at)) for value in (0, 1))
     return F.when(zero >= one, 0).when(one.isNotNull(), 1).when(zero.isNotNull(), 0).cast("long")

@@ -6,7 +6,7 @@ any other. Labels are 0 or 1.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import Bins, nan_to_null, round_down
@@ -72,11 +72,11 @@ def quantile_edges(
 def top_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first rows in the given order, numbered from 1 in a leading column `place`.
 
-    Each task keeps only its own best rows, so the table is never sorted as a whole. Their merge
-    is one ordered partition, in which the generated ids are consecutive.
+    Each task keeps only its own best rows, so the table is never sorted, and the window that
+    numbers the result sees `count` rows.
     """
-    best = df.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
-    return best.select((F.monotonically_increasing_id() + 1).alias("place"), "*")
+    place = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return df.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 
 def bin_counts(df: DataFrame, name: str, bins: Bins) -> DataFrame:

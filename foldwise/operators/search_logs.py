@@ -38,7 +38,8 @@ def winners(results: DataFrame, search: Sequence[str], carry: Sequence[str] = ()
         F.max_by(F.struct("earliest", "tied"), "level").alias("best"),
         F.sum("tied").alias("candidates"),
     )
-    return best.where(F.col("best").isNotNull()).select(*search, "best.earliest.*", "candidates", "best.tied")
+    decided = best.where(F.col("best").isNotNull())
+    return decided.select(*search, "best.earliest.*", "candidates", "best.tied")
 
 
 def final_params(stage_winners: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,7 +59,8 @@ def complete_rounds(rounds: DataFrame, run: Sequence[str], n_folds: int = N_FOLD
     areas = ("train_auc", "valid_auc")
 
     def by_fold(area: str) -> Column:
-        values = (F.when(F.col("fold") == fold, nan_to_null(F.col(area))) for fold in range(n_folds))
+        value = nan_to_null(F.col(area))
+        values = (F.when(F.col("fold") == fold, value) for fold in range(n_folds))
         return F.array(*map(F.max, values)).alias(area)
 
     summary = rounds.groupBy(*run, "round_no").agg(*map(by_fold, areas))

@@ -3,8 +3,8 @@
 Vectors are grouped into the cells of randomly chosen pivots (Lu et al., 2012), and a query is sent
 only to some cells: for an approximate search its nearest ones, and for an exact search all that the
 triangle inequality cannot rule out. Cells are packed, or cut, into shards of bounded size, and a
-shard's queries into parts of bounded size. Each such tile is one matrix product in one task, from
-which no more than `k` rows per query come out.
+shard's queries into parts of bounded size. Each such tile is a few matrix products in one task,
+from which no more than `k` rows per query come out.
 """
 
 import math
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import to_matrix
@@ -36,6 +36,9 @@ _DISTANCES_AT_ONCE = 2**22
 # A generous bound on the relative rounding error of a distance that comes from a matrix product.
 _SLACK = 1e-10
 
+_VISITS = "id long, fold long, vector {}, reach double, shard long, cells array<long>"
+_FOUND = "query long, distance double, id long, label long, cell long"
+
 
 class VectorIndex:
     """An index over a non-empty table of `id`, `label`, `fold` and a finite `vector`.
@@ -44,37 +47,35 @@ class VectorIndex:
     `distance`, `id` and `label`, nearest and then lowest id first.
     """
 
-    def __init__(self, vectors: DataFrame, k: int, seed: int = 42, tile_rows: int = TILE_ROWS) -> None:
+    def __init__(
+        self, vectors: DataFrame, k: int, seed: int = 42, tile_rows: int = TILE_ROWS
+    ) -> None:
         self._vectors, self._k, self._seed, self._tile_rows = vectors, k, seed, tile_rows
         self._spark = vectors.sparkSession
-        size, length, folds = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max("fold") + 1).first()
-        drawn = self._sample(min(2 * math.isqrt(size), PIVOT_ENTRIES // length), seed).toArrow()
-        self._pivots = np.unique(_matrix(drawn), axis=0)
-        self._shared_pivots = shared = self._spark.sparkContext.broadcast(self._pivots)
-
-        @F.arrow_udf("long")
-        def nearest_pivot(column: pa.Array) -> pa.Array:
-            chunks = _chunks(to_matrix(column).astype(float), len(shared.value))
-            return pa.array(np.concatenate([_squares(c, shared.value).argmin(axis=1) for c in chunks]))
-
-        # Of many equal vectors, only the k lowest ids of each fold can be anyone's neighbours.
-        pool = first_rows(vectors, ["vector", "fold"], ["id"], k)
-        pool = materialize(pool.withColumn("cell", nearest_pivot("vector")))
-        self._cell_sizes = np.zeros((folds, len(self._pivots)), dtype=np.int64)
+        shape = vectors.selectExpr("count(*)", "max(size(vector))", "max(fold) + 1").first()
+        self._size, length, n_folds = shape
+        n_cells = min(2 * math.isqrt(self._size), PIVOT_ENTRIES // length)
+        pivots = np.unique(_matrix(self._sample(n_cells, seed).toArrow()["vector"]), axis=0)
+        self._pivots = self._spark.sparkContext.broadcast(pivots)
+
+        pool = self._pool_with_cells()
+        self._cell_sizes = np.zeros((n_folds, len(pivots)), dtype=np.int64)
         for fold, cell, rows in pool.groupBy("fold", "cell").count().collect():
             self._cell_sizes[fold, cell] = rows
 
         # Cells lie end to end, and a shard is a stretch of that line.
         sizes = self._cell_sizes.sum(axis=0)
         starts = sizes.cumsum() - sizes
-        self._shards = np.array([starts, starts + sizes - 1]) // tile_rows
-        start, rows = (constant(v.tolist(), "array<long>")[F.col("cell")] for v in (starts, sizes))
-        self._pool = pool.withColumn("shard", F.floor((start + F.pmod(F.xxhash64("id"), rows)) / tile_rows))
+        self._cell_shards = np.array([starts, starts + sizes - 1]) // tile_rows
+        self._n_shards = math.ceil(sizes.sum() / tile_rows)
+        stretch = constant(np.c_[starts, sizes].tolist(), "array<array<long>>")[F.col("cell")]
+        place = stretch[0] + F.pmod(F.xxhash64("id"), stretch[1])
+        self._pool = pool.withColumn("shard", F.floor(place / tile_rows))
 
     def exact(self) -> DataFrame:
-        """The true neighbours. A search of the nearest cells first bounds how far off they can be."""
-        found = self._search(self._vectors, cells=1)
-        reach = found.select("id", F.element_at("neighbours", -1).distance.alias("reach"))
+        """The true neighbours. A search of the nearest cells first bounds how far they can be."""
+        farthest = F.element_at("neighbours", -1).distance.alias("reach")
+        reach = materialize(self._search(self._vectors, cells=1).select("id", farthest))
         return self._search(self._vectors.join(reach, "id"), cells=1)
 
     def approximate(self, recall: float = 0.9) -> DataFrame:
@@ -83,43 +84,49 @@ class VectorIndex:
         How many cells that takes depends on how clustered the vectors are, so it is measured.
         """
         sample = self._sample(CALIBRATION_QUERIES, self._seed + 1)
-        truth = sample.join(self._search(sample, cells=len(self._pivots)), "id")
+        pivots = self._pivots.value
+        truth = sample.join(self._search(sample, cells=len(pivots)), "id")
         places = [0]
         for vector, cells in truth.select("vector", "neighbours.cell").collect():
-            order = _squares(np.array([vector]), self._pivots)[0].argsort()
-            places.extend(order.argsort()[cells])
+            nearest_first = _squares(np.array([vector]), pivots)[0].argsort()
+            places.extend(nearest_first.argsort()[cells])
         return self._search(self._vectors, cells=1 + math.ceil(np.quantile(places, recall)))
 
     def _sample(self, count: int, seed: int) -> DataFrame:
         return self._vectors.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(count)
 
+    def _pool_with_cells(self) -> DataFrame:
+        """The possible neighbours: of equal vectors, only the k lowest ids of each fold."""
+        pivots = self._pivots
+
+        @F.arrow_udf("long")
+        def nearest_pivot(column: pa.Array) -> pa.Array:
+            chunks = _chunks(_matrix(column), len(pivots.value))
+            cells = [_squares(chunk, pivots.value).argmin(axis=1) for chunk in chunks]
+            return pa.array(np.concatenate(cells))
+
+        hashed = self._vectors.withColumn("sort_key", F.xxhash64("vector"))
+        pool = first_rows(hashed, ["sort_key", "fold", "vector"], ["id"], self._k).drop("sort_key")
+        return materialize(pool.withColumn("cell", nearest_pivot("vector")))
+
     def _search(self, queries: DataFrame, cells: int) -> DataFrame:
         """Visit each query's nearest cells, and any other that may hold a vector within `reach`."""
-        reach = F.col("reach") if "reach" in queries.columns else F.lit(-math.inf)
-        queries = queries.select("id", "fold", "vector", reach.alias("reach"))
-        shared, sizes, shards, k = self._shared_pivots, self._cell_sizes, self._shards, self._k
+        pivots, sizes, shards, k = self._pivots, self._cell_sizes, self._cell_shards, self._k
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for chunk in _chunks(batch, len(shared.value)):
-                    yield _visits(chunk, _wanted_cells(chunk, shared.value, sizes, cells, k), shards)
-
-        visits = queries.mapInArrow(route, f"{queries.schema.toDDL()}, shard long, cells array<long>")
-        fewest = math.ceil(self._spark.sparkContext.defaultParallelism / (shards.max() + 1))
-        needed = F.greatest(F.ceil(F.count("*") / self._tile_rows), F.lit(fewest))
-        parts = materialize(visits.groupBy("shard").agg(needed.alias("parts")))
-        asked = lookup_join(visits, parts, ["shard"])
-        asked = asked.withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-        stored = lookup_join(self._pool, parts, ["shard"])
-        stored = stored.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-
-        # Tiles are small in bytes but heavy in work, so their partitions must not be coalesced.
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        left, right = (t.repartition(tasks, "shard", "part").groupBy("shard", "part") for t in (asked, stored))
-        found = left.cogroup(right).applyInArrow(
-            lambda asked, stored: _nearest_in_tile(asked, stored, k),
-            "query long, distance double, id long, label long, cell long",
-        )
+                for chunk in _chunks(batch, len(pivots.value)):
+                    wanted = _wanted_cells(chunk, pivots.value, sizes, cells, k)
+                    yield _visits(chunk, wanted, shards)
+
+        def answer(asked, stored):
+            return _nearest_in_tile(asked, stored, k)
+
+        reach = F.col("reach") if "reach" in queries.columns else F.lit(-math.inf)
+        schema = _VISITS.format(dict(queries.dtypes)["vector"])
+        routed = queries.select("id", "fold", "vector", reach.alias("reach"))
+        asked, stored = self._tiles(routed.mapInArrow(route, schema))
+        found = asked.cogroup(stored).applyInArrow(answer, _FOUND)
         neighbour = F.struct("distance", "id", "label", "cell")
         return (
             first_rows(found, ["query"], ["distance", "id"], k)
@@ -128,9 +135,31 @@ class VectorIndex:
             .withColumnRenamed("query", "id")
         )
 
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    return to_matrix(table["vector"].combine_chunks()).astype(float)
+    def _tiles(self, visits: DataFrame) -> list[GroupedData]:
+        """Cut each shard's visits into parts, and copy the shard's vectors to every part."""
+        cores = self._spark.sparkContext.defaultParallelism
+        fewest = F.lit(math.ceil(cores / self._n_shards)).cast("long")
+        if self._size <= self._tile_rows:
+            asked, stored = (side.withColumn("parts", fewest) for side in (visits, self._pool))
+        else:
+            needed = F.greatest(F.ceil(F.count("*") / self._tile_rows), fewest)
+            parts = materialize(visits.groupBy("shard").agg(needed.alias("parts")))
+            asked, stored = (lookup_join(side, parts, ["shard"]) for side in (visits, self._pool))
+        asked = asked.withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
+        stored = stored.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+
+        # Tiles are few and heavy in work, so they are dealt out in turn and never coalesced.
+        most_tiles = self._n_shards * math.ceil(self._size / self._tile_rows)
+        usual_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(min(most_tiles, usual_tasks), cores)
+        task = F.expr(f"int(pmod(shard * parts + part, {tasks}))")
+        dealt = (side.withColumn("task", task) for side in (asked, stored))
+        keys = ["task", "shard", "part"]
+        return [side.repartitionById(tasks, "task").groupBy(*keys) for side in dealt]
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return to_matrix(column).astype(float)
 
 
 def _chunks(rows, columns: int) -> list:
@@ -140,7 +169,7 @@ def _chunks(rows, columns: int) -> list:
 
 def _squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances by matrix product: fast, and right up to rounding."""
-    return (left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1)
+    return (left**2).sum(axis=1)[:, None] - 2 * (left @ right.T) + (right**2).sum(axis=1)
 
 
 def _rounding(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -152,7 +181,7 @@ def _wanted_cells(
     queries: pa.RecordBatch, pivots: np.ndarray, sizes: np.ndarray, cells: int, k: int
 ) -> np.ndarray:
     """By query and cell: whether to visit it. The visited cells always hold k candidates."""
-    vectors, reach = to_matrix(queries["vector"]).astype(float), queries["reach"].to_numpy()
+    vectors, reach = _matrix(queries["vector"]), queries["reach"].to_numpy()
     squares = _squares(vectors, pivots)
     order = squares.argsort(axis=1)
     candidates = (sizes.sum(axis=0) - sizes)[queries["fold"].to_numpy()]
@@ -169,12 +198,16 @@ def _wanted_cells(
 
 
 def _visits(queries: pa.RecordBatch, wanted: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """Each query once per shard that it has to visit, with its wanted cells there."""
-    spans = np.maximum(shards[1] - shards[0] + 1, 0)
-    cell = np.arange(len(spans)).repeat(spans)
-    shard = np.arange(len(cell)) + (shards[0] - spans.cumsum() + spans)[cell]
+    """Each query once per shard that it has to visit, with its wanted cells there.
+
+    `shards` has the first and last shard of each cell. A piece is what one shard has of one cell.
+    """
+    first, last = shards
+    pieces = last - first + 1
+    cell = np.arange(len(pieces)).repeat(pieces)
+    shard = np.arange(len(cell)) + (first - pieces.cumsum() + pieces)[cell]
     query, piece = wanted[:, cell].nonzero()
-    starts = np.flatnonzero(np.diff(query * (shards.max() + 1) + shard[piece], prepend=-1))
+    starts = np.flatnonzero(np.diff(query * (last.max() + 1) + shard[piece], prepend=-1))
     cells = pa.ListArray.from_arrays(np.append(starts, len(piece)).astype(np.int32), cell[piece])
     copies = queries.take(query[starts]).append_column("shard", pa.array(shard[piece[starts]]))
     return copies.append_column("cells", cells)
@@ -184,27 +217,33 @@ def _nearest_in_tile(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     """Each query's nearest k of the stored vectors in its cells, with exact distances."""
     query, member, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     if asked.num_rows and stored.num_rows:
-        left, right = _matrix(asked), _matrix(stored)
+        left, right = _matrix(asked["vector"]), _matrix(stored["vector"])
         query, member = _shortlist(asked, stored, left, right, k)
         distance = np.sqrt(((left[query] - right[member]) ** 2).sum(axis=1))
         order = np.lexsort((stored["id"].to_numpy()[member], distance, query))
-        kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        kept = order[place < k]
         query, member, distance = query[kept], member[kept], distance[kept]
     found = {name: stored[name].take(member) for name in ("id", "label", "cell")}
     return pa.table({"query": asked["id"].take(query), "distance": distance, **found})
 
 
-def _shortlist(asked: pa.Table, stored: pa.Table, left: np.ndarray, right: np.ndarray, k: int):
+def _shortlist(
+    asked: pa.Table, stored: pa.Table, left: np.ndarray, right: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The (query, member) pairs that are among the nearest k, or within rounding of it."""
     lists = asked["cells"].combine_chunks()
-    order = lists.flatten().to_numpy().argsort()
-    visited, visitor = lists.flatten().to_numpy()[order], lists.value_parent_indices().to_numpy()[order]
+    visited, visitor = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    by_cell = visited.argsort()
+    visited, visitor = visited[by_cell], visitor[by_cell]
     home, rounding = stored["cell"].to_numpy(), _rounding(left, right)
     left_fold, right_fold = asked["fold"].to_numpy(), stored["fold"].to_numpy()
+
     best, pairs = np.full((len(left), k), np.finfo(float).max / 2), [np.zeros((3, 0))]
     for cell in np.unique(home):
         members = np.flatnonzero(home == cell)
-        for queries in _chunks(visitor[slice(*visited.searchsorted([cell, cell + 1]))], len(members)):
+        start, stop = visited.searchsorted([cell, cell + 1])
+        for queries in _chunks(visitor[start:stop], len(members)):
             squares = _squares(left[queries], right[members])
             squares[left_fold[queries, None] == right_fold[members]] = np.inf
             best[queries] = np.partition(np.c_[best[queries], squares], k - 1)[:, :k]

@@ -169,21 +169,16 @@ def variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     needs no join.
     """
     train, test = (passenger_table(spark, data_dir, name) for name in ("train", "test"))
-    logistic = UNTUNED["logistic"]
-    full, drop_first = concurrently(
-        spark,
-        {
-            "full": lambda: logistic.fit(full_training_set(train, folds=False)),
-            "drop_first": lambda: logistic.fit(drop_first_training_set(mean_features(train), folds=False)),
-        },
-    ).values()
+    full = UNTUNED["logistic"].fit(full_training_set(train, folds=False))
+    drop_first = UNTUNED["logistic"].fit(drop_first_training_set(mean_features(train), folds=False))
 
     # The recipes differ in nothing but the fare.
-    both = sentinel_features(test.withColumn("mean_fare", mean_filled_fare(test)), keep=["mean_fare"])
+    both = sentinel_features(test.withColumn("mean_fare", mean_filled_fare(test)), ["mean_fare"])
     first = full.transform(both).withColumnRenamed("probability", "probability_full")
     strict = drop_first.encoder.encode_strict(first.withColumn("fare", F.col("mean_fare")))
     second = drop_first.score_rows(strict.select(ID, "probability_full", CODES))
-    chances = second.select(ID, "probability_full", F.col("probability").alias("probability_drop_first"))
+    renamed = second.withColumnRenamed("probability", "probability_drop_first")
+    chances = renamed.select(ID, "probability_full", "probability_drop_first")
     differs = (F.col("probability_full") > 0.5) != (F.col("probability_drop_first") > 0.5)
     return chances.withColumn("differs", differs)
 

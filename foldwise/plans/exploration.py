@@ -58,7 +58,8 @@ def survival_charts(train: DataFrame) -> DataFrame:
     These four views are what the bin edges and both flags of the feature recipe were read from.
     """
     pclass, sex, fare = F.col("pclass"), F.col("sex"), F.col("fare")
-    class_and_sex = F.when(sex.isin("male", "female"), F.concat(pclass.cast("string"), F.lit("/"), sex))
+    plain_sex = F.when(sex.isin("male", "female"), sex)
+    class_and_sex = F.concat(pclass.cast("string"), F.lit("/"), plain_sex)
     charts = {
         "fare": (F.lit("all"), fare, 10),
         "family": (F.lit("all"), family_size(), 1),

@@ -29,7 +29,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What it may be predicted from: the training list without outcomes, shaped like a test list."""
+    """What it is predicted from: the training list without outcomes, shaped like a test list."""
     return without_nan(drop_columns(_train(spark, data_dir), [LABEL]))
 
 

@@ -1,6 +1,12 @@
 """The results of the single feature steps in DuckDB SQL."""
 
-from foldwise.plans.passengers_sql import FAMILY_BIN, FARE_FLAG, NAME_FLAG, PEOPLE, SENTINEL_FARE_BIN
+from foldwise.plans.passengers_sql import (
+    FAMILY_BIN,
+    FARE_FLAG,
+    NAME_FLAG,
+    PEOPLE,
+    SENTINEL_FARE_BIN,
+)
 
 TRAINING_LABELS = "SELECT passenger_id, survived FROM train_passengers"
 

@@ -83,7 +83,8 @@ def onehot_apply_strict(spark: SparkSession, data_dir: str, fail: bool = False)
     _, encoder = _fit_drop_first(spark, data_dir)
     features = mean_features(passenger_table(spark, data_dir, "test"))
     dense = F.when(F.col(CODES).isNotNull(), encoder.dense()).alias("features")
-    return encoder.encode_strict(features, fail).select(ID, dense, "refused_feature", "refused_value")
+    encoded = encoder.encode_strict(features, fail)
+    return encoded.select(ID, dense, "refused_feature", "refused_value")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def store_matrices(train: DataFrame, test: DataFrame, out: str) -> DataFrame:
     Returns how many rows of each stored table set each indicator.
     """
     spark = train.sparkSession
-    features = {"train": sentinel_features(require_columns(train, [LABEL])), "test": sentinel_features(test)}
+    require_columns(train, [LABEL])
+    features = {"train": sentinel_features(train), "test": sentinel_features(test)}
     encoder = _fit(features["train"])
     indicators = encoder.named_columns()
     matrices = {
@@ -112,7 +114,8 @@ def store_matrices(train: DataFrame, test: DataFrame, out: str) -> DataFrame:
 
     ones = F.array(*(F.count_if(named(name) == 1) for name in encoder.column_names()))
     totals = [F.count("*").alias("row_count"), ones.alias("ones")]
-    summary = union_tagged({name: read_table(spark, out, name).agg(*totals) for name in matrices}, "dataset")
+    stored = {name: read_table(spark, out, name).agg(*totals) for name in matrices}
+    summary = union_tagged(stored, "dataset")
     return summary.select("dataset", "row_count", F.posexplode("ones")).select(
         "dataset",
         F.col("pos").cast("long").alias("slot"),

@@ -50,7 +50,8 @@ CORRELATION_MATRIX = f"""
 WITH {TRAINING_SET}
 SELECT a.indicator AS indicator_a, b.indicator AS indicator_b,
        if(isnan(corr(a.one, b.one)), NULL, corr(a.one, b.one)) AS r
-FROM cells AS a JOIN cells AS b USING (dataset, passenger_id) WHERE dataset = 'train' GROUP BY ALL"""
+FROM cells AS a JOIN cells AS b USING (dataset, passenger_id)
+WHERE dataset = 'train' GROUP BY ALL"""
 
 MATRIX_TOTALS = f"""
 WITH {TRAINING_SET}

@@ -32,7 +32,8 @@ def files_to_submission(spark: SparkSession, train: str, test: str, out: str) ->
     require_absent(spark, submission, table_path(out, "rejected_lines"))
     parsed = {}
     for dataset, location in (("train", train), ("test", test)):
-        lines = read_lines(spark, location) if holds_csv(spark, location) else spark.read.parquet(location)
+        is_raw = holds_csv(spark, location)
+        lines = read_lines(spark, location) if is_raw else spark.read.parquet(location)
         parsed[dataset] = parse_passenger_lines(lines, dataset)
     write_tables(spark, out, {"rejected_lines": _by_dataset(parsed, rejected_lines)})
 

@@ -12,7 +12,9 @@ from foldwise.models.tuning import Search
 from foldwise.plans.tuning import RANKED_SCORES, Tuning
 from foldwise.sources.tables import record_table, small_table
 
-_PARAMS = "params map<string, string>"
+_SCORED_PARAMS = f"params map<string, string>, {RANKED_SCORES}"
+_CANDIDATES = f"model string, stage long, candidate_no long, {_SCORED_PARAMS}, is_best boolean"
+_WEIGHTS = "model string, kind string, feature string, value double"
 
 
 class Tuned(NamedTuple):
@@ -27,20 +29,21 @@ def comparison(spark: SparkSession, tunings: Mapping[str, Tuning]) -> DataFrame:
     """Each model's winning `params` and fold scores, ranked against the other models."""
     winners = Search([tuning.best for tuning in tunings.values()]).records()
     records = [{**record, "model": name} for name, record in zip(tunings, winners)]
-    return record_table(spark, records, f"model string, {_PARAMS}, {RANKED_SCORES}")
+    return record_table(spark, records, f"model string, {_SCORED_PARAMS}")
 
 
 def tuning_reports(spark: SparkSession, tuned: Mapping[str, Tuned]) -> dict[str, DataFrame]:
     """By table name: all candidates, the winners, what they rely on, and any stopping history."""
     tunings = {name: each.tuning for name, each in tuned.items()}
-    candidates = [{**r, "model": name} for name, tuning in tunings.items() for r in tuning.records()]
-    columns = f"model string, stage long, candidate_no long, {_PARAMS}, {RANKED_SCORES}, is_best boolean"
+    candidates = [
+        {**record, "model": name} for name, tuning in tunings.items() for record in tuning.records()
+    ]
     weights = [(name, *row) for name, each in tuned.items() for row in _feature_weights(each)]
     histories = {name: t.history for name, t in tunings.items() if t.history is not None}
     return {
-        "search_results": record_table(spark, candidates, columns),
+        "search_results": record_table(spark, candidates, _CANDIDATES),
         "model_comparison": comparison(spark, tunings),
-        "feature_weights": small_table(spark, weights, "model string, kind string, feature string, value double"),
+        "feature_weights": small_table(spark, weights, _WEIGHTS),
         **{f"{name}_early_stopping": history for name, history in histories.items()},
     }
 

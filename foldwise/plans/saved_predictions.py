@@ -12,8 +12,8 @@ from foldwise.operators.predictions import (
     aligned_classes,
     aligned_tables,
     audit,
-    ballot_with_vote,
     ballots,
+    classes_with_vote,
     differences,
     latest_classes,
     latest_scores,
@@ -73,7 +73,9 @@ def compare_submissions(spark: SparkSession, pair: Mapping[str, DataFrame | str]
     def load(source: DataFrame | str) -> DataFrame:
         if isinstance(source, DataFrame):
             return source
-        return SUBMISSION.read(spark, source) if holds_csv(spark, source) else spark.read.parquet(source)
+        if holds_csv(spark, source):
+            return SUBMISSION.read(spark, source)
+        return spark.read.parquet(source)
 
     tables = {name: load(source) for name, source in pair.items()}
     return differences(aligned_tables(tables, [ID], LABEL), *pair)
@@ -89,9 +91,9 @@ def submission_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_submission_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the forests of the two feature recipes differ, in the runs that used both."""
     log, pair = prediction_log(spark, data_dir), ["forest", "forest_b"]
-    runs = aligned_classes(log, ["run_id"], pair).dropna().select("run_id", F.lit(True).alias("both"))
+    runs = aligned_classes(log, ["run_id"], pair).dropna().selectExpr("run_id", "true AS has_both")
     found = differences(aligned_classes(log, CASE, pair), *pair)
-    return lookup_join(found, runs, ["run_id"]).where("both").drop("both")
+    return lookup_join(found, runs, ["run_id"]).where("has_both").drop("has_both")
 
 
 def submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,7 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's models and their vote, ranked by accuracy on the outcomes that are known now."""
     cases = _with_outcomes(spark, data_dir, ballots(prediction_log(spark, data_dir), CASE))
-    classes = cases.select("run_id", LABEL, F.inline(ballot_with_vote(VOTERS, "vote")))
+    classes = classes_with_vote(cases, VOTERS, "vote")
     scores = metrics.accuracy(classes, ["run_id", "model"], "predicted", LABEL)
     by_accuracy = Window.partitionBy("run_id").orderBy(F.desc("accuracy"))
     return scores.withColumn("score_rank", F.rank().over(by_accuracy).cast("long"))

@@ -49,7 +49,8 @@ class Study:
     @classmethod
     def open(cls, spark: SparkSession, train: str, test: str, out: str) -> "Study":
         """Check that nothing would be overwritten, and read both lists."""
-        require_absent(spark, *(child(out, part) for part in ("submissions", "reports", "quarantine")))
+        outputs = ("submissions", "reports", "quarantine")
+        require_absent(spark, *(child(out, name) for name in outputs))
         lists = [
             read_passengers(spark, location, name, child(out, "quarantine"))
             for name, location in (("train", train), ("test", test))
@@ -115,7 +116,8 @@ class Study:
         for name in names:
             predicted = tuned[name].model.predict(classes)
             classes = predicted.select(*classes.columns, F.col("classes")[0].alias(name))
-        rows = lookup_join(test, classes, [CODES]).select(ID, F.isnull(CODES).alias("refused"), *names)
+        refused = F.isnull(CODES).alias("refused")
+        rows = lookup_join(test, classes, [CODES]).select(ID, refused, *names)
         accepted = rows.where(~F.col("refused"))
 
         reports = tuning_reports(self.spark, tuned)
@@ -135,9 +137,12 @@ class Study:
         test = training.encoder.encode(features).select(ID, CODES)
         return TunedStack.fit(training, test), test
 
-    def _publish(self, classes: DataFrame, models: Sequence[str], reports: dict[str, DataFrame]) -> None:
+    def _publish(
+        self, classes: DataFrame, models: Sequence[str], reports: dict[str, DataFrame]
+    ) -> None:
         """Write a submission for each of the class columns `models`, and the reports."""
-        SUBMISSION.export(classes.unpivot(ID, models, "model", LABEL), child(self.out, "submissions"))
+        by_model = classes.unpivot(ID, models, "model", LABEL)
+        SUBMISSION.export(by_model, child(self.out, "submissions"))
         write_tables(self.spark, child(self.out, "reports"), reports)
 
 

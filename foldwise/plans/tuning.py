@@ -44,7 +44,12 @@ GRADIENT_STAGES = [
     {"max_features": [2, 3, 4, 5], "subsample": [0.4, 0.5, 0.6, 0.7]},
 ]
 REGULARIZED_START = RegularizedBoosting(
-    learning_rate=0.01, n_estimators=1000, max_depth=5, colsample_bytree=0.8, subsample=0.8, seed=SEED
+    learning_rate=0.01,
+    n_estimators=1000,
+    max_depth=5,
+    colsample_bytree=0.8,
+    subsample=0.8,
+    seed=SEED,
 )
 PATIENCE = 50
 REGULARIZED_STAGES = [

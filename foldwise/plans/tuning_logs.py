@@ -33,7 +33,8 @@ def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters that each run's models ended up with after all their tuning stages."""
-    return final_params(winners(_scored_candidates(spark, data_dir), SEARCH, ["params"]), TUNED_MODEL)
+    best = winners(_scored_candidates(spark, data_dir), SEARCH, ["params"])
+    return final_params(best, TUNED_MODEL)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of logistic regression on the vectors, with the intercept in the last slot."""
+    """The coefficients of logistic regression on the vectors, and last the intercept."""
     vectors = labelled_vectors(spark, data_dir)
     coefficients = LogisticRegression().fit_vectors(vectors, "vector", "label", LENGTH)
     return small_table(spark, enumerate(coefficients), "slot long, coefficient double")

@@ -103,7 +103,7 @@ def write_once(spark: SparkSession, parent: str, name: str, write: Callable[[str
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new hidden location inside `parent`, removed with what is left in it when the block ends."""
+    """A new hidden location inside `parent`, which is removed again when the block ends."""
     folder = child(parent, f"_staging-{uuid.uuid4().hex}")
     try:
         yield folder

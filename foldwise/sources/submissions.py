@@ -68,7 +68,8 @@ class SubmissionFormat:
 
     def _with_header(self, df: DataFrame, *others: str) -> DataFrame:
         columns = zip((self.id_col, self.class_col), self.header)
-        return df.select(*(F.col(name).cast("long").alias(title) for name, title in columns), *others)
+        titled = [F.col(name).cast("long").alias(title) for name, title in columns]
+        return df.select(*titled, *others)
 
     def _reader(self, spark: SparkSession, *others: str) -> DataFrameReader:
         schema = ", ".join([*(f"`{title}` long" for title in self.header), *others])

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from foldwise.models.bayes import NaiveBayes, category_counts
 from foldwise.models.linear import LinearModel
-from foldwise.operators.metrics import accuracy
 from foldwise.operators.predictions import with_valid_class
 from foldwise.plans.passengers import (
     FEATURES,
@@ -27,9 +26,16 @@ from foldwise.plans.passengers import (
     sentinel_features,
 )
 from foldwise.plans.saved_predictions import CASE, LOG_SCHEMA, prediction_log, votes
-from foldwise.sources.csv_lines import LINE_SCHEMA, PLACE, REJECT_SCHEMA, accepted_rows, rejected_lines
+from foldwise.sources.csv_lines import (
+    LINE_SCHEMA,
+    PLACE,
+    REJECT_SCHEMA,
+    accepted_rows,
+    rejected_lines,
+)
 from foldwise.sources.folders import child, fresh_folder
 from foldwise.sources.tables import read_table
+from foldwise.streaming.repeats import first_arrivals
 from foldwise.streaming.runs import backfill
 from foldwise.streaming.sinks import BatchTable, UpsertTable
 
@@ -48,7 +54,8 @@ class PassengerScoring:
         scored = self.model.score_rows(encode_passengers(passengers, encoder)).select(
             ID, F.col("predicted").alias(LABEL), encoder.unset_features().alias("unseen_features")
         )
-        return scored.writeStream.format("parquet").option("path", child(self.folder, "predictions"))
+        path = child(self.folder, "predictions")
+        return scored.writeStream.format("parquet").option("path", path)
 
     def result(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(f"{ID} long, {LABEL} long, unseen_features long")
@@ -139,7 +146,7 @@ class VoteTracking:
 
 @dataclass(frozen=True)
 class AccuracyTracking:
-    """Upserts each model's accuracy per day of saving, against a table of known `outcomes`.
+    """Keeps each model's accuracy per day of saving, against a table of known `outcomes`.
 
     A prediction that is sent again counts once; a correction is another prediction.
     """
@@ -150,19 +157,32 @@ class AccuracyTracking:
     schema = LOG_SCHEMA
 
     @property
-    def table(self) -> UpsertTable:
+    def versions(self) -> BatchTable:
         columns = "model string, saved_day date, scored long, correct long, accuracy double"
-        return UpsertTable(child(self.folder, "accuracy"), columns, keys=["model", "saved_day"])
+        return BatchTable(child(self.folder, "accuracy"), columns)
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        predictions = with_valid_class(log).drop("score").dropDuplicates()
-        known = predictions.join(self.outcomes.select(ID, LABEL), ID)
-        dated = known.withColumn("saved_day", F.col("saved_at").cast("date"))
-        daily = accuracy(dated, self.table.keys, "predicted", LABEL)
-        return daily.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        predictions = first_arrivals(with_valid_class(log).drop("score"))
+        return predictions.writeStream.outputMode("update").foreachBatch(self._add)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark)
+        return self.versions.read_latest(spark)
+
+    def _add(self, predictions: DataFrame, batch_id: int) -> None:
+        # Counting first leaves each passenger a few rows per day, so the join has no hot key.
+        day = F.col("saved_at").cast("date").alias("saved_day")
+        keys = [ID, "model", day, "predicted"]
+        counts = predictions.groupBy(*keys).agg(F.count("*").alias("scored"))
+        correct = F.when(F.col("predicted") == F.col(LABEL), F.col("scored")).otherwise(0)
+        added = counts.join(self.outcomes.select(ID, LABEL), ID).withColumn("correct", correct)
+        before = self.result(predictions.sparkSession).drop("accuracy")
+        totals = (
+            before.union(added.select(*before.columns))
+            .groupBy("model", "saved_day")
+            .agg(F.sum("scored").alias("scored"), F.sum("correct").alias("correct"))
+            .withColumn("accuracy", F.col("correct") / F.col("scored"))
+        )
+        self.versions.append(totals, batch_id)
 
 
 def stream_score_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,5 +211,6 @@ def stream_majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily accuracy after all saved predictions have streamed in."""
-    job = AccuracyTracking(fresh_folder(spark, "accuracy"), passenger_table(spark, data_dir, "train"))
+    outcomes = passenger_table(spark, data_dir, "train")
+    job = AccuracyTracking(fresh_folder(spark, "accuracy"), outcomes)
     return backfill(job, prediction_log(spark, data_dir))

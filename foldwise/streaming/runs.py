@@ -29,7 +29,8 @@ def catch_up(spark: SparkSession, job: Job, inbox: str) -> None:
     """Process the files that have arrived since the job last ran, then stop."""
     reader = spark.readStream.schema(job.schema)
     stream = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES).parquet(inbox)
-    writer = job.writer(stream).option("checkpointLocation", folders.child(job.folder, "checkpoint"))
+    checkpoint = folders.child(job.folder, "checkpoint")
+    writer = job.writer(stream).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
@@ -37,7 +38,7 @@ def backfill(job: Job, table: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed all rows of a stored table to a new job, unchanged, and return the job's result.
 
     The rows reach the `inbox` in the job's folder in several deliveries. The job stops after each
-    and resumes from its checkpoint, as it does on a schedule, and `catch_up` can carry on from there.
+    and resumes from its checkpoint, as it does on a schedule. `catch_up` can carry on from there.
     """
     spark, inbox = table.sparkSession, folders.child(job.folder, "inbox")
     delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))

@@ -1,5 +1,6 @@
 """Small tables of edge cases. All names and the corrupted CSV lines are made up for the tests."""
 
+import itertools
 import math
 import random
 from datetime import datetime, timedelta
@@ -12,13 +13,13 @@ NAN = math.nan
 
 PASSENGER_VALUES = {
     "pclass": [1, 2, 3, 3, 3, 11, -1, -7, None],
-    "full_name": ["Ames, Master. Al", "Masters, Mrs. Em", "ford, master Fi", 'Gray, "Gil"', "", None],
+    "full_name": ["Ames, Master. Al", "Masters, Mrs. Em", "ford, master", 'Gray, "Gil"', "", None],
     "sex": ["male", "female", "female", "Male", "female ", "", "Unknown", "fé`m.a'le\\", "😀", None],
     "age": [0.42, 12.0, 12.0, -0.5, 80.0, NAN, None],
     "sibsp": [0, 0, 1, 3, -1, -9, 49, None],
     "parch": [0, 0, 0, 1, 99, None],
-    "ticket": ["A 1", "A 1", "A 1", "a 1", "A 1 ", "", "é", "é", None],
-    "fare": [-12.5, -1.0, -0.25, -0.0, 0.0, 10.5, 24.0, 24.5, 75.0, 300.0, 301.0, 1500.0, NAN, None],
+    "ticket": ["A 1", "A 1", "A 1", "a 1", "A 1 ", "", "é", "e\u0301", None],
+    "fare": [-12.5, -1.0, -0.25, -0.0, 0, 10.5, 24, 24.5, 75, 300, 301, 1500, NAN, None],
     "cabin": [None, "", "NA", "C1 C2"],
     "embarked": ["S", "s", None],
 }
@@ -28,7 +29,7 @@ LINE_TAILS = [
     '3,"Doe, Miss. Jo ""Jojo"", Jr",female,NA,0,0,T1,24.5,,S',
     '"1","""",male,"0.42","-1","007","N/A","nan","",""',
     "2, Master ,  male,1,0,0,#,7,NULL ,null",
-    "2,﻿é😀 ￿\\,male,1,0,0,a\rb,7.25,\x00,Q\r",
+    "2,\ufeffé😀\u2028\uffff\\,male,1,0,0,a\rb,7.25,\x00,Q\r",
     f'1,"{"long, "" name" * 3000}",female,30,1,1,T,100,,C',
     '3,"unclosed,male,1,0,0,T,7,,S',
     '3,mis"placed,male,1,0,0,T,7,,S',
@@ -56,7 +57,9 @@ def write_awkward_tables(folder: Path) -> None:
     train_ids = [-(2**63), -5, 0, *range(10, 150), *range(2**53, 2**53 + 90), 2**63 - 1]
     tables = {
         "train_passengers": _passengers(draw, train_ids, {"survived": [0, 1]}),
-        "test_passengers": _passengers(draw, range(500, 620), {}, pclass=[1, 3, 4], ticket=["A 1", "B", None]),
+        "test_passengers": _passengers(
+            draw, range(500, 620), {}, pclass=[1, 3, 4], ticket=["A 1", "B", None]
+        ),
         "train_csv_lines": _csv_lines(draw, ["0,", "1,"] * 4 + ['"1",', "01,", "2,", ",", "yes,"]),
         "test_csv_lines": _csv_lines(draw, [""]),
         "saved_predictions": _drawn(
@@ -99,7 +102,8 @@ def _csv_lines(draw: random.Random, labels: list[str]) -> pa.Table:
     rows = []
     for file_name in ("b.csv", "B.csv", "é.csv"):
         tails = draw.choices(LINE_TAILS[:5] * 5 + LINE_TAILS, k=60)
-        lines = [f"{draw.choice(ids)},{draw.choice(labels)}{tail}" for tail in tails] + ["", " ", "\r"]
+        lines = [f"{draw.choice(ids)},{draw.choice(labels)}{tail}" for tail in tails]
+        lines += ["", " ", "\r"]
         ending = "\r" if file_name == "b.csv" else ""
         rows += [(file_name, number, line + ending) for number, line in enumerate(lines, start=1)]
     rows.append(("empty-columns.csv", 2, f"1,{labels[0]},,,,,,,,,"))
@@ -107,7 +111,8 @@ def _csv_lines(draw: random.Random, labels: list[str]) -> pa.Table:
 
 
 def _candidates(draw: random.Random) -> pa.Table:
-    entries = [None, *({"param": p, "setting": s} for p in ("c", "C", None) for s in ("1", "2", None))]
+    pairs = itertools.product(("c", "C", None), ("1", "2", None))
+    entries = [None, *({"param": param, "setting": setting} for param, setting in pairs)]
     lists = [None, [], *(draw.choices(entries, k=4) for _ in range(10))]
     table = _drawn(draw, 60, run_id=[1, 2], model=["knn", "Knn"], stage=[1, 2, 5], params=lists)
     return table.add_column(0, "candidate_id", pa.array(range(60)))
@@ -129,10 +134,11 @@ def _boosting_rounds() -> pa.Table:
 
 
 def _embeddings(draw: random.Random) -> pa.Table:
-    """Tight clusters on a coarse grid, where distances tie, and one vector in a third of the rows."""
+    """Tight clusters on a coarse grid, where distances tie. A third of the rows are one vector."""
     centres = [[draw.randrange(-40, 40) for _ in range(64)] for _ in range(6)]
     vectors = [[x + draw.choice([0, 0, 0.5]) for x in draw.choice(centres)] for _ in range(120)]
-    faulty = [None, [], [1.0] * 63, *([bad, *[1.0] * 63] for bad in (None, NAN, math.inf, -math.inf))]
+    faulty = [None, [], [1.0] * 63]
+    faulty += [[bad, *[1.0] * 63] for bad in (None, NAN, math.inf, -math.inf)]
     vectors += [vectors[0]] * 60 + faulty
     draw.shuffle(vectors)
     return pa.table(

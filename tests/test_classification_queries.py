@@ -41,15 +41,16 @@ def test_variant_comparison_shows_both_recipes(sample):
 
 
 @pytest.mark.parametrize(
-    ("name", "query", "learner", "combine"),
+    ("name", "query", "combine"),
     [
-        ("gradient", classification.gradient_boosting_classify, "gradient_boosting", np.sum),
-        ("regularized", classification.regularized_boosting_classify, "regularized_boosting", np.mean),
+        ("gradient", classification.gradient_boosting_classify, np.sum),
+        ("regularized", classification.regularized_boosting_classify, np.mean),
     ],
     ids=["gradient", "regularized"],
 )
-def test_boosting_equals_row_by_row_boosting(sample, name, query, learner, combine):
-    expected, splits = getattr(brute_force, learner)(sample.x, sample.y, sample.x_test)
+def test_boosting_equals_row_by_row_boosting(sample, name, query, combine):
+    learner = getattr(brute_force, f"{name}_boosting")
+    expected, splits = learner(sample.x, sample.y, sample.x_test)
     result = sample.run(query)
     assert_allclose(result.probability, expected, atol=1e-9)
     assert (result.survived == (expected > 0.5)).all()
@@ -108,8 +109,8 @@ def test_stack_features_equal_row_by_row_fold_fits(sample, name):
 
 def test_raw_columns_beat_class_and_sex_alone(sample):
     people = sample.sql(
-        "SELECT passenger_id, survived, concat(pclass, '/', coalesce(sex = 'female', false)) AS cell"
-        " FROM train_passengers"
+        "SELECT passenger_id, survived, concat(pclass, '/', coalesce(sex = 'female', false))"
+        " AS cell FROM train_passengers"
     )
     fitted, held_out = people[~sample.held_out[4]], people[sample.held_out[4]]
     rates = held_out.cell.map(fitted.groupby("cell").survived.mean()).fillna(fitted.survived.mean())

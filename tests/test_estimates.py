@@ -1,4 +1,4 @@
-"""The approximate queries stay within their error bounds, and the vector searches find neighbours."""
+"""Approximate queries keep their error bounds, and the vector searches find the neighbours."""
 
 import numpy as np
 import pytest
@@ -69,7 +69,8 @@ def test_vector_coefficients_minimise_the_objective(tables):
 def test_approximate_neighbours_are_mostly_true_ones(tables):
     used = tables.run(vectors.labelled_vectors).sort_values("id")
     result = tables.run(vectors.vector_knn_approx).sort_values("vec_id")
-    distances = distances_to_other_folds(np.stack(used.vector).astype(float), result.fold.to_numpy())
+    points = np.stack(used.vector).astype(float)
+    distances = distances_to_other_folds(points, result.fold.to_numpy())
     listed = used.id.to_numpy().searchsorted(np.stack(result.neighbour_ids))
     found = np.take_along_axis(distances, listed, axis=1)
     assert all(len(set(row)) == 9 for row in listed)

@@ -86,7 +86,8 @@ def test_bins_must_ascend():
 
 def test_rounding_down_covers_negative_and_huge_values(spark):
     values = small_table(spark, [(-1e-20,), (-10.0,), (19.9,), (2.0**200 * 10,)], "x double")
-    assert rows_of(values.select(round_down(F.col("x"), 10))) == [(-10,), (-10,), (10,), (2.0**200 * 10,)]
+    rounded = values.select(round_down(F.col("x"), 10))
+    assert rows_of(rounded) == [(-10,), (-10,), (10,), (2.0**200 * 10,)]
 
 
 def test_unseen_values_set_nothing_or_are_refused(spark):
@@ -118,7 +119,7 @@ def test_an_identifier_is_not_taken_for_a_category(spark):
 def test_thresholds_give_missing_values_a_code_of_their_own(spark):
     values = small_table(spark, enumerate([None, math.nan, -9.0, 1.0, 1.5, 7.0]), "n int, x double")
     encoded = ThresholdEncoder({"x": [1.0, 2.0]}).encode(values)
-    assert [codes for _, codes in rows_of(encoded.select("n", CODES))] == [[0], [0], [1], [1], [2], [3]]
+    assert [row[CODES] for row in sorted(encoded.collect())] == [[0], [0], [1], [1], [2], [3]]
 
 
 def test_stored_matrices_keep_lookalike_indicators_apart(spark, people, tmp_path):

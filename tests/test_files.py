@@ -145,12 +145,13 @@ def test_submitting_equals_tuning_and_scoring_later(spark, sample, data_dir, tmp
 def test_both_studies_run_from_raw_files(spark, raw_files, tmp_path):
     run("study", **raw_files, out=tmp_path / "full")
     folders = exported_models(spark, str(tmp_path / "full/submissions"))
-    classes = pd.DataFrame({name: dict(submitted(Path(folder))) for name, folder in folders.items()})
+    classes = pd.DataFrame({name: dict(submitted(Path(path))) for name, path in folders.items()})
     assert classes.shape[1] == 8 and classes.isin([0, 1]).all(axis=None)
     assert (classes.vote == (classes.drop(columns="vote").sum(axis=1) >= 4)).all()
     reports = tmp_path / "full/reports"
     assert read_table(spark, reports, "model_comparison").count() == 7
-    assert read_table(spark, reports, "search_results").count() == 200 + 100 + 48 + 37 + 9 + 20 + 100
+    candidates = 200 + 100 + 48 + 37 + 9 + 20 + 100
+    assert read_table(spark, reports, "search_results").count() == candidates
     assert read_table(spark, reports, "feature_weights").select("model").distinct().count() == 6
 
     run("drop-first-study", **raw_files, out=tmp_path / "second", earlier_forest=folders["forest"])
@@ -159,4 +160,5 @@ def test_both_studies_run_from_raw_files(spark, raw_files, tmp_path):
     refused = read_table(spark, reports, "refused_rows").where("dataset = 'test'").collect()
     assert {row.passenger_id for row in refused} == set(classes.index) - set(forest)
     differing = {n for n, earlier in classes.forest.items() if forest.get(n) != earlier}
-    assert {row[0] for row in read_table(spark, reports, "forest_differences").collect()} == differing
+    reported = read_table(spark, reports, "forest_differences").collect()
+    assert {row.passenger_id for row in reported} == differing

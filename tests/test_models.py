@@ -6,6 +6,10 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from foldwise.models import gini_trees, tree_ensemble
@@ -13,12 +17,13 @@ from foldwise.models.base import Fit
 from foldwise.models.bayes import NaiveBayes
 from foldwise.models.blocks import BroadcastTable, PartitionedTable
 from foldwise.models.boosting import GradientBoosting, RegularizedBoosting, early_stopping
+from foldwise.models.estimator import CategoricalEstimator
 from foldwise.models.forest import RandomForest
 from foldwise.models.knn import NearestNeighbours
 from foldwise.models.logistic import LogisticRegression
 from foldwise.models.stacking import FoldClasses
 from foldwise.models.store import continue_search, load_model, save_model, stored_scores
-from foldwise.models.training_set import TrainingSet
+from foldwise.models.training_set import COUNTS, TrainingSet
 from foldwise.models.tuning import Result, Search, cross_validate, grid_candidates
 from foldwise.operators.encoding import ThresholdEncoder
 from foldwise.sources.tables import small_table
@@ -83,7 +88,7 @@ def test_logistic_regression(either, dense):
 
 
 def test_logistic_regression_converges_on_a_trillion_rows(training, dense):
-    many = {name: F.transform(name, lambda n: n * 2_500_000_000) for name in ("negatives", "positives")}
+    many = {name: F.transform(name, lambda rows: rows * 2_500_000_000) for name in COUNTS}
     huge = replace(training, patterns=training.patterns.withColumns(many))
     x, y = dense
     margins = brute_force.linear_margins(np.array(LogisticRegression().fit(huge).weights[0]), x)
@@ -92,7 +97,7 @@ def test_logistic_regression_converges_on_a_trillion_rows(training, dense):
 
 def test_gradient_boosting(either, things, dense):
     x, y = dense
-    expected, splits = brute_force.gradient_boosting(x, y, x, 12, 0.3, depth=3, min_samples_split=30)
+    expected, splits = brute_force.gradient_boosting(x, y, x, 12, 0.3, 3, min_samples_split=30)
     model = GradientBoosting(0.3, 12, max_depth=3, min_samples_split=30).fit(either)
     assert_allclose(probabilities(model, things), expected, atol=1e-9)
     assert_allclose(list(model.importances().values()), brute_force.importances(splits, x.shape[1]))
@@ -140,6 +145,15 @@ def test_a_search_scores_the_very_trees_that_a_fit_returns(either, things, class
     assert score > 0.6
 
 
+def test_the_forest_works_in_an_ml_pipeline_and_keeps_up_with_mllib(training, things):
+    accuracy = MulticlassClassificationEvaluator(labelCol="y", metricName="accuracy").evaluate
+    stage = CategoricalEstimator(RandomForest(), "id", inputCols=list(FEATURES), labelCol="y")
+    ours = accuracy(Pipeline(stages=[stage]).fit(things).transform(things))
+    vectors = training.rows.withColumn("features", array_to_vector(training.encoder.dense()))
+    mllib = RandomForestClassifier(labelCol="y", numTrees=100, maxDepth=12, seed=1).fit(vectors)
+    assert ours == pytest.approx(accuracy(mllib.transform(vectors)), abs=0.02)
+
+
 def test_seeded_fits_ignore_how_rows_are_partitioned(training, things):
     forest, shuffled = RandomForest(n_estimators=10), training_set(things.repartition(7, "size"))
     expected = probabilities(forest.fit(training), things)
@@ -167,9 +181,10 @@ def test_early_stopping_equals_row_by_row_areas(either, dense):
 def test_threshold_trees_learn_where_missing_values_belong(spark):
     rows = spark.range(300).selectExpr("id", "if(id % 10 = 0, NULL, id) AS x")
     for missing_label in (0, 1):
-        labelled = rows.withColumn("y", F.coalesce((F.col("x") > 150).cast("long"), F.lit(missing_label)))
+        labelled = rows.withColumn("y", F.expr(f"coalesce(int(x > 150), {missing_label})"))
         encoder = ThresholdEncoder({"x": [50, 150, 250]})
-        stump = replace(ONE_FULL_TREE, max_depth=1).fit(TrainingSet.encoded_by(labelled, encoder, "id", "y"))
+        training = TrainingSet.encoded_by(labelled, encoder, "id", "y")
+        stump = replace(ONE_FULL_TREE, max_depth=1).fit(training)
         assert stump.transform(labelled).where("predicted <> y").isEmpty()
 
 
@@ -185,7 +200,8 @@ def test_neighbours_at_distance_zero_outvote_all_others(spark):
 def test_a_class_without_rows_is_never_predicted(things, label):
     training = training_set(things.where(F.col("y") == label))
     for classifier in (NaiveBayes(), LogisticRegression(), RandomForest(5), GradientBoosting()):
-        assert rows_of(classifier.fit(training).transform(things).select("predicted").distinct()) == [(label,)]
+        classes = classifier.fit(training).transform(things).select("predicted")
+        assert rows_of(classes.distinct()) == [(label,)]
 
 
 def test_other_labels_than_0_and_1_are_refused(things):
@@ -221,7 +237,8 @@ def test_models_survive_storage(spark, training, things, tmp_path, classifier):
 
 
 def test_a_stopped_search_resumes_where_it_left_off(spark, training, tmp_path):
-    candidates, store = grid_candidates(NaiveBayes(), {"alpha": [1, 9, 99, 999, 9999]}), str(tmp_path)
+    candidates = grid_candidates(NaiveBayes(), {"alpha": [1, 9, 99, 999, 9999]})
+    store = str(tmp_path)
     assert continue_search(training, candidates, store, budget=3, store_every=2) == [0, 1, 2]
     # A crash while storing the next scores, made up for the test.
     (tmp_path / "from-000003").mkdir()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.joins import lookup_join, salted_join
 from foldwise.operators.ordered import Groups, first_rows
+from foldwise.operators.predictions import ballots
 from foldwise.operators.search_logs import complete_rounds, cut_at_best_round
 from foldwise.plans import tuning_logs_sql
 from foldwise.sources.tables import read_table
@@ -17,7 +18,8 @@ UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinTh
 @pytest.fixture(scope="module")
 def skewed(spark):
     """One key has a third of the rows, and null another third."""
-    return spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    return spark.range(30_000).selectExpr("id", key)
 
 
 @pytest.fixture(scope="module")
@@ -52,10 +54,16 @@ def test_groups_are_sliced_only_when_one_is_large(skewed):
 
 def test_sliced_ranks_equal_window_ranks(skewed):
     scored = skewed.dropna().selectExpr("*", "nullif(id % 1000 DIV 7, 3) / 10 AS score")
-    ranks = [Groups(["key"], sliced).ranked(scored, F.col("score"), "rank") for sliced in (False, True)]
+    plans = (Groups(["key"], sliced) for sliced in (False, True))
+    ranks = [groups.ranked(scored, F.col("score"), "rank") for groups in plans]
     assert_same_table(*(each.toArrow() for each in ranks))
 
 
+def test_ballots_are_the_same_with_too_many_models_to_name(spark, awkward_dir):
+    log, keys = read_table(spark, awkward_dir, "saved_predictions"), ["run_id", "passenger_id"]
+    assert rows_of(ballots(log, keys, most_named=2)) == rows_of(ballots(log, keys))
+
+
 def test_early_stopping_replays_the_same_over_slices(spark, awkward_dir):
     history = complete_rounds(read_table(spark, awkward_dir, "boosting_rounds"), ["run_id"])
     with spark_settings(spark, UNAIDED):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from foldwise.sources.tables import small_table
 from foldwise.streaming.jobs import AccuracyTracking, CsvIngestion, VoteTracking
 from foldwise.streaming.runs import catch_up
-from foldwise.streaming.sinks import UpsertTable
+from foldwise.streaming.sinks import BatchTable, UpsertTable
 from tests.support import rows_of
 
 JANUARY, APRIL = datetime(2024, 1, 1, 23, 59), datetime(2024, 4, 1)
@@ -24,27 +24,34 @@ def deliver(spark, job, *rows) -> list[tuple]:
     return rows_of(job.result(spark))
 
 
+def deliver_with_a_crash(spark, job, *rows) -> list[tuple]:
+    """Let the job die between storing a batch and checkpointing it, then start it again."""
+    append = BatchTable.append
+
+    def append_and_crash(*arguments):
+        append(*arguments)
+        raise RuntimeError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(BatchTable, "append", append_and_crash)
+        deliver(spark, job, *rows)
+    return deliver(spark, job)
+
+
 def test_a_late_prediction_never_replaces_a_newer_one(spark, tmp_path):
     job = VoteTracking(str(tmp_path))
     assert deliver(spark, job, (1, "knn", 7, 1, None, APRIL)) == [(1, 7, 1, 1, 1)]
     late = [(1, "knn", 7, 0, None, JANUARY), (1, "bayes", 7, 0, None, JANUARY)]
-    assert deliver(spark, job, *late) == [(1, 7, 2, 1, 0)]
+    assert deliver_with_a_crash(spark, job, *late) == [(1, 7, 2, 1, 0)]
 
 
-def test_a_crash_after_writing_a_batch_doubles_nothing(spark, tmp_path, monkeypatch):
-    job = AccuracyTracking(str(tmp_path), small_table(spark, [(7, 1)], "passenger_id long, survived long"))
+def test_a_crash_after_writing_a_batch_doubles_nothing(spark, tmp_path):
+    outcomes = small_table(spark, [(7, 1)], "passenger_id long, survived long")
+    job = AccuracyTracking(str(tmp_path), outcomes)
     first = (1, "knn", 7, 1, 0.9, APRIL)
     deliver(spark, job, first)
-    upsert = UpsertTable.upsert
-
-    def upsert_and_crash(*arguments):
-        upsert(*arguments)
-        raise RuntimeError("made-up crash")
-
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(UpsertTable, "upsert", upsert_and_crash)
-        deliver(spark, job, first, (1, "knn", 7, 0, 0.2, JANUARY), (2, "knn", 7, 0, 0.2, APRIL))
-    deliver(spark, job)
+    others = [(1, "knn", 7, 0, 0.2, JANUARY), (2, "knn", 7, 0, 0.2, APRIL)]
+    deliver_with_a_crash(spark, job, first, *others, *others)
     assert deliver(spark, job, (3, "knn", 7, 1, 0.6, JANUARY), (2, "knn", 7, 0, 0.3, APRIL)) == [
         ("knn", date(2024, 1, 1), 2, 1, 0.5),
         ("knn", date(2024, 4, 1), 2, 1, 0.5),
@@ -53,7 +60,8 @@ def test_a_crash_after_writing_a_batch_doubles_nothing(spark, tmp_path, monkeypa
 
 def test_bad_lines_go_to_quarantine_and_change_no_row(spark, tmp_path):
     # Made-up lines; the second one is corrupted on purpose.
-    good, bad, older = (f"5,{label},3,Roe,male,,0,0,T,{fare},," for label, fare in ("19", "x8", "07"))
+    line = "5,{},3,Roe,male,,0,0,T,{},,".format
+    good, bad, older = line(1, 9), line("x", 8), line(0, 7)
     job = CsvIngestion(str(tmp_path))
     stored = deliver(spark, job, ("b.csv", 2, good))
     assert deliver(spark, job, ("c.csv", 2, bad), ("a.csv", 9, older)) == stored
