@@ -195,7 +195,9 @@ class BroadcastTable:
         self.block_rows = size
         self._spark = patterns.sparkSession
         self.parallel_batches = self._spark.sparkContext.defaultParallelism
-        ordered = patterns.orderBy(CODES, "negatives", "positives").limit(size).toArrow()
+        # A fixed order makes seeded row sampling repeatable.
+        table = patterns.select("positives", "negatives", CODES).toArrow()
+        ordered = table.take(np.lexsort(np.hstack(list(map(to_matrix, table.columns))).T))
         self._batch = self._spark.sparkContext.broadcast(ordered.combine_chunks().to_batches()[0])
 
     def run(self, work: Work, batches: Sequence[Batch], schema: pa.Schema) -> DataFrame:

@@ -15,8 +15,9 @@ from foldwise.models.tree_ensemble import Grown, Series, TreeClassifier
 from foldwise.models.trees import PAIRS_AT_ONCE, Questions
 from foldwise.operators.encoding import Encoder
 
-# Trees that share their passes over the patterns.
+# Trees share their passes over the patterns: this many, or more if that makes too few pairs.
 _TREES_AT_ONCE = 128
+_FEWEST_PAIRS = 2**15
 
 
 @dataclass(frozen=True)
@@ -99,4 +100,4 @@ class RandomForest(TreeClassifier):
 
 def _step(block_rows: int) -> int:
     """How many trees are grown at once."""
-    return min(max(PAIRS_AT_ONCE // block_rows, 1), _TREES_AT_ONCE)
+    return max(min(PAIRS_AT_ONCE // block_rows, _TREES_AT_ONCE), _FEWEST_PAIRS // block_rows, 1)

@@ -3,7 +3,6 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +21,6 @@ _FITS_BY_FOLD = """array<struct<
     held_out: int,
     fits: array<struct<fit_no: int, metric: string, n_neighbors: int, weights: string>>>>"""
 
-# An index holds at least this many neighbours, so that a search and its winner use the same one.
-_SHARED_NEIGHBOURS = 17
-
 _DISTANCE = "if(metric = 'manhattan', voter.distance, sqrt(voter.distance))"
 
 _WEIGHT = f"""CASE WHEN weights = 'uniform' OR voter.distance = 0 THEN 1D
@@ -54,9 +50,12 @@ class NearestNeighbours(Classifier):
         require(isinstance(training.encoder, OneHotEncoder), "The search needs one-hot codes")
         rows = training.rows.select(training.id_col, training.label_col, FOLD, CODES)
         rows = rows.toDF("id", "label", "fold", CODES)
-        k = max(_SHARED_NEIGHBOURS, *(fit.classifier.n_neighbors for fit in fits))
-        build = partial(PatternIndex, rows, training.encoder, training.n_folds, k)
-        return NeighbourModel(training.encoder, training.shared(("neighbours", k), build), fits)
+        # An index also serves smaller counts, so the winner of a search reuses the search's.
+        k, indexes = max(fit.classifier.n_neighbors for fit in fits), training.shared(cls, list)
+        if not any(index.k >= k for index in indexes):
+            indexes.append(PatternIndex(rows, training.encoder, training.n_folds, k))
+        index = next(index for index in indexes if index.k >= k)
+        return NeighbourModel(training.encoder, index, fits)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from foldwise.models.tree_ensemble import TreeModel
 from foldwise.models.tuning import cross_validate
 from foldwise.operators.encoding import Encoder, Feature, OneHotEncoder, ThresholdEncoder
 from foldwise.sources import folders
-from foldwise.sources.tables import read_table, small_table, table_path, write_tables
+from foldwise.sources.tables import read_parts, read_table, small_table, table_path, write_tables
 
 _VOCABULARY = (
     "position int, column string, feature string, categories array<string>, drop_first boolean"
@@ -58,10 +58,7 @@ def load_model(spark: SparkSession, folder: str) -> Model:
 def stored_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The scores that `continue_search` has finished storing."""
     parts = [folders.child(folder, name) for name in folders.list_names(spark, folder, "from-*")]
-    finished = [part for part in parts if folders.is_finished(spark, part)]
-    if not finished:
-        return small_table(spark, [], _SCORES)
-    return spark.read.schema(_SCORES).parquet(*finished)
+    return read_parts(spark, [part for part in parts if folders.is_finished(spark, part)], _SCORES)
 
 
 def continue_search(

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from foldwise.functions.columns import named, nan_to_null
 
@@ -33,6 +33,12 @@ def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
     return require_columns(df, names).drop(*names)
 
 
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """Those columns of a DDL schema that the table has, in the declared order and types."""
+    fields = [field for field in StructType.fromDDL(schema) if field.name in df.columns]
+    return df.select(*(named(field.name).cast(field.dataType) for field in fields))
+
+
 def present(df: DataFrame, name: str) -> Column:
     """A column of any type, with null as its only missing value."""
     floating = isinstance(df.schema[name].dataType, (DoubleType, FloatType))

@@ -11,7 +11,13 @@ from foldwise.models.training_set import TrainingSet
 from foldwise.operators.encoding import CODES, Encoder, OneHotEncoder
 from foldwise.operators.folds import stratified_fold
 from foldwise.operators.ordered import last_rows
-from foldwise.operators.projection import column_mean, fill_missing, require_columns, union_tagged
+from foldwise.operators.projection import (
+    column_mean,
+    conform,
+    fill_missing,
+    require_columns,
+    union_tagged,
+)
 from foldwise.sources.csv_lines import PLACE, accepted_rows, parse_lines, read_lines, rejected_lines
 from foldwise.sources.folders import materialize
 from foldwise.sources.submissions import SubmissionFormat
@@ -122,7 +128,7 @@ def read_passengers(spark: SparkSession, location: str, dataset: str, quarantine
     Bad CSV lines go to a table in `quarantine`. Of several lines for one id, the last one counts.
     """
     if not holds_csv(spark, location):
-        return spark.read.parquet(location)
+        return conform(spark.read.parquet(location), SCHEMAS[dataset])
     parsed = parse_passenger_lines(read_lines(spark, location), dataset)
     write_tables(spark, quarantine, {dataset: rejected_lines(parsed)})
     return materialize(last_rows(accepted_rows(parsed), [ID], PLACE).drop(*PLACE))

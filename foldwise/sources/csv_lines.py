@@ -21,6 +21,7 @@ from foldwise.functions.csv_fields import (
 )
 from foldwise.operators.joins import lookup_join
 from foldwise.operators.projection import require_columns
+from foldwise.sources.folders import materialize
 
 PLACE = ["file_name", "line_no"]
 LINE_COLUMNS = [*PLACE, "line_text"]
@@ -31,15 +32,17 @@ REJECT_SCHEMA = "file_name string, line_no long, reason string, line_text string
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the text files at a location.
 
-    A large file is read by many tasks. A first pass counts the lines of each file split, from which
-    every task can number its own lines, so the text is never shuffled.
+    A large file is read by many tasks. Counting the lines of each file split tells every task where
+    its own start, so the text is never shuffled. It is checkpointed, because a second scan could
+    cut the files differently if executors have come or gone.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    text = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(text)
     splits = lines.groupBy("file_name", "split").agg(
         F.count("*").alias("lines"), F.max("position").alias("last")
     )

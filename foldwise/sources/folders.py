@@ -4,6 +4,7 @@ Nothing here overwrites. A folder counts as finished only once it holds a marker
 last, so the rule also holds on object stores that cannot rename atomically.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -38,8 +39,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A location inside the shared folder that no other run uses."""
-    return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A location inside the shared folder that no other run uses. It is logged, to be found."""
+    folder = child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    logging.getLogger(__name__).info("Writing to %s", folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -26,6 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_parts(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet folders with the same DDL schema."""
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def holds_csv(spark: SparkSession, location: str) -> bool:
     """Whether a location names CSV files, or a folder of them, and not a Parquet table."""
     pattern = "*.csv*"

@@ -33,8 +33,8 @@ from foldwise.sources.csv_lines import (
     accepted_rows,
     rejected_lines,
 )
-from foldwise.sources.folders import child, fresh_folder
-from foldwise.sources.tables import read_table
+from foldwise.sources.folders import child, exists, fresh_folder
+from foldwise.sources.tables import read_parts, read_table
 from foldwise.streaming.repeats import first_arrivals
 from foldwise.streaming.runs import backfill
 from foldwise.streaming.sinks import BatchTable, UpsertTable
@@ -58,8 +58,9 @@ class PassengerScoring:
         return scored.writeStream.format("parquet").option("path", path)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(f"{ID} long, {LABEL} long, unseen_features long")
-        return reader.parquet(child(self.folder, "predictions"))
+        path = child(self.folder, "predictions")
+        written = [path] if exists(spark, path) else []
+        return read_parts(spark, written, f"{ID} long, {LABEL} long, unseen_features long")
 
 
 @dataclass(frozen=True)

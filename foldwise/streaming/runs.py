@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from foldwise.operators.projection import conform
 from foldwise.sources import folders
 
 # The most input of one batch, which bounds the work that a failure can undo.
@@ -42,8 +43,9 @@ def backfill(job: Job, table: DataFrame, deliveries: int = 3) -> DataFrame:
     """
     spark, inbox = table.sparkSession, folders.child(job.folder, "inbox")
     delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+    rows = conform(table, job.schema).withColumn("delivery", delivery)
     with folders.staging_folder(spark, job.folder) as staging:
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging)
+        rows.write.partitionBy("delivery").parquet(staging)
         for name in folders.list_names(spark, staging, "delivery=*"):
             folders.move(spark, folders.child(staging, name), folders.child(inbox, name))
             catch_up(spark, job, inbox)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.ordered import last_rows
 from foldwise.sources import folders
-from foldwise.sources.tables import small_table
+from foldwise.sources.tables import read_parts
 
 _PREFIX = "batch-"
 
@@ -42,9 +42,7 @@ class BatchTable:
         """The rows of the given batches, by default of all."""
         numbers = self.batch_ids(spark) if batch_ids is None else batch_ids
         paths = [folders.child(self.folder, f"{_PREFIX}{number:012}") for number in numbers]
-        if not paths:
-            return small_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+        return read_parts(spark, paths, self.schema)
 
     def read_latest(self, spark: SparkSession) -> DataFrame:
         """The rows of the newest batch, for a table in which each batch is a full version."""
