@@ -23,6 +23,15 @@ def constant(values: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a column of its own that the optimizer cannot inline.
+
+    Otherwise a costly expression is copied into every filter on it, and the generated method can
+    grow too large for the JVM to compile. A generator of one element is such a barrier.
+    """
+    return F.explode(F.array(value))
+
+
 def nan_to_null(value: Column) -> Column:
     """Treat NaN as missing. Spark would otherwise rank it above every number and sum it."""
     return F.nanvl(value, F.lit(None))

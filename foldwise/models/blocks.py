@@ -35,7 +35,7 @@ BLOCK_ENTRIES = 2**25
 BLOCK_ROWS = 10_000
 
 # Updates that a partitioned table replays in every pass before it stores their outcome instead.
-_MAX_PENDING = 48
+_MAX_PENDING = 10
 
 # As the held-out fold of a fit: nothing is held out.
 NO_FOLD = -1

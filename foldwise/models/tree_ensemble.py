@@ -173,14 +173,16 @@ class TreeClassifier(Classifier):
     @classmethod
     def held_out_accuracy(cls, training: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
         """Held-out patterns are routed while the trees grow, so no tree has to be kept."""
-        encoder, threshold = training.encoder, 0.0 if cls.scores_are_margins else 0.5
+        encoder, even_chance = training.encoder, 0.0 if cls.scores_are_margins else 0.5
 
         def work(blocks: Blocks, batch: Sequence[Series]) -> dict:
             for _ in cls.grow(blocks, encoder, batch):
                 pass
             folds = {number: series.held_out for series in batch for number in series.sizes}
             sizes = np.array([[size] for series in batch for size in series.sizes.values()])
-            return accuracy_columns(blocks, folds, lambda block: block.scores > threshold * sizes)
+            # The allowance keeps the order of summation from deciding an even chance.
+            bar = sizes * (even_chance + 1e-12)
+            return accuracy_columns(blocks, folds, lambda block: block.scores > bar)
 
         return training.table.run(work, cls.batches(training, _as_series(fits)), ACCURACY_SCHEMA)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType
 
-from foldwise.functions.columns import constant, named, quoted
+from foldwise.functions.columns import computed_once, constant, named, quoted
 from foldwise.operators.profile import quantile_edges
 from foldwise.operators.projection import present, require_columns
 from foldwise.sources.tables import collect_bounded, small_table
@@ -166,7 +166,7 @@ class OneHotEncoder:
             message = F.format_string("Unseen value '%s' of %s", value, feature)
             codes = codes.otherwise(F.raise_error(message))
         return (
-            df.withColumn("_ranks", F.array(*self._ranks(df)))
+            df.withColumn("_ranks", computed_once(F.array(*self._ranks(df))))
             .withColumn("_unseen", F.array_position(ranks, 0).cast("int"))
             .withColumns({CODES: codes, "refused_feature": feature, "refused_value": value})
             .drop("_ranks", "_unseen")

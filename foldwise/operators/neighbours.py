@@ -32,12 +32,11 @@ class PatternIndex:
         self.k, self._spare, self._n_folds = k, encoder.width, n_folds
 
         # Rows with the same codes and fold are equally near to everything: a group of at most k.
-        # Leading with one number makes the sort inside each task cheap.
-        keys = ["sort_key", CODES, "fold"]
-        keyed = rows.withColumn("sort_key", F.expr(f"({self._number()}) * {n_folds} + fold"))
+        # One number for both makes the sort inside each task cheap.
+        keyed = rows.withColumn("group_no", F.expr(f"({self._number()}) * {n_folds} + fold"))
         self._groups = materialize(
-            first_rows(keyed, keys, ["id"], k)
-            .groupBy(*keys)
+            first_rows(keyed, ["group_no"], ["id"], k)
+            .groupBy("group_no", CODES, "fold")
             .agg(F.expr("min(id) AS head"), F.expr("collect_list(struct(id, label)) AS members"))
         )
 

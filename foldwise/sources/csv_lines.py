@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldwise.functions.columns import computed_once
 from foldwise.functions.csv_fields import (
     NULL_WORDS,
     NUMBER_FORMS,
@@ -113,6 +114,5 @@ def _split_lines(lines: DataFrame, types: list[str]) -> DataFrame:
         require_columns(lines, LINE_COLUMNS)
         .where((F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r"))
         .withColumn("record", without_carriage_return(F.col("line_text")))
-        # Behind a generator, matching runs once per line instead of once per pushed-down filter.
-        .withColumn("fields", F.explode(F.array(fields)))
+        .withColumn("fields", computed_once(fields))
     )

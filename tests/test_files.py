@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.cli import main
-from foldwise.plans import raw_files_sql, studies_sql
+from foldwise.plans import raw_files_sql, saved_predictions_sql, studies_sql
 from foldwise.plans.passengers import SUBMISSION, read_passengers
 from foldwise.plans.saved_predictions import compare_submissions
 from foldwise.sources.csv_lines import LINE_SCHEMA, accepted_rows, parse_lines, read_lines
@@ -142,6 +142,20 @@ def test_submitting_equals_tuning_and_scoring_later(spark, sample, data_dir, tmp
         run("submit", model="bayes", train=train, test=test, out=tmp_path / "direct")
 
 
+def test_exporting_and_comparing_from_the_command_line(spark, sample, data_dir, tmp_path):
+    log, folder = table_path(data_dir, "saved_predictions"), tmp_path / "export"
+    run("export", log=log, out=folder)
+    with pytest.raises(FileExistsError):
+        run("export", log=log, out=folder)
+    files = exported_models(spark, str(folder))
+    run("compare", first=files["knn"], second=files["bayes"], out=tmp_path / "differences")
+
+    current = sample.sql(saved_predictions_sql.CURRENT_SUBMISSIONS)
+    classes = current.pivot(columns="model", values="survived").fillna(-1)
+    found = pd.read_parquet(tmp_path / "differences").passenger_id
+    assert sorted(found) == list(classes.index[classes.knn != classes.bayes])
+
+
 def test_both_studies_run_from_raw_files(spark, raw_files, tmp_path):
     run("study", **raw_files, out=tmp_path / "full")
     folders = exported_models(spark, str(tmp_path / "full/submissions"))

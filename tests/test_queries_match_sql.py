@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same rows and types as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from foldwise.plans import (
@@ -101,8 +103,25 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of the selected cases. Tiny queries mostly wait, so several run at a time."""
+
+    def run(query, folder: str):
+        return query(spark, folder).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
+    threads = ThreadPoolExecutor(4)
+    yield {
+        (query, tables): threads.submit(run, query, request.getfixturevalue(tables))
+        for query, tables in cases
+    }
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables)
-    assert_same_table(query(spark, folder).toArrow(), duckdb_result(folder, sql))
+def test_query_matches_sql(results, request, tables, query, sql):
+    expected = duckdb_result(request.getfixturevalue(tables), sql)
+    assert_same_table(results[query, tables].result(), expected)
