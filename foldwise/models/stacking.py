@@ -33,6 +33,11 @@ def fit_folds(training: TrainingSet, classifier: Classifier, refit: bool = False
     return classifier.fit_many(training, [Fit(classifier, fold) for fold in held_out])
 
 
+def pattern_classes(model: Model, patterns: DataFrame) -> DataFrame:
+    """The `classes` that a model's fits give each of some `distinct_patterns`."""
+    return materialize(model.predict(patterns).select(CODES, "classes"))
+
+
 @dataclass(frozen=True)
 class FoldClasses:
     """What the fits of `fit_folds` predict: per `codes`, one array of classes for each model."""
@@ -41,14 +46,6 @@ class FoldClasses:
     names: Sequence[str]
     classes: DataFrame
 
-    @classmethod
-    def of_models(
-        cls, training: TrainingSet, models: Mapping[str, Model], patterns: DataFrame
-    ) -> "FoldClasses":
-        """Apply fitted models to `distinct_patterns`."""
-        calls = {name: partial(_classes, model, patterns) for name, model in models.items()}
-        return cls._side_by_side(training, concurrently(training.spark, calls))
-
     @classmethod
     def of_classifiers(
         cls, training: TrainingSet, classifiers: Mapping[str, Classifier], patterns: DataFrame
@@ -56,13 +53,14 @@ class FoldClasses:
         """Fit each classifier once per held-out fold and apply it to `distinct_patterns`."""
 
         def classes(classifier: Classifier) -> DataFrame:
-            return _classes(fit_folds(training, classifier), patterns)
+            return pattern_classes(fit_folds(training, classifier), patterns)
 
         calls = {name: partial(classes, each) for name, each in classifiers.items()}
-        return cls._side_by_side(training, concurrently(training.spark, calls))
+        return cls.side_by_side(training, concurrently(training.spark, calls))
 
     @classmethod
-    def _side_by_side(cls, training: TrainingSet, tables: Mapping[str, DataFrame]) -> "FoldClasses":
+    def side_by_side(cls, training: TrainingSet, tables: Mapping[str, DataFrame]) -> "FoldClasses":
+        """Combine the `pattern_classes` of several named models."""
         columns = [
             F.any_value(F.when(F.col("model") == name, F.col("classes")), True).alias(name)
             for name in tables
@@ -113,7 +111,3 @@ class FoldClasses:
 
     def _out_of_fold(self) -> dict[str, Column]:
         return {name: F.col(name)[F.col(FOLD)] for name in self.names}
-
-
-def _classes(model: Model, patterns: DataFrame) -> DataFrame:
-    return materialize(model.predict(patterns).select(CODES, "classes"))

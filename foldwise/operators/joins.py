@@ -4,12 +4,13 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType
 
-from foldwise.functions.columns import constant, named
+from foldwise.functions.columns import constant, named, quoted
 from foldwise.sources.folders import materialize
 
-# The most rows of a lookup table that are broadcast. Callers pass tables of short, bounded rows.
-BROADCAST_ROWS = 200_000
+# The largest lookup table that is broadcast, as measured on its rows.
+BROADCAST_BYTES = 64 * 2**20
 
 # To find the hot keys, keys are hashed into this many buckets per shuffle partition, within bounds.
 _BUCKETS_PER_TASK = 8
@@ -17,15 +18,16 @@ _MIN_BUCKETS, _MAX_BUCKETS = 2**10, 2**19
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame, lookup: DataFrame, keys: list[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Left-join a derived table that has one row per key and is usually small.
 
-    The lookup table is computed once and counted. Within the bound it is broadcast and `rows`
+    The lookup table is computed once and measured. Within the bound it is broadcast and `rows`
     is not shuffled at all; beyond it the join is salted.
     """
     lookup = materialize(lookup)
-    if lookup.count() <= broadcast_rows:
+    row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in lookup.schema)
+    if (lookup.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, "left")
     return salted_join(rows, lookup, keys)
 
@@ -53,6 +55,16 @@ def mark_members(rows: DataFrame, others: DataFrame, key: str, flag: str) -> Dat
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def _bytes(value: str, data_type: DataType) -> str:
+    """SQL for roughly the room that a value takes in a row."""
+    fixed_width = (NumericType, BooleanType)
+    if isinstance(data_type, fixed_width):
+        return "8L"
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, fixed_width):
+        return f"24L + 8L * coalesce(array_size({value}), 0)"
+    return f"16L + coalesce(octet_length(string({value})), 0)"
+
+
 def _ways_per_bucket(rows: DataFrame, bucket: Column, buckets: int) -> list[int]:
     """Into how many parts each bucket must be cut for none to exceed a task's fair share."""
     sizes = dict(rows.groupBy(bucket).count().collect())

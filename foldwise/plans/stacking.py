@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.models.stacking import FoldClasses, distinct_patterns, fit_folds
+from foldwise.models.stacking import FoldClasses, distinct_patterns, fit_folds, pattern_classes
 from foldwise.models.training_set import FOLD, TrainingSet
 from foldwise.operators.encoding import CODES
 from foldwise.operators.joins import lookup_join
@@ -33,16 +33,18 @@ class TunedStack:
     @classmethod
     def fit(cls, training: TrainingSet, *new_rows: DataFrame) -> "TunedStack":
         """Tune everything, and predict the patterns of the training set and of encoded new rows."""
+        patterns = distinct_patterns(training.patterns, *new_rows)
 
-        def tune(name: str) -> Tuned:
+        def tune_and_predict(name: str) -> tuple[Tuned, DataFrame]:
             tuning = TUNERS[name](training)
             model = fit_folds(training, tuning.best.classifier, refit=True)
-            return Tuned(tuning, model, fit_no=training.n_folds)
+            return Tuned(tuning, model, fit_no=training.n_folds), pattern_classes(model, patterns)
 
-        patterns = distinct_patterns(training.patterns, *new_rows)
-        tuned = concurrently(training.spark, {name: partial(tune, name) for name in TUNERS})
-        models = {name: each.model for name, each in tuned.items()}
-        first_level = FoldClasses.of_models(training, models, patterns)
+        calls = {name: partial(tune_and_predict, name) for name in TUNERS}
+        results = concurrently(training.spark, calls)
+        tuned = {name: model for name, (model, _) in results.items()}
+        classes = {name: table for name, (_, table) in results.items()}
+        first_level = FoldClasses.side_by_side(training, classes)
         second_level = first_level.second_level()
         tuning = tune_forest(second_level)
         stack = Tuned(tuning, tuning.best.classifier.fit(second_level))

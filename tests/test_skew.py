@@ -34,10 +34,10 @@ def test_a_salted_join_spreads_hot_keys_evenly(spark, skewed, lookup):
     assert sizes.max() < 1.5 * sizes.mean()
 
 
-@pytest.mark.parametrize(("bound", "broadcasts"), [(10, False), (10_000, True)])
+@pytest.mark.parametrize(("bound", "broadcasts"), [(60_000, False), (70_000, True)])
 def test_a_lookup_is_broadcast_only_within_its_bound(spark, skewed, lookup, bound, broadcasts):
     with spark_settings(spark, UNAIDED):
-        joined = lookup_join(skewed, lookup, ["key"], broadcast_rows=bound)
+        joined = lookup_join(skewed, lookup, ["key"], broadcast_bytes=bound)
         assert ("BroadcastExchange" in plan_of(joined)) == broadcasts
         assert rows_of(joined) == rows_of(skewed.join(lookup, "key", "left"))
 
