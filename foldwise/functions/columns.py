@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as a SQL literal. Spelling out its bytes leaves nothing to escape."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))

@@ -37,6 +37,9 @@ BLOCK_ROWS = 10_000
 # Updates that a partitioned table replays in every pass before it stores their outcome instead.
 _MAX_PENDING = 10
 
+# Partial sums are shuffled in rows of this many entries, and rows of zeros are left out.
+_ENTRIES_PER_ROW = 16
+
 # As the held-out fold of a fit: nothing is held out.
 NO_FOLD = -1
 
@@ -129,16 +132,22 @@ class ManyBlocks:
         self._pending: list[Callable[[Block], None]] = []
 
     def total(self, measure: Callable[[Block], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        size, names = math.prod(shape), [f"entry_{number}" for number in range(_ENTRIES_PER_ROW)]
+        layout = (math.ceil(size / len(names)), len(names))
+
         def partial_sums(blocks):
-            sums = np.ravel(sum(measure(block) for _, block in blocks)).astype(float)
-            entries = np.flatnonzero(sums)
-            yield pa.record_batch({"entry": entries, "amount": sums[entries]})
+            sums = np.zeros(layout)
+            for _, block in blocks:
+                sums.ravel()[:size] += np.ravel(measure(block))
+            filled = np.flatnonzero(sums.any(axis=1))
+            yield pa.record_batch([filled, *sums[filled].T], ["row_no", *names])
 
-        partial = self._map(partial_sums, "entry long, amount double")
-        entries, amounts = partial.groupBy("entry").sum("amount").toArrow().columns
-        result = np.zeros(shape)
-        result.flat[entries.to_numpy()] = amounts.to_numpy()
-        return result
+        schema = ", ".join(["row_no long", *(f"{name} double" for name in names)])
+        partial = self._map(partial_sums, schema)
+        row_no, *entries = partial.groupBy("row_no").sum(*names).toArrow().columns
+        result = np.zeros(layout)
+        result[row_no.to_numpy()] = np.column_stack(entries)
+        return result.ravel()[:size].reshape(shape)
 
     def update(self, step: Callable[[Block], None]) -> None:
         self._pending.append(step)
@@ -190,8 +199,6 @@ class BroadcastTable:
     """A pattern table of `size` rows that is known to fit in one block."""
 
     def __init__(self, patterns: DataFrame, size: int) -> None:
-        if not size:
-            raise ValueError("There are no training rows")
         self.block_rows = size
         self._spark = patterns.sparkSession
         self.parallel_batches = self._spark.sparkContext.defaultParallelism

@@ -32,7 +32,8 @@ class TrainingSet:
 
     `patterns` has `codes` and the arrays `negatives` and `positives`, indexed by fold. `rows` has
     the id, the label, `fold` and `codes`; it stays lazy, and a set made from other counts has none.
-    Ids are unique and labels 0 or 1.
+    Ids are unique and labels 0 or 1. Patterns are broadcast only up to `block_entries` of them
+    times the encoder's codes.
     """
 
     encoder: Encoder
@@ -42,6 +43,7 @@ class TrainingSet:
     label_col: str
     n_folds: int = N_FOLDS
     block_entries: int = BLOCK_ENTRIES
+    may_broadcast: bool = True
     _derived: dict = field(default_factory=dict, init=False, repr=False)
     _locks: dict = field(default_factory=dict, init=False, repr=False)
 
@@ -99,6 +101,10 @@ class TrainingSet:
         patterns = materialize(_count_patterns(rows, [CODES], self.label_col, self.n_folds))
         return replace(self, rows=rows, patterns=patterns)
 
+    def partitioned(self) -> "TrainingSet":
+        """The same set, trained on in place however small. For rows that rarely repeat."""
+        return replace(self, may_broadcast=False)
+
     def shared(self, key: Hashable, build: Callable[[], T]) -> T:
         """Something derived from this set, built only once however many fits and threads ask."""
         with self._locks.setdefault(key, Lock()):
@@ -113,8 +119,10 @@ class TrainingSet:
 
     def _lay_out(self) -> BroadcastTable | PartitionedTable:
         size = self.patterns.count()
+        if not size:
+            raise ValueError("There are no training rows")
         fullness = size * self.encoder.n_codes / self.block_entries
-        if fullness <= 1:
+        if self.may_broadcast and fullness <= 1:
             return BroadcastTable(self.patterns, size)
         # A fixed layout makes seeded row sampling repeatable, also when a task is run again.
         laid_out = self.patterns.repartition(math.ceil(4 * fullness), CODES)

@@ -12,9 +12,9 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType
+from pyspark.sql.types import NumericType
 
-from foldwise.functions.columns import computed_once, constant, named, quoted
+from foldwise.functions.columns import computed_once, constant, named, quoted, text_literal
 from foldwise.operators.profile import quantile_edges
 from foldwise.operators.projection import present, require_columns
 from foldwise.sources.tables import collect_bounded, small_table
@@ -161,12 +161,13 @@ class OneHotEncoder:
         values = F.array(*(F.expr(f"string({quoted(column)})") for column in self.columns))
         feature = F.when(unseen > 0, F.element_at(names, unseen))
         value = F.when(unseen > 0, F.element_at(values, unseen))
-        codes = F.when(unseen == 0, self._codes([ranks[at] for at in range(len(self.features))]))
+        positions = range(len(self.features))
+        codes = F.when(unseen == 0, self._codes(f"_ranks[{at}]" for at in positions))
         if fail:
             message = F.format_string("Unseen value '%s' of %s", value, feature)
             codes = codes.otherwise(F.raise_error(message))
         return (
-            df.withColumn("_ranks", computed_once(F.array(*self._ranks(df))))
+            df.withColumn("_ranks", computed_once(F.array(*map(F.expr, self._ranks(df)))))
             .withColumn("_unseen", F.array_position(ranks, 0).cast("int"))
             .withColumns({CODES: codes, "refused_feature": feature, "refused_value": value})
             .drop("_ranks", "_unseen")
@@ -203,24 +204,23 @@ class OneHotEncoder:
         flags = zip(self._indicators(), self.column_names())
         return [F.expr(f"bigint({is_set}) AS {quoted(name)}") for is_set, name in flags]
 
-    def _ranks(self, df: DataFrame) -> list[Column]:
-        """The place of each value among its feature's categories, from 1; 0 if it has none."""
-        schema, ranks = require_columns(df, self.columns).schema, []
+    def _ranks(self, df: DataFrame) -> list[str]:
+        """SQL for the place of each value among its feature's categories, from 1; 0 for none."""
+        types, ranks = dict(require_columns(df, self.columns).dtypes), []
         for column, _, texts in self.features:
-            categories = constant(list(texts), "array<string>")
-            if not isinstance(schema[column].dataType, StringType):
-                categories = categories.cast(ArrayType(schema[column].dataType))
-            ranks.append(F.coalesce(F.array_position(categories, named(column)), F.lit(0)))
+            literals = ", ".join(map(text_literal, texts))
+            categories = f"CAST(array({literals}) AS array<{types[column]}>)"
+            ranks.append(f"coalesce(array_position({categories}, {quoted(column)}), 0)")
         return ranks
 
-    def _codes(self, ranks: list[Column]) -> Column:
+    def _codes(self, ranks: Iterable[str]) -> Column:
         codes, start, width = [], 0, self.width
         for feature, rank in zip(self.features, ranks):
             kept = len(feature.categories[self.drop_first :])
             by_rank = [width] * (1 + self.drop_first) + list(range(start, start + kept))
-            codes.append(F.get(constant(by_rank, "array<int>"), rank))
+            codes.append(f"array({', '.join(map(str, by_rank))})[{rank}]")
             start += kept
-        return F.array(*codes)
+        return F.expr(f"array({', '.join(codes)})")
 
     def _indicators(self) -> list[str]:
         return [f"{CODES}[{position}] = {slot}" for slot, (position, _) in enumerate(self.slots)]
@@ -266,14 +266,25 @@ class ThresholdEncoder:
         return questions
 
     def encode(self, df: DataFrame) -> DataFrame:
-        codes = []
-        for (name, edges), missing in zip(self.edges.items(), self._starts()):
-            value = quoted(name)
-            cases = [f"WHEN {value} IS NULL OR isnan({value}) THEN {missing}"]
-            for code, edge in enumerate(edges, start=missing + 1):
-                cases.append(f"WHEN {value} <= double('{edge}') THEN {code}")
-            codes.append(F.expr(f"CASE {' '.join(cases)} ELSE {missing + len(edges) + 1} END"))
-        return df.withColumn(CODES, F.array(*codes))
+        """Counts the edges below each value by a binary search, one projection per step."""
+        below = {name: f"_below_{at}" for at, name in enumerate(self.edges)}
+        zeros = dict.fromkeys(below.values(), F.lit(0))
+        searching = require_columns(df, self.columns).withColumns(zeros)
+
+        def advanced(name: str, stride: int) -> Column:
+            count, edges = F.col(below[name]), constant(list(self.edges[name]), "array<double>")
+            passes = F.get(edges, count + (stride - 1)) < named(name)
+            return F.when(passes, count + stride).otherwise(count)
+
+        for bit in reversed(range(max(map(len, self.edges.values())).bit_length())):
+            wide = [name for name, edges in self.edges.items() if len(edges) >= 2**bit]
+            steps = {below[name]: advanced(name, 2**bit) for name in wide}
+            searching = searching.withColumns(steps)
+        codes = [
+            F.when(present(df, name).isNull(), start).otherwise(F.col(below[name]) + (start + 1))
+            for name, start in zip(self.edges, self._starts())
+        ]
+        return searching.withColumn(CODES, F.array(*codes)).drop(*below.values())
 
     def _starts(self) -> list[int]:
         return list(accumulate((len(edges) + 2 for edges in self.edges.values()), initial=0))

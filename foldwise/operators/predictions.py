@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import named
+from foldwise.functions.columns import named, text_literal
 from foldwise.functions.scores import majority, row_sum
 from foldwise.operators.correlation import item_pairs
 from foldwise.operators.projection import union_tagged
@@ -23,7 +23,7 @@ def with_valid_class(log: DataFrame) -> DataFrame:
 
 def latest_classes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and model, the valid class that was saved last; of two at once, the lower."""
-    settled = _latest_class(F.lit(True)).alias("predicted")
+    settled = _latest_class().alias("predicted")
     return with_valid_class(log).groupBy(*keys, "model").agg(settled)
 
 
@@ -37,9 +37,8 @@ def latest_scores(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def aligned_classes(log: DataFrame, keys: Sequence[str], models: Sequence[str]) -> DataFrame:
     """`latest_classes` with one column per model, in a single aggregation that can be streamed."""
-    model = F.col("model")
-    columns = [_latest_class(model == name).alias(name) for name in models]
-    return with_valid_class(log).where(model.isin(*models)).groupBy(*keys).agg(*columns)
+    columns = [_latest_class(name).alias(name) for name in models]
+    return with_valid_class(log).where(F.col("model").isin(*models)).groupBy(*keys).agg(*columns)
 
 
 def aligned_tables(
@@ -70,7 +69,7 @@ def ballots(log: DataFrame, keys: Sequence[str], most_named: int = 24) -> DataFr
     if not 0 < len(models) <= most_named:
         entries = F.sort_array(F.collect_list(F.struct("model", "predicted")))
         return latest_classes(log, keys).groupBy(*keys).agg(entries.alias("ballot"))
-    classes = F.array(*(_latest_class(F.col("model") == name) for name in models))
+    classes = F.array(*map(_latest_class, models))
     everyone = F.arrays_zip(F.lit(models).alias("model"), "predicted")
     ballot = F.filter(everyone, lambda entry: entry.predicted.isNotNull())
     settled = with_valid_class(log).groupBy(*keys).agg(classes.alias("predicted"))
@@ -147,8 +146,14 @@ def audit(log: DataFrame, run_col: str, id_col: str) -> DataFrame:
     return with_missing.withColumn("is_sound", faults == 0)
 
 
-def _latest_class(applies: Column) -> Column:
-    """Keeps the last time of each class. Two fixed-width values let Spark aggregate by hashing."""
-    predicted, saved_at = F.col("predicted"), F.col("saved_at")
-    zero, one = (F.max(F.when(applies & (predicted == value), saved_at)) for value in (0, 1))
-    return F.when(zero >= one, 0).when(one.isNotNull(), 1).when(zero.isNotNull(), 0).cast("long")
+def _latest_class(model: str | None = None) -> Column:
+    """The aggregate for the class that counts, among all rows or those of one model.
+
+    It keeps the last time of each class. Two fixed-width values let Spark aggregate by hashing.
+    """
+    applies = "true" if model is None else f"model = {text_literal(model)}"
+    zero, one = (f"max(if({applies} AND predicted = {value}, saved_at, NULL))" for value in (0, 1))
+    return F.expr(
+        f"CASE WHEN {zero} >= {one} THEN 0L WHEN {one} IS NOT NULL THEN 1L"
+        f" WHEN {zero} IS NOT NULL THEN 0L END"
+    )

@@ -188,15 +188,32 @@ def raw_column_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Thresholds are quantiles of the fitted rows, and each split learns where missing values go.
     """
+    training, held_out = _raw_columns(spark, data_dir, bins=32)
+    scored = RegularizedBoosting(max_depth=5).fit(training).transform(held_out)
+    return scored.select(ID, LABEL, "probability", "predicted")
+
+
+def raw_column_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the last fold by a forest on the same numbers, with much finer thresholds.
+
+    Few rows are alike at that resolution, so the trees grow on the partitioned table.
+    """
+    training, held_out = _raw_columns(spark, data_dir, bins=256)
+    forest = RandomForest(n_estimators=50, max_depth=8, min_samples_leaf=5)
+    scored = forest.fit(training.partitioned()).transform(held_out)
+    return scored.select(ID, LABEL, "probability", "predicted")
+
+
+def _raw_columns(spark: SparkSession, data_dir: str, bins: int) -> tuple[TrainingSet, DataFrame]:
+    """A training set of the raw numbers in all folds but the last, and the rows of that fold."""
     train = passenger_table(spark, data_dir, "train")
     columns = ["pclass", "age", "sibsp", "parch", "fare", "female"]
-    rows = train.withColumn("female", F.col("sex").eqNullSafe("female").cast("int"))
+    female = F.col("sex").eqNullSafe("female").cast("int")
+    rows = train.withColumn("female", female).select(ID, LABEL, *columns)
     held_out = stratified_fold(train, ID, LABEL) == N_FOLDS - 1
     fitted = rows.where(~held_out)
-    training = TrainingSet.encoded_by(fitted, ThresholdEncoder.fit(fitted, columns), ID, LABEL)
-    model = RegularizedBoosting(max_depth=5).fit(training)
-    scored = model.transform(rows.where(held_out).select(ID, LABEL, *columns))
-    return scored.select(ID, LABEL, "probability", "predicted")
+    encoder = ThresholdEncoder.fit(fitted, columns, bins)
+    return TrainingSet.encoded_by(fitted, encoder, ID, LABEL), rows.where(held_out)
 
 
 def _classify(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:

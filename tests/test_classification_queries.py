@@ -107,7 +107,10 @@ def test_stack_features_equal_row_by_row_fold_fits(sample, name):
     assert_allclose(features[features.dataset == "test"][name], test_mean)
 
 
-def test_raw_columns_beat_class_and_sex_alone(sample):
+@pytest.mark.parametrize(
+    "query", [classification.raw_column_boosting, classification.raw_column_forest]
+)
+def test_raw_columns_beat_class_and_sex_alone(sample, query):
     people = sample.sql(
         "SELECT passenger_id, survived, concat(pclass, '/', coalesce(sex = 'female', false))"
         " AS cell FROM train_passengers"
@@ -115,7 +118,7 @@ def test_raw_columns_beat_class_and_sex_alone(sample):
     fitted, held_out = people[~sample.held_out[4]], people[sample.held_out[4]]
     rates = held_out.cell.map(fitted.groupby("cell").survived.mean()).fillna(fitted.survived.mean())
 
-    result = sample.run(classification.raw_column_boosting)
+    result = sample.run(query)
     labels = held_out.survived.to_numpy()
     assert result.survived.equals(held_out.survived)
     assert result.probability.between(0, 1, inclusive="neither").all()

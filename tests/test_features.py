@@ -122,6 +122,13 @@ def test_thresholds_give_missing_values_a_code_of_their_own(spark):
     assert [row[CODES] for row in sorted(encoded.collect())] == [[0], [0], [1], [1], [2], [3]]
 
 
+@pytest.mark.parametrize("count", [0, 1, 7, 8, 21])
+def test_thresholds_count_the_edges_below_a_value(spark, count):
+    encoded = ThresholdEncoder({"id": range(0, 2 * count, 2)}).encode(spark.range(-1, 45))
+    expected = [(x, [1 + sum(2 * n < x for n in range(count))]) for x in range(-1, 45)]
+    assert rows_of(encoded) == expected
+
+
 def test_stored_matrices_keep_lookalike_indicators_apart(spark, people, tmp_path):
     store_matrices(people.withColumn("survived", F.lit(1)), people, str(tmp_path))
     vocabulary = read_table(spark, tmp_path, "vocabulary").orderBy("slot").collect()
