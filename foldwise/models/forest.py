@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 
 from foldwise.models.base import require
-from foldwise.models.blocks import Block, Blocks, start_scores
+from foldwise.models.blocks import Block, Blocks, PartitionedTable, start_scores
 from foldwise.models.gini_trees import GiniGrower, Limits
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.tree_ensemble import Grown, Series, TreeClassifier
@@ -46,9 +46,14 @@ class RandomForest(TreeClassifier):
 
     @classmethod
     def batches(cls, training: TrainingSet, series: list[Series]) -> list[Sequence[Series]]:
-        """Deal the series out by size, so that all tasks get about the same number of trees."""
+        """Deal the series out by size, so that all tasks get about the same number of trees.
+
+        Series share no passes, so on a partitioned table each goes alone and keeps few scores.
+        """
+        if isinstance(training.table, PartitionedTable):
+            return [[member] for member in series]
         by_size = sorted(series, key=lambda member: -member.classifier.n_estimators)
-        count = min(len(series), 2 * training.table.parallel_batches)
+        count = min(len(series), 4 * training.table.parallel_batches)
         return [by_size[start::count] for start in range(count)]
 
     @classmethod

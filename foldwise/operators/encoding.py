@@ -5,7 +5,7 @@ one-hot row, a few bytes however wide the matrix is, and a cheap key for groupin
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple, Protocol
@@ -25,6 +25,9 @@ CODES = "codes"
 # column with more values than this is an identifier or a measurement, to be binned first.
 MAX_CATEGORIES = 4096
 
+# A comparison per indicator is fastest, until the generated method is too large to be compiled.
+_MAX_SPELLED_OUT = 32
+
 
 class Question(NamedTuple):
     """What a tree node may ask: is the code at `position` at least `low` and below `high`?
@@ -175,8 +178,12 @@ class OneHotEncoder:
 
     def dense(self) -> Column:
         """An encoded row as an array of zeros and ones, ready for `array_to_vector`."""
-        elements = ", ".join(f"double({is_set})" for is_set in self._indicators())
-        return F.expr(f"array({elements})").cast("array<double>")
+        if self.width <= _MAX_SPELLED_OUT:
+            elements = ", ".join(f"double({is_set})" for is_set in self._indicators())
+            row = F.expr(f"array({elements})").cast("array<double>")
+        else:
+            row = F.concat(*self._dense_parts())
+        return F.when(F.col(CODES).isNotNull(), row)
 
     def unset_features(self) -> Column:
         """How many features of an encoded row set no indicator."""
@@ -222,6 +229,15 @@ class OneHotEncoder:
             start += kept
         return F.expr(f"array({', '.join(codes)})")
 
+    def _dense_parts(self) -> Iterator[Column]:
+        """Each feature's indicators, as a window on a constant array with a one in its middle."""
+        end = 0
+        for position, size in Counter(position for position, _ in self.slots).items():
+            end += size
+            code = f"{CODES}[{position}]"
+            start = F.expr(f"if({code} = {self.width}, 1, {end + 1} - {code})")
+            yield F.slice(constant([0] * size + [1] + [0] * size, "array<double>"), start, size)
+
     def _indicators(self) -> list[str]:
         return [f"{CODES}[{position}] = {slot}" for slot, (position, _) in enumerate(self.slots)]
 

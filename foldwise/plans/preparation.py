@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.columns import constant, named, nan_to_null
 from foldwise.operators.correlation import indicator_correlations
-from foldwise.operators.encoding import CODES, OneHotEncoder
+from foldwise.operators.encoding import OneHotEncoder
 from foldwise.operators.folds import balanced_weight, shuffled_fold, stratified_fold
 from foldwise.operators.projection import column_mean, require_columns, union_tagged
 from foldwise.plans.passengers import (
@@ -82,9 +82,9 @@ def onehot_apply_strict(spark: SparkSession, data_dir: str, fail: bool = False)
     """
     _, encoder = _fit_drop_first(spark, data_dir)
     features = mean_features(passenger_table(spark, data_dir, "test"))
-    dense = F.when(F.col(CODES).isNotNull(), encoder.dense()).alias("features")
-    encoded = encoder.encode_strict(features, fail)
-    return encoded.select(ID, dense, "refused_feature", "refused_value")
+    return encoder.encode_strict(features, fail).select(
+        ID, encoder.dense().alias("features"), "refused_feature", "refused_value"
+    )
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,15 @@ def test_unseen_values_set_nothing_or_are_refused(spark):
         strict.encode_strict(new.dropna(), fail=True).collect()
 
 
+@pytest.mark.parametrize("categories", [3, 50])
+def test_dense_rows_of_narrow_and_wide_vocabularies(spark, categories):
+    rows = spark.range(60).selectExpr("id", "id % 2 AS parity")
+    encoder = OneHotEncoder.fit(rows.where(F.col("id") < categories), {"id": "Id", "parity": "Odd"})
+    assert rows_of(encoder.encode(rows).select("id", encoder.dense())) == [
+        (n, [*(n == slot for slot in range(categories)), 1 - n % 2, n % 2]) for n in range(60)
+    ]
+
+
 def test_an_identifier_is_not_taken_for_a_category(spark):
     with pytest.raises(TooLargeError, match="categories"):
         OneHotEncoder.fit(spark.range(MAX_CATEGORIES + 1), {"id": "Id"})
