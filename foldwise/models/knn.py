@@ -79,7 +79,7 @@ class NeighbourModel(Model):
             by_fold[held_out].append({"fit_no": fit_no, **asdict(classifier)})
         folds = [{"held_out": held_out, "fits": fits} for held_out, fits in by_fold.items()]
         voters = (
-            self.index.nearest(encoded)
+            self.index.nearest(encoded, list(by_fold))
             .select("*", F.inline(constant(folds, _FITS_BY_FOLD)))
             .withColumn("allowed", F.expr("filter(neighbours, each -> each.fold <> held_out)"))
             .withColumn("least_distance", F.expr("get(allowed, 0).distance"))

@@ -8,6 +8,7 @@ keeps only `k` entries per fold, and the work grows linearly with the number of
 """
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 from operator import mul
 
@@ -29,7 +30,7 @@ class PatternIndex:
         self._bases = [len(feature.categories) + 1 for feature in encoder.features]
         if len(self._bases) > MAX_FEATURES or math.prod(self._bases) * n_folds >= 2**63:
             raise ValueError("Too many features or categories; search these rows as dense vectors")
-        self.k, self._spare, self._n_folds = k, encoder.width, n_folds
+        self.k, self._spare = k, encoder.width
 
         # Rows with the same codes and fold are equally near to everything: a group of at most k.
         # One number for both makes the sort inside each task cheap.
@@ -40,12 +41,12 @@ class PatternIndex:
             .agg(F.expr("min(id) AS head"), F.expr("collect_list(struct(id, label)) AS members"))
         )
 
-    def nearest(self, queries: DataFrame) -> DataFrame:
+    def nearest(self, queries: DataFrame, held_out: Sequence[int]) -> DataFrame:
         """For each distinct `codes` of the queries, its `neighbours` by distance and then id.
 
         A neighbour has its `distance` in differing indicators, `id`, `label` and `fold`. The list
-        starts with the `k` nearest rows, and still does after those of any one fold are taken out.
-        `query` numbers the codes, and the result is partitioned by it.
+        starts with the `k` nearest rows, and still does without those of any one fold in
+        `held_out`. `query` numbers the codes, and the result is partitioned by it.
         """
         spare = self._spare
         distance = " + ".join(
@@ -54,7 +55,7 @@ class PatternIndex:
             for at in range(len(self._bases))
         )
         measured = (
-            self._candidates(queries.select(CODES).distinct())
+            self._candidates(queries.select(CODES).distinct(), held_out)
             .join(self._groups.withColumnRenamed(CODES, "theirs"), "head")
             .selectExpr("query", CODES, f"{distance} AS distance", "fold", "head", "members")
         )
@@ -69,18 +70,18 @@ class PatternIndex:
             .agg(F.expr("sort_array(flatten(collect_list(nearest))) AS neighbours"))
         )
 
-    def _candidates(self, queries: DataFrame) -> DataFrame:
+    def _candidates(self, queries: DataFrame, held_out: Sequence[int]) -> DataFrame:
         """Each query with the `head` of every group that may hold one of its neighbours."""
         filed = self._with_subsets(self._groups).selectExpr(
             "subset", "indicators AS their_indicators", "fold", "head", "size(members) AS rows"
         )
-        fold_rows = ", ".join(f"sum(if(fold = {fold}, rows, 0))" for fold in range(self._n_folds))
+        enough = [f"sum(if(fold = {fold}, 0, rows)) >= {self.k}" for fold in held_out]
         index = (
             first_rows(filed, ["subset", "their_indicators", "fold"], ["head"], self.k)
             .groupBy("subset", "their_indicators")
             .agg(
                 F.collect_list("head").alias("heads"),
-                F.expr(f"sum(rows) - greatest(0, {fold_rows}) >= {self.k} AS suffices"),
+                F.expr(" AND ".join([f"sum(rows) >= {self.k}", *enough])).alias("suffices"),
             )
         )
         # The smallest subsets are hot. Both sides are shuffled just for this join, which lets
@@ -92,7 +93,7 @@ class PatternIndex:
             "suffices",
             "indicators + their_indicators - 2 * bit_count(kept) AS bound",
         )
-        # Nothing beyond the nearest subset that alone has k rows outside every fold is needed.
+        # Nothing beyond the nearest subset that has k rows whichever fold is held out is needed.
         radius = "min(if(suffices, bound, NULL)) OVER (PARTITION BY query)"
         return (
             matches.withColumn("radius", F.expr(radius))
