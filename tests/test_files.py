@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.cli import main
-from foldwise.plans import raw_files_sql, saved_predictions_sql, studies_sql
-from foldwise.plans.passengers import SUBMISSION, read_passengers
+from foldwise.models.bayes import NaiveBayes
+from foldwise.models.store import save_model
+from foldwise.plans import classification_sql, raw_files_sql, saved_predictions_sql, studies_sql
+from foldwise.plans.passengers import SUBMISSION, load_training_set, read_passengers
 from foldwise.plans.saved_predictions import compare_submissions
 from foldwise.sources.csv_lines import LINE_SCHEMA, accepted_rows, parse_lines, read_lines
 from foldwise.sources.submissions import exported_models
 from foldwise.sources.tables import read_table, small_table, table_path
-from foldwise.streaming import jobs_sql
+from foldwise.streaming import jobs, jobs_sql
 from tests.support import assert_same_table, duckdb_result, rows_of, spark_settings
 
 
@@ -156,6 +158,37 @@ def test_exporting_and_comparing_from_the_command_line(spark, sample, data_dir,
     assert sorted(found) == list(classes.index[classes.knn != classes.bayes])
 
 
+def test_matrices_from_the_command_line(spark, sample, data_dir, tmp_path):
+    train, test = (table_path(data_dir, f"{name}_passengers") for name in ("train", "test"))
+    run("matrices", train=train, test=test, out=tmp_path)
+    stored = rows_of(read_table(spark, tmp_path, "test"))
+    assert [list(row[1:]) for row in stored] == sample.x_test.tolist()
+
+
+def test_streaming_from_the_command_line(spark, data_dir, tmp_path):
+    def stream(command: str, table: str, **options) -> str:
+        inbox = str(tmp_path / f"{command}-inbox")
+        read_table(spark, data_dir, table).write.parquet(inbox)
+        run(f"stream-{command}", inbox=inbox, out=tmp_path / command, **options)
+        return str(tmp_path / command)
+
+    model_dir, outcomes = str(tmp_path / "model"), table_path(data_dir, "train_passengers")
+    model = NaiveBayes().fit(load_training_set(spark, data_dir, folds=False))
+    save_model(spark, model, model_dir)
+    scored = stream("score", "test_passengers", model_dir=model_dir)
+    tracked = stream("accuracy", "saved_predictions", outcomes=outcomes)
+    ingested, voted = stream("ingest", "train_csv_lines"), stream("votes", "saved_predictions")
+    updated = stream("bayes", "train_passengers")
+    for job, sql in [
+        (jobs.PassengerScoring(scored, model), jobs_sql.SCORED_PASSENGERS),
+        (jobs.AccuracyTracking(tracked, spark.read.parquet(outcomes)), jobs_sql.DAILY_ACCURACY),
+        (jobs.CsvIngestion(ingested), jobs_sql.INGESTED_PASSENGERS),
+        (jobs.VoteTracking(voted), saved_predictions_sql.MAJORITY_VOTES),
+        (jobs.BayesUpdating(updated), classification_sql.NAIVE_BAYES_MODEL),
+    ]:
+        assert_same_table(job.result(spark).toArrow(), duckdb_result(data_dir, sql))
+
+
 def test_both_studies_run_from_raw_files(spark, raw_files, tmp_path):
     run("study", **raw_files, out=tmp_path / "full")
     folders = exported_models(spark, str(tmp_path / "full/submissions"))

@@ -29,7 +29,9 @@ from foldwise.plans import (
     vectors_sql,
 )
 from foldwise.streaming import jobs, jobs_sql
-from tests.support import assert_same_table, duckdb_result
+from tests.support import assert_same_table, duckdb_result, plan_of
+
+UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 CASES = [
     (studies.submit_naive_bayes, studies_sql.BAYES_SUBMISSION),
@@ -105,10 +107,11 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The results of the selected cases. Tiny queries mostly wait, so several run at a time."""
+    """The rows and plans of the selected cases. Tiny queries mostly wait, so four run at once."""
 
     def run(query, folder: str):
-        return query(spark, folder).toArrow()
+        result = query(spark, folder)
+        return result.toArrow(), plan_of(result)
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
@@ -124,4 +127,6 @@ def results(spark, request):
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 def test_query_matches_sql(results, request, tables, query, sql):
     expected = duckdb_result(request.getfixturevalue(tables), sql)
-    assert_same_table(results[query, tables].result(), expected)
+    rows, plan = results[query, tables].result()
+    assert_same_table(rows, expected)
+    assert not [operator for operator in UNSCALABLE if operator in plan]
