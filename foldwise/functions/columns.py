@@ -28,6 +28,17 @@ def constant(values: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
+def count_at_most(bounds: list, value: Column, element_type: str) -> Column:
+    """How many of the ascending bounds do not exceed the value, by binary search; 0 for null."""
+    table = constant(bounds, f"array<{element_type}>")
+    steps = constant([2**bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def computed_once(value: Column) -> Column:
     """The value as a column of its own that the optimizer cannot inline.
 

@@ -22,6 +22,16 @@ def first_rows(df: DataFrame, keys: list[str], order: list[str], count: int) ->
     return df.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
+def hash_sample(df: DataFrame, row_hash: Column, count: int) -> DataFrame:
+    """The `count` rows with the lowest values of an evenly spread 64-bit hash, in that order.
+
+    A threshold first leaves about twice as many, so the final merge is small however many
+    partitions the table has.
+    """
+    share = (2 * count + 100) / max(df.count(), 1)
+    return df.where(row_hash / 2.0**64 + 0.5 <= share).orderBy(row_hash).limit(count)
+
+
 def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key, whole. As an aggregation, this is combined before the shuffle."""
     others = [name for name in df.columns if name not in (*keys, *order)]

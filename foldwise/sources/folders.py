@@ -16,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 FINISHED_MARKER = "_SUCCESS"
 UNFINISHED_FOLDER = "_unfinished"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def child(folder: str, *names: str) -> str:
     """The location of something inside a folder."""
@@ -45,10 +47,29 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once and keep it in the shared folder, where it outlives any executor."""
+def materialize(df: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute a table once and keep it in the shared folder, where it outlives any executor.
+
+    With `release_shuffles`, Spark frees the disk that the table's shuffles took straight away,
+    instead of at some later garbage collection.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    if not release_shuffles:
+        return df.checkpoint()
+    settings = df.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # A table reads the setting when it is made, so it has to be a new one.
+        return df.select("*").checkpoint()
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, which means the same to any reader on any machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
