@@ -1,0 +1,95 @@
+"""Arrow batches inside tasks: regrouping them, and summing arrays over all of them."""
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from foldwise.llm.kernels import bounds_of, run_starts
+
+Batches = Iterable[pa.RecordBatch]
+
+# An array that is summed over tasks travels in chunks of this many values.
+_CHUNK_VALUES = 2**11
+
+
+def whole_groups(batches: Batches, key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by an integer key, so that no key's rows are parted."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (held and held[-1][key][0].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def each_group(batches: Batches, key: str) -> Iterator[pa.Table]:
+    """The rows of one key after the other, from batches that are sorted by it."""
+    for table in whole_groups(batches, key):
+        cuts = np.flatnonzero(run_starts(table[key].to_numpy())).tolist()
+        yield from (table[start:stop] for start, stop in pairwise([*cuts, len(table)]))
+
+
+def buffered(tables: Iterable[pa.Table], n_bytes: int) -> Iterator[pa.Table]:
+    """Join consecutive tables until each result has about `n_bytes`."""
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        size += table.nbytes
+        if size >= n_bytes:
+            joined, held, size = pa.concat_tables(held).combine_chunks(), [], 0
+            yield joined
+    if held:
+        yield pa.concat_tables(held).combine_chunks()
+
+
+def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary or string column, end to end, and the bounds of its values."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(column) + 1, column.offset * 8)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def binary_column(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column whose rows hold consecutive parts of the array, of the given sizes."""
+    buffers = [None, pa.py_buffer(bounds_of(sizes) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def array_sum(
+    df: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of all arrays that `terms` makes from the partitions of a table.
+
+    Partial sums meet in a shuffle, so one array is collected however many tasks there are.
+    """
+
+    def partial_sums(batches: Batches) -> Batches:
+        total = sum(terms(batches), np.zeros(shape)).ravel()
+        starts = np.arange(0, len(total), _CHUNK_VALUES)
+        sizes = np.diff(starts, append=len(total))
+        yield pa.record_batch({"start": starts, "chunk": binary_column(total, sizes)})
+
+    def final_sums(batches: Batches) -> Batches:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start, chunk in zip(*batch.to_pydict().values()):
+                totals[start] = totals.get(start, 0) + np.frombuffer(chunk)
+        for start, total in totals.items():
+            yield pa.record_batch({"start": [start], "chunk": [total.tobytes()]})
+
+    schema = "start long, chunk binary"
+    sums = df.mapInArrow(partial_sums, schema).repartition("start").mapInArrow(final_sums, schema)
+    total = np.zeros(shape)
+    for start, chunk in sums.collect():
+        total.ravel()[start : start + _CHUNK_VALUES] = np.frombuffer(chunk)
+    return total
