@@ -69,12 +69,17 @@ class Vocabulary:
 
 
 class Passages:
-    """The passages of some texts, as a sparse matrix of term counts. Every text has at least one."""
+    """The passages of some texts, as a sparse matrix of term counts. Every text has at least one.
+
+    A term counts once per block, or a word said over and over would seem close to everything.
+    """
 
     def __init__(self, terms: np.ndarray, lengths: np.ndarray) -> None:
         self.terms, self.bounds = terms, bounds_of(lengths)
         per_text = np.maximum((lengths - 1) // STRIDE, 1)
-        self._blocks = _in_blocks(terms, lengths, per_text + 1, PADDING)
+        self._blocks = np.sort(_in_blocks(terms, lengths, per_text + 1, PADDING), axis=1)
+        later = self._blocks[:, 1:]
+        later[(later == self._blocks[:, :-1]) & (later != UNKNOWN)] = PADDING
         self.text_no = np.repeat(np.arange(len(lengths)), per_text)
         self.first_word = ranges(np.zeros_like(per_text), per_text) * STRIDE
         self._first_block = np.arange(len(self.text_no)) + self.text_no
