@@ -28,6 +28,12 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """The sample tables at ten times the smallest size, for bounds on accuracy."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """Small tables in which nearly every row is an edge case."""
