@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from foldwise.llm.kernels import ranges, run_starts
+from foldwise.functions.batches import run_starts
+from foldwise.llm.kernels import ranges
 
 BITS = 64
 

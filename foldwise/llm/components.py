@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import Batches, whole_groups
+from foldwise.functions.batches import Batches, whole_groups
 from foldwise.operators.joins import salted_join
 from foldwise.sources.folders import materialize
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import Batches
+from foldwise.functions.batches import Batches
 from foldwise.llm.kernels import bounded_slices, bounds_of
 from foldwise.llm.latent import PADDING, STRIDE, LatentSpace, Passages, Vocabulary
 from foldwise.llm.texts import identified, ids_and_texts, whole_text, words_of

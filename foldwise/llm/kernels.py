@@ -1,10 +1,9 @@
 """Array idioms that the tasks of several operators share."""
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
 
+from foldwise.functions.batches import run_slices
+
 # The constants of SplitMix64 (Steele, Lea and Flood, 2014).
 _GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -34,17 +33,9 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Whether each value differs from the one before it."""
-    first = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=first[1:])
-    return first
-
-
-def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut a row of items into slices whose total size exceeds `limit` by at most one item."""
-    cuts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // limit)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*cuts, len(sizes)]))
+    return run_slices(bounds_of(sizes)[:-1] // limit)
 
 
 class SliceHashes:

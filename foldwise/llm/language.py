@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import Batches
+from foldwise.functions.batches import Batches
 from foldwise.llm.kernels import SliceHashes, bounds_of
 from foldwise.llm.texts import Characters, decoded, folded, from_text, small_batches
 from foldwise.sources.tables import collect_bounded

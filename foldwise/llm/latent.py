@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import Batches, array_sum, binary_column, flat_bytes
+from foldwise.functions.batches import Batches, array_sum
+from foldwise.llm.buffers import binary_column, flat_bytes
 from foldwise.llm.kernels import bounds_of, ranges
 from foldwise.llm.texts import decoded, from_text, small_batches, words_of
 from foldwise.sources.folders import materialize

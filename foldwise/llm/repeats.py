@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldwise.llm.batches import Batches, each_group, whole_groups
-from foldwise.llm.kernels import bounds_of, ranges, run_starts
+from foldwise.functions.batches import Batches, each_group, run_starts, whole_groups
+from foldwise.llm.kernels import bounds_of, ranges
 from foldwise.llm.suffix_buckets import packed_buckets, unpacked
 from foldwise.llm.suffix_sort import later_repeats
 from foldwise.llm.texts import encoded, ids_and_texts, small_batches

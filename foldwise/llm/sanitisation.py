@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import Batches, buffered
+from foldwise.functions.batches import Batches
+from foldwise.llm.buffers import buffered
 from foldwise.llm.identifiers import Span, canonical, find_identifiers
 from foldwise.llm.texts import Runs, decoded, ids_and_texts, small_batches, tally, words_of
 from foldwise.operators.joins import lookup_join, salted_join

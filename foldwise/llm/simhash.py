@@ -16,10 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import Batches, each_group, whole_groups
+from foldwise.functions.batches import Batches, each_group, run_starts, whole_groups
 from foldwise.llm.bk_trees import BITS, Forest
 from foldwise.llm.components import LINK_SCHEMA, component_roots, contracted
-from foldwise.llm.kernels import run_starts
 from foldwise.llm.texts import encoded, from_text, identified, ids_and_texts
 from foldwise.operators.joins import BROADCAST_BYTES, lookup_join, salted_join
 from foldwise.operators.ordered import first_rows

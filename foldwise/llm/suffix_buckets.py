@@ -21,8 +21,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import Batches, binary_column, buffered, flat_bytes
-from foldwise.llm.kernels import SliceHashes, ranges, run_starts, scrambled
+from foldwise.functions.batches import Batches, run_starts
+from foldwise.llm.buffers import binary_column, buffered, flat_bytes
+from foldwise.llm.kernels import SliceHashes, ranges, scrambled
 from foldwise.llm.texts import text_slices
 
 # Equal segments are merged, and the rest compressed, within buffers of this size.

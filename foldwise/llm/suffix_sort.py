@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from foldwise.llm.kernels import bounded_slices, bounds_of, run_starts
+from foldwise.functions.batches import run_starts
+from foldwise.llm.kernels import bounded_slices, bounds_of
 
 # Groups are refined about this many suffixes at a time, which keeps a pass inside the CPU cache.
 _SUFFIXES_AT_ONCE = 2**15

@@ -1,7 +1,7 @@
 """Documents as Spark columns, and slices of them as arrays of characters and words."""
 
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import Batches
-from foldwise.llm.kernels import SliceHashes, bounded_slices, bounds_of, run_starts, scrambled
+from foldwise.functions.batches import Batches, run_starts
+from foldwise.llm.kernels import SliceHashes, bounded_slices, bounds_of, scrambled
 
 # Tasks work on about this much text at a time, which bounds their memory and suits CPU caches.
 SLICE_BYTES = 2**18
@@ -31,7 +31,7 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("long"), whole_text())
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+def text_slices(texts: pa.Array | pa.ChunkedArray, n_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut a string or binary column into slices of about `n_bytes`."""
     return bounded_slices(pc.binary_length(texts).to_numpy() + 1, n_bytes)
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import Batches, each_group
+from foldwise.functions.batches import Batches, each_group
 from foldwise.llm.feistel import permuted
 from foldwise.llm.kernels import bounds_of
 from foldwise.llm.texts import decoded, ids_and_texts, small_batches

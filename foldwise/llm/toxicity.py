@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import Batches
+from foldwise.functions.batches import Batches
 from foldwise.llm.kernels import bounds_of
 from foldwise.llm.labelled import labelled_texts
 from foldwise.llm.ordinal import OrdinalModel, SparseRows
