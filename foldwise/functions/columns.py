@@ -1,10 +1,11 @@
 """Row-local expressions for cleaning values and deriving features."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,20 +24,24 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def constant(values: list | dict, data_type: str) -> Column:
+def constant(values: Sequence | dict, data_type: str) -> Column:
     """An array or map literal, sent to Spark in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
-def count_at_most(bounds: list, value: Column, element_type: str) -> Column:
-    """How many of the ascending bounds do not exceed the value, by binary search; 0 for null."""
-    table = constant(bounds, f"array<{element_type}>")
-    steps = constant([2**bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
+def with_count_at_most(
+    df: DataFrame, name: str, bounds: Sequence, value: Column, element_type: str
+) -> DataFrame:
+    """Add how many of the ascending bounds do not exceed the value; 0 for null.
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(table, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    This is a binary search with one projection per step, so it compiles for any number of bounds.
+    """
+    table, count = constant(bounds, f"array<{element_type}>"), F.col(name)
+    df = df.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(bounds).bit_length())):
+        passes = F.get(table, count + (2**bit - 1)) <= value
+        df = df.withColumn(name, F.when(passes, count + 2**bit).otherwise(count))
+    return df
 
 
 def computed_once(value: Column) -> Column:

@@ -1,15 +1,17 @@
 """Scoring predictions against known outcomes. Labels are 0 or 1."""
 
-from functools import reduce
-from operator import and_, or_
+import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import constant, with_count_at_most
+from foldwise.operators.joins import lookup_join
 from foldwise.sources.folders import materialize
 
-# The most groups that are singled out by a filter, which can reach the scan.
-_MAX_LISTED_GROUPS = 50
+# Scores are cut into this many slices for each shuffle partition.
+_SLICES_PER_TASK = 2
 
 
 def accuracy(df: DataFrame, groups: list[str], predicted_col: str, label_col: str) -> DataFrame:
@@ -40,26 +42,43 @@ def calibration(
     )
 
 
-def roc_auc(df: DataFrame, groups: list[str], score_col: str, label_col: str) -> DataFrame:
+def roc_auc(
+    df: DataFrame, groups: list[str], score_col: str, label_col: str, like: DataFrame | None = None
+) -> DataFrame:
     """Per group: its `positives`, its `negatives` and the exact area under its ROC curve.
 
     The area is the share of positive-negative pairs in which the positive scores higher, with ties
-    counting half. It is null for a group that lacks a class.
+    counting half. It is null for a group that lacks a class. The work is divided by quantiles of
+    the scores, which may come from a table that is cheaper to read and has scores `like` these.
     """
-    return roc_auc_from_counts(_as_counts(df, groups, score_col, label_col), groups)
+    scores = (df if like is None else like).select(F.col(score_col).alias("score"))
+    return roc_auc_from_counts(_as_counts(df, groups, score_col, label_col), groups, scores)
 
 
-def roc_auc_from_counts(df: DataFrame, groups: list[str]) -> DataFrame:
+def roc_auc_from_counts(
+    df: DataFrame, groups: list[str], like: DataFrame | None = None
+) -> DataFrame:
     """`roc_auc` for rows that hold a `score` and counts of `negatives` and `positives`.
 
-    No pair is formed and no group is sorted by one task. Equal scores are merged first, range
-    partitioning cuts the distinct ones into balanced slices, and each slice is reduced to one row
-    per group. Only those rows meet in a window over the whole group.
+    No pair is formed and no group is sorted by one task. One shuffle by slices of scores serves
+    both to merge ties and to reduce each slice to one row per group. Only those rows meet in a
+    window over the whole group. A score that is itself a quantile has a slice of its own, in as
+    many parts as it fills quantiles, so that no frequent score overloads a task.
     """
-    ties = df.groupBy(*groups, "score").agg(*_class_totals())
-    sliced = ties.repartitionByRange(*groups, "score").withColumn("slice", F.spark_partition_id())
-    slices = _merge_ranges(_with_tied_wins(sliced), [*groups, "slice"])
-    return _merge_ranges(slices, groups).select(*groups, *_area_columns())
+    bounds, ways = zip(*sorted(_score_quantiles(df if like is None else like).items()))
+    placed = with_count_at_most(df, "below", bounds, F.col("score"), "double")
+    last = F.col("below") - 1
+    is_bound = F.get(constant(bounds, "array<double>"), last) == F.col("score")
+    part = F.when(is_bound, F.spark_partition_id() % constant(ways, "array<int>")[last])
+
+    keys = [*groups, "below", "part"]
+    ties = placed.withColumn("part", part).repartition(*keys).groupBy(*keys, "score")
+    slices = _merge_ranges(_with_tied_wins(ties.agg(*_class_totals())), keys)
+    tied_wins = F.sum("positives").cast("double") * F.sum("negatives") / 2
+    wins = F.when(F.count("part") > 0, tied_wins).otherwise(F.sum("wins")).alias("wins")
+    by_group = slices.repartition(*groups) if groups else slices
+    ranges = by_group.groupBy(*groups, "score").agg(*_class_totals(), wins)
+    return _merge_ranges(ranges, groups).select(*groups, *_area_columns())
 
 
 def approx_roc_auc(
@@ -83,16 +102,26 @@ def approx_roc_auc(
     mixed = F.when(F.col("score") < F.col("top"), F.col("wins"))
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
     ranges = _with_tied_wins(histogram)
-    doubts = ranges.groupBy(*groups).agg((F.sum(mixed) > tolerance * pairs).alias("too_coarse"))
-    crowded = doubts.where("too_coarse").take(_MAX_LISTED_GROUPS + 1)
+    group = F.struct(F.lit(0), *groups).alias("_group")
+    doubts = ranges.groupBy(group).agg((F.sum(mixed) > tolerance * pairs).alias("too_coarse"))
+    crowded = materialize(doubts.where("too_coarse"))
     estimates = _merge_ranges(ranges, groups).select(*groups, *_area_columns())
-    if not crowded:
+    if crowded.isEmpty():
         return estimates
-    if len(crowded) > _MAX_LISTED_GROUPS:
-        return roc_auc_from_counts(counts, groups)
-    matches = ([F.col(name).eqNullSafe(row[name]) for name in groups] for row in crowded)
-    is_crowded = reduce(or_, (reduce(and_, match, F.lit(True)) for match in matches))
-    return estimates.where(~is_crowded).union(roc_auc_from_counts(counts.where(is_crowded), groups))
+
+    def flagged(table: DataFrame, condition: str) -> DataFrame:
+        joined = lookup_join(table.select("*", group), crowded, ["_group"])
+        return joined.where(condition).select(*table.columns)
+
+    exact = roc_auc_from_counts(materialize(flagged(counts, "too_coarse")), groups)
+    return flagged(estimates, "too_coarse IS NULL").union(exact)
+
+
+def _score_quantiles(df: DataFrame) -> Counter:
+    """The finite scores that bound slices, at least one, and how many slices each one bounds."""
+    count = _SLICES_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (found,) = df.approxQuantile(["score"], [n / count for n in range(1, count)], 0.25 / count)
+    return Counter(filter(math.isfinite, found)) or Counter([0.0])
 
 
 def _as_counts(df: DataFrame, groups: list[str], score_col: str, label_col: str) -> DataFrame:

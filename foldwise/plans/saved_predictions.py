@@ -133,7 +133,8 @@ def holdout_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model's scores order the passengers of each run, as an exact ROC area."""
-    return metrics.roc_auc(_known_scores(spark, data_dir), ["run_id", "model"], "score", LABEL)
+    scores, log = _known_scores(spark, data_dir), prediction_log(spark, data_dir)
+    return metrics.roc_auc(scores, ["run_id", "model"], "score", LABEL, like=log)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
