@@ -78,7 +78,8 @@ def array_sum(
         return chunks(sum(map(np.ravel, terms(batches)), np.zeros(size)))
 
     def merged_sums(batches: Batches) -> Batches:
-        return chunks(assembled(row for batch in batches for row in zip(*batch.to_pydict().values())))
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        return chunks(assembled(rows))
 
     sums = df.mapInArrow(partial_sums, schema)
     if partitions * size > _COLLECTED_VALUES:

@@ -31,16 +31,27 @@ def has_fields(record: Column, types: Sequence[str]) -> Column:
     return record.rlike(rf"\A{','.join(map(_field_pattern, types))}\z")
 
 
+def is_rightly_quoted(record: Column) -> Column:
+    """Whether the record is a row of fields, however many."""
+    field = _field_pattern("string")
+    return record.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a rightly quoted record, without their enclosing quotes."""
     field = rf'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(field), 1)
 
 
+def field_text(field: Column) -> Column:
+    """A split field with its doubled quotes made single."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
+
+
 def field_value(field: Column, data_type: str) -> Column:
     """What a split field of a known type stands for."""
     if data_type == "string":
-        return F.when(~field.isin(*NULL_WORDS), F.replace(field, F.lit('""'), F.lit('"')))
+        return F.when(~field.isin(*NULL_WORDS), field_text(field))
     return F.when(~field.isin(*NULL_WORDS), field.cast(data_type))
 
 

@@ -1,10 +1,11 @@
 """Raw CSV files as numbered lines, and lines as typed, validated rows.
 
-Lines are tables of `file_name`, `line_no` and `line_text`. Parsing them is a projection, so it
-works the same on a stream, and a bad line can always be traced to its place.
+Lines are tables of `file_name`, `line_no` and `line_text`. Parsing them by position is a
+projection, so it works the same on a stream; parsing them by header adds a lookup of each file's
+first line. A bad line can always be traced to its place.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,14 +15,16 @@ from foldwise.functions.columns import computed_once
 from foldwise.functions.csv_fields import (
     NULL_WORDS,
     NUMBER_FORMS,
+    field_text,
     field_value,
     has_fields,
     is_number,
+    is_rightly_quoted,
     split_fields,
     without_carriage_return,
 )
-from foldwise.operators.joins import lookup_join
-from foldwise.operators.projection import require_columns
+from foldwise.operators.joins import lookup_join, salted_join
+from foldwise.operators.projection import MissingColumnsError, require_columns
 from foldwise.sources.folders import materialize
 
 PLACE = ["file_name", "line_no"]
@@ -29,6 +32,12 @@ LINE_COLUMNS = [*PLACE, "line_text"]
 LINE_SCHEMA = "file_name string, line_no long, line_text string"
 REJECT_SCHEMA = "file_name string, line_no long, reason string, line_text string"
 
+# The reason for setting aside a good line whose key comes again later.
+SUPERSEDED = "superseded"
+
+# The types that a column can be inferred to have, narrowest first.
+_INFERRED_TYPES = [*NUMBER_FORMS, "string"]
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the text files at a location.
@@ -72,6 +81,49 @@ def parse_lines(lines: DataFrame, schema: StructType, checks: Mapping[str, Colum
     return parsed.select(*LINE_COLUMNS, *types, reason.alias("reason"))
 
 
+def parse_by_header(
+    lines: DataFrame, schema: StructType, titles: Sequence[str], checks: Mapping[str, Column]
+) -> DataFrame:
+    """As `parse_lines`, but each file's first line says where the fields with these titles are.
+
+    Other fields are ignored. A header that is absent, or lacks or repeats a title, is an error.
+    """
+    headers = materialize(_headers(lines))
+    uses = [F.array_size("header") - F.array_size(F.array_remove("header", t)) for t in titles]
+    faulty = F.array(*(F.when(~n.eqNullSafe(1), F.lit(title)) for n, title in zip(uses, titles)))
+    faults = headers.select("file_name", F.array_compact(faulty).alias("titles"))
+    if fault := faults.where(F.size("titles") > 0).orderBy("file_name").first():
+        raise MissingColumnsError("The header of {} lacks or repeats {}".format(*fault))
+
+    positions = F.array(*(F.array_position("header", title) - 1 for title in titles))
+    layouts = headers.select("file_name", F.size("header").alias("width"), positions.alias("at"))
+    fields = F.array(*(F.col("fields")[F.col("at")[number]] for number in range(len(titles))))
+    split = _split_by_layout(lines, layouts).withColumn("wanted", fields)
+
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    fault = F.when(F.col("fields").isNull(), "malformed")
+    for number, data_type in enumerate(types.values()):
+        if data_type in NUMBER_FORMS:
+            field = F.col("wanted")[number]
+            fits = field.isin(*NULL_WORDS) | is_number(field, data_type)
+            fault = fault.when(~fits, "bad_number")
+    typed = {
+        name: F.when(F.col("fault").isNull(), field_value(F.col("wanted")[number], types[name]))
+        for number, name in enumerate(types)
+    }
+    failed = [F.when(~check.eqNullSafe(True), name) for name, check in checks.items()]
+    parsed = split.withColumn("fault", computed_once(fault)).withColumns(typed)
+    return parsed.select(*LINE_COLUMNS, *types, F.coalesce("fault", *failed).alias("reason"))
+
+
+def mark_superseded(parsed: DataFrame, key: str) -> DataFrame:
+    """Give the reason `SUPERSEDED` to all good lines of a key but the last, by file and line."""
+    parsed, place = materialize(parsed), F.struct(*PLACE)
+    last = accepted_rows(parsed).groupBy(key).agg(F.max(place).alias("last"))
+    reason = F.coalesce("reason", F.when(place < F.col("last"), SUPERSEDED))
+    return salted_join(parsed, last, [key]).withColumn("reason", reason).select(*parsed.columns)
+
+
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The typed rows of the good lines, with their places."""
     return parsed.where(F.col("reason").isNull()).drop("reason", "line_text")
@@ -88,31 +140,87 @@ def infer_types(lines: DataFrame, field_count: int) -> DataFrame:
 
     A column without any value is a double, the type in which a number can be missing.
     """
-    kinds, field = [*NUMBER_FORMS, "string"], F.col("field")
+    return _column_types(_cells(_split_lines(lines, ["string"] * field_count)))
+
+
+def read_inferred(lines: DataFrame) -> DataFrame:
+    """Every field of files of unknown layout, named by its header and typed as `infer_types` does.
+
+    A field is one row, with its value in `bigint_value`, `double_value` or `string_value`. Lines
+    that are wrongly quoted or differ from their header in length are left out, as are all lines of
+    a file without a usable header.
+    """
+    headers = materialize(_headers(lines))
+    layouts = headers.select("file_name", F.array_size("header").alias("width"))
+    split = _split_by_layout(lines, layouts)
+    cells = _cells(materialize(split.select(*PLACE, "fields").dropna()))
+    types = _column_types(cells).groupBy("file_name").agg(
+        F.sort_array(F.collect_list(F.struct("column_no", "inferred_type"))).alias("types")
+    )
+    at, data_type = F.col("column_no") - 1, F.col("inferred_type")
+    values = [
+        F.when(data_type == name, field_value(F.col("field"), name)).alias(f"{name}_value")
+        for name in _INFERRED_TYPES
+    ]
+    return (
+        lookup_join(cells, headers.join(types, "file_name"), ["file_name"])
+        .withColumn("inferred_type", F.col("types.inferred_type")[at])
+        .select(*PLACE, "column_no", F.col("header")[at].alias("column_name"), data_type, *values)
+    )
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file with the titles in its `header`; null if line 1 is absent, empty or misquoted."""
+    first = F.max(F.when(F.col("line_no") == 1, without_carriage_return(F.col("line_text"))))
+    titles = F.transform(split_fields(first), field_text)
+    header = F.when((first != "") & is_rightly_quoted(first), titles)
+    return require_columns(lines, LINE_COLUMNS).groupBy("file_name").agg(header.alias("header"))
+
+
+def _cells(split: DataFrame) -> DataFrame:
+    numbered = split.select(*PLACE, F.posexplode("fields").alias("position", "field"))
+    return numbered.select(*PLACE, (F.col("position") + 1).cast("long").alias("column_no"), "field")
+
+
+def _column_types(cells: DataFrame) -> DataFrame:
+    field = F.col("field")
     narrowest = F.when(field.isin(*NULL_WORDS), F.lit(None))
-    for at, kind in enumerate(NUMBER_FORMS):
-        narrowest = narrowest.when(is_number(field, kind), at)
-    widest = F.coalesce(F.max("kind"), F.lit(kinds.index("double")))
+    for at, data_type in enumerate(NUMBER_FORMS):
+        narrowest = narrowest.when(is_number(field, data_type), at)
+    widest = F.coalesce(F.max("kind"), F.lit(_INFERRED_TYPES.index("double")))
     return (
-        _split_lines(lines, ["string"] * field_count)
-        .select("file_name", F.posexplode("fields").alias("position", "field"))
-        .withColumn("kind", narrowest.otherwise(kinds.index("string")))
-        .groupBy("file_name", (F.col("position") + 1).cast("long").alias("column_no"))
+        cells.withColumn("kind", narrowest.otherwise(_INFERRED_TYPES.index("string")))
+        .groupBy("file_name", "column_no")
         .agg(
-            F.lit(kinds)[widest].alias("inferred_type"),
+            F.lit(_INFERRED_TYPES)[widest].alias("inferred_type"),
             F.count("*").alias("row_count"),
             F.count("kind").alias("filled"),
         )
     )
 
 
-def _split_lines(lines: DataFrame, types: list[str]) -> DataFrame:
-    """The data lines with their `record` and its `fields`, which are null unless all types fit."""
-    record = F.col("record")
-    fields = F.when(has_fields(record, types), split_fields(record))
+def _records(lines: DataFrame) -> DataFrame:
+    """The lines that are neither first nor empty, with their text as a `record`."""
     return (
         require_columns(lines, LINE_COLUMNS)
         .where((F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r"))
         .withColumn("record", without_carriage_return(F.col("line_text")))
-        .withColumn("fields", computed_once(fields))
     )
+
+
+def _split_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The records with their file's layout and their `fields`, null unless there are `width`."""
+    record, fields = F.col("record"), F.col("fields")
+    found = F.when(is_rightly_quoted(record), split_fields(record))
+    return (
+        lookup_join(_records(lines), layouts, ["file_name"])
+        .withColumn("fields", computed_once(found))
+        .withColumn("fields", F.when(F.array_size(fields) == F.col("width"), fields))
+    )
+
+
+def _split_lines(lines: DataFrame, types: list[str]) -> DataFrame:
+    """The data lines with their `record` and its `fields`, which are null unless all types fit."""
+    record = F.col("record")
+    fields = F.when(has_fields(record, types), split_fields(record))
+    return _records(lines).withColumn("fields", computed_once(fields))

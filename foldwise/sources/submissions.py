@@ -4,9 +4,10 @@ A submission is a folder of part files, each with the header, so that it is writ
 parallel. None is ever overwritten.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote, unquote_plus
+from urllib.parse import quote_plus, unquote, unquote_plus
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,17 @@ class SubmissionFormat:
         """Read a submission's folder, or a single file. A wrong header or value is an error."""
         return self._reader(spark).csv(path).toDF(self.id_col, self.class_col)
 
-    def export(self, df: DataFrame, folder: str) -> None:
-        """Write one submission for each value of the column `model`, all in one pass."""
-        folders.require_absent(df.sparkSession, folder)
+    def export(self, df: DataFrame, folder: str, expected: Sequence[str] = ()) -> None:
+        """Write one submission for each value of the column `model`, all in one pass.
+
+        An `expected` model without rows gets a submission with only the header.
+        """
+        spark = df.sparkSession
+        folders.require_absent(spark, folder)
         self.resume_export(df, folder)
+        for model in set(expected) - set(exported_models(spark, folder)):
+            name = _PREFIX + quote_plus(model).replace("%", "%25") + _SUFFIX
+            folders.write_once(spark, folder, name, partial(self.write, df.limit(0)))
 
     def resume_export(self, df: DataFrame, folder: str) -> list[str]:
         """Complete an export that may have stopped, and return the models that were done before.
