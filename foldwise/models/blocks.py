@@ -8,12 +8,14 @@ gradients or split histograms.
   tasks, and a thousand boosting rounds cost one job.
 * `PartitionedTable`: the patterns stay spread over the cluster. Every sum is a Spark aggregation
   that all fits of a batch share, and only its model-sized result is collected.
+
+Patterns are hashed into small *buckets*, which no block ever parts. Row samples are drawn bucket by
+bucket, so a seed gives the same model on either table, however it is partitioned.
 """
 
 import math
-import zlib
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
 import numpy as np
@@ -22,8 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldwise.functions.arrays import from_matrix, to_matrix
+from foldwise.functions.batches import Batches, array_sum, run_slices, whole_groups
 from foldwise.operators.encoding import CODES
 from foldwise.operators.metrics import roc_auc_from_counts
+from foldwise.session import concurrently
 from foldwise.sources.folders import materialize
 
 Batch = TypeVar("Batch")
@@ -37,8 +41,10 @@ BLOCK_ROWS = 10_000
 # Updates that a partitioned table replays in every pass before it stores their outcome instead.
 _MAX_PENDING = 10
 
-# Partial sums are shuffled in rows of this many entries, and rows of zeros are left out.
-_ENTRIES_PER_ROW = 16
+# The batches of a partitioned table that submit their jobs side by side.
+_CONCURRENT_BATCHES = 8
+
+BUCKET = "bucket"
 
 # As the held-out fold of a fit: nothing is held out.
 NO_FOLD = -1
@@ -47,14 +53,16 @@ NO_FOLD = -1
 class Block:
     """Some patterns as arrays, and the state that training keeps for them.
 
-    `codes` is indexed by pattern and position, and `scores` by fit and pattern.
+    `codes` is indexed by pattern and position, and `scores` by fit and pattern. `buckets` has the
+    slice of patterns for each bucket number.
     """
 
-    def __init__(self, batch: pa.RecordBatch) -> None:
+    def __init__(self, batch: pa.Table) -> None:
         self.codes = to_matrix(batch[CODES])
         has_scores = "scores" in batch.schema.names
         self.scores = to_matrix(batch["scores"]).T.copy() if has_scores else None
-        self.seed = zlib.crc32(self.codes[:1].tobytes())
+        numbers = batch[BUCKET].to_numpy() if BUCKET in batch.schema.names else np.zeros(0)
+        self.buckets = {int(numbers[rows.start]): rows for rows in run_slices(numbers)}
         self.growth = None
         by_fold = np.stack([to_matrix(batch[name]).T for name in ("negatives", "positives")])
         # An empty fold at the end is what `NO_FOLD` indexes.
@@ -64,13 +72,6 @@ class Block:
     def __len__(self) -> int:
         return len(self.codes)
 
-    def indicators(self, columns: int) -> np.ndarray:
-        """By pattern and code: 1 where the pattern has it. The last column is all ones instead."""
-        matrix = np.zeros((len(self), columns))
-        np.put_along_axis(matrix, self.codes, 1.0, axis=1)
-        matrix[:, -1] = 1.0
-        return matrix
-
     def fitted(self, held_out: int | np.ndarray) -> np.ndarray:
         """Each pattern's negatives and positives outside a fold, or outside each of several."""
         return self._fitted[:, held_out]
@@ -92,9 +93,9 @@ Curves = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
 class OneBlock:
     """A training run on a table that its task holds completely."""
 
-    def __init__(self, block: Block) -> None:
+    def __init__(self, block: Block, n_buckets: int) -> None:
         self._block = block
-        self.block_rows = len(block)
+        self.block_rows, self.n_buckets = len(block), n_buckets
 
     def total(self, measure: Callable[[Block], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """The sum of a measure, an array of the given shape, over all blocks."""
@@ -127,27 +128,19 @@ class ManyBlocks:
 
     block_rows = BLOCK_ROWS
 
-    def __init__(self, patterns: DataFrame) -> None:
-        self._patterns = patterns
+    def __init__(
+        self, patterns: DataFrame, n_buckets: int = 0, partitions: float = math.inf
+    ) -> None:
+        self._patterns, self.n_buckets, self._partitions = patterns, n_buckets, partitions
         self._pending: list[Callable[[Block], None]] = []
 
     def total(self, measure: Callable[[Block], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        size, names = math.prod(shape), [f"entry_{number}" for number in range(_ENTRIES_PER_ROW)]
-        layout = (math.ceil(size / len(names)), len(names))
+        replayed = self._replay()
 
-        def partial_sums(blocks):
-            sums = np.zeros(layout)
-            for _, block in blocks:
-                sums.ravel()[:size] += np.ravel(measure(block))
-            filled = np.flatnonzero(sums.any(axis=1))
-            yield pa.record_batch([filled, *sums[filled].T], ["row_no", *names])
+        def measures(batches: Batches) -> Iterator[np.ndarray]:
+            return (measure(block) for _, block in replayed(batches))
 
-        schema = ", ".join(["row_no long", *(f"{name} double" for name in names)])
-        partial = self._map(partial_sums, schema)
-        row_no, *entries = partial.groupBy("row_no").sum(*names).toArrow().columns
-        result = np.zeros(layout)
-        result[row_no.to_numpy()] = np.column_stack(entries)
-        return result.ravel()[:size].reshape(shape)
+        return array_sum(self._patterns, measures, shape, self._partitions)
 
     def update(self, step: Callable[[Block], None]) -> None:
         self._pending.append(step)
@@ -159,8 +152,9 @@ class ManyBlocks:
         names = inputs.names
 
         def with_scores(blocks):
-            for batch, block in blocks:
-                yield batch.select(names).append_column("scores", from_matrix(block.scores.T))
+            for rows, block in blocks:
+                scored = rows.select(names).append_column("scores", from_matrix(block.scores.T))
+                yield from scored.combine_chunks().to_batches()
 
         scored = self._map(with_scores, f"{inputs.toDDL()}, scores array<double>")
         self._patterns = materialize(scored)
@@ -177,18 +171,25 @@ class ManyBlocks:
         return np.array([areas[number] for number in range(count)], dtype=float)
 
     def _map(self, emit: Callable[[Iterator], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        steps = tuple(self._pending)
+        replayed = self._replay()
+        return self._patterns.mapInArrow(lambda batches: emit(replayed(batches)), schema)
 
-        def replayed(batches):
-            for whole in batches:
-                for start in range(0, whole.num_rows, BLOCK_ROWS):
-                    batch = whole.slice(start, BLOCK_ROWS)
-                    block = Block(batch)
-                    for step in steps:
-                        step(block)
-                    yield batch, block
+    def _replay(self) -> Callable[[Batches], Iterator[tuple[pa.Table, Block]]]:
+        steps, is_bucketed = tuple(self._pending), self.n_buckets > 0
 
-        return self._patterns.mapInArrow(lambda batches: emit(replayed(batches)), schema)
+        def replayed(batches: Batches) -> Iterator[tuple[pa.Table, Block]]:
+            parts = (
+                batch.slice(start, BLOCK_ROWS)
+                for batch in batches
+                for start in range(0, len(batch), BLOCK_ROWS)
+            )
+            for rows in whole_groups(parts, BUCKET) if is_bucketed else map(pa.table, parts):
+                block = Block(rows)
+                for step in steps:
+                    step(block)
+                yield rows, block
+
+        return replayed
 
 
 Blocks = OneBlock | ManyBlocks
@@ -198,23 +199,20 @@ Work = Callable[[Blocks, Batch], dict[str, object]]
 class BroadcastTable:
     """A pattern table of `size` rows that is known to fit in one block."""
 
-    def __init__(self, patterns: DataFrame, size: int) -> None:
-        self.block_rows = size
+    def __init__(self, patterns: DataFrame, size: int, n_buckets: int) -> None:
+        self.block_rows, self._n_buckets = size, n_buckets
         self._spark = patterns.sparkSession
         self.parallel_batches = self._spark.sparkContext.defaultParallelism
-        # A fixed order makes seeded row sampling repeatable.
-        table = patterns.select("positives", "negatives", CODES).toArrow()
-        ordered = table.take(np.lexsort(np.hstack(list(map(to_matrix, table.columns))).T))
-        self._batch = self._spark.sparkContext.broadcast(ordered.combine_chunks().to_batches()[0])
+        self._batch = self._spark.sparkContext.broadcast(_ordered(patterns.coalesce(1)).toArrow())
 
     def run(self, work: Work, batches: Sequence[Batch], schema: pa.Schema) -> DataFrame:
         """The columns that `work` returns for each batch of fits, one task per batch."""
-        shared = self._batch
+        shared, n_buckets = self._batch, self._n_buckets
 
         def tasks(numbers):
             for chunk in numbers:
                 for number in chunk["id"].to_pylist():
-                    columns = work(OneBlock(Block(shared.value)), batches[number])
+                    columns = work(OneBlock(Block(shared.value), n_buckets), batches[number])
                     yield pa.record_batch(columns, schema=schema)
 
         numbers = self._spark.range(len(batches), numPartitions=len(batches))
@@ -227,16 +225,20 @@ class PartitionedTable:
     parallel_batches = 1
     block_rows = BLOCK_ROWS
 
-    def __init__(self, patterns: DataFrame) -> None:
-        self._patterns = patterns
+    def __init__(self, patterns: DataFrame, partitions: int, n_buckets: int) -> None:
+        self.partitions, self._n_buckets = partitions, n_buckets
+        self._patterns = materialize(_ordered(patterns.repartitionById(partitions, BUCKET)))
 
     def run(self, work: Work, batches: Sequence[Batch], schema: pa.Schema) -> DataFrame:
-        """The columns that `work` returns for each batch of fits, one batch after the other."""
-        results = []
-        for batch in batches:
-            columns = pa.table(work(ManyBlocks(self._patterns), batch), schema=schema)
-            results.append(materialize(self._patterns.sparkSession.createDataFrame(columns)))
-        return reduce(DataFrame.union, results)
+        """The columns that `work` returns for each batch of fits, several batches at a time."""
+        spark = self._patterns.sparkSession
+
+        def result(batch: Batch) -> DataFrame:
+            columns = work(ManyBlocks(self._patterns, self._n_buckets, self.partitions), batch)
+            return materialize(spark.createDataFrame(pa.table(columns, schema=schema)))
+
+        calls = {number: partial(result, batch) for number, batch in enumerate(batches)}
+        return reduce(DataFrame.union, concurrently(spark, calls, _CONCURRENT_BATCHES).values())
 
 
 def spread(items: Sequence, batches: int, most_per_batch: int) -> list[Sequence]:
@@ -244,3 +246,8 @@ def spread(items: Sequence, batches: int, most_per_batch: int) -> list[Sequence]
     count = min(len(items), max(batches, math.ceil(len(items) / max(most_per_batch, 1))))
     cuts = [len(items) * number // count for number in range(count + 1)]
     return [items[start:stop] for start, stop in zip(cuts, cuts[1:])]
+
+
+def _ordered(patterns: DataFrame) -> DataFrame:
+    """A fixed order within each bucket makes its row samples repeatable."""
+    return patterns.sortWithinPartitions(BUCKET, CODES, "negatives", "positives")

@@ -17,15 +17,11 @@ from foldwise.models.residual_trees import ResidualGrower, Rule, Sampling
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.tree_ensemble import Grown, Series, TreeClassifier
 from foldwise.models.trees import PAIRS_AT_ONCE, Nodes, Questions
-from foldwise.operators.encoding import Encoder
 from foldwise.sources.folders import materialize
 
 # Smaller gains are rounding noise.
 MIN_GAIN = 1e-6
 
-# Boosted trees are kept complete, so their cost doubles with every level.
-MAX_DEPTH = 10
-
 # With fewer (series, pattern) pairs than this, a round costs little more than its overhead.
 _PAIRS_WORTH_A_TASK = 1000
 
@@ -57,7 +53,7 @@ class Boosting(TreeClassifier):
 
     def __post_init__(self) -> None:
         require(self.n_estimators >= 1, "n_estimators must be at least 1")
-        require(1 <= self.max_depth <= MAX_DEPTH, f"max_depth must be from 1 to {MAX_DEPTH}")
+        require(self.max_depth >= 1, "max_depth must be at least 1")
         require(0 < self.subsample <= 1, "subsample must be above 0 and at most 1")
 
     @abstractmethod
@@ -71,10 +67,11 @@ class Boosting(TreeClassifier):
         ordered = sorted(series, key=lambda each: (each.classifier.max_depth, _sampling(each)))
         worthwhile = math.ceil(len(series) * table.block_rows / _PAIRS_WORTH_A_TASK)
         tasks = min(table.parallel_batches, worthwhile)
-        return spread(ordered, tasks, PAIRS_AT_ONCE // table.block_rows)
+        widest_level = training.encoder.n_codes * 2 ** (ordered[-1].classifier.max_depth - 1)
+        return spread(ordered, tasks, PAIRS_AT_ONCE // max(table.block_rows, widest_level))
 
     @classmethod
-    def grow(cls, blocks: Blocks, encoder: Encoder, batch: Sequence[Series]) -> Iterator[Grown]:
+    def grow(cls, blocks: Blocks, questions: Questions, batch: Sequence[Series]) -> Iterator[Grown]:
         """Yields the starting margins as unsplit trees numbered -1, then one round at a time."""
         everyone = np.arange(len(batch))
         owners = everyone.repeat([len(series.sizes) for series in batch])
@@ -88,11 +85,11 @@ class Boosting(TreeClassifier):
         stumps = Nodes(everyone, unsplit, np.zeros(len(batch)), np.c_[margins, margins])
         yield Grown(everyone, unsplit, stumps)
 
-        rules = [series.classifier.rule(len(encoder.names)) for series in batch]
+        rules = [series.classifier.rule(questions.n_features) for series in batch]
         samplings = list(map(_sampling, batch))
-        grower = ResidualGrower(Questions(encoder), rules, samplings, cls.second_order)
+        grower = ResidualGrower(questions, rules, samplings, cls.second_order)
         for number in range(sizes.max()):
-            nodes = grower.grow(blocks, longest, members * (number < sizes[:, None]))
+            nodes = grower.grow(blocks, number, longest, members * (number < sizes[:, None]))
             blocks.settle()
             yield Grown(everyone, np.full(len(batch), number), nodes)
 
@@ -171,7 +168,7 @@ def early_stopping(training: TrainingSet, boosting: Boosting, patience: int) ->
     Returns the areas of each round up to the best one, whose `round_no` is the number of trees to
     use. `boosting.n_estimators` is the most rounds that are tried.
     """
-    encoder, folds = training.encoder, np.arange(training.n_folds)
+    questions, folds = Questions(training.encoder), np.arange(training.n_folds)
 
     def curves(block: Block):
         counts = np.concatenate([block.fitted(folds), block.held_out(folds)], axis=1)
@@ -179,7 +176,7 @@ def early_stopping(training: TrainingSet, boosting: Boosting, patience: int) ->
 
     def work(blocks: Blocks, batch: Sequence[Series]) -> dict:
         history, best_round, best_area = [], 0, -math.inf
-        rounds = boosting.grow(blocks, encoder, batch)
+        rounds = boosting.grow(blocks, questions, batch)
         next(rounds)
         for round_no, _ in enumerate(rounds, start=1):
             train, valid = np.split(blocks.roc_auc(curves, 2 * len(folds)), 2)

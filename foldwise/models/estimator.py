@@ -3,11 +3,21 @@
 from pyspark import ml
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.models.base import Classifier, Model
+from foldwise.models.store import load_model, save_model
 from foldwise.models.training_set import TrainingSet
+from foldwise.sources.folders import child
 
 
 class CategoricalEstimator(ml.Estimator, HasInputCols, HasLabelCol, HasPredictionCol):
@@ -24,15 +34,36 @@ class CategoricalEstimator(ml.Estimator, HasInputCols, HasLabelCol, HasPredictio
         return self._copyValues(CategoricalModel(self.classifier.fit(training)))
 
 
-class CategoricalModel(ml.Model, HasPredictionCol):
+class CategoricalModel(ml.Model, HasPredictionCol, MLReadable, MLWritable):
     """Adds a `probability` vector and the class as a double, as MLlib's classifiers do."""
 
     def __init__(self, model: Model) -> None:
         super().__init__()
         self.model = model
 
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         name = self.getPredictionCol()
         scored = self.model.transform(dataset).withColumnRenamed("predicted", name)
         by_class = array_to_vector(F.array(1 - F.col("probability"), "probability"))
         return scored.withColumns({"probability": by_class, name: F.col(name).cast("double")})
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        save_model(self.sparkSession, self.instance.model, child(path, "model"))
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> CategoricalModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        stage = CategoricalModel(load_model(self.sparkSession, child(path, "model")))
+        DefaultParamsReader.getAndSetParams(stage._resetUid(metadata["uid"]), metadata)
+        return stage

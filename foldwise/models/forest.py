@@ -13,12 +13,14 @@ from foldwise.models.gini_trees import GiniGrower, Limits
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.tree_ensemble import Grown, Series, TreeClassifier
 from foldwise.models.trees import PAIRS_AT_ONCE, Questions
-from foldwise.operators.encoding import Encoder
 
 # Trees share their passes over the patterns: this many, or more if that makes too few pairs.
 _TREES_AT_ONCE = 128
 _FEWEST_PAIRS = 2**15
 
+# This many consecutive trees draw their bootstrap samples from one random stream.
+_TREES_PER_DRAW = 16
+
 
 @dataclass(frozen=True)
 class RandomForest(TreeClassifier):
@@ -67,18 +69,20 @@ class RandomForest(TreeClassifier):
         return parts
 
     @classmethod
-    def grow(cls, blocks: Blocks, encoder: Encoder, batch: Sequence[Series]) -> Iterator[Grown]:
+    def grow(cls, blocks: Blocks, questions: Questions, batch: Sequence[Series]) -> Iterator[Grown]:
         owners, sizes = np.array(
             [(index, size) for index, series in enumerate(batch) for size in series.sizes.values()]
         ).T[:, :, None]
         blocks.update(partial(start_scores, np.zeros(len(sizes))))
-        step, grower = _step(blocks.block_rows), GiniGrower(Questions(encoder))
+        step, grower = _step(blocks.block_rows), GiniGrower(questions)
         for index, (forest, held_out, _, start) in enumerate(batch):
-            limits = forest._limits(len(encoder.names))
+            limits = forest._limits(questions.n_features)
+            rows = partial(_bucket_rows, held_out, blocks.n_buckets)
+            before = blocks.total(rows, (blocks.n_buckets + 1,)).astype(np.int64).cumsum()
             for first in range(start, forest.n_estimators, step):
                 numbers = np.arange(first, min(first + step, forest.n_estimators))
                 shares = ((owners == index) & (numbers < sizes)).astype(float)
-                sampler = partial(forest._sample, held_out, numbers)
+                sampler = partial(forest._sample, held_out, before, numbers)
                 nodes = grower.grow(blocks, limits, numbers, sampler, shares)
                 blocks.settle()
                 yield Grown(np.full(len(numbers), index), numbers, nodes)
@@ -92,15 +96,42 @@ class RandomForest(TreeClassifier):
         drawn, depth = self.max_features or math.isqrt(features), self.max_depth or math.inf
         return Limits(drawn, depth, self.min_samples_split, self.min_samples_leaf, self.seed)
 
-    def _sample(self, held_out: int, numbers: np.ndarray, block: Block) -> np.ndarray:
-        """Each tree's rows. Drawing them with replacement is a multinomial over the counts."""
-        counts = block.fitted(held_out).ravel()
-        samples = counts[:, None].repeat(len(numbers), axis=1)
-        if self.bootstrap and (rows := int(counts.sum())):
-            random = np.random.default_rng([self.seed, block.seed, numbers[0]])
-            chances = counts[counts > 0] / rows
-            samples[counts > 0] = random.multinomial(rows, chances, len(numbers)).T
-        return samples.reshape(2, len(block), -1)
+    def _sample(
+        self, held_out: int, before: np.ndarray, numbers: np.ndarray, block: Block
+    ) -> np.ndarray:
+        """By class, pattern and tree: the rows that the tree is grown on."""
+        counts = block.fitted(held_out)
+        samples = counts[..., None].repeat(len(numbers), axis=2)
+        draws = range(numbers[0] // _TREES_PER_DRAW, numbers[-1] // _TREES_PER_DRAW + 1)
+        for bucket, rows in block.buckets.items():
+            if self.bootstrap and (own := counts[:, rows]).any():
+                resample = partial(_resample, own[own > 0], before, bucket, self.seed)
+                drawn = np.vstack(list(map(resample, draws)))
+                samples[:, rows][own > 0] = drawn[numbers - draws[0] * _TREES_PER_DRAW].T
+        return samples
+
+
+def _bucket_rows(held_out: int, n_buckets: int, block: Block) -> np.ndarray:
+    """A zero, and then the fitted rows that the block has of each bucket."""
+    rows, counts = np.zeros(n_buckets + 1), block.fitted(held_out)
+    for bucket, patterns in block.buckets.items():
+        rows[bucket + 1] = counts[:, patterns].sum()
+    return rows
+
+
+def _resample(counts: np.ndarray, before: np.ndarray, bucket: int, *key: int) -> np.ndarray:
+    """One bucket's part of several bootstrap samples, each exactly as large as the whole table.
+
+    `before` has the rows before each bucket. The draws are split between ever smaller halves of the
+    buckets, by streams that every task can repeat, and last over the bucket's own counts.
+    """
+    low, high, draws = 0, len(before) - 1, np.full(_TREES_PER_DRAW, before[-1])
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (before[middle] - before[low]) / (before[high] - before[low])
+        left = np.random.default_rng([*key, low, high]).binomial(draws, share)
+        low, high, draws = (low, middle, left) if bucket < middle else (middle, high, draws - left)
+    return np.random.default_rng([*key, low, high]).multinomial(draws, counts / counts.sum())
 
 
 def _step(block_rows: int) -> int:

@@ -12,20 +12,11 @@ from typing import NamedTuple
 import numpy as np
 
 from foldwise.models.blocks import Block, Blocks
-from foldwise.models.trees import TIE_TOLERANCE, Nodes, Questions
+from foldwise.models.trees import TIE_TOLERANCE, Answers, FeatureOrders, Nodes, Questions, mixed
 
 # The most histogram entries in one sum over the table. A wider level takes several sums.
 HISTOGRAM_ENTRIES = 2**22
 
-# A node draws its features by picking one of 2^12 fixed random orders.
-_ORDER_BITS = 12
-
-# Added to a feature's turn in that order to put it behind all features that can split the node.
-_UNUSABLE = np.int16(2**14)
-
-# 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
 # Gives a block's sampled negatives and positives, each indexed by pattern and tree.
 Sampler = Callable[[Block], np.ndarray]
 
@@ -44,9 +35,7 @@ class GiniGrower:
     """Splits by the largest decrease in Gini impurity. A leaf is worth its share of positives."""
 
     def __init__(self, questions: Questions) -> None:
-        self._questions = questions
-        turns = np.tile(np.arange(questions.n_features, dtype=np.int16), (2**_ORDER_BITS, 1))
-        self._turns = np.random.default_rng(0).permuted(turns, axis=1)[:, questions.subject].copy()
+        self._questions, self._orders = questions, FeatureOrders(questions)
 
     def grow(
         self,
@@ -61,7 +50,7 @@ class GiniGrower:
         A node's draw depends only on the seed, its tree's number and its path.
         """
         blocks.update(partial(_plant, self._questions, sampler))
-        tree, keys = np.arange(len(numbers)), _mix(_mix(numbers + 1) + np.uint64(limits.seed))
+        tree, keys = np.arange(len(numbers)), mixed(mixed(numbers + 1) + np.uint64(limits.seed))
         span = max(HISTOGRAM_ENTRIES // self._questions.n_codes, 1)
         grown = []
         for depth in count(1):
@@ -77,7 +66,7 @@ class GiniGrower:
             parent, side = np.divmod(np.flatnonzero(np.isnan(level.values)), 2)
             if not len(parent):
                 break
-            tree, keys = tree[parent], _mix(keys[parent] + side.view(np.uint64))
+            tree, keys = tree[parent], mixed(keys[parent] + side.view(np.uint64))
         blocks.update(partial(_harvest, shares))
         return Nodes(*map(np.concatenate, zip(*grown)))
 
@@ -103,17 +92,18 @@ class GiniGrower:
 
     def _candidates(self, whole: np.ndarray, yes: np.ndarray, keys: np.ndarray, limits: Limits):
         """By question and node: whether it was drawn and leaves both sides enough rows."""
-        turn = self._turns.take((keys >> (64 - _ORDER_BITS)).view(np.int64), axis=0).T.copy()
-        turn += ((yes < limits.min_leaf_rows) | (yes > whole - limits.min_leaf_rows)) * _UNUSABLE
-        first_usable = turn.min(axis=0, initial=_UNUSABLE) % _UNUSABLE
-        drawn = min(limits.drawn_features, self._questions.n_features)
-        return turn <= np.maximum(first_usable, drawn - 1)
+        turn, features = self._orders.turns(keys), max(self._questions.n_features, 1)
+        # Features that cannot split the node go behind all those that can.
+        unusable = (yes < limits.min_leaf_rows) | (yes > whole - limits.min_leaf_rows)
+        turn += unusable * turn.dtype.type(features)
+        first_usable = turn.min(axis=0, initial=features) % features
+        return turn <= np.maximum(first_usable, min(limits.drawn_features, features) - 1)
 
 
 class _Descent(NamedTuple):
     """A block's leaf values by pattern and tree, and the pairs of these still at an open node."""
 
-    answers: np.ndarray
+    answers: Answers
     leaves: np.ndarray
     open_nodes: int
     pair: np.ndarray
@@ -126,7 +116,7 @@ def _plant(questions: Questions, sampler: Sampler, block: Block) -> None:
     negatives, positives = sampler(block)
     counts = (negatives + (1 + 1j) * positives).ravel()
     trees, pair = negatives.shape[1], np.arange(len(counts))
-    answers = questions.answers(block.codes).ravel()
+    answers = Answers(questions, block.codes)
     pattern, root = np.divmod(pair, trees)
     block.growth = _Descent(answers, np.empty(len(pair)), trees, pair, pattern, root, counts)
 
@@ -149,7 +139,7 @@ def _histogram(n_codes: int, start: int, stop: int, block: Block) -> np.ndarray:
 
 def _descend(question: np.ndarray, values: np.ndarray, block: Block) -> None:
     answers, leaves, _, pair, pattern, node, counts = block.growth
-    side = 2 * node + answers[(question * len(block))[node] + pattern]
+    side = 2 * node + answers.at(question, node, pattern)
     leaves[pair] = reached = values[side]
     going, opened = np.flatnonzero(np.isnan(reached)), np.isnan(values).cumsum()
     below = (pair[going], pattern[going], (opened - 1)[side[going]], counts.take(going))
@@ -163,8 +153,3 @@ def _harvest(shares: np.ndarray, block: Block) -> None:
 def _purity(counts: np.ndarray) -> np.ndarray:
     """A split raises the sum of this in proportion to its decrease in Gini impurity."""
     return counts.imag**2 / np.maximum(counts.real, 1)
-
-
-def _mix(keys: np.ndarray) -> np.ndarray:
-    keys = keys.view(np.uint64) * _GOLDEN
-    return (keys ^ (keys >> 32)) * _GOLDEN

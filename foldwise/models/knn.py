@@ -53,7 +53,7 @@ class NearestNeighbours(Classifier):
         # An index also serves smaller counts, so the winner of a search reuses the search's.
         k, indexes = max(fit.classifier.n_neighbors for fit in fits), training.shared(cls, list)
         if not any(index.k >= k for index in indexes):
-            indexes.append(PatternIndex(rows, training.encoder, training.n_folds, k))
+            indexes.append(PatternIndex.build(rows, training.encoder, training.n_folds, k))
         index = next(index for index in indexes if index.k >= k)
         return NeighbourModel(training.encoder, index, fits)
 

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import constant
 from foldwise.functions.scores import sigmoid
 from foldwise.models.base import Model
 from foldwise.operators.encoding import CODES, OneHotEncoder
+from foldwise.sources.tables import small_table
 
 INTERCEPT = "intercept"
 
@@ -29,6 +30,13 @@ class LinearModel(Model):
         """One fit's weights by name."""
         return dict(zip([*self.encoder.names, INTERCEPT], self.weights[fit_no], strict=True))
 
+    def coefficient_table(self, spark: SparkSession, fit_no: int = 0) -> DataFrame:
+        """The encoder's vocabulary, of any size, with one fit's `coefficient` and its intercept."""
+        schema = "slot long, coefficient double"
+        weights = small_table(spark, enumerate(self.weights[fit_no]), schema)
+        named = self.encoder.vocabulary(spark).join(weights, "slot", "right")
+        return named.fillna({"indicator": INTERCEPT})
+
     def predict(self, encoded: DataFrame) -> DataFrame:
         all_fits = constant([_by_code(weights) for weights in self.weights], "array<array<double>>")
         margins = F.expr(f"transform(_fits, _weights -> {self._margin()})")

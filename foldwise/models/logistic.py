@@ -3,9 +3,13 @@
 The intercept is penalised like any other coefficient (Fan et al., 2008), which MLlib's estimator
 does not offer. Newton's method also suits a cluster: it needs about ten sums over the data where
 first-order methods need hundreds, and all fits of a batch share them.
+
+Only the commonest indicators are kept as a dense matrix with a full Hessian. Any others are summed
+by their codes and get the diagonal alone, and L-BFGS updates make up for what that leaves out.
 """
 
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import from_matrix
 from foldwise.models.base import ACCURACY_SCHEMA, Classifier, Fit, accuracy_columns, require
-from foldwise.models.blocks import Block, Blocks, ManyBlocks, spread
+from foldwise.models.blocks import NO_FOLD, Block, Blocks, ManyBlocks, spread
 from foldwise.models.linear import LinearModel
 from foldwise.models.training_set import TrainingSet
 from foldwise.operators.encoding import CODES, OneHotEncoder
@@ -24,15 +28,52 @@ from foldwise.operators.encoding import CODES, OneHotEncoder
 # The most Hessian entries, over all fits of a batch, in one sum over the table.
 HESSIAN_ENTRIES = 2**22
 
-MAX_ITERATIONS = 200
+# The most coefficients that the full Hessian covers.
+DENSE_COLUMNS = 128
+
+MAX_ITERATIONS = 500
 
-# Convergence is quadratic, so after a step this small the error is near its square.
+# Newton's method converges quadratically, so after such a step the error is near its square.
+# Without the full Hessian, a much smaller step is needed for the same.
 STEP_TOLERANCE = 1e-5
+QUASI_NEWTON_TOLERANCE = 1e-7
+
+_REMEMBERED_STEPS = 10
 
 _WEIGHT_SCHEMA = pa.schema({"fit_no": pa.int64(), "weights": pa.list_(pa.float64())})
 
-# Gives a block's design matrix, whose last column is all ones.
-Design = Callable[[Block], np.ndarray]
+
+@dataclass(frozen=True)
+class _Design:
+    """A block as a matrix of the `dense` coefficients, of which the last is the intercept."""
+
+    size: int
+    dense: np.ndarray
+    is_one_hot: bool
+
+    @classmethod
+    def of_indicators(cls, blocks: Blocks, size: int) -> "_Design":
+        if size <= DENSE_COLUMNS:
+            return cls(size, np.arange(size), True)
+
+        def rows(block: Block) -> np.ndarray:
+            return _sum_by_code(block, block.fitted(NO_FOLD).sum(axis=0), size)
+
+        commonest = np.argsort(-blocks.total(rows, (size,))[:-1], kind="stable")
+        return cls(size, np.append(commonest[: DENSE_COLUMNS - 1], size - 1), True)
+
+    @property
+    def is_complete(self) -> bool:
+        return len(self.dense) == self.size
+
+    def matrix(self, block: Block) -> np.ndarray:
+        if not self.is_one_hot:
+            return np.c_[block.codes, np.ones(len(block))]
+        column, matrix = np.full(self.size, -1), np.zeros((len(block), len(self.dense)))
+        column[self.dense] = np.arange(len(self.dense))
+        np.put_along_axis(matrix, column[block.codes], 1.0, axis=1)
+        matrix[:, -1] = 1.0
+        return matrix
 
 
 @dataclass(frozen=True)
@@ -52,10 +93,11 @@ class LogisticRegression(Classifier):
 
     @classmethod
     def fit_many(cls, training: TrainingSet, fits: Sequence[Fit]) -> LinearModel:
-        design, size = _one_hot_design(training)
+        size = _coefficients(training)
 
         def work(blocks: Blocks, batch: dict[int, Fit]) -> dict:
-            weights = _minimise(blocks, design, size, list(batch.values()))
+            design = _Design.of_indicators(blocks, size)
+            weights = _minimise(blocks, design, list(batch.values()))
             return {"fit_no": list(batch), "weights": from_matrix(weights)}
 
         rows = training.table.run(work, _batches(training, fits, size), _WEIGHT_SCHEMA).collect()
@@ -63,12 +105,13 @@ class LogisticRegression(Classifier):
 
     @classmethod
     def held_out_accuracy(cls, training: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
-        design, size = _one_hot_design(training)
+        size = _coefficients(training)
 
         def work(blocks: Blocks, batch: dict[int, Fit]) -> dict:
-            weights = _minimise(blocks, design, size, list(batch.values()))
+            design = _Design.of_indicators(blocks, size)
+            weights = _minimise(blocks, design, list(batch.values()))
             folds = {number: fit.held_out for number, fit in batch.items()}
-            return accuracy_columns(blocks, folds, lambda block: weights @ design(block).T > 0)
+            return accuracy_columns(blocks, folds, lambda block: _margins(weights, block) > 0)
 
         return training.table.run(work, _batches(training, fits, size), ACCURACY_SCHEMA)
 
@@ -85,49 +128,81 @@ class LogisticRegression(Classifier):
             F.array(1 - label).alias("negatives"),
             F.array(label).alias("positives"),
         )
-        return _minimise(ManyBlocks(rows), _dense_design, length + 1, [Fit(self)])[0].tolist()
+        design = _Design(length + 1, np.arange(length + 1), is_one_hot=False)
+        return _minimise(ManyBlocks(rows), design, [Fit(self)])[0].tolist()
 
 
 def _batches(training: TrainingSet, fits: Sequence[Fit], size: int) -> list[dict[int, Fit]]:
-    numbered, most = list(enumerate(fits)), HESSIAN_ENTRIES // size**2
+    numbered, most = list(enumerate(fits)), HESSIAN_ENTRIES // (size * min(size, DENSE_COLUMNS))
     runs = spread(numbered, training.table.parallel_batches, most)
     return list(map(dict, runs))
 
 
-def _one_hot_design(training: TrainingSet) -> tuple[Design, int]:
+def _coefficients(training: TrainingSet) -> int:
+    """Their number. The intercept takes the place of the code that sets no indicator."""
     require(isinstance(training.encoder, OneHotEncoder), "A linear model needs one-hot codes")
-    size = training.encoder.n_codes
-    return partial(Block.indicators, columns=size), size
+    return training.encoder.n_codes
+
 
+def _margins(weights: np.ndarray, block: Block) -> np.ndarray:
+    """By fit and one-hot pattern."""
+    by_code = np.pad(weights[:, :-1], [(0, 0), (0, 1)])
+    return sum((by_code[:, codes] for codes in block.codes.T), weights[:, -1:])
 
-def _dense_design(block: Block) -> np.ndarray:
-    return np.c_[block.codes, np.ones(len(block))]
 
+def _sum_by_code(block: Block, amounts: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(block.codes.ravel(), amounts.repeat(block.codes.shape[1]), size)
 
-def _minimise(blocks: Blocks, design: Design, size: int, fits: Sequence[Fit]) -> np.ndarray:
+
+def _minimise(blocks: Blocks, design: _Design, fits: Sequence[Fit]) -> np.ndarray:
     """Each fit's coefficients. A step that raises the objective is halved and tried again."""
-    folds = np.array([fit.held_out for fit in fits])
+    folds, size = np.array([fit.held_out for fit in fits]), design.size
     costs = _class_costs(blocks, fits)
-    accepted, step = np.zeros((2, len(fits), size))
+    accepted, slope, step = np.zeros((3, len(fits), size))
     lowest = np.full(len(fits), np.inf)
+    history = deque(maxlen=0 if design.is_complete else _REMEMBERED_STEPS)
+    tolerance = STEP_TOLERANCE if design.is_complete else QUASI_NEWTON_TOLERANCE
     for _ in range(MAX_ITERATIONS):
         trial = accepted + step
         measure = partial(_derivatives, design, folds, costs, trial)
-        sums = blocks.total(measure, (len(fits), size + 1, size + 1))
-        objective = sums[:, -1, -1] + (trial**2).sum(axis=1) / 2
-        gradient, hessian = sums[:, :-1, -1] + trial, sums[:, :-1, :-1] + np.eye(size)
-        newton = -np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
-
-        better = objective <= lowest * (1 + 1e-12)
-        accepted = np.where(better[:, None], trial, accepted)
-        lowest = np.where(better, objective, lowest)
-        step = np.where(better[:, None], newton, step / 2)
+        sums = blocks.total(measure, (len(fits), 1 + 2 * size + len(design.dense) ** 2))
+        loss, gradient, diagonal, hessian = np.split(sums, [1, 1 + size, 1 + 2 * size], axis=1)
+        objective, gradient = loss[:, 0] + (trial**2).sum(axis=1) / 2, gradient + trial
+        history.append((step, gradient - slope))
+        onward = _newton_step(design, gradient, diagonal, hessian, history)
+
+        better = (objective <= lowest * (1 + 1e-12))[:, None]
+        accepted, slope = np.where(better, trial, accepted), np.where(better, gradient, slope)
+        lowest, step = np.where(better[:, 0], objective, lowest), np.where(better, onward, step / 2)
         # Rounding in sums over very many rows puts a floor under the step.
-        if (abs(step).max(axis=1) < STEP_TOLERANCE + 1e-15 * lowest).all():
+        if (abs(step).max(axis=1) < tolerance + 1e-15 * lowest).all():
             return accepted + step
     raise ArithmeticError(f"Logistic regression did not converge in {MAX_ITERATIONS} steps")
 
 
+def _newton_step(
+    design: _Design, gradient: np.ndarray, diagonal: np.ndarray, hessian: np.ndarray, history: deque
+) -> np.ndarray:
+    """The step under the known part of the Hessian, corrected by what earlier steps showed."""
+
+    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left * right).sum(axis=1, keepdims=True)
+
+    step, corrections, n_dense = -gradient, [], len(design.dense)
+    for moved, bent in reversed(history):
+        scaled = moved / np.where(dot(moved, bent) > 1e-20, dot(moved, bent), np.inf)
+        factor = dot(scaled, step)
+        step = step - factor * bent
+        corrections.append((factor * moved, scaled, bent))
+    penalised = hessian.reshape(-1, n_dense, n_dense) + np.eye(n_dense)
+    of_dense = np.linalg.solve(penalised, step[:, design.dense, None])[:, :, 0]
+    step = step / (diagonal + 1)
+    step[:, design.dense] = of_dense
+    for restored, scaled, bent in reversed(corrections):
+        step = step + restored - dot(bent, step) * scaled
+    return step
+
+
 def _class_costs(blocks: Blocks, fits: Sequence[Fit]) -> np.ndarray:
     """By fit and class: what the loss of one row is multiplied by."""
     weights = np.ones((len(fits), 2))
@@ -141,17 +216,21 @@ def _class_costs(blocks: Blocks, fits: Sequence[Fit]) -> np.ndarray:
 
 
 def _derivatives(
-    design: Design, folds: np.ndarray, costs: np.ndarray, weights: np.ndarray, block: Block
+    design: _Design, folds: np.ndarray, costs: np.ndarray, weights: np.ndarray, block: Block
 ) -> np.ndarray:
-    """Per fit: the Hessian of the block's loss, bordered by the gradient and the loss itself."""
-    matrix = design(block)
-    sums = np.zeros((len(weights), matrix.shape[1] + 1, matrix.shape[1] + 1))
-    for out, fold, cost, coefficients in zip(sums, folds, costs, weights):
+    """Per fit, end to end: the block's loss, gradient, Hessian diagonal and dense Hessian."""
+    matrix, sums = design.matrix(block), []
+    margins = weights @ matrix.T if design.is_complete else _margins(weights, block)
+    for fold, cost, margin in zip(folds, costs, margins):
         negatives, positives = block.fitted(fold) * cost[:, None]
-        margin = matrix @ coefficients
         loss_if_0, loss_if_1 = np.logaddexp(0, margin), np.logaddexp(0, -margin)
         chance_of_0, chance_of_1 = np.exp(-loss_if_0), np.exp(-loss_if_1)
-        out[:-1, :-1] = matrix.T * ((negatives + positives) * chance_of_0 * chance_of_1) @ matrix
-        out[:-1, -1] = (negatives * chance_of_1 - positives * chance_of_0) @ matrix
-        out[-1, -1] = negatives @ loss_if_0 + positives @ loss_if_1
-    return sums
+        slope = negatives * chance_of_1 - positives * chance_of_0
+        curvature = (negatives + positives) * chance_of_0 * chance_of_1
+        by_code = np.zeros((2, design.size))
+        if not design.is_complete:
+            by_code[:] = [_sum_by_code(block, each, design.size) for each in (slope, curvature)]
+        by_code[0, design.dense] = slope @ matrix
+        loss = negatives @ loss_if_0 + positives @ loss_if_1
+        sums.append(np.concatenate([loss, by_code, matrix.T * curvature @ matrix], axis=None))
+    return np.array(sums)

@@ -1,22 +1,30 @@
-"""Growing one round of shallow boosting trees for many fits, one sum over the patterns per level.
+"""Growing one round of boosting trees for many fits, with one sum over the patterns per level.
 
-The trees are complete, with question -1 where a node stays whole, so a level is a few dense array
-operations. Only yes sides are summed; a no side is what they leave of the parent. A node scores
-`shrink(residual, l1)^2 / (weight + l2)`: with rows as the weight that is the squared error, and
-with curvature the gain of second-order boosting.
+Only the yes sides of nodes that split are summed. A no side is what they leave of the parent, and
+the leaves are read off the last sum. A node scores `shrink(residual, l1)^2 / (weight + l2)`: with
+rows as the weight that is the squared error, and with curvature the gain of second-order boosting.
+
+The roots and the sides of a round's nodes are numbered as they arise, and each pattern is at one
+such *place* in every tree. With a small learning rate, a tree mostly repeats the one before it. So
+where a sum costs a Spark job, the first one of a round covers all places of the previous trees, and
+only the levels below a changed question need sums of their own.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
 
-from foldwise.models.blocks import Block, Blocks
-from foldwise.models.trees import TIE_TOLERANCE, Nodes, Questions
+from foldwise.models.blocks import Block, Blocks, OneBlock
+from foldwise.models.trees import TIE_TOLERANCE, Answers, FeatureOrders, Nodes, Questions, mixed
+
+# Row samples are drawn for this many rounds at once, divided by the number of buckets.
+_SAMPLED_ROUNDS = 128
 
-# Random draws for several rounds, and matrix products, come in pieces of about this size.
-_ENTRIES_AT_ONCE = 2**15
+# Up to this many sums per tree, a product with the indicator matrix beats counting code by code.
+_DENSE_SUMS = 400
 
 _TINY = 1e-150
 
@@ -42,12 +50,20 @@ class Sampling(NamedTuple):
     seed: int
 
 
+class _Level(NamedTuple):
+    """The trees and places that a level sums, its nodes' questions, and how patterns move on."""
+
+    summed: tuple[np.ndarray, np.ndarray]
+    question: np.ndarray
+    descend: Callable[[Block], None]
+
+
 class ResidualGrower:
     """Grows the rounds of several fits in step.
 
     If `second_order`, rows weigh their curvature and features are drawn once per tree. Otherwise
     rows weigh the same, and every node keeps drawing features until one of them can split it.
-    A fit's draws depend only on its seed, not on the fits beside it.
+    A fit's draws depend only on its seed, not on the fits beside it or the layout of the table.
     """
 
     def __init__(
@@ -58,148 +74,193 @@ class ResidualGrower:
         second_order: bool,
     ) -> None:
         self._questions, self._samplings, self._second_order = questions, samplings, second_order
-        self._depth, self._round = max(rule.max_depth for rule in rules), 0
-        # For each level down to the leaves, every field of the rules by node.
-        fields, depths = np.array(rules, dtype=float).T, range(self._depth + 1)
-        self._rules = [Rule(*fields.repeat(2**depth, axis=1)) for depth in depths]
-        seeds = [sampling.seed for sampling in samplings]
-        self._turns = [_feature_turns(questions, seeds, depth) for depth in depths]
-
-    def grow(self, blocks: Blocks, margin_rows: np.ndarray, shares: np.ndarray) -> Nodes:
+        self._rules, self._orders = np.array(rules, dtype=float).T.copy(), FeatureOrders(questions)
+        self._seeds = mixed(np.array([sampling.seed + 1 for sampling in samplings]))
+        self._draws_features = any(rule.drawn_features < questions.n_features for rule in rules)
+        self._previous: list[_Level] = []
+
+    def grow(
+        self, blocks: Blocks, number: int, margin_rows: np.ndarray, shares: np.ndarray
+    ) -> Nodes:
         """Fit a tree to each of these rows of the scores, and add `shares @ leaf values` to all."""
-        trees, n_codes = len(margin_rows), self._questions.n_codes
-        settings = (self._questions, self._samplings, self._second_order)
-        blocks.update(partial(_start_round, *settings, margin_rows, self._round))
-        self._round += 1
-        sums = blocks.total(_root_sums, (n_codes + 1, 2, trees))
-        levels, turns = [], next(self._turns[0])
-        for depth in range(self._depth):
-            if depth:
-                yes = blocks.total(_yes_side_sums, sums.shape)
-                sums = (sums - yes).repeat(2, axis=2)
+        settings = (self._questions, self._samplings, self._second_order, blocks.n_buckets)
+        blocks.update(partial(_start_round, *settings, margin_rows, number))
+        foreseen = self._foresee(blocks)
+        tree = place = np.arange(len(margin_rows))
+        keys, summed = mixed(self._seeds + np.uint64(number)), (tree, place)
+        grown, levels, above, n_places = [], [], None, len(place)
+        for depth in count(1):
+            sums = foreseen.pop(0) if foreseen else self._sums(blocks, *summed)
+            if above is not None:
+                yes, sums = sums, (above - sums).repeat(2, axis=2)
                 sums[..., 1::2] = yes
-                turns = turns.repeat(2, axis=1) if self._second_order else next(self._turns[depth])
-            question, gain = self._split(sums, turns, depth)
-            levels.append((question.reshape(trees, -1), gain.reshape(trees, -1)))
-            blocks.update(partial(_descend, question))
-
-        rule = self._rules[-1]
-        residual, curvature = blocks.total(_leaf_sums, (2, len(rule.rate)))
-        leaves = rule.rate * _shrink(residual, rule.l1) / np.maximum(curvature + rule.l2, _TINY)
-        blocks.update(partial(_harvest, leaves, shares))
-        question, gain = (np.concatenate(field, axis=1) for field in zip(*levels))
-        values = np.full((trees, 2 * question.shape[1]), np.nan)
-        values[:, -(2**self._depth) :] = leaves.reshape(trees, -1)
-        tree = np.arange(trees).repeat(question.shape[1])
-        return Nodes(tree, question.ravel(), gain.ravel(), values.reshape(-1, 2))
-
-    def _split(self, sums: np.ndarray, turns: np.ndarray, depth: int):
-        """The question and the gain of each node of a level."""
-        rule, whole, yes = self._rules[depth], sums[-1], self._questions.yes_sums(sums)
-        weight, residual = np.array([whole - yes, yes]).transpose(2, 0, 1, 3).copy()
-        turns = np.where(np.minimum(*weight) >= rule.min_child, turns, np.nan)
-        drawn = turns < rule.drawn_features
-        if not self._second_order:
-            drawn |= turns == np.fmin.reduce(turns, initial=np.inf)
-
-        # Row 0 stands for question -1, which wins if no other is chosen.
-        gains = np.zeros((len(yes) + 1, whole.shape[1]))
-        gains[1:] = (np.add(*_score(weight, residual, rule)) - _score(*whole, rule)) * drawn
+            rule = Rule(*self._rules.take(tree, axis=1))
+            question, gain, sides = self._split(sums, keys, rule)
+            goes_on = (question >= 0) & (rule.max_depth > depth)
+            no_side = np.arange(n_places, n_places := n_places + 2 * len(place), 2)
+            grown.append((tree, question, gain, goes_on, sides.T))
+            levels.append(_Level(summed, question, partial(_descend, place, question, no_side)))
+            blocks.update(levels[-1].descend)
+            if not len(parents := goes_on.nonzero()[0]):
+                break
+            if foreseen and not np.array_equal(question, self._previous[depth - 1].question):
+                foreseen = []
+
+            above, twice = sums.take(parents, axis=2), parents.repeat(2)
+            tree, place, keys = tree[twice], no_side[twice], keys[twice]
+            place[1::2] += 1
+            summed = tree[1::2], place[1::2]
+            if self._draws_features and not self._second_order:
+                keys[1::2] += 1
+                keys = mixed(keys)
+
+        tree, question, gain, goes_on, sides = map(np.concatenate, zip(*grown))
+        values = _leaf_values(sides.T, Rule(*self._rules.take(tree, axis=1))).T
+        values[goes_on], self._previous = np.nan, levels
+        blocks.update(partial(_harvest, values.ravel(), shares))
+        return Nodes(tree, question, gain, values)
+
+    def _sums(self, blocks: Blocks, tree: np.ndarray, place: np.ndarray) -> np.ndarray:
+        return blocks.total(partial(_place_sums, tree, place), self._shape(len(place)))
+
+    def _foresee(self, blocks: Blocks) -> list[np.ndarray]:
+        """The sums of every level, should this round's trees ask what the previous ones did."""
+        if self._draws_features or not self._previous or isinstance(blocks, OneBlock):
+            return []
+        *ends, places = accumulate(len(level.summed[0]) for level in self._previous)
+        sums = blocks.total(partial(_level_sums, self._previous), self._shape(places))
+        return np.split(sums, ends, axis=2)
+
+    def _shape(self, places: int) -> tuple[int, int, int]:
+        """Residual, curvature and any other weight; by code, and last over all codes; by place."""
+        return 2 if self._second_order else 3, self._questions.n_codes + 1, places
+
+    def _split(self, sums: np.ndarray, keys: np.ndarray, rule: Rule):
+        """For the nodes of a level: the question, the gain, and the statistics of both sides."""
+        # By statistic, side, question and node. Question -1 is first, and wins if no other does.
+        sides = np.zeros((len(sums), 2, len(self._questions) + 1, len(keys)))
+        sides[:, 1, 1:] = self._questions.yes_sums(sums)
+        np.subtract(sums[:, -1:], sides[:, 1], out=sides[:, 0])
+        residual, weight = _shrink(sides[0], rule.l1), sides[-1]
+
+        allowed = np.minimum(weight[0, 1:], weight[1, 1:]) >= rule.min_child
+        if self._draws_features:
+            turns, last_turn = self._orders.turns(keys), rule.drawn_features - 1
+            if not self._second_order:
+                features = self._questions.n_features
+                last_turn = np.maximum(last_turn, np.where(allowed, turns, features).min(axis=0))
+            allowed &= turns <= last_turn.astype(turns.dtype)
+
+        scores = residual * residual / (weight + (rule.l2 + _TINY))
+        gains = scores[0] + scores[1] - scores[0, 0]
+        gains[1:] *= allowed
         best = gains.max(axis=0)
-        splits = (best > rule.min_gain) & (whole[0] >= rule.min_split) & (rule.max_depth > depth)
-        chosen = (gains >= np.where(splits, best * (1 - TIE_TOLERANCE), np.inf)).argmax(axis=0)
-        return chosen - 1, gains[chosen, np.arange(len(chosen))]
+        splits = (best > rule.min_gain) & (weight[0, 0] >= rule.min_split)
+        chosen = (gains >= best * (1 - TIE_TOLERANCE)).argmax(axis=0) * splits
+        entry = chosen * len(keys) + np.arange(len(keys))
+        return chosen - 1, gains.take(entry), sides.reshape(len(sums), 2, -1).take(entry, axis=2)
 
 
-def _score(weight: np.ndarray, residual: np.ndarray, rule: Rule) -> np.ndarray:
-    return _shrink(residual, rule.l1) ** 2 / (weight + (rule.l2 + _TINY))
+def _leaf_values(sides: np.ndarray, rule: Rule) -> np.ndarray:
+    residual, curvature = sides[:2]
+    # What is left of a curvature after a subtraction may be nothing but rounding.
+    floor = 1e-12 * abs(curvature[0] + curvature[1]) + _TINY
+    return rule.rate * _shrink(residual, rule.l1) / np.maximum(curvature + rule.l2, floor)
 
 
 def _shrink(residual: np.ndarray, l1: np.ndarray) -> np.ndarray:
     return residual - residual.clip(-l1, l1) if np.count_nonzero(l1) else residual
 
 
-def _feature_turns(questions: Questions, seeds: list[int], depth: int) -> Iterator[np.ndarray]:
-    """For each round, by question and node: the place of its feature in the node's random order."""
-    randoms = {seed: np.random.default_rng([seed, depth]) for seed in seeds}
-    nodes = len(seeds) * 2**depth
-    shape = (_ENTRIES_AT_ONCE // (nodes * questions.n_codes) + 1, 2**depth, questions.n_features)
-    while True:
-        orders = {seed: random.random(shape).argsort() for seed, random in randoms.items()}
-        by_node = np.concatenate([orders[seed] for seed in seeds], axis=1)
-        yield from by_node[..., questions.subject].swapaxes(1, 2).astype(float, order="C")
-
-
 class _Round:
-    """A block's lookup tables, and by tree and pattern its statistics and node in this round."""
+    """A block's lookup tables, and by tree and pattern its statistics and place in this round."""
 
-    def __init__(self, block: Block, questions: Questions) -> None:
-        self.answers = questions.answers(block.codes).ravel()
-        self.has_code = block.indicators(questions.n_codes + 1)
-        self.samples: dict[Sampling, np.ndarray] = {}
-        self.nodes, self.node, self.statistics = 0, None, None
+    def __init__(self, block: Block, questions: Questions, n_buckets: int) -> None:
+        self.answers, self.patterns = Answers(questions, block.codes), np.arange(len(block))
+        self.n_sums, self.place, self.statistics = questions.n_codes + 1, None, None
+        self._codes, self._rounds = block.codes, max(_SAMPLED_ROUNDS // n_buckets, 1)
+        self._samples: dict[Sampling, np.ndarray] = {}
+
+    @cached_property
+    def has_code(self) -> np.ndarray:
+        """By code and pattern: 1 where the pattern has it. The last row is all ones."""
+        matrix = np.zeros((self.n_sums, len(self._codes)))
+        matrix[self._codes.T, self.patterns] = matrix[-1] = 1.0
+        return matrix
 
     def sample(self, block: Block, sampling: Sampling, number: int) -> np.ndarray:
         """A round's negatives and positives. Keeping rows by chance is a binomial over counts."""
         counts = block.fitted(sampling.held_out)
         if sampling.share == 1:
             return counts
-        rounds = max(_ENTRIES_AT_ONCE // len(block), 1)
-        if sampling not in self.samples or number % rounds == 0:
-            random = np.random.default_rng([sampling.seed, block.seed, number // rounds])
-            trials = counts.astype(np.int64)[..., None]
-            shape = (*counts.shape, rounds)
-            self.samples[sampling] = random.binomial(trials, sampling.share, shape)
-        return self.samples[sampling][..., number % rounds]
+        draw, turn = divmod(number, self._rounds)
+        if sampling not in self._samples or not turn:
+            samples = counts.astype(np.int64)[..., None].repeat(self._rounds, axis=2)
+            for bucket, rows in block.buckets.items():
+                random = np.random.default_rng([sampling.seed, bucket, draw])
+                samples[:, rows] = random.binomial(samples[:, rows], sampling.share)
+            self._samples[sampling] = samples.transpose(2, 0, 1).astype(float, order="C")
+        return self._samples[sampling][turn]
 
 
 def _start_round(
     questions: Questions,
     samplings: Sequence[Sampling],
     second_order: bool,
+    n_buckets: int,
     margin_rows: np.ndarray,
     number: int,
     block: Block,
 ) -> None:
-    state = block.growth = block.growth or _Round(block, questions)
+    state = block.growth = block.growth or _Round(block, questions, n_buckets)
     samples = {each: state.sample(block, each, number) for each in set(samplings)}
-    negatives, positives = np.array([samples[each] for each in samplings], float).swapaxes(0, 1)
+    negatives, positives = np.array([samples[each] for each in samplings]).swapaxes(0, 1)
     rows, probability = negatives + positives, 1 / (1 + np.exp(-block.scores[margin_rows]))
     expected = rows * probability
-    curvature = expected * (1 - probability)
-    weight = curvature if second_order else rows
-    state.statistics = np.array([weight, positives - expected, curvature])
-    state.nodes, state.node = len(rows), np.arange(len(rows))[:, None]
-
-
-def _root_sums(block: Block) -> np.ndarray:
-    return block.growth.has_code.T @ block.growth.statistics[:2].reshape(-1, len(block)).T
-
-
-def _yes_side_sums(block: Block) -> np.ndarray:
-    """Weight and residual by code, and last over all codes, for every second node of the level."""
-    state, sums = block.growth, 0
-    yes_sides = np.arange(1, state.nodes, 2).reshape(len(state.node), -1, 1)
-    step = max(_ENTRIES_AT_ONCE // yes_sides.size, 256)
-    for start in range(0, len(block), step):
-        part = slice(start, start + step)
-        inside = (state.node[:, None, part] == yes_sides).astype(float)
-        amounts = (state.statistics[:2, :, None, part] * inside).reshape(state.nodes, -1)
-        sums += state.has_code[part].T @ amounts.T
-    return sums
-
-
-def _descend(question: np.ndarray, block: Block) -> None:
-    state = block.growth
-    asked = (question * len(block)).ravel()[state.node] + np.arange(len(block))
-    state.nodes, state.node = 2 * state.nodes, 2 * state.node + state.answers[asked]
-
-
-def _leaf_sums(block: Block) -> np.ndarray:
-    state = block.growth
-    node, amounts = state.node.ravel(), state.statistics[1:]
-    return np.array([np.bincount(node, amount.ravel(), state.nodes) for amount in amounts])
-
-
-def _harvest(leaves: np.ndarray, shares: np.ndarray, block: Block) -> None:
-    block.scores += shares @ leaves.ravel()[block.growth.node]
+    statistics = [positives - expected, expected * (1 - probability)]
+    state.statistics = np.array(statistics if second_order else [*statistics, rows])
+    state.place = np.arange(len(rows))[:, None].repeat(len(block), axis=1)
+
+
+def _place_sums(tree: np.ndarray, place: np.ndarray, block: Block) -> np.ndarray:
+    state, trees = block.growth, len(block.growth.place)
+    if len(place) * state.n_sums <= _DENSE_SUMS * trees:
+        amounts = state.statistics
+        if place[0] >= trees:
+            amounts = amounts.take(tree, axis=1)
+            amounts *= (state.place.take(tree, axis=0) == place[:, None]).astype(float)
+        return state.has_code @ amounts.swapaxes(1, 2)
+
+    numbers = np.full(place[-1] + 2, -1)
+    numbers[place] = np.arange(len(place))
+    node = numbers.take(state.place.ravel(), mode="clip")
+    pair = np.flatnonzero(node >= 0)
+    node, entries = node[pair], block.codes.T[:, pair % len(block)] * np.int64(len(place))
+    entries += node
+    sums = np.zeros((len(state.statistics), state.n_sums * len(place)))
+    for total, statistic in zip(sums, state.statistics):
+        amounts = statistic.take(pair)
+        np.add.at(total[-len(place) :], node, amounts)
+        for entry in entries:
+            np.add.at(total, entry, amounts)
+    return sums.reshape(len(sums), state.n_sums, -1)
+
+
+def _level_sums(levels: Sequence[_Level], block: Block) -> np.ndarray:
+    roots, sums = block.growth.place, []
+    for level in levels:
+        sums.append(_place_sums(*level.summed, block))
+        level.descend(block)
+    block.growth.place = roots
+    return np.concatenate(sums, axis=2)
+
+
+def _descend(place: np.ndarray, question: np.ndarray, no_side: np.ndarray, block: Block) -> None:
+    state, onward, asked = block.growth, np.arange(no_side[0]), np.full(no_side[0], -1)
+    onward[place], asked[place] = no_side, question
+    state.place = onward.take(state.place) + state.answers.at(asked, state.place, state.patterns)
+
+
+def _harvest(values: np.ndarray, shares: np.ndarray, block: Block) -> None:
+    place = block.growth.place
+    block.scores += shares @ values[place - len(place)]

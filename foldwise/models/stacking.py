@@ -42,7 +42,7 @@ def pattern_classes(model: Model, patterns: DataFrame) -> DataFrame:
 class FoldClasses:
     """What the fits of `fit_folds` predict: per `codes`, one array of classes for each model."""
 
-    training: TrainingSet
+    n_folds: int
     names: Sequence[str]
     classes: DataFrame
 
@@ -56,51 +56,51 @@ class FoldClasses:
             return pattern_classes(fit_folds(training, classifier), patterns)
 
         calls = {name: partial(classes, each) for name, each in classifiers.items()}
-        return cls.side_by_side(training, concurrently(training.spark, calls))
+        return cls.side_by_side(training.n_folds, concurrently(training.spark, calls))
 
     @classmethod
-    def side_by_side(cls, training: TrainingSet, tables: Mapping[str, DataFrame]) -> "FoldClasses":
+    def side_by_side(cls, n_folds: int, tables: Mapping[str, DataFrame]) -> "FoldClasses":
         """Combine the `pattern_classes` of several named models."""
         columns = [
             F.any_value(F.when(F.col("model") == name, F.col("classes")), True).alias(name)
             for name in tables
         ]
         aligned = union_tagged(tables, "model").groupBy(CODES).agg(*columns)
-        return cls(training, list(tables), materialize(aligned))
+        return cls(n_folds, list(tables), materialize(aligned))
 
-    def training_rows(self) -> DataFrame:
+    def training_rows(self, training: TrainingSet) -> DataFrame:
         """Each training row's id, label and fold, and each model's class by the fit without it."""
-        rows = lookup_join(self.training.rows, self.classes, [CODES])
+        rows = lookup_join(training.rows, self.classes, [CODES])
         return rows.withColumns(self._out_of_fold()).drop(CODES)
 
     def fold_means(self) -> DataFrame:
         """Per `codes`: each model's mean class over its fold fits. New rows enter a stack so."""
-        folds = range(self.training.n_folds)
+        folds = range(self.n_folds)
         means = {name: row_mean([F.col(name)[fold] for fold in folds]) for name in self.names}
         return self.classes.withColumns(means)
 
     def refitted(self) -> DataFrame:
         """Per `codes`: each model's class by its fit on all rows."""
-        last = self.training.n_folds
+        last = self.n_folds
         return self.classes.withColumns({name: F.col(name)[last] for name in self.names})
 
-    def second_level(self) -> TrainingSet:
+    def second_level(self, training: TrainingSet) -> TrainingSet:
         """A training set whose features are the out-of-fold classes, with the same folds.
 
         Its counts come from the first level's, without another pass over the rows. Trees split it
         halfway between the classes, so they read a mean class above 0.5 as class 1.
         """
         encoder = ThresholdEncoder({name: [0.5] for name in self.names})
-        counts = self.training.patterns_by_fold().join(self.classes, CODES)
+        counts = training.patterns_by_fold().join(self.classes, CODES)
 
         def per_fold(name: str) -> Column:
-            rows, folds = F.col("rows")[name], range(self.training.n_folds)
+            rows, folds = F.col("rows")[name], range(self.n_folds)
             sums = (F.sum(F.when(F.col(FOLD) == fold, rows).otherwise(0)) for fold in folds)
             return F.array(*sums).alias(name)
 
         grouped = encoder.encode(counts.withColumns(self._out_of_fold())).groupBy(CODES)
         patterns = materialize(grouped.agg(*map(per_fold, COUNTS)))
-        return replace(self.training, encoder=encoder, rows=None, patterns=patterns)
+        return replace(training, encoder=encoder, rows=None, patterns=patterns, other_patterns=None)
 
     def stacked(self, model: Model, name: str) -> DataFrame:
         """`fold_means`, and under `name` the class that a second-level model gives them."""

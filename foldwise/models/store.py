@@ -1,60 +1,101 @@
 """Keeping fitted models and search scores as plain Parquet tables."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.models.base import Classifier, Model, require
+from foldwise.functions.arrays import to_matrix
+from foldwise.models.base import Classifier, Fit, Model, require
+from foldwise.models.knn import NearestNeighbours, NeighbourModel
 from foldwise.models.linear import LinearModel
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.tree_ensemble import TreeModel
 from foldwise.models.tuning import cross_validate
 from foldwise.operators.encoding import Encoder, Feature, OneHotEncoder, ThresholdEncoder
+from foldwise.operators.neighbours import PatternIndex
+from foldwise.operators.vector_neighbours import VectorIndex
 from foldwise.sources import folders
 from foldwise.sources.tables import read_parts, read_table, small_table, table_path, write_tables
 
 _VOCABULARY = (
-    "position int, column string, feature string, categories array<string>, drop_first boolean"
+    "position int, column string, feature string, size long, categories array<string>, "
+    "drop_first boolean"
 )
 _EDGES = "position int, column string, edges array<double>"
 _WEIGHTS = "weights array<array<double>>, threshold double"
 _ENSEMBLE = "divisors array<double>, scores_are_margins boolean, importance string"
+_VOTES = "fit_no int, held_out int, k int, metric string, n_neighbors int, weights string"
+_CENTROIDS = "cell long, centroid array<double>"
 _SCORES = "candidate_no long, fold long, score double, attempt long, settings string"
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
-    """Store a linear or tree model with its encoder, in a folder that must not exist yet."""
+    """Store a model with its encoder, in a folder that must not exist yet."""
     if isinstance(model, LinearModel):
         tables = {"weights": small_table(spark, [(model.weights, model.threshold)], _WEIGHTS)}
     elif isinstance(model, TreeModel):
         settings = (model.divisors, model.scores_are_margins, model.importance)
         tables = {"trees": model.trees, "ensemble": small_table(spark, [settings], _ENSEMBLE)}
     else:
-        raise TypeError("A nearest-neighbour model is its training rows; store those instead")
+        fits = [
+            (number, held_out, model.index.k, *astuple(classifier))
+            for number, (classifier, held_out) in enumerate(model.fits)
+        ]
+        tables = {"groups": model.index.groups, "votes": small_table(spark, fits, _VOTES)}
     folders.require_absent(spark, folder)
-    write_tables(spark, folder, {**_encoder_table(spark, model.encoder), **tables})
+    write_tables(spark, folder, {**_encoder_tables(spark, model.encoder), **tables})
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
-    """Read what `save_model` stored. The trees of an ensemble stay a DataFrame."""
+    """Read what `save_model` stored. Trees, neighbours and long vocabularies stay DataFrames."""
 
     def has(name: str) -> bool:
         return folders.exists(spark, table_path(folder, name))
 
+    def categories(row: Row) -> tuple[str, ...] | DataFrame:
+        if row.categories is None:
+            return read_table(spark, folder, f"categories_{row.position}")
+        return tuple(row.categories)
+
     if has("edges"):
         rows = sorted(read_table(spark, folder, "edges").collect())
         encoder = ThresholdEncoder({row.column: row.edges for row in rows})
     else:
         rows = sorted(read_table(spark, folder, "vocabulary").collect())
-        features = (Feature(row.column, row.feature, tuple(row.categories)) for row in rows)
+        features = (Feature(row.column, row.feature, row.size, categories(row)) for row in rows)
         encoder = OneHotEncoder(tuple(features), rows[0].drop_first)
     if has("weights"):
         return LinearModel(encoder, *read_table(spark, folder, "weights").first())
+    if has("votes"):
+        rows = sorted(read_table(spark, folder, "votes").collect())
+        fits = [Fit(NearestNeighbours(*row[3:]), row.held_out) for row in rows]
+        index = PatternIndex(read_table(spark, folder, "groups"), encoder, rows[0].k)
+        return NeighbourModel(encoder, index, fits)
     settings = read_table(spark, folder, "ensemble").first()
     return TreeModel(encoder, read_table(spark, folder, "trees"), *settings)
 
 
+def save_vector_index(index: VectorIndex, folder: str) -> None:
+    """Store an index of dense vectors, in a folder that must not exist yet."""
+    spark = index.pool.sparkSession
+    tables = {
+        "pool": index.pool,
+        "centroids": small_table(spark, enumerate(index.centroids), _CENTROIDS),
+        "settings": small_table(spark, [(index.k, index.decimals)], "k int, decimals int"),
+    }
+    folders.require_absent(spark, folder)
+    write_tables(spark, folder, tables)
+
+
+def load_vector_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """Read what `save_vector_index` stored."""
+    centroids = read_table(spark, folder, "centroids").toArrow().sort_by("cell")["centroid"]
+    settings = read_table(spark, folder, "settings").first()
+    return VectorIndex(read_table(spark, folder, "pool"), to_matrix(centroids), *settings)
+
+
 def stored_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The scores that `continue_search` has finished storing."""
     parts = [folders.child(folder, name) for name in folders.list_names(spark, folder, "from-*")]
@@ -93,9 +134,14 @@ def continue_search(
     return pending
 
 
-def _encoder_table(spark: SparkSession, encoder: Encoder) -> dict[str, DataFrame]:
+def _encoder_tables(spark: SparkSession, encoder: Encoder) -> dict[str, DataFrame]:
     if isinstance(encoder, OneHotEncoder):
-        rows = [(at, *feature, encoder.drop_first) for at, feature in enumerate(encoder.features)]
-        return {"vocabulary": small_table(spark, rows, _VOCABULARY)}
+        rows, tables = [], {}
+        for at, feature in enumerate(encoder.features):
+            if not feature.is_listed:
+                tables[f"categories_{at}"] = feature.categories
+                feature = feature._replace(categories=None)
+            rows.append((at, *feature, encoder.drop_first))
+        return {"vocabulary": small_table(spark, rows, _VOCABULARY), **tables}
     rows = [(at, *column) for at, column in enumerate(encoder.edges.items())]
     return {"edges": small_table(spark, rows, _EDGES)}

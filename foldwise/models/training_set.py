@@ -14,7 +14,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.models.blocks import BLOCK_ENTRIES, BroadcastTable, PartitionedTable
+from foldwise.models.blocks import BLOCK_ENTRIES, BUCKET, BroadcastTable, PartitionedTable
 from foldwise.operators.encoding import CODES, Encoder, OneHotEncoder
 from foldwise.operators.folds import N_FOLDS
 from foldwise.operators.projection import require_columns
@@ -25,6 +25,13 @@ T = TypeVar("T")
 FOLD = "fold"
 COUNTS = ("negatives", "positives")
 
+# The patterns in a bucket, which row samples are drawn by, and the most in a partition.
+BUCKET_PATTERNS = 512
+PARTITION_PATTERNS = 2**18
+
+_OTHER_FOLD = "other_fold"
+_OTHER_COUNTS = ("other_negatives", "other_positives")
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -33,7 +40,7 @@ class TrainingSet:
     `patterns` has `codes` and the arrays `negatives` and `positives`, indexed by fold. `rows` has
     the id, the label, `fold` and `codes`; it stays lazy, and a set made from other counts has none.
     Ids are unique and labels 0 or 1. Patterns are broadcast only up to `block_entries` of them
-    times the encoder's codes.
+    times the encoder's codes. `other_patterns` has the counts under a second assignment to folds.
     """
 
     encoder: Encoder
@@ -44,6 +51,9 @@ class TrainingSet:
     n_folds: int = N_FOLDS
     block_entries: int = BLOCK_ENTRIES
     may_broadcast: bool = True
+    partitions: int | None = None
+    bucket_patterns: int = BUCKET_PATTERNS
+    other_patterns: DataFrame | None = None
     _derived: dict = field(default_factory=dict, init=False, repr=False)
     _locks: dict = field(default_factory=dict, init=False, repr=False)
 
@@ -57,13 +67,14 @@ class TrainingSet:
         fold: Column | None = None,
         n_folds: int = N_FOLDS,
         drop_first: bool = False,
+        other_fold: Column | None = None,
     ) -> "TrainingSet":
         """Count the patterns of categorical columns and learn the vocabulary from those counts."""
-        rows = _labelled_rows(df, list(features), id_col, label_col, fold)
+        rows = _labelled_rows(df, list(features), id_col, label_col, fold, other_fold)
         counted = materialize(_count_patterns(rows, list(features), label_col, n_folds))
         encoder = OneHotEncoder.fit(counted, features, drop_first)
         rows, patterns = (encoder.encode(table).drop(*features) for table in (rows, counted))
-        return cls(encoder, rows, patterns, id_col, label_col, n_folds)
+        return cls(encoder, rows, patterns, id_col, label_col, n_folds)._with_foldings_apart()
 
     @classmethod
     def encoded_by(
@@ -74,12 +85,13 @@ class TrainingSet:
         label_col: str,
         fold: Column | None = None,
         n_folds: int = N_FOLDS,
+        other_fold: Column | None = None,
     ) -> "TrainingSet":
         """Count patterns under an encoder that is fitted already."""
-        rows = _labelled_rows(df, encoder.columns, id_col, label_col, fold)
+        rows = _labelled_rows(df, encoder.columns, id_col, label_col, fold, other_fold)
         rows = encoder.encode(rows).drop(*encoder.columns)
         patterns = materialize(_count_patterns(rows, [CODES], label_col, n_folds))
-        return cls(encoder, rows, patterns, id_col, label_col, n_folds)
+        return cls(encoder, rows, patterns, id_col, label_col, n_folds)._with_foldings_apart()
 
     @property
     def spark(self) -> SparkSession:
@@ -95,15 +107,29 @@ class TrainingSet:
         sums = [F.array(*(F.sum(F.col(name)[fold]) for fold in folds)) for name in COUNTS]
         return list(zip(*self.patterns.agg(*sums).first()))
 
-    def refolded(self, fold: Column) -> "TrainingSet":
-        """The same rows and encoder under another assignment to folds."""
-        rows = self.rows.withColumn(FOLD, fold)
-        patterns = materialize(_count_patterns(rows, [CODES], self.label_col, self.n_folds))
-        return replace(self, rows=rows, patterns=patterns)
-
-    def partitioned(self) -> "TrainingSet":
-        """The same set, trained on in place however small. For rows that rarely repeat."""
-        return replace(self, may_broadcast=False)
+    def refolded(self) -> "TrainingSet":
+        """The patterns under the `other_fold` that was counted in the same pass as the first."""
+        if self.other_patterns is None:
+            raise ValueError("The training set was made without an other_fold")
+        return replace(self, rows=None, patterns=self.other_patterns, other_patterns=self.patterns)
+
+    def restricted(self, columns: Sequence[str]) -> "TrainingSet":
+        """The set with only some of its one-hot features, counted from the patterns."""
+        encoder, codes = self.encoder.restricted(columns)
+        sums = [
+            F.expr(f"array({', '.join(f'sum({name}[{n}])' for n in range(self.n_folds))}) {name}")
+            for name in COUNTS
+        ]
+        patterns = materialize(self.patterns.groupBy(codes.alias(CODES)).agg(*sums))
+        rows = self.rows.withColumn(CODES, codes)
+        return replace(self, encoder=encoder, rows=rows, patterns=patterns, other_patterns=None)
+
+    def partitioned(self, partitions: int | None = None) -> "TrainingSet":
+        """The same set, trained on in place however small. For rows that rarely repeat.
+
+        By default there is a partition for every core, or more if the patterns need them.
+        """
+        return replace(self, may_broadcast=False, partitions=partitions)
 
     def shared(self, key: Hashable, build: Callable[[], T]) -> T:
         """Something derived from this set, built only once however many fits and threads ask."""
@@ -121,30 +147,55 @@ class TrainingSet:
         size = self.patterns.count()
         if not size:
             raise ValueError("There are no training rows")
-        fullness = size * self.encoder.n_codes / self.block_entries
-        if self.may_broadcast and fullness <= 1:
-            return BroadcastTable(self.patterns, size)
-        # A fixed layout makes seeded row sampling repeatable, also when a task is run again.
-        laid_out = self.patterns.repartition(math.ceil(4 * fullness), CODES)
-        return PartitionedTable(materialize(laid_out.sortWithinPartitions(CODES)))
+        n_buckets = math.ceil(size / self.bucket_patterns)
+        bucket = F.pmod(F.xxhash64(CODES), F.lit(n_buckets)).cast("int")
+        patterns = self.patterns.select(CODES, *COUNTS, bucket.alias(BUCKET))
+        if self.may_broadcast and size * self.encoder.n_codes <= self.block_entries:
+            return BroadcastTable(patterns, size, n_buckets)
+        cores = min(self.spark.sparkContext.defaultParallelism, n_buckets)
+        partitions = self.partitions or max(math.ceil(size / PARTITION_PATTERNS), cores)
+        return PartitionedTable(patterns, partitions, n_buckets)
+
+    def _with_foldings_apart(self) -> "TrainingSet":
+        if _OTHER_FOLD not in self.rows.columns:
+            return self
+        return replace(
+            self,
+            rows=self.rows.drop(_OTHER_FOLD),
+            patterns=self.patterns.drop(*_OTHER_COUNTS),
+            other_patterns=self.patterns.select(CODES, *_OTHER_COUNTS).toDF(CODES, *COUNTS),
+        )
 
 
 def _labelled_rows(
-    df: DataFrame, columns: Sequence[str], id_col: str, label_col: str, fold: Column | None
+    df: DataFrame,
+    columns: Sequence[str],
+    id_col: str,
+    label_col: str,
+    fold: Column | None,
+    other_fold: Column | None,
 ) -> DataFrame:
-    fold = F.lit(0) if fold is None else fold
+    folds = {FOLD: F.lit(0) if fold is None else fold, _OTHER_FOLD: other_fold}
+    named = [each.cast("long").alias(name) for name, each in folds.items() if each is not None]
     require_columns(df, [id_col, label_col, *columns])
-    return df.select(id_col, label_col, fold.cast("long").alias(FOLD), *columns)
+    return df.select(id_col, label_col, *named, *columns)
 
 
 def _count_patterns(rows: DataFrame, keys: list[str], label_col: str, n_folds: int) -> DataFrame:
-    cell = f"""if(_label IN (0, 1) AND {FOLD} BETWEEN 0 AND {n_folds - 1}, 2 * {FOLD} + _label,
-        raise_error(printf('Need a label of 0 or 1 and a fold below {n_folds}, not %s and %s',
-                           _label, {FOLD})))"""
-
-    def per_fold(label: int) -> Column:
-        counts = ", ".join(f"count_if(_cell = {2 * fold + label})" for fold in range(n_folds))
-        return F.expr(f"array({counts})").alias(COUNTS[label])
-
-    cells = rows.withColumnRenamed(label_col, "_label").select(*keys, F.expr(cell).alias("_cell"))
-    return cells.groupBy(*keys).agg(per_fold(0), per_fold(1))
+    foldings = {FOLD: COUNTS}
+    if _OTHER_FOLD in rows.columns:
+        foldings[_OTHER_FOLD] = _OTHER_COUNTS
+
+    def cell(fold: str) -> Column:
+        return F.expr(
+            f"""if(_label IN (0, 1) AND {fold} BETWEEN 0 AND {n_folds - 1}, 2 * {fold} + _label,
+            raise_error(printf('Need a label of 0 or 1 and a fold below {n_folds}, not %s and %s',
+                               _label, {fold}))) AS _{fold}_cell"""
+        )
+
+    def per_fold(fold: str, label: int) -> Column:
+        counts = ", ".join(f"count_if(_{fold}_cell = {2 * n + label})" for n in range(n_folds))
+        return F.expr(f"array({counts})").alias(foldings[fold][label])
+
+    cells = rows.withColumnRenamed(label_col, "_label").select(*keys, *map(cell, foldings))
+    return cells.groupBy(*keys).agg(*(per_fold(fold, y) for fold in foldings for y in (0, 1)))

@@ -18,7 +18,7 @@ from foldwise.functions.scores import sigmoid
 from foldwise.models.base import ACCURACY_SCHEMA, Classifier, Fit, Model, accuracy_columns
 from foldwise.models.blocks import Blocks
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.trees import PAIRS_AT_ONCE, Nodes, Questions
+from foldwise.models.trees import PAIRS_AT_ONCE, Answers, Nodes, Questions
 from foldwise.operators.encoding import CODES, Encoder
 from foldwise.sources.folders import materialize
 
@@ -123,8 +123,8 @@ class TreeModel(Model):
 
         @F.arrow_udf("array<double>")
         def leaf_sums(codes: pa.Array) -> pa.Array:
-            answers = questions.answers(to_matrix(codes))
-            return from_matrix(_walk(shared.value, answers, fits).T)
+            answers = Answers(questions, to_matrix(codes))
+            return from_matrix(_walk(shared.value, answers, fits, len(codes)).T)
 
         return leaf_sums(CODES)
 
@@ -154,15 +154,15 @@ class TreeClassifier(Classifier):
 
     @classmethod
     @abstractmethod
-    def grow(cls, blocks: Blocks, encoder: Encoder, batch: Sequence[Series]) -> Iterator[Grown]:
+    def grow(cls, blocks: Blocks, questions: Questions, batch: Sequence[Series]) -> Iterator[Grown]:
         """Grow all trees of a batch, leaving one row of scores per fit in the blocks."""
 
     @classmethod
     def fit_many(cls, training: TrainingSet, fits: Sequence[Fit]) -> TreeModel:
-        encoder = training.encoder
+        encoder, questions = training.encoder, Questions(training.encoder)
 
         def work(blocks: Blocks, batch: Sequence[Series]) -> dict:
-            return _tree_columns(batch, cls.grow(blocks, encoder, batch))
+            return _tree_columns(batch, cls.grow(blocks, questions, batch))
 
         trees = training.table.run(work, cls.fit_batches(training, _as_series(fits)), TREE_SCHEMA)
         divisors = [1 if cls.scores_are_margins else fit.classifier.n_estimators for fit in fits]
@@ -173,10 +173,10 @@ class TreeClassifier(Classifier):
     @classmethod
     def held_out_accuracy(cls, training: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
         """Held-out patterns are routed while the trees grow, so no tree has to be kept."""
-        encoder, even_chance = training.encoder, 0.0 if cls.scores_are_margins else 0.5
+        questions, even_chance = Questions(training.encoder), 0.0 if cls.scores_are_margins else 0.5
 
         def work(blocks: Blocks, batch: Sequence[Series]) -> dict:
-            for _ in cls.grow(blocks, encoder, batch):
+            for _ in cls.grow(blocks, questions, batch):
                 pass
             folds = {number: series.held_out for series in batch for number in series.sizes}
             sizes = np.array([[size] for series in batch for size in series.sizes.values()])
@@ -221,7 +221,7 @@ def _tree_columns(batch: Sequence[Series], steps: Iterable[Grown]) -> dict:
     }
 
 
-def _walk(trees: pa.Table, answers: np.ndarray, fits: int) -> np.ndarray:
+def _walk(trees: pa.Table, answers: Answers, fits: int, patterns: int) -> np.ndarray:
     """By fit and pattern: the sum of the leaf values that the answers lead to."""
     lists = trees["questions"].combine_chunks()
     question, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
@@ -230,13 +230,12 @@ def _walk(trees: pa.Table, answers: np.ndarray, fits: int) -> np.ndarray:
     following = np.full(len(values), -1)
     following[np.isnan(values)] = np.delete(np.arange(len(question)), roots)
 
-    patterns = answers.shape[1]
     sums, step = np.zeros(fits * patterns), max(PAIRS_AT_ONCE // patterns, 1)
     for start in range(0, len(roots), step):
         node = roots[start : start + step].repeat(patterns)
         entry = np.add.outer(fit_no[start : start + step] * patterns, np.arange(patterns)).ravel()
         while len(node):
-            side = 2 * node + answers[question[node], entry % patterns]
+            side = 2 * node + answers.at(question, node, entry % patterns)
             ends = following[side] < 0
             np.add.at(sums, entry[ends], values[side[ends]])
             node, entry = following[side[~ends]], entry[~ends]

@@ -1,4 +1,4 @@
-"""What the forest's deep trees and the shallow trees of boosting have in common."""
+"""What the forest's deep trees and the trees of boosting have in common."""
 
 from typing import NamedTuple
 
@@ -12,6 +12,15 @@ TIE_TOLERANCE = 1e-6
 # The (tree, pattern) pairs that a task follows at once, which bounds its memory.
 PAIRS_AT_ONCE = 2**20
 
+# The most entries of a lookup table that only serves to save time.
+TABLE_ENTRIES = 2**22
+
+# A node draws its features by picking one of this many fixed random orders.
+_ORDERS = 2**12
+
+# 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Nodes(NamedTuple):
     """The nodes of several trees, each tree's in breadth-first order.
@@ -31,23 +40,63 @@ class Questions:
     """An encoder's questions as arrays."""
 
     def __init__(self, encoder: Encoder) -> None:
-        table = np.array(encoder.questions, dtype=np.int64).reshape(-1, 4)
-        self.subject, self._position, self._low, self._high = table.T
-        self.n_codes, self.n_features = encoder.n_codes, len(encoder.names)
-        self._one_per_code = np.array_equal([self._low, self._high - 1], [range(len(table))] * 2)
+        # The last row is question -1, whose range of codes is empty.
+        table = np.array([*encoder.questions, (0, 0, 0, 0)], dtype=np.int64)
+        self.subject, (self.position, self.low, self.high) = table[:-1, 0], table.T[1:].copy()
+        self.n_codes, self.n_features = encoder.n_codes, encoder.width
+        self._one_per_code = np.array_equal(table[:-1, 2:].T - [[0], [1]], [range(len(self))] * 2)
 
     def __len__(self) -> int:
         return len(self.subject)
 
-    def answers(self, codes: np.ndarray) -> np.ndarray:
-        """By question and pattern: the answer. A last row of noes is for question -1."""
-        asked = codes.T[self._position]
-        inside = (asked >= self._low[:, None]) & (asked < self._high[:, None])
-        return np.pad(inside, [(0, 1), (0, 0)])
-
     def yes_sums(self, by_code: np.ndarray) -> np.ndarray:
-        """Turn sums by code, along the first axis, into sums over each question's yes side."""
+        """Turn sums by code and node into sums by question and node, over the yes sides."""
         if self._one_per_code:
-            return by_code[: len(self)]
-        up_to = by_code.cumsum(axis=0)
-        return up_to[self._high - 1] - up_to[self._low] + by_code[self._low]
+            return by_code[..., : len(self), :]
+        up_to, low, last = by_code.cumsum(axis=-2), self.low[:-1], self.high[:-1] - 1
+        return up_to[..., last, :] - up_to[..., low, :] + by_code[..., low, :]
+
+
+class Answers:
+    """What some patterns answer to questions: from a table if it is small, else from the codes."""
+
+    def __init__(self, questions: Questions, codes: np.ndarray) -> None:
+        self._questions, self._codes, self._table = questions, codes, None
+        if len(questions) * len(codes) <= TABLE_ENTRIES:
+            everything = np.arange(len(questions) + 1)[:, None], np.arange(len(codes))
+            self._table = self._compare(*everything).ravel()
+
+    def at(self, question: np.ndarray, node: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+        """Each pattern's answer at its node, given the `question` of every node."""
+        if self._table is None:
+            return self._compare(question[node], pattern)
+        return self._table.take((question * len(self._codes)).take(node) + pattern)
+
+    def _compare(self, question: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+        code = self._codes[pattern, self._questions.position[question]]
+        return (code >= self._questions.low[question]) & (code < self._questions.high[question])
+
+
+class FeatureOrders:
+    """A random order of the features for every node, which depends on nothing but its key."""
+
+    def __init__(self, questions: Questions) -> None:
+        self._size = max(questions.n_features, 1)
+        count = min(max(TABLE_ENTRIES // self._size, 1), _ORDERS)
+        # The type leaves room to add the number of features to a turn.
+        turns = np.arange(self._size, dtype=np.int16 if self._size < 2**14 else np.int32)
+        orders = np.random.default_rng(0).permuted(np.tile(turns, (count, 1)), axis=1)
+        self._turns = orders[:, questions.subject].copy()
+
+    def turns(self, keys: np.ndarray) -> np.ndarray:
+        """By question and node: the place of the question's feature in the node's order."""
+        draw = (keys >> 32).view(np.int64)
+        turns = self._turns.take(draw % len(self._turns), axis=0).T.copy()
+        # With very many features there are few orders, so each node also starts somewhere else.
+        return turns if len(self._turns) == _ORDERS else (turns + draw) % self._size
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Well-spread keys from 64-bit integers, for numbering nodes by their path."""
+    keys = keys.view(np.uint64) * _GOLDEN
+    return (keys ^ (keys >> 32)) * _GOLDEN

@@ -6,7 +6,8 @@ one-hot row, a few bytes however wide the matrix is, and a cheap key for groupin
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple, Protocol
 
@@ -15,15 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from foldwise.functions.columns import computed_once, constant, named, quoted, text_literal
-from foldwise.operators.profile import quantile_edges
-from foldwise.operators.projection import present, require_columns
-from foldwise.sources.tables import collect_bounded, small_table
+from foldwise.operators.joins import lookup_join
+from foldwise.operators.ordered import Groups
+from foldwise.operators.profile import exact_quantile_edges
+from foldwise.operators.projection import present, require_columns, union_tagged
+from foldwise.sources.folders import materialize
+from foldwise.sources.tables import small_table
 
 CODES = "codes"
 
-# The most categories of all features together. The vocabulary is part of every fitted model, and a
-# column with more values than this is an identifier or a measurement, to be binned first.
-MAX_CATEGORIES = 4096
+# Up to this many categories of a feature are spelled out in the plan. More stay in a table.
+LISTED_CATEGORIES = 64
 
 # A comparison per indicator is fastest, until the generated method is too large to be compiled.
 _MAX_SPELLED_OUT = 32
@@ -52,6 +55,10 @@ class Encoder(Protocol):
     def names(self) -> list[str]:
         """What coefficients and importances are reported under."""
 
+    @property
+    def width(self) -> int:
+        """How many names there are."""
+
     @property
     def n_codes(self) -> int:
         """How many different codes there are."""
@@ -65,11 +72,32 @@ class Encoder(Protocol):
 
 
 class Feature(NamedTuple):
-    """A categorical input column, its display name and its categories as text, ascending."""
+    """A categorical input column, its display name and its `size` categories as text.
+
+    The categories are an ascending tuple, or a table of each `category` and its `rank` from 1.
+    """
 
     column: str
     name: str
-    categories: tuple[str, ...]
+    size: int
+    categories: tuple[str, ...] | DataFrame
+
+    @property
+    def is_listed(self) -> bool:
+        """Whether the categories are a tuple."""
+        return isinstance(self.categories, tuple)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Each `rank` and `category`."""
+        if not self.is_listed:
+            return self.categories
+        return small_table(spark, enumerate(self.categories, 1), "rank long, category string")
+
+    def listed(self) -> tuple[str, ...]:
+        """All categories in order, collected if need be."""
+        if self.is_listed:
+            return self.categories
+        return tuple(self.categories.toArrow().sort_by("rank")["category"].to_pylist())
 
 
 def feature_values(df: DataFrame, features: Mapping[str, str], keep: Iterable[str]) -> DataFrame:
@@ -101,13 +129,27 @@ class OneHotEncoder:
         Numbers ascend as numbers and text by code point.
         """
         seen = feature_values(require_columns(df, features), features, keep=[]).dropna().distinct()
-        rows = collect_bounded(seen, MAX_CATEGORIES, "categories to one-hot encode")
-        fitted = []
-        for column, name in features.items():
-            texts = sorted(row.category for row in rows if row.feature == name)
-            if isinstance(df.schema[column].dataType, NumericType):
-                texts.sort(key=float)
-            fitted.append(Feature(column, name, tuple(texts)))
+        rows = seen.take(LISTED_CATEGORIES + 1)
+        sizes = Counter(row.feature for row in rows)
+        if len(rows) > LISTED_CATEGORIES:
+            seen = materialize(seen)
+            sizes = Counter(dict(seen.groupBy("feature").count().collect()))
+            narrow = [name for name, size in sizes.items() if size <= LISTED_CATEGORIES]
+            rows = seen.where(F.col("feature").isin(narrow)).collect()
+
+        def categories(column: str, name: str) -> tuple[str, ...] | DataFrame:
+            data_type = df.schema[column].dataType
+            is_number = isinstance(data_type, NumericType)
+            if sizes[name] <= LISTED_CATEGORIES:
+                texts = sorted(row.category for row in rows if row.feature == name)
+                return tuple(sorted(texts, key=float) if is_number else texts)
+            own, order = seen.where(F.col("feature") == name), F.col("category")
+            ranked = Groups(["feature"], sliced=True).preceding(
+                own, order.cast(data_type) if is_number else order, sums={"lower": F.lit(1)}
+            )
+            return materialize(ranked.selectExpr("lower + 1 AS rank", "category"))
+
+        fitted = (Feature(*pair, sizes[pair[1]], categories(*pair)) for pair in features.items())
         return cls(tuple(fitted), drop_first)
 
     @property
@@ -115,22 +157,24 @@ class OneHotEncoder:
         return [feature.column for feature in self.features]
 
     @property
-    def slots(self) -> list[tuple[int, str]]:
-        """For each indicator, the position of its feature and its category."""
-        return [
-            (position, category)
-            for position, feature in enumerate(self.features)
-            for category in feature.categories[self.drop_first :]
-        ]
+    def slots(self) -> list[range]:
+        """For each feature, the slots of its indicators."""
+        sizes = [max(feature.size - self.drop_first, 0) for feature in self.features]
+        return [range(end - size, end) for size, end in zip(sizes, accumulate(sizes))]
 
-    @property
+    @cached_property
     def names(self) -> list[str]:
-        return [f"{self.features[position].name}_{category}" for position, category in self.slots]
+        """For reports. Fitting and scoring never need them, and `vocabulary` has them in Spark."""
+        return [
+            f"{feature.name}_{category}"
+            for feature in self.features
+            for category in feature.listed()[self.drop_first :]
+        ]
 
     @property
     def width(self) -> int:
         """The number of indicators."""
-        return len(self.slots)
+        return self.slots[-1].stop
 
     @property
     def n_codes(self) -> int:
@@ -138,19 +182,35 @@ class OneHotEncoder:
 
     @property
     def questions(self) -> list[Question]:
-        return [Question(slot, at, slot, slot + 1) for slot, (at, _) in enumerate(self.slots)]
+        return [
+            Question(slot, at, slot, slot + 1) for at, own in enumerate(self.slots) for slot in own
+        ]
 
     def vocabulary(self, spark: SparkSession) -> DataFrame:
         """The indicators as a table."""
-        rows = [
-            (slot, self.features[position].name, category, name)
-            for slot, ((position, category), name) in enumerate(zip(self.slots, self.names))
-        ]
-        schema = "slot long, feature string, category string, indicator string"
-        return small_table(spark, rows, schema)
+        tables = {
+            feature.name: feature.table(spark)
+            .where(F.col("rank") > int(self.drop_first))
+            .withColumn("slot", F.col("rank") + (slots.start - 1 - self.drop_first))
+            for feature, slots in zip(self.features, self.slots)
+        }
+        indicator = F.concat_ws("_", "feature", "category").alias("indicator")
+        return union_tagged(tables, "feature").select("slot", "feature", "category", indicator)
+
+    def restricted(self, columns: Sequence[str]) -> tuple["OneHotEncoder", Column]:
+        """The encoder of some of the columns, and its codes computed from this one's."""
+        kept = [self.columns.index(column) for column in columns]
+        encoder = replace(self, features=tuple(self.features[at] for at in kept))
+        ranks = (
+            f"if({CODES}[{at}] = {self.width}, 0,"
+            f" {CODES}[{at}] - {self.slots[at].start} + {1 + self.drop_first})"
+            for at in kept
+        )
+        return encoder, encoder._codes(ranks)
 
     def encode(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(CODES, self._codes(self._ranks(df)))
+        joined, ranks = self._ranks(df)
+        return joined.withColumn(CODES, self._codes(ranks)).drop(*self._joined_columns())
 
     def encode_strict(self, df: DataFrame, fail: bool = False) -> DataFrame:
         """As `encode`, but refuse rows with a null or unseen value.
@@ -169,11 +229,12 @@ class OneHotEncoder:
         if fail:
             message = F.format_string("Unseen value '%s' of %s", value, feature)
             codes = codes.otherwise(F.raise_error(message))
+        joined, own_ranks = self._ranks(df)
         return (
-            df.withColumn("_ranks", computed_once(F.array(*map(F.expr, self._ranks(df)))))
+            joined.withColumn("_ranks", computed_once(F.array(*map(F.expr, own_ranks))))
             .withColumn("_unseen", F.array_position(ranks, 0).cast("int"))
             .withColumns({CODES: codes, "refused_feature": feature, "refused_value": value})
-            .drop("_ranks", "_unseen")
+            .drop("_ranks", "_unseen", *self._joined_columns())
         )
 
     def dense(self) -> Column:
@@ -211,35 +272,47 @@ class OneHotEncoder:
         flags = zip(self._indicators(), self.column_names())
         return [F.expr(f"bigint({is_set}) AS {quoted(name)}") for is_set, name in flags]
 
-    def _ranks(self, df: DataFrame) -> list[str]:
-        """SQL for the place of each value among its feature's categories, from 1; 0 for none."""
+    def _ranks(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        """SQL for the place of each value among its feature's categories, from 1; 0 for none.
+
+        It refers to the table returned with it, to which any tables of categories are joined.
+        """
         types, ranks = dict(require_columns(df, self.columns).dtypes), []
-        for column, _, texts in self.features:
-            literals = ", ".join(map(text_literal, texts))
-            categories = f"CAST(array({literals}) AS array<{types[column]}>)"
-            ranks.append(f"coalesce(array_position({categories}, {quoted(column)}), 0)")
-        return ranks
+        for at, feature in enumerate(self.features):
+            value, data_type = quoted(feature.column), types[feature.column]
+            if feature.is_listed:
+                literals = ", ".join(map(text_literal, feature.categories))
+                rank = f"array_position(CAST(array({literals}) AS array<{data_type}>), {value})"
+            else:
+                key, rank = f"_category_{at}", f"_rank_{at}"
+                table = feature.categories.select("category", "rank").toDF(key, rank)
+                df = lookup_join(df.withColumn(key, F.expr(f"string({value})")), table, [key])
+            ranks.append(f"coalesce({rank}, 0)")
+        return df, ranks
+
+    def _joined_columns(self) -> list[str]:
+        joined = [at for at, feature in enumerate(self.features) if not feature.is_listed]
+        return [f"_{name}_{at}" for at in joined for name in ("category", "rank")]
 
     def _codes(self, ranks: Iterable[str]) -> Column:
-        codes, start, width = [], 0, self.width
-        for feature, rank in zip(self.features, ranks):
-            kept = len(feature.categories[self.drop_first :])
-            by_rank = [width] * (1 + self.drop_first) + list(range(start, start + kept))
-            codes.append(f"array({', '.join(map(str, by_rank))})[{rank}]")
-            start += kept
+        codes, unset = [], [self.width] * (1 + self.drop_first)
+        for feature, slots, rank in zip(self.features, self.slots, ranks):
+            if feature.is_listed:
+                codes.append(f"array({', '.join(map(str, [*unset, *slots]))})[{rank}]")
+            else:
+                slot = f"int({rank}) + {slots.start - len(unset)}"
+                codes.append(f"if({rank} < {len(unset)}, {self.width}, {slot})")
         return F.expr(f"array({', '.join(codes)})")
 
     def _dense_parts(self) -> Iterator[Column]:
         """Each feature's indicators, as a window on a constant array with a one in its middle."""
-        end = 0
-        for position, size in Counter(position for position, _ in self.slots).items():
-            end += size
-            code = f"{CODES}[{position}]"
-            start = F.expr(f"if({code} = {self.width}, 1, {end + 1} - {code})")
-            yield F.slice(constant([0] * size + [1] + [0] * size, "array<double>"), start, size)
+        for position, slots in enumerate(self.slots):
+            code, zeros = f"{CODES}[{position}]", F.array_repeat(F.lit(0.0), len(slots))
+            start = F.expr(f"if({code} = {self.width}, 1, {slots.stop + 1} - {code})")
+            yield F.slice(F.concat(zeros, F.lit([1.0]), zeros), start, len(slots))
 
     def _indicators(self) -> list[str]:
-        return [f"{CODES}[{position}] = {slot}" for slot, (position, _) in enumerate(self.slots)]
+        return [f"{CODES}[{at}] = {slot}" for at, own in enumerate(self.slots) for slot in own]
 
 
 @dataclass(frozen=True)
@@ -253,9 +326,12 @@ class ThresholdEncoder:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], bins: int = 32) -> "ThresholdEncoder":
-        """Cut each column into at most `bins` intervals of nearly equal size."""
+        """Cut each column into at most `bins` intervals of nearly equal size.
+
+        The edges are exact quantiles, so they do not depend on how the rows are partitioned.
+        """
         edges = {name: set() for name in columns}
-        for row in quantile_edges(require_columns(df, columns), columns, bins).collect():
+        for row in exact_quantile_edges(require_columns(df, columns), columns, bins).collect():
             edges[row.column_name].add(row.edge)
         return cls({name: sorted(values) for name, values in edges.items()})
 
@@ -267,6 +343,10 @@ class ThresholdEncoder:
     def names(self) -> list[str]:
         return self.columns
 
+    @property
+    def width(self) -> int:
+        return len(self.edges)
+
     @property
     def n_codes(self) -> int:
         return self._starts()[-1]

@@ -5,6 +5,9 @@ patterns are filed under every subset of their indicators, and a query looks up
 A true neighbour must have one of the `k` lowest ids under the subset that it shares with the query,
 because every row filed there with as many indicators is at least as near. Each subset therefore
 keeps only `k` entries per fold, and the work grows linearly with the number of distinct patterns.
+
+Patterns of many features have too many subsets. Their distances are computed outright, in tiles of
+bounded size, and lead to the same neighbours.
 """
 
 import math
@@ -12,34 +15,45 @@ from collections.abc import Sequence
 from itertools import accumulate
 from operator import mul
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.arrays import from_matrix, to_matrix
+from foldwise.functions.batches import run_slices
 from foldwise.operators.encoding import CODES, OneHotEncoder
 from foldwise.operators.ordered import first_rows
 from foldwise.sources.folders import materialize
 
-# A pattern has two to the power of its features as subsets. Wider rows are searched as vectors.
-MAX_FEATURES = 12
+# A pattern has two to the power of its features as subsets. Beyond this many, tiles are cheaper.
+SUBSET_FEATURES = 10
+
+# About the number of queries, and of training patterns, in one tile.
+TILE_PATTERNS = 2000
 
 
 class PatternIndex:
-    """Finds up to `k` neighbours among `rows` of `id`, `label`, `fold` and `codes`."""
-
-    def __init__(self, rows: DataFrame, encoder: OneHotEncoder, n_folds: int, k: int) -> None:
-        self._bases = [len(feature.categories) + 1 for feature in encoder.features]
-        if len(self._bases) > MAX_FEATURES or math.prod(self._bases) * n_folds >= 2**63:
-            raise ValueError("Too many features or categories; search these rows as dense vectors")
-        self.k, self._spare = k, encoder.width
-
-        # Rows with the same codes and fold are equally near to everything: a group of at most k.
-        # One number for both makes the sort inside each task cheap.
-        keyed = rows.withColumn("group_no", F.expr(f"({self._number()}) * {n_folds} + fold"))
-        self._groups = materialize(
-            first_rows(keyed, ["group_no"], ["id"], k)
-            .groupBy("group_no", CODES, "fold")
+    """Finds up to `k` neighbours in `groups`: the `members` of each `codes` and `fold`.
+
+    A group has only the `k` members with the lowest ids, the lowest of which is its `head`.
+    """
+
+    def __init__(self, groups: DataFrame, encoder: OneHotEncoder, k: int) -> None:
+        self.groups, self.k, self._encoder = groups, k, encoder
+        self._spare, self._n_features = encoder.width, len(encoder.features)
+
+    @classmethod
+    def build(cls, rows: DataFrame, encoder: OneHotEncoder, n_folds: int, k: int) -> "PatternIndex":
+        """Index `rows` of `id`, `label`, `fold` and `codes`."""
+        # One key for codes and fold makes the sort inside each task cheap.
+        keyed = rows.withColumn("group_key", F.expr(_key(encoder, folds=n_folds)))
+        groups = (
+            first_rows(keyed, ["group_key"], ["id"], k)
+            .groupBy("group_key", CODES, "fold")
             .agg(F.expr("min(id) AS head"), F.expr("collect_list(struct(id, label)) AS members"))
         )
+        return cls(materialize(groups.drop("group_key")), encoder, k)
 
     def nearest(self, queries: DataFrame, held_out: Sequence[int]) -> DataFrame:
         """For each distinct `codes` of the queries, its `neighbours` by distance and then id.
@@ -52,12 +66,16 @@ class PatternIndex:
         distance = " + ".join(
             f"if({CODES}[{at}] = theirs[{at}], 0,"
             f" int({CODES}[{at}] <> {spare}) + int(theirs[{at}] <> {spare}))"
-            for at in range(len(self._bases))
+            for at in range(self._n_features)
         )
-        measured = (
-            self._candidates(queries.select(CODES).distinct(), held_out)
-            .join(self._groups.withColumnRenamed(CODES, "theirs"), "head")
-            .selectExpr("query", CODES, f"{distance} AS distance", "fold", "head", "members")
+        distinct = queries.select(CODES).distinct()
+        if self._n_features <= SUBSET_FEATURES:
+            candidates = self._subset_candidates(distinct, held_out)
+        else:
+            candidates = self._tile_candidates(materialize(distinct))
+        groups = self.groups.withColumnRenamed(CODES, "theirs")
+        measured = candidates.join(groups, "head").selectExpr(
+            "query", CODES, f"{distance} AS distance", "fold", "head", "members"
         )
         # The k nearest rows of a fold lie in its k nearest groups.
         closest = first_rows(measured, ["query", "fold"], ["distance", "head"], self.k)
@@ -70,9 +88,37 @@ class PatternIndex:
             .agg(F.expr("sort_array(flatten(collect_list(nearest))) AS neighbours"))
         )
 
-    def _candidates(self, queries: DataFrame, held_out: Sequence[int]) -> DataFrame:
+    def _tile_candidates(self, queries: DataFrame) -> DataFrame:
+        """Each query with the `head` of its nearest groups of each fold in every shard."""
+        k, spare = self.k, self._spare
+
+        def nearest_heads(asked, stored):
+            stored = stored.sort_by([("fold", "ascending"), ("head", "ascending")])
+            left, right = to_matrix(asked[CODES]), to_matrix(stored[CODES])
+            distance = np.zeros((len(left), len(right)), np.int16)
+            for ours, theirs in zip(left.T[..., None], right.T):
+                distance += (ours != theirs) * np.add(ours != spare, theirs != spare, dtype=np.int8)
+            folds = run_slices(stored["fold"].to_numpy()) or [slice(0, 0)]
+            by_fold = (own.start + distance[:, own].argsort(kind="stable")[:, :k] for own in folds)
+            nearest = np.hstack(list(by_fold))
+            codes = from_matrix(left.repeat(nearest.shape[1], axis=0))
+            return pa.table({CODES: codes, "head": stored["head"].take(nearest.ravel())})
+
+        sides = {"part": queries, "shard": self.groups.select(CODES, "fold", "head")}
+        counts = {name: side.count() // TILE_PATTERNS + 1 for name, side in sides.items()}
+        asked, stored = (
+            sides[own]
+            .withColumn(own, F.pmod(F.hash(CODES), F.lit(counts[own])))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
+            .groupBy("part", "shard")
+            for own, other in (("part", "shard"), ("shard", "part"))
+        )
+        found = asked.cogroup(stored).applyInArrow(nearest_heads, f"{CODES} array<int>, head long")
+        return found.withColumn("query", F.expr(_key(self._encoder)))
+
+    def _subset_candidates(self, queries: DataFrame, held_out: Sequence[int]) -> DataFrame:
         """Each query with the `head` of every group that may hold one of its neighbours."""
-        filed = self._with_subsets(self._groups).selectExpr(
+        filed = self._with_subsets(self.groups).selectExpr(
             "subset", "indicators AS their_indicators", "fold", "head", "size(members) AS rows"
         )
         enough = [f"sum(if(fold = {fold}, 0, rows)) >= {self.k}" for fold in held_out]
@@ -87,7 +133,7 @@ class PatternIndex:
         # The smallest subsets are hot. Both sides are shuffled just for this join, which lets
         # adaptive execution split those keys.
         matches = self._with_subsets(queries).join(index, "subset").selectExpr(
-            f"{self._number()} AS query",
+            f"{_key(self._encoder)} AS query",
             CODES,
             "heads",
             "suffices",
@@ -107,21 +153,28 @@ class PatternIndex:
 
         `kept` has a bit for each feature in the subset.
         """
-        features = len(self._bases)
+        features = self._n_features
         bits = (f"if({CODES}[{at}] = {self._spare}, 0, {2**at})" for at in range(features))
         return (
             patterns.withColumn("present", F.expr(" + ".join(bits)))
             .withColumn("kept", F.expr(f"explode(sequence(0, {2**features - 1}))"))
             .where("(kept & present) = kept")
-            .withColumn("subset", F.expr(self._number("kept")))
+            .withColumn("subset", F.expr(_key(self._encoder, "kept")))
             .withColumn("indicators", F.bit_count("present"))
         )
 
-    def _number(self, kept: str = "-1") -> str:
-        """SQL for a number, one digit per feature, that identifies all or the kept indicators."""
-        places = accumulate(self._bases, mul, initial=1)
-        return " + ".join(
-            f"if(({kept} & {2**at}) = 0 OR {CODES}[{at}] = {self._spare}, 0L,"
-            f" ({CODES}[{at}] % {max(base - 1, 1)} + 1) * {place}L)"
-            for at, (base, place) in enumerate(zip(self._bases, places))
-        )
+
+def _key(encoder: OneHotEncoder, kept: str = "-1", folds: int = 0) -> str:
+    """SQL that identifies all or the kept indicators of a pattern, and with `folds` its fold.
+
+    It is a number with one digit per feature, or an array of the digits if no number holds them.
+    """
+    digits = {
+        f"if(({kept} & {2 ** (at % 62)}) = 0 OR {CODES}[{at}] = {encoder.width}, 0,"
+        f" {CODES}[{at}] - {slots.start - 1})": len(slots) + 1
+        for at, slots in enumerate(encoder.slots)
+    } | ({"fold": folds} if folds else {})
+    if math.prod(digits.values()) >= 2**63:
+        return f"array({', '.join(digits)})"
+    places = accumulate(digits.values(), mul, initial=1)
+    return " + ".join(f"{digit} * {place}L" for digit, place in zip(digits, places))

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import Bins, nan_to_null, round_down
+from foldwise.operators.ordered import Groups
 from foldwise.operators.projection import present
+from foldwise.sources.folders import materialize
 
 # 2^15 registers per sketch: a standard error of about 0.6% on a distinct count.
 SKETCH_BITS = 15
@@ -69,6 +71,21 @@ def quantile_edges(
     )
 
 
+def exact_quantile_edges(df: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
+    """Each distinct `edge` at which a column's values pass a multiple of `1 / bins` of its rows."""
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), present(df, name).cast("double").alias("edge"))
+        for name in names
+    ]
+    values = df.select(F.inline(F.array(*cells))).dropna()
+    counts = materialize(values.groupBy("column_name", "edge").count())
+    columns = Groups.sized_by(counts, ["column_name"])
+    ranked = columns.preceding(counts, F.col("edge"), sums={"below": F.col("count")})
+    passes = f"below * {bins} DIV total < least((below + count) * {bins} DIV total, {bins - 1})"
+    edges = columns.overall(ranked, {"total": F.sum("count")}).where(passes)
+    return edges.select("column_name", "edge")
+
+
 def top_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first rows in the given order, numbered from 1 in a leading column `place`.
 

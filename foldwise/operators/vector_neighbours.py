@@ -1,28 +1,30 @@
 """Nearest neighbours among dense vectors, exact or to a target recall.
 
-Vectors are grouped into the cells of randomly chosen pivots (Lu et al., 2012), and a query is sent
-only to some cells: for an approximate search its nearest ones, and for an exact search all that the
-triangle inequality cannot rule out. Cells are packed, or cut, into shards of bounded size, and a
+Vectors are grouped into the cells of k-means centroids, and a query is sent only to some cells: for
+an approximate search its nearest ones, and for an exact search all that the triangle inequality
+cannot rule out (Lu et al., 2012). Cells are packed, or cut, into shards of bounded size, and a
 shard's queries into parts of bounded size. Each such tile is a few matrix products in one task,
 from which no more than `k` rows per query come out.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import to_matrix
+from foldwise.functions.batches import Batches, array_sum, run_slices
 from foldwise.functions.columns import constant
-from foldwise.operators.joins import lookup_join
-from foldwise.operators.ordered import first_rows
+from foldwise.operators.ordered import first_rows, hash_sample
 from foldwise.sources.folders import materialize
 
-# The most elements of all pivots together, which are broadcast: 32 MB.
-PIVOT_ENTRIES = 2**22
+# The most elements of all centroids together, which are broadcast: 32 MB.
+CENTROID_ENTRIES = 2**22
 
 # The vectors in one shard, and the queries that one task answers from it.
 TILE_ROWS = 50_000
@@ -30,132 +32,202 @@ TILE_ROWS = 50_000
 # The queries whose true neighbours show how many cells an approximate search has to visit.
 CALIBRATION_QUERIES = 300
 
+# As the fold of a query: it is a new row, and any stored vector may be its neighbour.
+NEW = -1
+
+_LLOYD_STEPS = 3
+
 # The most distances that a task holds at once.
-_DISTANCES_AT_ONCE = 2**22
+_DISTANCES_AT_ONCE = 2**20
 
 # A generous bound on the relative rounding error of a distance that comes from a matrix product.
 _SLACK = 1e-10
 
-_VISITS = "id long, fold long, vector {}, reach double, shard long, cells array<long>"
-_FOUND = "query long, distance double, id long, label long, cell long"
+_VISITS = "id long, fold long, vector {}, shard int, cells array<int>"
+_FOUND = "query long, closeness double, id long, distance double, label long, cell long"
 
 
+@dataclass(frozen=True)
 class VectorIndex:
-    """An index over a non-empty table of `id`, `label`, `fold` and a finite `vector`.
+    """A `pool` of `id`, `label`, `fold`, `vector` and `cell`, with the cells' centroids.
 
-    A search gives each `id` its `neighbours` from the other folds: structs of the Euclidean
-    `distance`, `id` and `label`, nearest and then lowest id first.
+    Queries are tables of `id`, `fold` and `vector`. Euclidean distances are compared as they are,
+    or squared and rounded to `decimals` places. The lower id comes first among equals.
     """
 
-    def __init__(
-        self, vectors: DataFrame, k: int, seed: int = 42, tile_rows: int = TILE_ROWS
-    ) -> None:
-        self._vectors, self._k, self._seed, self._tile_rows = vectors, k, seed, tile_rows
-        self._spark = vectors.sparkSession
-        shape = vectors.selectExpr("count(*)", "max(size(vector))", "max(fold) + 1").first()
-        self._size, length, n_folds = shape
-        n_cells = min(2 * math.isqrt(self._size), PIVOT_ENTRIES // length)
-        pivots = np.unique(_matrix(self._sample(n_cells, seed).toArrow()["vector"]), axis=0)
-        self._pivots = self._spark.sparkContext.broadcast(pivots)
-
-        pool = self._pool_with_cells()
-        self._cell_sizes = np.zeros((n_folds, len(pivots)), dtype=np.int64)
-        for fold, cell, rows in pool.groupBy("fold", "cell").count().collect():
-            self._cell_sizes[fold, cell] = rows
+    pool: DataFrame
+    centroids: np.ndarray
+    k: int
+    decimals: int | None = None
+    tile_rows: int = TILE_ROWS
 
-        # Cells lie end to end, and a shard is a stretch of that line.
-        sizes = self._cell_sizes.sum(axis=0)
-        starts = sizes.cumsum() - sizes
-        self._cell_shards = np.array([starts, starts + sizes - 1]) // tile_rows
-        self._n_shards = math.ceil(sizes.sum() / tile_rows)
-        stretch = constant(np.c_[starts, sizes].tolist(), "array<array<long>>")[F.col("cell")]
-        place = stretch[0] + F.pmod(F.xxhash64("id"), stretch[1])
-        self._pool = pool.withColumn("shard", F.floor(place / tile_rows))
-
-    def exact(self) -> DataFrame:
-        """The true neighbours. A search of the nearest cells first bounds how far they can be."""
-        farthest = F.element_at("neighbours", -1).distance.alias("reach")
-        reach = materialize(self._search(self._vectors, cells=1).select("id", farthest))
-        return self._search(self._vectors.join(reach, "id"), cells=1)
-
-    def approximate(self, recall: float = 0.9) -> DataFrame:
-        """Neighbours of which about the share `recall` are true ones.
+    @classmethod
+    def build(cls, vectors: DataFrame, k: int, fineness: float = 2, **settings) -> "VectorIndex":
+        """Index a non-empty table of finite vectors in `fineness` times the root of its size cells.
+
+        Of equal vectors, only the `k` lowest ids of each fold can be neighbours and are kept.
+        """
+        hashed = vectors.withColumn("sort_key", F.xxhash64("vector"))
+        lowest = first_rows(hashed, ["sort_key", "fold", "vector"], ["id"], k)
+        pool = materialize(lowest.select("id", "label", "fold", "vector"))
+        size, length = pool.selectExpr("count(*)", "max(size(vector))").first()
+        n_cells = min(math.ceil(fineness * math.sqrt(size)), size // 4, CENTROID_ENTRIES // length)
+        seeds = hash_sample(pool, F.xxhash64("id"), max(n_cells, 1))
+        centroids = np.unique(_matrix(seeds.toArrow()["vector"]), axis=0)
+        for _ in range(_LLOYD_STEPS):
+            centroids = _cell_means(pool, centroids)
+        cell = _nearest_centroid(pool, centroids)
+        return cls(materialize(pool.withColumn("cell", cell)), centroids, k, **settings)
+
+    def exact(self, queries: DataFrame) -> "Search":
+        """A search for the true neighbours. The nearest cells first bound how far they can be."""
+        farthest = F.array_max("neighbours.distance")
+        reach = F.sqrt(farthest * farthest + self.tie_width).alias("reach")
+        bounds = Search(self, queries, cells=1).neighbours().select("id", reach)
+        return Search(self, materialize(queries.join(bounds, "id")), cells=1)
+
+    def approximate(self, queries: DataFrame, recall: float = 0.87) -> "Search":
+        """A search in which about the share `recall` of the neighbours are true ones.
 
         How many cells that takes depends on how clustered the vectors are, so it is measured.
         """
-        sample = self._sample(CALIBRATION_QUERIES, self._seed + 1)
-        pivots = self._pivots.value
-        truth = sample.join(self._search(sample, cells=len(pivots)), "id")
+        sample = materialize(hash_sample(queries, F.xxhash64(F.lit(1), "id"), CALIBRATION_QUERIES))
+        truth = sample.join(Search(self, sample, len(self.centroids)).neighbours(), "id")
         places = [0]
         for vector, cells in truth.select("vector", "neighbours.cell").collect():
-            nearest_first = _squares(np.array([vector]), pivots)[0].argsort()
+            nearest_first = _squares(np.array([vector]), self.centroids)[0].argsort()
             places.extend(nearest_first.argsort()[cells])
-        return self._search(self._vectors, cells=1 + math.ceil(np.quantile(places, recall)))
+        return Search(self, queries, cells=1 + math.ceil(np.quantile(places, recall)))
 
-    def _sample(self, count: int, seed: int) -> DataFrame:
-        return self._vectors.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(count)
+    @property
+    def tie_width(self) -> float:
+        """How far apart two squared distances can be and still count as equal."""
+        return 0.0 if self.decimals is None else 10.0**-self.decimals
 
-    def _pool_with_cells(self) -> DataFrame:
-        """The possible neighbours: of equal vectors, only the k lowest ids of each fold."""
-        pivots = self._pivots
+    @cached_property
+    def candidates(self) -> np.ndarray:
+        """By a query's fold, with `NEW` last, and by cell: the vectors that it may match."""
+        counts = self.pool.groupBy("fold", "cell").count().toArrow()
+        fold, cell, rows = map(np.asarray, counts.columns)
+        sizes = np.zeros((fold.max() + 2, len(self.centroids)), dtype=np.int64)
+        sizes[fold, cell] = rows
+        return sizes.sum(axis=0) - sizes
 
-        @F.arrow_udf("long")
-        def nearest_pivot(column: pa.Array) -> pa.Array:
-            chunks = _chunks(_matrix(column), len(pivots.value))
-            cells = [_squares(chunk, pivots.value).argmin(axis=1) for chunk in chunks]
-            return pa.array(np.concatenate(cells))
 
-        hashed = self._vectors.withColumn("sort_key", F.xxhash64("vector"))
-        pool = first_rows(hashed, ["sort_key", "fold", "vector"], ["id"], self._k).drop("sort_key")
-        return materialize(pool.withColumn("cell", nearest_pivot("vector")))
+class Search:
+    """Each query visits its nearest `cells`, and any that may hold a vector within its `reach`."""
 
-    def _search(self, queries: DataFrame, cells: int) -> DataFrame:
-        """Visit each query's nearest cells, and any other that may hold a vector within `reach`."""
-        pivots, sizes, shards, k = self._pivots, self._cell_sizes, self._cell_shards, self._k
+    def __init__(self, index: VectorIndex, queries: DataFrame, cells: int) -> None:
+        self._index, self._spark = index, queries.sparkSession
+        reach = F.col("reach") if "reach" in queries.columns else F.lit(-math.inf)
+        fold = F.when(F.col("fold") < len(index.candidates), F.col("fold")).otherwise(NEW)
+        self._queries = queries.select(
+            "id", fold.cast("long").alias("fold"), "vector", reach.alias("reach")
+        )
+        # Cells lie end to end, and a shard is a stretch of that line.
+        self._sizes = index.candidates[NEW]
+        self._starts = self._sizes.cumsum() - self._sizes
+        shards = np.array([self._starts, self._starts + self._sizes - 1]) // index.tile_rows
+        shared = self._spark.sparkContext.broadcast((index.centroids, index.candidates, shards))
+        n_shards, k = math.ceil(self._sizes.sum() / index.tile_rows), index.k
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def routes(batches: Batches) -> Iterator[_Routes]:
             for batch in batches:
-                for chunk in _chunks(batch, len(pivots.value)):
-                    wanted = _wanted_cells(chunk, pivots.value, sizes, cells, k)
-                    yield _visits(chunk, wanted, shards)
+                for chunk in _chunks(batch, len(shared.value[0])):
+                    yield _Routes(chunk, *shared.value, cells, k)
+
+        self._routes = routes
+        *self._visits, self.compared_pairs = array_sum(
+            self._queries,
+            lambda batches: (each.counts(n_shards) for each in routes(batches)),
+            (n_shards + 1,),
+        )
+
+    def neighbours(self) -> DataFrame:
+        """Each query's `id` with its `neighbours`: structs of `id`, `distance` and `label`."""
+        routes, k = self._routes, self._index.k
+        settings = (k, self._index.decimals, self._index.tie_width)
 
         def answer(asked, stored):
-            return _nearest_in_tile(asked, stored, k)
+            return _nearest_in_tile(asked, stored, *settings)
 
-        reach = F.col("reach") if "reach" in queries.columns else F.lit(-math.inf)
-        schema = _VISITS.format(dict(queries.dtypes)["vector"])
-        routed = queries.select("id", "fold", "vector", reach.alias("reach"))
-        asked, stored = self._tiles(routed.mapInArrow(route, schema))
+        schema = _VISITS.format(dict(self._queries.dtypes)["vector"])
+        visits = self._queries.mapInArrow(lambda rows: map(_Routes.visits, routes(rows)), schema)
+        asked, stored = self._tiles(visits)
         found = asked.cogroup(stored).applyInArrow(answer, _FOUND)
-        neighbour = F.struct("distance", "id", "label", "cell")
+        neighbour = F.struct(*found.drop("query").columns)
         return (
-            first_rows(found, ["query"], ["distance", "id"], k)
+            first_rows(found, ["query"], ["closeness", "id"], k)
             .groupBy("query")
             .agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))
             .withColumnRenamed("query", "id")
         )
 
-    def _tiles(self, visits: DataFrame) -> list[GroupedData]:
+    def _tiles(self, visits: DataFrame) -> list:
         """Cut each shard's visits into parts, and copy the shard's vectors to every part."""
-        cores = self._spark.sparkContext.defaultParallelism
-        fewest = F.lit(math.ceil(cores / self._n_shards)).cast("long")
-        if self._size <= self._tile_rows:
-            asked, stored = (side.withColumn("parts", fewest) for side in (visits, self._pool))
-        else:
-            needed = F.greatest(F.ceil(F.count("*") / self._tile_rows), fewest)
-            parts = materialize(visits.groupBy("shard").agg(needed.alias("parts")))
-            asked, stored = (lookup_join(side, parts, ["shard"]) for side in (visits, self._pool))
-        asked = asked.withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
-        stored = stored.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        tile_rows, cores = self._index.tile_rows, self._spark.sparkContext.defaultParallelism
+        per_part = min(tile_rows, sum(self._visits) // cores + 1)
+        parts = np.ceil(np.array(self._visits) / per_part).astype(int)
+        tiles = constant(np.c_[parts.cumsum() - parts, parts].tolist(), "array<array<long>>")
+        stretches = constant(np.c_[self._starts, self._sizes].tolist(), "array<array<long>>")
+
+        def somewhere_in(stretch: Column) -> Column:
+            return stretch[0] + F.pmod(F.xxhash64("id"), stretch[1])
+
+        own = tiles[F.floor(somewhere_in(stretches[F.col("cell")]) / tile_rows)]
+        every_tile = F.explode(F.when(own[1] > 0, F.sequence(own[0], own[0] + own[1] - 1)))
+        asked = visits.withColumn("tile", somewhere_in(tiles[F.col("shard")]))
+        stored = self._index.pool.withColumn("tile", every_tile)
 
         # Tiles are few and heavy in work, so they are dealt out in turn and never coalesced.
-        most_tiles = self._n_shards * math.ceil(self._size / self._tile_rows)
         usual_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(min(most_tiles, usual_tasks), cores)
-        task = F.expr(f"int(pmod(shard * parts + part, {tasks}))")
+        tasks = max(min(int(parts.sum()), usual_tasks), cores)
+        task = (F.col("tile") % tasks).cast("int")
         dealt = (side.withColumn("task", task) for side in (asked, stored))
-        keys = ["task", "shard", "part"]
-        return [side.repartitionById(tasks, "task").groupBy(*keys) for side in dealt]
+        return [side.repartitionById(tasks, "task").groupBy("task", "tile") for side in dealt]
+
+
+class _Routes:
+    """The cells and shards that some queries visit. The cells always hold `k` candidates.
+
+    `shards` has the first and last shard of each cell. A piece is what one shard has of one cell.
+    """
+
+    def __init__(
+        self,
+        queries: pa.RecordBatch,
+        centroids: np.ndarray,
+        candidates: np.ndarray,
+        shards: np.ndarray,
+        cells: int,
+        k: int,
+    ) -> None:
+        self._queries, filled = queries, candidates[NEW] > 0
+        candidates = candidates[queries["fold"].to_numpy()]
+        wanted = _wanted_cells(queries, centroids, candidates, cells, k)
+        self._pairs = (wanted * candidates).sum()
+
+        first, last = shards
+        pieces = (last - first + 1) * filled
+        self._cell = np.arange(len(pieces), dtype=np.int32).repeat(pieces)
+        shard = np.arange(len(self._cell)) + (first - pieces.cumsum() + pieces)[self._cell]
+        query, self._piece = wanted[:, self._cell].nonzero()
+        starts = np.flatnonzero(np.diff(query * (shard[-1] + 1) + shard[self._piece], prepend=-1))
+        self._query, self._shard = query[starts], shard[self._piece[starts]]
+        self._lengths = np.diff(starts, append=len(query))
+        self._is_whole = self._lengths == np.bincount(shard)[self._shard]
+
+    def counts(self, n_shards: int) -> np.ndarray:
+        """The visits to each shard, and last the pairs of vectors that they compare."""
+        return np.append(np.bincount(self._shard, minlength=n_shards), self._pairs)
+
+    def visits(self) -> pa.RecordBatch:
+        """Each query once per shard that it visits, with its cells there unless it wants all."""
+        listed = self._cell[self._piece[~self._is_whole.repeat(self._lengths)]]
+        offsets = np.append(0, (self._lengths * ~self._is_whole).cumsum())
+        copies = self._queries.drop_columns("reach").take(self._query)
+        with_shards = copies.append_column("shard", pa.array(self._shard, pa.int32()))
+        return with_shards.append_column("cells", pa.ListArray.from_arrays(offsets, listed))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -169,7 +241,15 @@ def _chunks(rows, columns: int) -> list:
 
 def _squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances by matrix product: fast, and right up to rounding."""
-    return (left**2).sum(axis=1)[:, None] - 2 * (left @ right.T) + (right**2).sum(axis=1)
+    return _as_queries(left) @ _as_members(right).T
+
+
+def _as_queries(vectors: np.ndarray) -> np.ndarray:
+    return np.c_[vectors, (vectors**2).sum(axis=1), np.ones(len(vectors))]
+
+
+def _as_members(vectors: np.ndarray) -> np.ndarray:
+    return np.c_[-2 * vectors, np.ones(len(vectors)), (vectors**2).sum(axis=1)]
 
 
 def _rounding(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -177,78 +257,99 @@ def _rounding(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return _SLACK * ((left**2).sum(axis=1) + (right**2).sum(axis=1).max())
 
 
+def _cells_of(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    members, chunks = _as_members(centroids).T, _chunks(_as_queries(vectors), len(centroids))
+    return np.concatenate([(chunk @ members).argmin(axis=1) for chunk in chunks])
+
+
+def _nearest_centroid(pool: DataFrame, centroids: np.ndarray) -> Column:
+    shared = pool.sparkSession.sparkContext.broadcast(centroids)
+
+    @F.arrow_udf("long")
+    def nearest(column: pa.Array) -> pa.Array:
+        return pa.array(_cells_of(_matrix(column), shared.value))
+
+    return nearest("vector")
+
+
+def _cell_means(pool: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    """One step of k-means. Empty cells are given up."""
+    shared = pool.sparkSession.sparkContext.broadcast(centroids)
+    shape = (len(centroids), centroids.shape[1] + 1)
+
+    def sums(batches: Batches) -> Iterator[np.ndarray]:
+        total = np.zeros(shape)
+        for vectors in (_matrix(batch["vector"]) for batch in batches):
+            counted = np.c_[vectors, np.ones(len(vectors))]
+            np.add.at(total, _cells_of(vectors, shared.value), counted)
+        yield total
+
+    totals = array_sum(pool.select("vector"), sums, shape, pool.rdd.getNumPartitions())
+    filled = totals[totals[:, -1] > 0]
+    # Single precision hides the order of summation, so that a rerun finds the same cells.
+    return (filled[:, :-1] / filled[:, -1:]).astype(np.float32).astype(float)
+
+
 def _wanted_cells(
-    queries: pa.RecordBatch, pivots: np.ndarray, sizes: np.ndarray, cells: int, k: int
+    queries: pa.RecordBatch, centroids: np.ndarray, candidates: np.ndarray, cells: int, k: int
 ) -> np.ndarray:
-    """By query and cell: whether to visit it. The visited cells always hold k candidates."""
+    """By query and cell: whether to visit it."""
     vectors, reach = _matrix(queries["vector"]), queries["reach"].to_numpy()
-    squares = _squares(vectors, pivots)
+    squares = _squares(vectors, centroids)
     order = squares.argsort(axis=1)
-    candidates = (sizes.sum(axis=0) - sizes)[queries["fold"].to_numpy()]
     in_order = np.take_along_axis(candidates, order, axis=1)
     wanted = np.empty(squares.shape, dtype=bool)
-    needed = (np.arange(len(pivots)) < cells) | (in_order.cumsum(axis=1) - in_order < k)
+    needed = (np.arange(len(centroids)) < cells) | (in_order.cumsum(axis=1) - in_order < k)
     np.put_along_axis(wanted, order, needed, axis=1)
     if np.isfinite(reach).all():
-        # A cell lies beyond the plane halfway between its pivot and the query's nearest one.
-        rounding = _rounding(vectors, pivots)[:, None]
-        apart = np.sqrt(abs(_squares(pivots[order[:, 0]], pivots)) + rounding)
+        # A cell lies beyond the plane halfway between its centroid and the query's nearest one.
+        rounding = _rounding(vectors, centroids)[:, None]
+        apart = np.sqrt(abs(_squares(centroids[order[:, 0]], centroids)) + rounding)
         wanted |= squares - squares.min(axis=1)[:, None] <= 2 * reach[:, None] * apart + rounding
-    return wanted & (candidates > 0)
+    return wanted
 
 
-def _visits(queries: pa.RecordBatch, wanted: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """Each query once per shard that it has to visit, with its wanted cells there.
-
-    `shards` has the first and last shard of each cell. A piece is what one shard has of one cell.
-    """
-    first, last = shards
-    pieces = last - first + 1
-    cell = np.arange(len(pieces)).repeat(pieces)
-    shard = np.arange(len(cell)) + (first - pieces.cumsum() + pieces)[cell]
-    query, piece = wanted[:, cell].nonzero()
-    starts = np.flatnonzero(np.diff(query * (last.max() + 1) + shard[piece], prepend=-1))
-    cells = pa.ListArray.from_arrays(np.append(starts, len(piece)).astype(np.int32), cell[piece])
-    copies = queries.take(query[starts]).append_column("shard", pa.array(shard[piece[starts]]))
-    return copies.append_column("cells", cells)
-
-
-def _nearest_in_tile(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
+def _nearest_in_tile(
+    asked: pa.Table, stored: pa.Table, k: int, decimals: int | None, tie_width: float
+) -> pa.Table:
     """Each query's nearest k of the stored vectors in its cells, with exact distances."""
-    query, member, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    query, member, square = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     if asked.num_rows and stored.num_rows:
+        stored = stored.sort_by("cell")
         left, right = _matrix(asked["vector"]), _matrix(stored["vector"])
-        query, member = _shortlist(asked, stored, left, right, k)
-        distance = np.sqrt(((left[query] - right[member]) ** 2).sum(axis=1))
-        order = np.lexsort((stored["id"].to_numpy()[member], distance, query))
-        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        kept = order[place < k]
-        query, member, distance = query[kept], member[kept], distance[kept]
-    found = {name: stored[name].take(member) for name in ("id", "label", "cell")}
-    return pa.table({"query": asked["id"].take(query), "distance": distance, **found})
+        query, member = _shortlist(asked, stored, left, right, k, tie_width)
+        square = ((left[query] - right[member]) ** 2).sum(axis=1)
+    closeness = np.sqrt(square) if decimals is None else square.round(decimals)
+    order = np.lexsort((stored["id"].to_numpy()[member], closeness, query))
+    kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    found = {name: stored[name].take(member[kept]) for name in ("id", "label", "cell")}
+    measures = {"closeness": closeness[kept], "distance": np.sqrt(square[kept])}
+    return pa.table({"query": asked["id"].take(query[kept]), **measures, **found})
 
 
 def _shortlist(
-    asked: pa.Table, stored: pa.Table, left: np.ndarray, right: np.ndarray, k: int
+    asked: pa.Table, stored: pa.Table, left: np.ndarray, right: np.ndarray, k: int, tie_width: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, member) pairs that are among the nearest k, or within rounding of it."""
+    """The (query, member) pairs that are among the nearest k, or could be after rounding."""
     lists = asked["cells"].combine_chunks()
     visited, visitor = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-    by_cell = visited.argsort()
+    by_cell, home = visited.argsort(), stored["cell"].to_numpy()
     visited, visitor = visited[by_cell], visitor[by_cell]
-    home, rounding = stored["cell"].to_numpy(), _rounding(left, right)
-    left_fold, right_fold = asked["fold"].to_numpy(), stored["fold"].to_numpy()
+    meetings = [(np.flatnonzero(lists.value_lengths().to_numpy() == 0), slice(0, len(home)))]
+    for members in run_slices(home):
+        start, stop = visited.searchsorted(home[members.start] + np.arange(2, dtype=visited.dtype))
+        meetings.append((visitor[start:stop], members))
 
+    slack, left, right = _rounding(left, right) + tie_width, _as_queries(left), _as_members(right)
+    left_fold, right_fold = asked["fold"].to_numpy(), stored["fold"].to_numpy()
     best, pairs = np.full((len(left), k), np.finfo(float).max / 2), [np.zeros((3, 0))]
-    for cell in np.unique(home):
-        members = np.flatnonzero(home == cell)
-        start, stop = visited.searchsorted([cell, cell + 1])
-        for queries in _chunks(visitor[start:stop], len(members)):
-            squares = _squares(left[queries], right[members])
+    for visitors, members in meetings:
+        for queries in _chunks(visitors, members.stop - members.start):
+            squares = left[queries] @ right[members].T
             squares[left_fold[queries, None] == right_fold[members]] = np.inf
             best[queries] = np.partition(np.c_[best[queries], squares], k - 1)[:, :k]
-            row, column = (squares <= (best[queries, -1] + rounding[queries])[:, None]).nonzero()
-            pairs.append([queries[row], members[column], squares[row, column]])
+            row, column = (squares <= (best[queries, -1] + slack[queries])[:, None]).nonzero()
+            pairs.append([queries[row], members.start + column, squares[row, column]])
     query, member, square = np.concatenate(pairs, axis=1)
-    close = square <= (best[:, -1] + rounding)[query.astype(int)]
+    close = square <= (best[:, -1] + slack)[query.astype(int)]
     return query[close].astype(int), member[close].astype(int)

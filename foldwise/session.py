@@ -7,6 +7,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Key = TypeVar("Key")
 T = TypeVar("T")
 
 SETTINGS = {
@@ -34,9 +35,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, calls: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def concurrently(
+    spark: SparkSession, calls: Mapping[Key, Callable[[], T]], at_once: int = 16
+) -> dict[Key, T]:
     """Make independent calls from threads, so that their Spark jobs share the cluster."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(calls), 1)) as threads:
+    with ThreadPoolExecutor(at_once) as threads:
         futures = {name: threads.submit(inherit(call)) for name, call in calls.items()}
         return {name: future.result() for name, future in futures.items()}
