@@ -6,12 +6,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.models.store import load_model
-from foldwise.plans import classification, exploration, preparation, raw_files, saved_predictions
+from foldwise.plans import (
+    classification,
+    exploration,
+    preparation,
+    raw_columns,
+    raw_files,
+    saved_predictions,
+)
+from foldwise.plans.ensemble import Ensemble
 from foldwise.plans.passengers import SUBMISSION, full_training_set, read_passengers
 from foldwise.plans.reports import comparison
 from foldwise.plans.studies import Study
 from foldwise.plans.tuning import TUNERS, tune_and_store
 from foldwise.session import build_session
+from foldwise.sources.csv_lines import read_inferred
 from foldwise.sources.folders import child, require_absent
 from foldwise.sources.tables import read_table
 from foldwise.streaming import jobs
@@ -26,7 +35,8 @@ _LOCATIONS = {
     "train": "the training passengers: a Parquet table or CSV files",
     "test": "the passengers to predict: a Parquet table or CSV files",
     "log": "a Parquet table of saved predictions",
-    "model-dir": "a folder that `tune` stored a model in",
+    "files": "CSV files, or a Parquet table of their numbered lines",
+    "model-dir": "a folder that `tune`, `store-ensemble` or `store-neighbours` stored a model in",
     "first": "a submission: CSV or a Parquet table",
     "second": "the submission to compare it with",
     "inbox": "the folder in which Parquet files arrive",
@@ -73,6 +83,48 @@ def from_csv(spark: SparkSession, arguments: Arguments) -> None:
     raw_files.files_to_submission(spark, arguments.train, arguments.test, arguments.out)
 
 
+def load_csv(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Store both lists from CSV files by header, and quarantine bad and superseded lines."""
+    lines = raw_files.load_files(spark, arguments.train, arguments.test, arguments.out)
+    return lines.groupBy("dataset", "status").count().orderBy("dataset", "status")
+
+
+def read_csv(spark: SparkSession, arguments: Arguments) -> None:
+    """Write every field of CSV files of unknown layout, named and typed, as a Parquet table."""
+    read_inferred(raw_files.lines_at(spark, arguments.files)).write.parquet(arguments.out)
+
+
+def raw_column_study(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Tune boosted trees on the raw numbers and write their submission."""
+    raw_columns.tune_on_numbers(_study(spark, arguments))
+    return _winners(spark, arguments)
+
+
+def wide_category_study(spark: SparkSession, arguments: Arguments) -> None:
+    """Write a logistic submission with an indicator for every ticket, cabin and port."""
+    raw_columns.fit_on_categories(_study(spark, arguments))
+
+
+def store_ensemble(spark: SparkSession, arguments: Arguments) -> None:
+    """Tune and stack all six classifiers and store them in `model` under the output folder."""
+    folder = child(arguments.out, "model")
+    require_absent(spark, folder)
+    Ensemble.fit(_passengers(spark, arguments, "train")).save(spark, folder)
+
+
+def store_neighbours(spark: SparkSession, arguments: Arguments) -> None:
+    """Store an index of the training passengers' raw numbers in `model` under the output folder."""
+    train = _passengers(spark, arguments, "train")
+    raw_columns.store_neighbours(train, child(arguments.out, "model"))
+
+
+def score_by_neighbours(spark: SparkSession, arguments: Arguments) -> None:
+    """Write a submission by the nearest passengers in a stored index."""
+    passengers = _passengers(spark, arguments, "test")
+    scored = raw_columns.classify_by_neighbours(passengers, arguments.model_dir)
+    SUBMISSION.write(scored, child(arguments.out, "submission"))
+
+
 def tune(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Tune one classifier and store the refitted winner in `model` under the output folder."""
     folder = child(arguments.out, "model")
@@ -113,11 +165,17 @@ def stream_bayes(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def stream_score(spark: SparkSession, arguments: Arguments) -> None:
-    """Classify newly arrived passengers by a stored linear model."""
+    """Classify newly arrived passengers by a stored model."""
     job = jobs.PassengerScoring(arguments.out, load_model(spark, arguments.model_dir))
     catch_up(spark, job, arguments.inbox)
 
 
+def stream_ensemble(spark: SparkSession, arguments: Arguments) -> None:
+    """Classify newly arrived passengers by all models of a stored ensemble."""
+    job = jobs.EnsembleScoring(arguments.out, Ensemble.load(spark, arguments.model_dir))
+    catch_up(spark, job, arguments.inbox)
+
+
 def stream_votes(spark: SparkSession, arguments: Arguments) -> None:
     """Update the majority votes with newly arrived predictions."""
     catch_up(spark, jobs.VoteTracking(arguments.out), arguments.inbox)
@@ -151,14 +209,21 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add(submit, "train", "test").add_argument("--model", required=True, choices=[*TUNERS, "stack"])
     add(from_csv, "train", "test")
-    storable = [name for name in TUNERS if name != "knn"]
-    add(tune, "train").add_argument("--model", required=True, choices=storable)
+    add(load_csv, "train", "test")
+    add(read_csv, "files")
+    add(raw_column_study, "train", "test")
+    add(wide_category_study, "train", "test")
+    add(store_ensemble, "train")
+    add(store_neighbours, "train")
+    add(score_by_neighbours, "model-dir", "test")
+    add(tune, "train").add_argument("--model", required=True, choices=list(TUNERS))
     add(score, "model-dir", "test")
     add(compare, "first", "second")
     add(export, "log").add_argument("--resume", action="store_true", help="finish a stopped export")
     add(stream_ingest, "inbox")
     add(stream_bayes, "inbox")
     add(stream_score, "inbox", "model-dir")
+    add(stream_ensemble, "inbox", "model-dir")
     add(stream_votes, "inbox")
     add(stream_accuracy, "inbox").add_argument(
         "--outcomes", required=True, help="a Parquet table of passengers with known outcomes"

@@ -13,10 +13,10 @@ from foldwise.models.forest import RandomForest
 from foldwise.models.knn import NearestNeighbours
 from foldwise.models.logistic import LogisticRegression
 from foldwise.models.store import load_model, save_model
-from foldwise.models.training_set import COUNTS, TrainingSet
+from foldwise.models.training_set import COUNTS
 from foldwise.models.tuning import cross_validate
-from foldwise.operators.encoding import CODES, ThresholdEncoder
-from foldwise.operators.folds import N_FOLDS, stratified_fold
+from foldwise.operators.encoding import CODES
+from foldwise.operators.folds import N_FOLDS
 from foldwise.operators.joins import lookup_join
 from foldwise.plans.passengers import (
     FEATURES,
@@ -183,39 +183,6 @@ def variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return chances.withColumn("differs", differs)
 
 
-def raw_column_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the last fold by boosting on raw numbers, to see what the hand-made bins give away.
-
-    Thresholds are quantiles of the fitted rows, and each split learns where missing values go.
-    """
-    training, held_out = _raw_columns(spark, data_dir, bins=32)
-    scored = RegularizedBoosting(max_depth=5).fit(training).transform(held_out)
-    return scored.select(ID, LABEL, "probability", "predicted")
-
-
-def raw_column_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the last fold by a forest on the same numbers, with much finer thresholds.
-
-    Few rows are alike at that resolution, so the trees grow on the partitioned table.
-    """
-    training, held_out = _raw_columns(spark, data_dir, bins=256)
-    forest = RandomForest(n_estimators=50, max_depth=8, min_samples_leaf=5)
-    scored = forest.fit(training.partitioned()).transform(held_out)
-    return scored.select(ID, LABEL, "probability", "predicted")
-
-
-def _raw_columns(spark: SparkSession, data_dir: str, bins: int) -> tuple[TrainingSet, DataFrame]:
-    """A training set of the raw numbers in all folds but the last, and the rows of that fold."""
-    train = passenger_table(spark, data_dir, "train")
-    columns = ["pclass", "age", "sibsp", "parch", "fare", "female"]
-    female = F.col("sex").eqNullSafe("female").cast("int")
-    rows = train.withColumn("female", female).select(ID, LABEL, *columns)
-    held_out = stratified_fold(train, ID, LABEL) == N_FOLDS - 1
-    fitted = rows.where(~held_out)
-    encoder = ThresholdEncoder.fit(fitted, columns, bins)
-    return TrainingSet.encoded_by(fitted, encoder, ID, LABEL), rows.where(held_out)
-
-
 def _classify(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
     model = classifier.fit(load_training_set(spark, data_dir, folds=False))
     return _chance_and_class(model.score_rows(load_test_rows(spark, data_dir, model.encoder)))

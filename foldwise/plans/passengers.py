@@ -1,6 +1,8 @@
 """The passenger lists: their schemas, how they are read, and the two feature recipes."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,7 @@ from pyspark.sql.types import StructType
 from foldwise.functions.columns import Bins, nan_to_null, yes_no
 from foldwise.models.training_set import TrainingSet
 from foldwise.operators.encoding import CODES, Encoder, OneHotEncoder
-from foldwise.operators.folds import stratified_fold
-from foldwise.operators.ordered import last_rows
+from foldwise.operators.folds import shuffled_fold, stratified_fold
 from foldwise.operators.projection import (
     column_mean,
     conform,
@@ -18,7 +19,15 @@ from foldwise.operators.projection import (
     require_columns,
     union_tagged,
 )
-from foldwise.sources.csv_lines import PLACE, accepted_rows, parse_lines, read_lines, rejected_lines
+from foldwise.sources.csv_lines import (
+    PLACE,
+    accepted_rows,
+    mark_superseded,
+    parse_by_header,
+    parse_lines,
+    read_lines,
+    rejected_lines,
+)
 from foldwise.sources.folders import materialize
 from foldwise.sources.submissions import SubmissionFormat
 from foldwise.sources.tables import holds_csv, read_table, write_tables
@@ -35,7 +44,23 @@ _DETAILS = (
 )
 SCHEMAS = {"train": f"{ID} long, {LABEL} long, {_DETAILS}", "test": f"{ID} long, {_DETAILS}"}
 
-SUBMISSION = SubmissionFormat(ID, LABEL, header=("PassengerId", "Survived"))
+# What the columns are called in the header of a CSV file.
+TITLES = {
+    ID: "PassengerId",
+    LABEL: "Survived",
+    "pclass": "Pclass",
+    "full_name": "Name",
+    "sex": "Sex",
+    "age": "Age",
+    "sibsp": "SibSp",
+    "parch": "Parch",
+    "ticket": "Ticket",
+    "fare": "Fare",
+    "cabin": "Cabin",
+    "embarked": "Embarked",
+}
+
+SUBMISSION = SubmissionFormat(ID, LABEL, header=(TITLES[ID], TITLES[LABEL]))
 
 # The six engineered features in the order in which they are encoded, with their display names.
 FEATURES = {
@@ -59,19 +84,63 @@ BOYS_TITLE = "Master"
 HIGH_THIRD_CLASS_FARE = 24
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """The settings from which the six features follow. A stored ensemble carries its own."""
+
+    sentinels: Mapping[str, object] = field(default_factory=SENTINELS.copy)
+    sentinel_fare: float = SENTINEL_FARE
+    fare_bins: Bins = SENTINEL_FARE_BINS
+    family_bins: Bins = FAMILY_BINS
+    boys_title: str = BOYS_TITLE
+    high_fare: float = HIGH_THIRD_CLASS_FARE
+
+    @classmethod
+    def from_json(cls, text: str) -> "Recipe":
+        """Read what `to_json` gave."""
+        settings = json.loads(text)
+        for name in ("fare_bins", "family_bins"):
+            settings[name] = Bins(*map(tuple, settings[name].values()))
+        return cls(**settings)
+
+    def to_json(self) -> str:
+        """All settings as text."""
+        return json.dumps(asdict(self))
+
+    def features(
+        self, passengers: DataFrame, keep: Sequence[str] = (), fare_bin: Column | None = None
+    ) -> DataFrame:
+        """The id, any label, the features and the columns to `keep`, perhaps with another fare."""
+        require_columns(passengers, [ID, "pclass", "full_name", "sex", "sibsp", "parch", "fare"])
+        fare = F.coalesce(nan_to_null(F.col("fare")), F.lit(self.sentinel_fare))
+        # One step, so that the flags see the fare before it is filled and binned.
+        derived = passengers.withColumns(
+            {
+                "fare": self.fare_bins.label(fare) if fare_bin is None else fare_bin,
+                "sibsp_parch": family_size(),
+                "name_master": yes_no(has_boys_title(self.boys_title)),
+                "fem_hfare_pcl3": yes_no(is_high_fare_third_class_woman(self.high_fare)),
+            }
+        )
+        filled = fill_missing(derived, self.sentinels)
+        binned = filled.withColumn("sibsp_parch", self.family_bins.label(F.col("sibsp_parch")))
+        keys = [name for name in (ID, LABEL) if name in passengers.columns]
+        return binned.select(*keys, *FEATURES, *keep)
+
+
 def family_size() -> Column:
     """The relatives aboard; null if either count is missing."""
     return F.col("sibsp") + F.col("parch")
 
 
-def has_boys_title() -> Column:
+def has_boys_title(title: str = BOYS_TITLE) -> Column:
     """Whether the title occurs anywhere in the name, in exactly that case."""
-    return F.col("full_name").contains(BOYS_TITLE)
+    return F.col("full_name").contains(title)
 
 
-def is_high_fare_third_class_woman() -> Column:
+def is_high_fare_third_class_woman(above: float = HIGH_THIRD_CLASS_FARE) -> Column:
     """The one group of women whose chances were poor."""
-    high_fare = nan_to_null(F.col("fare")) > HIGH_THIRD_CLASS_FARE
+    high_fare = (F.col("fare") > above) & ~F.isnan("fare")
     return (F.col("pclass") == 3) & (F.col("sex") == "female") & high_fare
 
 
@@ -86,13 +155,13 @@ def sentinel_features(passengers: DataFrame, keep: Sequence[str] = ()) -> DataFr
 
     Every feature is row-local, so this is one projection. `keep` names further columns to carry.
     """
-    fare = F.coalesce(nan_to_null(F.col("fare")), F.lit(SENTINEL_FARE))
-    return _features(passengers, SENTINEL_FARE_BINS.label(fare), keep)
+    return Recipe().features(passengers, keep)
 
 
 def mean_features(passengers: DataFrame, mean_from: DataFrame | None = None) -> DataFrame:
     """As `sentinel_features`, but a missing fare is the mean fare of this list, or of another."""
-    return _features(passengers, mean_filled_fare(passengers if mean_from is None else mean_from))
+    fare_bin = mean_filled_fare(passengers if mean_from is None else mean_from)
+    return Recipe().features(passengers, fare_bin=fare_bin)
 
 
 def refused_rows(features: DataFrame, encoder: OneHotEncoder) -> DataFrame:
@@ -114,31 +183,45 @@ def both_lists(
     return union_tagged(results, "dataset")
 
 
-def parse_passenger_lines(lines: DataFrame, dataset: str) -> DataFrame:
+def parse_passenger_lines(lines: DataFrame, dataset: str, by_header: bool = False) -> DataFrame:
     """Parse raw lines of a 'train' or 'test' list. A row needs an id, and in training a label."""
     checks = {"missing_id": F.col(ID).isNotNull()}
     if dataset == "train":
         checks["bad_label"] = F.col(LABEL).isin(0, 1)
-    return parse_lines(lines, StructType.fromDDL(SCHEMAS[dataset]), checks)
+    schema = StructType.fromDDL(SCHEMAS[dataset])
+    if by_header:
+        return parse_by_header(lines, schema, [TITLES[name] for name in schema.names], checks)
+    return parse_lines(lines, schema, checks)
+
+
+def settle_lines(lines: DataFrame, dataset: str) -> DataFrame:
+    """Parse lines once, by header, and give a `reason` to all but each id's last good one."""
+    return materialize(mark_superseded(parse_passenger_lines(lines, dataset, by_header=True), ID))
 
 
 def read_passengers(spark: SparkSession, location: str, dataset: str, quarantine: str) -> DataFrame:
     """A 'train' or 'test' list with one row per id, from a Parquet table or from CSV files.
 
-    Bad CSV lines go to a table in `quarantine`. Of several lines for one id, the last one counts.
+    CSV columns are found by their titles. Of several lines for one id, the last one counts. The
+    others and all bad lines go to a table in `quarantine`.
     """
     if not holds_csv(spark, location):
         return conform(spark.read.parquet(location), SCHEMAS[dataset])
-    parsed = parse_passenger_lines(read_lines(spark, location), dataset)
+    parsed = settle_lines(read_lines(spark, location), dataset)
     write_tables(spark, quarantine, {dataset: rejected_lines(parsed)})
-    return materialize(last_rows(accepted_rows(parsed), [ID], PLACE).drop(*PLACE))
+    return accepted_rows(parsed).drop(*PLACE)
 
 
 def full_training_set(train: DataFrame, folds: bool = True) -> TrainingSet:
-    """The sentinel features with one indicator per category, and with stratified folds if asked."""
+    """The sentinel features with one indicator per category, and with stratified folds if asked.
+
+    The shuffled folds of early stopping are counted in the same pass.
+    """
     features = sentinel_features(require_columns(train, [LABEL]))
     fold = stratified_fold(features, ID, LABEL) if folds else None
-    return TrainingSet.one_hot(features, FEATURES, ID, LABEL, fold)
+    return TrainingSet.one_hot(
+        features, FEATURES, ID, LABEL, fold, other_fold=shuffled_fold(ID, SEED)
+    )
 
 
 def drop_first_training_set(features: DataFrame, folds: bool = True) -> TrainingSet:
@@ -153,6 +236,11 @@ def load_training_set(spark: SparkSession, data_dir: str, folds: bool = True) ->
     return full_training_set(passenger_table(spark, data_dir, "train"), folds)
 
 
+def load_drop_first_set(spark: SparkSession, data_dir: str, folds: bool = True) -> TrainingSet:
+    """The `drop_first_training_set` of a data folder."""
+    return drop_first_training_set(mean_features(passenger_table(spark, data_dir, "train")), folds)
+
+
 def encode_passengers(passengers: DataFrame, encoder: Encoder) -> DataFrame:
     """Each passenger's id and the codes of their sentinel features."""
     return encoder.encode(sentinel_features(passengers)).select(ID, CODES)
@@ -161,20 +249,3 @@ def encode_passengers(passengers: DataFrame, encoder: Encoder) -> DataFrame:
 def load_test_rows(spark: SparkSession, data_dir: str, encoder: Encoder) -> DataFrame:
     """The encoded test list of a data folder."""
     return encode_passengers(passenger_table(spark, data_dir, "test"), encoder)
-
-
-def _features(passengers: DataFrame, fare_bin: Column, keep: Sequence[str] = ()) -> DataFrame:
-    require_columns(passengers, [ID, "pclass", "full_name", "sex", "sibsp", "parch", "fare"])
-    # One step, so that the flags see the fare before it is filled and binned.
-    derived = passengers.withColumns(
-        {
-            "fare": fare_bin,
-            "sibsp_parch": family_size(),
-            "name_master": yes_no(has_boys_title()),
-            "fem_hfare_pcl3": yes_no(is_high_fare_third_class_woman()),
-        }
-    )
-    filled = fill_missing(derived, SENTINELS)
-    binned = filled.withColumn("sibsp_parch", FAMILY_BINS.label(F.col("sibsp_parch")))
-    keys = [name for name in (ID, LABEL) if name in passengers.columns]
-    return binned.select(*keys, *FEATURES, *keep)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import constant, named, nan_to_null
+from foldwise.models.training_set import TrainingSet
 from foldwise.operators.correlation import indicator_correlations
 from foldwise.operators.encoding import OneHotEncoder
 from foldwise.operators.folds import balanced_weight, shuffled_fold, stratified_fold
@@ -14,6 +15,7 @@ from foldwise.plans.passengers import (
     LABEL,
     SEED,
     both_lists,
+    load_drop_first_set,
     load_test_rows,
     load_training_set,
     mean_features,
@@ -89,9 +91,12 @@ def onehot_apply_strict(spark: SparkSession, data_dir: str, fail: bool = False)
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each pair of training indicators goes together."""
-    training = load_training_set(spark, data_dir, folds=False)
-    patterns = training.patterns.withColumn("rows", F.col("negatives")[0] + F.col("positives")[0])
-    return indicator_correlations(patterns, training.encoder, "rows")
+    return _correlations(load_training_set(spark, data_dir, folds=False))
+
+
+def drop_first_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which indicators still go together once each feature's first category is dropped."""
+    return _correlations(load_drop_first_set(spark, data_dir, folds=False))
 
 
 def store_matrices(train: DataFrame, test: DataFrame, out: str) -> DataFrame:
@@ -149,6 +154,11 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.select(ID, LABEL, balanced_weight(train, LABEL).alias("weight"))
 
 
+def _correlations(training: TrainingSet) -> DataFrame:
+    patterns = training.patterns.withColumn("rows", F.col("negatives")[0] + F.col("positives")[0])
+    return indicator_correlations(patterns, training.encoder, "rows")
+
+
 def _fit(features: DataFrame, drop_first: bool = False) -> OneHotEncoder:
     """Combinations are few, so finding them first is cheaper than listing every row's values."""
     return OneHotEncoder.fit(features.select(*FEATURES).distinct(), FEATURES, drop_first)

@@ -16,30 +16,71 @@ from foldwise.plans.passengers import (
     full_training_set,
     parse_passenger_lines,
     sentinel_features,
+    settle_lines,
+)
+from foldwise.sources.csv_lines import (
+    PLACE,
+    SUPERSEDED,
+    accepted_rows,
+    infer_types,
+    read_inferred,
+    read_lines,
+    rejected_lines,
 )
-from foldwise.sources.csv_lines import PLACE, accepted_rows, infer_types, read_lines, rejected_lines
 from foldwise.sources.folders import child, fresh_folder, materialize, require_absent
 from foldwise.sources.tables import holds_csv, read_table, table_path, write_tables
 
 
+def lines_at(spark: SparkSession, location: str) -> DataFrame:
+    """The numbered lines of CSV files, or a Parquet table of such lines."""
+    if holds_csv(spark, location):
+        return read_lines(spark, location)
+    return spark.read.parquet(location)
+
+
+def load_files(spark: SparkSession, train: str, test: str, out: str) -> DataFrame:
+    """Store one row per passenger from CSV files or line tables, binding columns by their headers.
+
+    Both lists and a `quarantine` of rejected and superseded lines go to `out`. Returns every line's
+    place and `status`, with the values of those that could be read.
+    """
+    names = {dataset: f"{dataset}_passengers" for dataset in SCHEMAS}
+    require_absent(spark, *(table_path(out, name) for name in [*names.values(), "quarantine"]))
+    parsed = {
+        dataset: settle_lines(lines_at(spark, location), dataset)
+        for dataset, location in zip(SCHEMAS, (train, test))
+    }
+    lists = {names[dataset]: accepted_rows(lines).drop(*PLACE) for dataset, lines in parsed.items()}
+    write_tables(spark, out, {**lists, "quarantine": _by_dataset(parsed, rejected_lines)})
+
+    status = F.coalesce("reason", F.lit("loaded"))
+    values = [
+        F.when(status.isin("loaded", SUPERSEDED), F.col(name)).alias(name)
+        for name in lists[names["train"]].columns
+    ]
+    lines = union_tagged(parsed, "dataset")
+    return lines.select("dataset", *PLACE, status.alias("status"), *values)
+
+
 def files_to_submission(spark: SparkSession, train: str, test: str, out: str) -> DataFrame:
     """Train naive Bayes on the good training lines and submit a class for each good test line.
 
-    `train` and `test` are CSV files, or Parquet tables of their numbered lines. The `submission`
-    and the table of `rejected_lines` go to `out`. Returns each prediction with its line's place.
+    `train` and `test` are CSV files, read by their headers, or Parquet tables of numbered lines in
+    the usual column order. The `submission` and the table of `rejected_lines` go to `out`. Returns
+    each prediction with its line's place.
     """
     submission = child(out, "submission")
     require_absent(spark, submission, table_path(out, "rejected_lines"))
     parsed = {}
     for dataset, location in (("train", train), ("test", test)):
-        is_raw = holds_csv(spark, location)
-        lines = read_lines(spark, location) if is_raw else spark.read.parquet(location)
-        parsed[dataset] = parse_passenger_lines(lines, dataset)
+        by_header = holds_csv(spark, location)
+        lines = parse_passenger_lines(lines_at(spark, location), dataset, by_header)
+        if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+        parsed[dataset] = materialize(lines.withColumn("line_text", if_rejected))
     write_tables(spark, out, {"rejected_lines": _by_dataset(parsed, rejected_lines)})
 
     model = NaiveBayes().fit(full_training_set(accepted_rows(parsed["train"]), folds=False))
-    features = materialize(sentinel_features(accepted_rows(parsed["test"]), keep=PLACE))
-    scored = model.transform(features)
+    scored = model.transform(sentinel_features(accepted_rows(parsed["test"]), keep=PLACE))
     rows = scored.select(*PLACE, ID, F.col("predicted").alias(LABEL))
     SUBMISSION.write(rows, submission)
     return rows
@@ -47,8 +88,19 @@ def files_to_submission(spark: SparkSession, train: str, test: str, out: str) ->
 
 def csv_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way from dirty CSV lines to a written submission."""
-    train, test = (table_path(data_dir, f"{dataset}_csv_lines") for dataset in SCHEMAS)
-    return files_to_submission(spark, train, test, fresh_folder(spark, "csv-submission"))
+    out = fresh_folder(spark, "csv-submission")
+    return files_to_submission(spark, *_line_tables(data_dir), out)
+
+
+def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both lists from their files by header, and say what became of every line."""
+    return load_files(spark, *_line_tables(data_dir), fresh_folder(spark, "loaded-lists"))
+
+
+def csv_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of both lists' files, named by its header and typed by its whole column."""
+    lines = {name: lines_at(spark, path) for name, path in zip(SCHEMAS, _line_tables(data_dir))}
+    return _by_dataset(lines, read_inferred)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +122,10 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(read_table(spark, data_dir, "train_csv_lines"), fields)
 
 
+def _line_tables(data_dir: str) -> list[str]:
+    return [table_path(data_dir, f"{dataset}_csv_lines") for dataset in SCHEMAS]
+
+
 def _parsed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         dataset: parse_passenger_lines(read_table(spark, data_dir, f"{dataset}_csv_lines"), dataset)

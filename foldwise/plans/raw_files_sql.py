@@ -63,6 +63,48 @@ SELECT file_name, column_no,
        count(*) AS row_count, count(v[column_no]) AS filled
 FROM split, range(1, 13) AS numbers(column_no) WHERE dataset = 'train' AND is_whole GROUP BY ALL"""
 
+# For files whose columns are in the usual order.
+LINE_STATUSES = f"""
+WITH {ACCEPTED_LINES}
+SELECT dataset, file_name, line_no,
+       if(row_number() OVER (PARTITION BY dataset, passenger_id
+                             ORDER BY file_name DESC, line_no DESC) = 1,
+          'loaded', 'superseded') AS status,
+       * EXCLUDE (dataset, file_name, line_no)
+FROM accepted
+UNION ALL BY NAME
+SELECT dataset, file_name, line_no, reason AS status FROM judged WHERE reason IS NOT NULL"""
+
+INFERRED_VALUES = f"""
+WITH records AS (
+    SELECT *, regexp_replace(line_text, chr(13) || '$', '') AS record
+    FROM (SELECT 'train' AS dataset, * FROM train_csv_lines
+          UNION ALL SELECT 'test', * FROM test_csv_lines)
+),
+split AS (
+    SELECT *, [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
+               FOR f IN regexp_extract_all(record || ',', '({_FIELD}),', 1)] AS texts
+    FROM records WHERE record <> '' AND regexp_full_match(record, '{_FIELD}(?:,{_FIELD})*')
+),
+cells AS (
+    SELECT dataset, file_name, line.line_no, unnest(range(1, len(line.texts) + 1)) AS column_no,
+           unnest(header.texts) AS column_name,
+           unnest([CASE WHEN t NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null') THEN t END
+                   FOR t IN line.texts]) AS v
+    FROM split AS line JOIN split AS header USING (dataset, file_name)
+    WHERE header.line_no = 1 AND line.line_no > 1 AND len(line.texts) = len(header.texts)
+),
+typed AS (
+    SELECT *, CASE WHEN bool_and(regexp_full_match(v, '{_WHOLE}')) OVER own THEN 'bigint'
+                   WHEN NOT bool_and(regexp_full_match(v, '{_DECIMAL}')) OVER own THEN 'string'
+                   ELSE 'double' END AS inferred_type
+    FROM cells WINDOW own AS (PARTITION BY dataset, file_name, column_no)
+)
+SELECT * EXCLUDE (v), if(inferred_type = 'bigint', try_cast(v AS BIGINT), NULL) AS bigint_value,
+       if(inferred_type = 'double', try_cast(v AS DOUBLE), NULL) AS double_value,
+       if(inferred_type = 'string', v, NULL) AS string_value
+FROM typed"""
+
 # Ids can repeat, so the lines are numbered and go through the recipe under those numbers.
 LINE_PREDICTIONS = f"""
 WITH {ACCEPTED_LINES}, people AS (

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.models.base import Model
 from foldwise.models.linear import LinearModel
+from foldwise.models.training_set import TrainingSet
 from foldwise.models.tree_ensemble import TreeModel
 from foldwise.models.tuning import Search
-from foldwise.plans.tuning import RANKED_SCORES, Tuning
+from foldwise.plans.tuning import RANKED_SCORES, TUNERS, Tuning
 from foldwise.sources.tables import record_table, small_table
 
 _SCORED_PARAMS = f"params map<string, string>, {RANKED_SCORES}"
@@ -24,6 +25,12 @@ class Tuned(NamedTuple):
     model: Model
     fit_no: int = 0
 
+    @classmethod
+    def fit(cls, training: TrainingSet, name: str) -> "Tuned":
+        """Tune the named classifier and refit the winner."""
+        tuning = TUNERS[name](training)
+        return cls(tuning, tuning.best.classifier.fit(training))
+
 
 def comparison(spark: SparkSession, tunings: Mapping[str, Tuning]) -> DataFrame:
     """Each model's winning `params` and fold scores, ranked against the other models."""

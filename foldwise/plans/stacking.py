@@ -45,7 +45,7 @@ class TunedStack:
         tuned = {name: model for name, (model, _) in results.items()}
         classes = {name: table for name, (_, table) in results.items()}
         first_level = FoldClasses.side_by_side(training, classes)
-        second_level = first_level.second_level()
+        second_level = first_level.second_level(training)
         tuning = tune_forest(second_level)
         stack = Tuned(tuning, tuning.best.classifier.fit(second_level))
         return cls({**tuned, "stack": stack}, first_level)
@@ -58,7 +58,8 @@ class TunedStack:
 def oof_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training passenger's class by naive Bayes and neighbours that never saw their fold."""
     training = load_training_set(spark, data_dir)
-    rows = FoldClasses.of_classifiers(training, _COUNTING_MODELS, training.patterns).training_rows()
+    classes = FoldClasses.of_classifiers(training, _COUNTING_MODELS, training.patterns)
+    rows = classes.training_rows(training)
     long = rows.unpivot([ID, FOLD, LABEL], list(_COUNTING_MODELS), "model", "predicted")
     return long.select(ID, "model", FOLD, LABEL, "predicted")
 
@@ -80,7 +81,7 @@ def stack_features(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = FoldClasses.of_classifiers(training, UNTUNED, patterns)
     columns = [F.col(name).cast("double") for name in UNTUNED]
     tables = {
-        "train": classes.training_rows().select(ID, LABEL, *columns),
+        "train": classes.training_rows(training).select(ID, LABEL, *columns),
         "test": lookup_join(test, classes.fold_means(), [CODES]).select(ID, *columns),
     }
     return union_tagged(tables, "dataset")
@@ -109,4 +110,4 @@ def tuned_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _untuned_second_level(spark: SparkSession, data_dir: str) -> TrainingSet:
     training = load_training_set(spark, data_dir)
-    return FoldClasses.of_classifiers(training, UNTUNED, training.patterns).second_level()
+    return FoldClasses.of_classifiers(training, UNTUNED, training.patterns).second_level(training)

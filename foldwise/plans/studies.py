@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.models.stacking import distinct_patterns
-from foldwise.models.training_set import TrainingSet
 from foldwise.operators.encoding import CODES
 from foldwise.operators.joins import lookup_join
-from foldwise.operators.predictions import vote_columns
 from foldwise.operators.projection import union_tagged
+from foldwise.plans.ensemble import eight_classes
 from foldwise.plans.passengers import (
     ID,
     LABEL,
@@ -32,9 +31,8 @@ from foldwise.plans.passengers import (
 from foldwise.plans.reports import Tuned, tuning_reports
 from foldwise.plans.saved_predictions import VOTERS, compare_submissions
 from foldwise.plans.stacking import TunedStack
-from foldwise.plans.tuning import TUNERS
 from foldwise.session import concurrently
-from foldwise.sources.folders import child, fresh_folder, require_absent
+from foldwise.sources.folders import child, fresh_folder, materialize, require_absent
 from foldwise.sources.tables import table_path, write_tables
 
 
@@ -73,9 +71,9 @@ class Study:
         Returns the submitted rows with the winner's parameters and `cv_accuracy`.
         """
         features = sentinel_features(self.test)
-        tuned = _tune_and_refit(full_training_set(self.train), name)
+        tuned = Tuned.fit(full_training_set(self.train), name)
         classes = tuned.model.transform(features).withColumnRenamed("predicted", name)
-        self._publish(classes, [name], tuning_reports(self.spark, {name: tuned}))
+        self.publish(classes, [name], tuning_reports(self.spark, {name: tuned}))
         best = tuned.tuning.best
         details = {**asdict(best.classifier), "cv_accuracy": best.mean}
         submitted = SUBMISSION.read_export(self.spark, child(self.out, "submissions"))
@@ -88,16 +86,14 @@ class Study:
         """
         stack, test = self._tuned_stack()
         rows = lookup_join(test, stack.predictions(), [CODES]).drop(CODES)
-        self._publish(rows, ["stack"], tuning_reports(self.spark, stack.tuned))
+        self.publish(rows, ["stack"], tuning_reports(self.spark, stack.tuned))
         return rows.withColumnRenamed("stack", LABEL)
 
     def eight_models(self) -> DataFrame:
         """Submit the classes of six tuned classifiers, their stack and the vote of these seven."""
         stack, test = self._tuned_stack()
-        seven = stack.first_level.refitted().join(stack.predictions().select(CODES, "stack"), CODES)
-        eight = seven.select(CODES, *VOTERS, vote_columns(VOTERS, "vote")[-1])
-        rows = lookup_join(test, eight, [CODES]).drop(CODES)
-        self._publish(rows, [*VOTERS, "vote"], tuning_reports(self.spark, stack.tuned))
+        rows = eight_classes(test, stack.first_level, stack.tuned["stack"].model)
+        self.publish(rows, [*VOTERS, "vote"], tuning_reports(self.spark, stack.tuned))
         return rows
 
     def drop_first(self, earlier_forest: str | None = None) -> DataFrame:
@@ -109,9 +105,10 @@ class Study:
         features = {"train": mean_features(self.train), "test": mean_features(self.test)}
         training = drop_first_training_set(features["train"])
         encoder, names = training.encoder, ["logistic", "forest"]
-        tuned = concurrently(self.spark, {n: partial(_tune_and_refit, training, n) for n in names})
+        tuned = concurrently(self.spark, {n: partial(Tuned.fit, training, n) for n in names})
 
-        test = encoder.encode_strict(features["test"]).select(ID, CODES)
+        refusal = ["refused_feature", "refused_value"]
+        test = materialize(encoder.encode_strict(features["test"]).select(ID, CODES, *refusal))
         classes = distinct_patterns(test).dropna()
         for name in names:
             predicted = tuned[name].model.predict(classes)
@@ -121,30 +118,33 @@ class Study:
         accepted = rows.where(~F.col("refused"))
 
         reports = tuning_reports(self.spark, tuned)
-        refusals = {name: refused_rows(table, encoder) for name, table in features.items()}
+        refusals = {
+            "train": refused_rows(features["train"], encoder),
+            "test": test.where(F.isnull(CODES)).select(ID, *refusal),
+        }
         reports["refused_rows"] = union_tagged(refusals, "dataset")
         if earlier_forest:
             current = accepted.select(ID, F.col("forest").alias(LABEL))
             pair = {"earlier": earlier_forest, "forest": current}
             reports["forest_differences"] = compare_submissions(self.spark, pair)
-        self._publish(accepted, names, reports)
+        self.publish(accepted, names, reports)
         winner = asdict(tuned["logistic"].tuning.best.classifier)
         return rows.withColumns({name: F.lit(value) for name, value in winner.items()})
 
+    def publish(
+        self, classes: DataFrame, models: Sequence[str], reports: dict[str, DataFrame]
+    ) -> None:
+        """Write the reports, and a submission for each of the class columns, even without rows."""
+        by_model = classes.unpivot(ID, models, "model", LABEL)
+        SUBMISSION.export(by_model, child(self.out, "submissions"), models)
+        write_tables(self.spark, child(self.out, "reports"), reports)
+
     def _tuned_stack(self) -> tuple[TunedStack, DataFrame]:
         features = sentinel_features(self.test)
         training = full_training_set(self.train)
         test = training.encoder.encode(features).select(ID, CODES)
         return TunedStack.fit(training, test), test
 
-    def _publish(
-        self, classes: DataFrame, models: Sequence[str], reports: dict[str, DataFrame]
-    ) -> None:
-        """Write a submission for each of the class columns `models`, and the reports."""
-        by_model = classes.unpivot(ID, models, "model", LABEL)
-        SUBMISSION.export(by_model, child(self.out, "submissions"))
-        write_tables(self.spark, child(self.out, "reports"), reports)
-
 
 def eight_model_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: every test passenger's class by eight models, each written as a submission."""
@@ -191,11 +191,6 @@ def submit_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study.of_tables(spark, data_dir).stack()
 
 
-def _tune_and_refit(training: TrainingSet, name: str) -> Tuned:
-    tuning = TUNERS[name](training)
-    return Tuned(tuning, tuning.best.classifier.fit(training))
-
-
 def _submit(spark: SparkSession, data_dir: str, model: str, *parameters: Column | str) -> DataFrame:
     submitted = Study.of_tables(spark, data_dir).single_model(model)
     return submitted.select(ID, LABEL, *parameters, "cv_accuracy")

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +25,9 @@ from foldwise.models.tuning import (
     staged_search,
     whole_normal,
 )
-from foldwise.operators.folds import N_FOLDS, shuffled_fold
-from foldwise.plans.passengers import SEED, load_training_set
+from foldwise.operators.folds import N_FOLDS
+from foldwise.plans.passengers import SEED, load_drop_first_set, load_training_set
+from foldwise.session import concurrently
 from foldwise.sources.folders import fresh_folder
 from foldwise.sources.tables import record_table
 
@@ -61,9 +63,12 @@ REGULARIZED_STAGES = [
 
 FOLD_SCORES = ", ".join(f"score_{fold} double" for fold in range(N_FOLDS))
 RANKED_SCORES = f"{FOLD_SCORES}, mean_score double, sd_score double, score_rank long"
+FOREST_SETTINGS = (
+    "n_estimators long, max_features long, min_samples_split long, min_samples_leaf long, "
+    "bootstrap boolean"
+)
 FOREST_RESULTS = (
-    "candidate_no long, n_estimators long, max_features long, min_samples_split long, "
-    "min_samples_leaf long, bootstrap boolean, mean_score double, sd_score double, is_best boolean"
+    f"candidate_no long, {FOREST_SETTINGS}, mean_score double, sd_score double, is_best boolean"
 )
 
 
@@ -95,7 +100,7 @@ def tune_logistic(training: TrainingSet) -> Tuning:
 
 def tune_forest(training: TrainingSet) -> Tuning:
     """Random draws, since a full grid over five parameters would be far too large."""
-    features = len(training.encoder.names)
+    features = training.encoder.width
     space = {
         "n_estimators": one_of(range(50, 800, 5)),
         "max_features": whole_normal(math.sqrt(features), 2, low=1, high=features),
@@ -108,7 +113,7 @@ def tune_forest(training: TrainingSet) -> Tuning:
 
 def tune_gradient(training: TrainingSet) -> Tuning:
     """Three small grids: the pace of learning, the size of the trees and their sampling."""
-    drawn = math.isqrt(len(training.encoder.names))
+    drawn = math.isqrt(training.encoder.width)
     start = GradientBoosting(max_features=drawn, subsample=0.8, seed=SEED)
     return Tuning(dict(enumerate(staged_search(training, start, GRADIENT_STAGES), start=1)))
 
@@ -195,6 +200,19 @@ def regularized_boosting_staged_search(spark: SparkSession, data_dir: str) -> Da
     return _search(spark, data_dir, "regularized", columns)
 
 
+def drop_first_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked fold scores of every logistic and forest candidate of the drop-first study."""
+    training = load_drop_first_set(spark, data_dir)
+    calls = {name: partial(TUNERS[name], training) for name in ("logistic", "forest")}
+    tunings = concurrently(spark, calls)
+    records = [{"model": name, **record} for name in tunings for record in tunings[name].records()]
+    columns = (
+        f"model string, candidate_no long, c double, class_weight string, {FOREST_SETTINGS}, "
+        f"{RANKED_SCORES}, is_best boolean"
+    )
+    return record_table(spark, records, columns)
+
+
 def resumable_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the neighbour search in attempts of ten candidates, each resuming from a score store."""
     training, store = load_training_set(spark, data_dir), fresh_folder(spark, "search-scores")
@@ -205,8 +223,7 @@ def resumable_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _early_stopping_history(training: TrainingSet) -> DataFrame:
-    shuffled = training.refolded(shuffled_fold(training.id_col, SEED, training.n_folds))
-    return early_stopping(shuffled, REGULARIZED_START, PATIENCE)
+    return early_stopping(training.refolded(), REGULARIZED_START, PATIENCE)
 
 
 def _search(spark: SparkSession, data_dir: str, model: str, columns: str) -> DataFrame:

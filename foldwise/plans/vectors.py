@@ -9,7 +9,7 @@ from foldwise.functions.arrays import is_finite_vector
 from foldwise.functions.scores import majority
 from foldwise.models.logistic import LogisticRegression
 from foldwise.operators.folds import stratified_fold
-from foldwise.operators.vector_neighbours import VectorIndex
+from foldwise.operators.vector_neighbours import Search, VectorIndex
 from foldwise.sources.folders import materialize
 from foldwise.sources.tables import read_table, small_table
 
@@ -42,22 +42,25 @@ def vector_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's class by a vote of its nine nearest vectors in other folds."""
-    return _neighbour_votes(spark, data_dir, VectorIndex.exact)
+    return _neighbour_votes(spark, data_dir, VectorIndex.exact, fineness=2)
 
 
 def vector_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same vote among neighbours found by visiting only the most promising cells."""
-    return _neighbour_votes(spark, data_dir, VectorIndex.approximate)
+    return _neighbour_votes(spark, data_dir, VectorIndex.approximate, fineness=12)
 
 
 def _neighbour_votes(
-    spark: SparkSession, data_dir: str, search: Callable[[VectorIndex], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    search: Callable[[VectorIndex, DataFrame], Search],
+    fineness: float,
 ) -> DataFrame:
     vectors = materialize(labelled_vectors(spark, data_dir))
     vectors = vectors.withColumn("fold", stratified_fold(vectors, "id", "label"))
     if vectors.isEmpty():
         return small_table(spark, [], _VOTES)
-    found = search(VectorIndex(vectors, NEIGHBOURS))
+    found = search(VectorIndex.build(vectors, NEIGHBOURS, fineness), vectors).neighbours()
     labels = F.col("neighbours.label")
     vote = majority(F.size(F.array_remove(labels, 0)), F.size(labels))
     return vectors.join(found, "id", "left").select(

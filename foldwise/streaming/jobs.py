@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from foldwise.models.base import Model
 from foldwise.models.bayes import NaiveBayes, category_counts
-from foldwise.models.linear import LinearModel
 from foldwise.operators.predictions import with_valid_class
+from foldwise.plans.ensemble import Ensemble
 from foldwise.plans.passengers import (
     FEATURES,
     ID,
@@ -25,7 +26,7 @@ from foldwise.plans.passengers import (
     passenger_table,
     sentinel_features,
 )
-from foldwise.plans.saved_predictions import CASE, LOG_SCHEMA, prediction_log, votes
+from foldwise.plans.saved_predictions import CASE, LOG_SCHEMA, VOTERS, prediction_log, votes
 from foldwise.sources.csv_lines import (
     LINE_SCHEMA,
     PLACE,
@@ -33,8 +34,8 @@ from foldwise.sources.csv_lines import (
     accepted_rows,
     rejected_lines,
 )
-from foldwise.sources.folders import child, exists, fresh_folder
-from foldwise.sources.tables import read_parts, read_table
+from foldwise.sources.folders import child, fresh_folder, materialize
+from foldwise.sources.tables import read_table
 from foldwise.streaming.repeats import first_arrivals
 from foldwise.streaming.runs import backfill
 from foldwise.streaming.sinks import BatchTable, UpsertTable
@@ -45,22 +46,50 @@ class PassengerScoring:
     """Appends a class for each arriving passenger, by a model that was fitted beforehand."""
 
     folder: str
-    model: LinearModel
+    model: Model
 
     schema = SCHEMAS["test"]
 
+    @property
+    def predictions(self) -> BatchTable:
+        columns = f"{ID} long, {LABEL} long, unseen_features long"
+        return BatchTable(child(self.folder, "predictions"), columns)
+
     def writer(self, passengers: DataFrame) -> DataStreamWriter:
-        encoder = self.model.encoder
-        scored = self.model.score_rows(encode_passengers(passengers, encoder)).select(
-            ID, F.col("predicted").alias(LABEL), encoder.unset_features().alias("unseen_features")
-        )
-        path = child(self.folder, "predictions")
-        return scored.writeStream.format("parquet").option("path", path)
+        def store(batch: DataFrame, batch_id: int) -> None:
+            encoder = self.model.encoder
+            scored = self.model.score_rows(encode_passengers(batch, encoder))
+            classes = scored.select(ID, "predicted", encoder.unset_features())
+            self.predictions.append(classes.toDF(ID, LABEL, "unseen_features"), batch_id)
+
+        return passengers.writeStream.foreachBatch(store)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        path = child(self.folder, "predictions")
-        written = [path] if exists(spark, path) else []
-        return read_parts(spark, written, f"{ID} long, {LABEL} long, unseen_features long")
+        return self.predictions.read(spark)
+
+
+@dataclass(frozen=True)
+class EnsembleScoring:
+    """Appends each passenger's classes by all seven models of an ensemble, and their vote."""
+
+    folder: str
+    ensemble: Ensemble
+
+    schema = SCHEMAS["test"]
+
+    @property
+    def predictions(self) -> BatchTable:
+        columns = ", ".join(f"{name} long" for name in (ID, *VOTERS, "vote"))
+        return BatchTable(child(self.folder, "predictions"), columns)
+
+    def writer(self, passengers: DataFrame) -> DataStreamWriter:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self.predictions.append(self.ensemble.classify(batch), batch_id)
+
+        return passengers.writeStream.foreachBatch(store)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self.predictions.read(spark)
 
 
 @dataclass(frozen=True)
@@ -84,7 +113,8 @@ class CsvIngestion:
         return BatchTable(child(self.folder, "quarantine"), REJECT_SCHEMA)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        def store(parsed: DataFrame, batch_id: int) -> None:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            parsed = materialize(batch)
             self.quarantine.append(rejected_lines(parsed), batch_id)
             self.passengers.upsert(accepted_rows(parsed), batch_id)
 
@@ -193,6 +223,14 @@ def stream_score_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(job, passenger_table(spark, data_dir, "test"))
 
 
+def stream_stored_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the main study's ensemble, and classify the streamed test passengers from the store."""
+    store = fresh_folder(spark, "ensemble")
+    Ensemble.fit(passenger_table(spark, data_dir, "train")).save(spark, store)
+    job = EnsembleScoring(fresh_folder(spark, "ensemble-scoring"), Ensemble.load(spark, store))
+    return backfill(job, passenger_table(spark, data_dir, "test"))
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passenger table after all raw training lines have streamed in."""
     job = CsvIngestion(fresh_folder(spark, "ingestion"))
