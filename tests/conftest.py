@@ -45,3 +45,13 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def sample(spark, data_dir) -> Sample:
     return Sample(spark, data_dir)
+
+
+@pytest.fixture(scope="session")
+def larger(spark, larger_dir) -> Sample:
+    return Sample(spark, larger_dir)
+
+
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def tables(spark, request) -> Sample:
+    return Sample(spark, request.getfixturevalue(request.param))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,21 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return _sorted(map(tuple, df.collect()))
 
 
+def submitted(folder: Path) -> list[list[int]]:
+    """A submission's rows, read without Spark."""
+    rows = pd.concat(pd.read_csv(part) for part in folder.glob("*.csv"))
+    assert list(rows.columns) == ["PassengerId", "Survived"]
+    return sorted(rows.values.tolist())
+
+
+def executed_plans(spark: SparkSession) -> dict[int, str]:
+    """The physical plan of every recent action of the session, checkpoints included, by number."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList().toIndexedSeq()
+    found = map(runs.apply, range(runs.size()))
+    return {run.executionId(): run.physicalPlanDescription() for run in found}
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

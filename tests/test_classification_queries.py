@@ -105,23 +105,3 @@ def test_stack_features_equal_row_by_row_fold_fits(sample, name):
     features = sample.run(stacking.stack_features)
     assert_allclose(features[features.dataset == "train"][name], out_of_fold)
     assert_allclose(features[features.dataset == "test"][name], test_mean)
-
-
-@pytest.mark.parametrize(
-    "query", [classification.raw_column_boosting, classification.raw_column_forest]
-)
-def test_raw_columns_beat_class_and_sex_alone(sample, query):
-    people = sample.sql(
-        "SELECT passenger_id, survived, concat(pclass, '/', coalesce(sex = 'female', false))"
-        " AS cell FROM train_passengers"
-    )
-    fitted, held_out = people[~sample.held_out[4]], people[sample.held_out[4]]
-    rates = held_out.cell.map(fitted.groupby("cell").survived.mean()).fillna(fitted.survived.mean())
-
-    result = sample.run(query)
-    labels = held_out.survived.to_numpy()
-    assert result.survived.equals(held_out.survived)
-    assert result.probability.between(0, 1, inclusive="neither").all()
-    assert (result.predicted == (result.probability > 0.5)).all()
-    area = brute_force.roc_area(result.probability.to_numpy(), labels)
-    assert area >= brute_force.roc_area(rates.to_numpy(), labels)

@@ -1,28 +1,34 @@
 """Approximate queries keep their error bounds, and the vector searches find the neighbours."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
+from foldwise.functions.arrays import from_matrix
 from foldwise.operators import metrics
 from foldwise.operators.vector_neighbours import VectorIndex
 from foldwise.plans import exploration, saved_predictions, saved_predictions_sql, vectors
+from foldwise.sources.folders import materialize
 from foldwise.sources.tables import small_table
 from tests import brute_force
-from tests.sample import Sample
 from tests.support import spark_settings
 
 
-@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
-def tables(spark, request):
-    return Sample(spark, request.getfixturevalue(request.param))
-
-
 def distances_to_other_folds(points: np.ndarray, folds: np.ndarray) -> np.ndarray:
     distances = np.array([np.sqrt(((points - point) ** 2).sum(axis=1)) for point in points])
     return np.where(folds[:, None] == folds, np.inf, distances)
 
 
+def vector_table(spark, points: np.ndarray, folds: np.ndarray):
+    columns = {"id": np.arange(len(points)), "label": 0 * folds, "fold": folds}
+    return materialize(spark.createDataFrame(pa.table({**columns, "vector": from_matrix(points)})))
+
+
+def neighbour_ids(search) -> list[list[int]]:
+    return [ids for _, ids in sorted(search.neighbours().select("id", "neighbours.id").collect())]
+
+
 def test_bin_edges_lie_near_their_quantiles(tables):
     people = tables.sql("SELECT age, fare FROM train_passengers")
     result = tables.run(exploration.approx_bin_edges).sort_values("edge_no")
@@ -58,6 +64,22 @@ def test_roc_areas_of_crowded_scores_in_one_huge_group(spark, method):
         assert method(rows, ["key"], "score", "label").first().auc == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("method", [metrics.roc_auc, metrics.approx_roc_auc])
+def test_the_area_of_a_group_does_not_depend_on_the_other_groups(spark, method):
+    crowded = "0.5D + id DIV 500 * 1e-12"
+    rows = spark.range(30_000).selectExpr(
+        "nullif(least(id % 120, 60), 0) AS key",
+        f"if(id % 120 < 60, {crowded}, if(id % 3 = 0, 0.25, id / 3e4)) AS score",
+        "int(pmod(hash(id), 30000) < id) AS label",
+    )
+    areas = {row.key: row.auc for row in method(rows, ["key"], "score", "label").collect()}
+    alone = method(rows.where("key = 60"), ["key"], "score", "label").first().auc
+    assert len(areas) == 61 and areas[60] == pytest.approx(alone, abs=1e-12)
+    for key, own in rows.toArrow().to_pandas().fillna(0).groupby("key"):
+        expected = brute_force.roc_area(own.score.to_numpy(), own.label.to_numpy())
+        assert areas[key or None] == pytest.approx(expected, abs=0.001 if key == 60 else 1e-12)
+
+
 def test_vector_coefficients_minimise_the_objective(tables):
     used = tables.run(vectors.labelled_vectors)
     points = np.stack(used.vector).astype(float)
@@ -79,15 +101,29 @@ def test_approximate_neighbours_are_mostly_true_ones(tables):
     assert np.array_equal(result.predicted, used.label.to_numpy()[listed].sum(axis=1) >= 5)
 
 
-def test_exact_search_is_unchanged_by_small_tiles(spark):
+def test_approximate_search_compares_a_falling_share_of_all_pairs(spark):
+    shares = []
+    for size in (5_000, 40_000):
+        points, folds = np.random.default_rng(size).normal(size=(size, 64)), np.arange(size) % 5
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        table = vector_table(spark, points, folds)
+        search = VectorIndex.build(table, k=9, fineness=12).approximate(table.where("id < 600"))
+        similarity = np.where(folds[:600, None] == folds, -1, points[:600] @ points.T)
+        found = np.take_along_axis(similarity, np.array(neighbour_ids(search)), axis=1)
+        assert (found >= np.partition(similarity, -9)[:, -9:-8]).mean() >= 0.83
+        shares.append(search.compared_pairs / (600 * 0.8 * size))
+    assert shares[1] < min(shares[0], 0.2)
+
+
+def test_exact_search_prunes_clusters_and_is_unchanged_by_small_tiles(spark):
     random = np.random.default_rng(3)
     points = (random.normal(size=(500, 3)) * 2).round() + 30 * random.integers(3, size=(500, 1))
     folds = random.integers(3, size=500)
-    rows = [(n, 0, int(folds[n]), point.tolist()) for n, point in enumerate(points)]
-    table = small_table(spark, rows, "id long, label long, fold long, vector array<double>")
-    found = VectorIndex(table, k=4, tile_rows=16).exact().select("id", "neighbours.id").collect()
-    expected = distances_to_other_folds(points, folds).argsort(axis=1, kind="stable")[:, :4]
-    assert [ids for _, ids in sorted(found)] == expected.tolist()
+    table = vector_table(spark, points, folds)
+    search = VectorIndex.build(table, k=4, tile_rows=16).exact(table)
+    distances = distances_to_other_folds(points, folds)
+    assert neighbour_ids(search) == distances.argsort(axis=1, kind="stable")[:, :4].tolist()
+    assert search.compared_pairs < 0.2 * np.isfinite(distances).sum()
 
 
 @pytest.mark.parametrize("query", [vectors.vector_knn_classify, vectors.vector_knn_approx])

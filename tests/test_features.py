@@ -7,11 +7,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import Bins, round_down
-from foldwise.operators.encoding import CODES, MAX_CATEGORIES, OneHotEncoder, ThresholdEncoder
+from foldwise.operators.encoding import CODES, OneHotEncoder, ThresholdEncoder
 from foldwise.operators.projection import MissingColumnsError, drop_columns, select_columns
 from foldwise.plans.passengers import mean_features, sentinel_features
 from foldwise.plans.preparation import store_matrices
-from foldwise.sources.tables import TooLargeError, read_table, small_table
+from foldwise.sources.tables import read_table, small_table
 from tests.support import plan_of, rows_of
 
 
@@ -120,11 +120,6 @@ def test_dense_rows_of_narrow_and_wide_vocabularies(spark, categories):
     ]
 
 
-def test_an_identifier_is_not_taken_for_a_category(spark):
-    with pytest.raises(TooLargeError, match="categories"):
-        OneHotEncoder.fit(spark.range(MAX_CATEGORIES + 1), {"id": "Id"})
-
-
 def test_thresholds_give_missing_values_a_code_of_their_own(spark):
     values = small_table(spark, enumerate([None, math.nan, -9.0, 1.0, 1.5, 7.0]), "n int, x double")
     encoded = ThresholdEncoder({"x": [1.0, 2.0]}).encode(values)

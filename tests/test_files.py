@@ -13,15 +13,24 @@ from pyspark.sql.types import StructType
 
 from foldwise.cli import main
 from foldwise.models.bayes import NaiveBayes
+from foldwise.models.forest import RandomForest
 from foldwise.models.store import save_model
+from foldwise.operators.projection import MissingColumnsError
 from foldwise.plans import classification_sql, raw_files_sql, saved_predictions_sql, studies_sql
+from foldwise.plans.classification import score_from_store
 from foldwise.plans.passengers import SUBMISSION, load_training_set, read_passengers
 from foldwise.plans.saved_predictions import compare_submissions
-from foldwise.sources.csv_lines import LINE_SCHEMA, accepted_rows, parse_lines, read_lines
+from foldwise.sources.csv_lines import (
+    LINE_SCHEMA,
+    accepted_rows,
+    parse_lines,
+    read_inferred,
+    read_lines,
+)
 from foldwise.sources.submissions import exported_models
 from foldwise.sources.tables import read_table, small_table, table_path
 from foldwise.streaming import jobs, jobs_sql
-from tests.support import assert_same_table, duckdb_result, rows_of, spark_settings
+from tests.support import assert_same_table, duckdb_result, rows_of, spark_settings, submitted
 
 
 @pytest.fixture(scope="module")
@@ -47,13 +56,6 @@ def contents(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
-def submitted(folder: Path) -> list[list[int]]:
-    """A submission's rows, read without Spark."""
-    rows = pd.concat(pd.read_csv(part) for part in folder.glob("*.csv"))
-    assert list(rows.columns) == ["PassengerId", "Survived"]
-    return sorted(rows.values.tolist())
-
-
 def run(command: str, **options) -> None:
     main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
@@ -80,7 +82,93 @@ def test_csv_lists_keep_the_last_line_of_each_passenger(spark, data_dir, raw_fil
     passengers = read_passengers(spark, raw_files["train"], "train", str(tmp_path))
     expected = duckdb_result(data_dir, jobs_sql.INGESTED_PASSENGERS)
     assert_same_table(passengers.toArrow(), expected.drop_columns(["file_name", "line_no"]))
-    assert read_table(spark, tmp_path, "train").count() > 0
+    statuses = f"SELECT line_no, status AS reason FROM ({raw_files_sql.LINE_STATUSES})"
+    statuses += " WHERE dataset = 'train' AND status <> 'loaded'"
+    set_aside = duckdb_result(data_dir, statuses)
+    assert "superseded" in set_aside["reason"].to_pylist()
+    quarantined = read_table(spark, tmp_path, "train").select("line_no", "reason")
+    assert_same_table(quarantined.toArrow(), set_aside)
+
+
+def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
+    # Made-up passengers. The last line is cut short on purpose.
+    usual = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    (tmp_path / "a.csv").write_text(f"{usual}\n1,3,Roe,male,4,0,0,T,80.5,,S\n")
+    swapped = 'Note,"PassengerId",Pclass,Name,Sex,Fare,SibSp,Parch,Ticket,Age,Cabin,Embarked'
+    lines = [swapped, '"a, b",2,3,Roe,male,80.5,0,0,T,4,,S', "x,3,3", ""]
+    (tmp_path / "b.csv").write_text("\r\n".join(lines))
+    passengers = read_passengers(spark, str(tmp_path / "*.csv"), "test", str(tmp_path / "aside"))
+    values = (3, "Roe", "male", 4.0, 0, 0, "T", 80.5, None, "S")
+    assert rows_of(passengers) == [(1, *values), (2, *values)]
+    quarantined = read_table(spark, tmp_path / "aside", "test")
+    assert rows_of(quarantined.select("line_no", "reason")) == [(3, "malformed")]
+
+    for header, title in ((usual.replace("Fare", "fare"), "Fare"), (f"{usual},Sex", "Sex")):
+        (tmp_path / "c.csv").write_text(f"{header}\n")
+        with pytest.raises(MissingColumnsError, match=rf"c\.csv.*\['{title}'\]"):
+            read_passengers(spark, str(tmp_path / "*.csv"), "test", str(tmp_path / "unused"))
+
+
+def test_each_file_gets_its_own_names_and_types(spark):
+    files = {
+        "a": ['n,"x ""y"""', "007,007", "NA,z", "1"],
+        "b": ["n", "007", "1.5"],
+        "c": ['"n', "1"],
+    }
+    lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts, start=1)]
+    assert rows_of(read_inferred(small_table(spark, [*lines, ("d", 2, "1")], LINE_SCHEMA))) == [
+        ("a", 2, 1, "n", "bigint", 7, None, None),
+        ("a", 2, 2, 'x "y"', "string", None, None, "007"),
+        ("a", 3, 1, "n", "bigint", None, None, None),
+        ("a", 3, 2, 'x "y"', "string", None, None, "z"),
+        ("b", 2, 1, "n", "double", None, 7.0, None),
+        ("b", 3, 1, "n", "double", None, 1.5, None),
+    ]
+
+
+def test_loading_and_reading_raw_files_from_the_command_line(spark, sample, raw_files, tmp_path):
+    run("load-csv", **raw_files, out=tmp_path)
+    loaded = sample.sql(raw_files_sql.LINE_STATUSES).status == "loaded"
+    tables = ("train_passengers", "test_passengers", "quarantine")
+    train, test, quarantine = (read_table(spark, tmp_path, name).count() for name in tables)
+    assert (train + test, quarantine) == (loaded.sum(), (~loaded).sum())
+    run("read-csv", files=raw_files["test"], out=tmp_path / "fields")
+    expected = sample.sql(raw_files_sql.INFERRED_VALUES).query("dataset == 'test'")
+    assert len(pd.read_parquet(tmp_path / "fields")) == len(expected)
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "rows", "models"),
+    [
+        ("submit", {"model": "bayes"}, 0, ["bayes"]),
+        ("drop-first-study", {}, 9, ["forest", "logistic"]),
+    ],
+    ids=["no passengers", "all refused"],
+)
+def test_a_submission_without_rows_has_a_header(
+    spark, data_dir, tmp_path, command, options, rows, models
+):
+    unseen = read_table(spark, data_dir, "test_passengers").withColumn("sex", F.lit("unseen"))
+    unseen.limit(rows).write.parquet(str(tmp_path / "test"))
+    lists = {"train": table_path(data_dir, "train_passengers"), "test": tmp_path / "test"}
+    run(command, **options, **lists, out=tmp_path)
+    folders = exported_models(spark, str(tmp_path / "submissions"))
+    assert list(folders) == models
+    assert [submitted(Path(path)) for path in folders.values()] == [[]] * len(models)
+    with pytest.raises(FileExistsError):
+        run(command, **options, **lists, out=tmp_path)
+
+
+def test_a_stored_forest_scores_a_stream(spark, data_dir, tmp_path):
+    model = RandomForest(5).fit(load_training_set(spark, data_dir))
+    model_dir = str(tmp_path / "model")
+    save_model(spark, model, model_dir)
+    passengers = read_table(spark, data_dir, "test_passengers")
+    passengers.write.parquet(str(tmp_path / "inbox"))
+    run("stream-score", inbox=tmp_path / "inbox", model_dir=model_dir, out=tmp_path / "out")
+    streamed = jobs.PassengerScoring(str(tmp_path / "out"), model).result(spark)
+    expected = score_from_store(passengers, model_dir).drop("probability")
+    assert rows_of(streamed.drop("unseen_features")) == rows_of(expected)
 
 
 def test_an_export_is_never_overwritten(spark, classes, tmp_path):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import SparkRuntimeException
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +18,7 @@ from foldwise.models.bayes import NaiveBayes
 from foldwise.models.blocks import BroadcastTable, PartitionedTable
 from foldwise.models.boosting import GradientBoosting, RegularizedBoosting, early_stopping
 from foldwise.models.estimator import CategoricalEstimator
-from foldwise.models.forest import RandomForest
+from foldwise.models.forest import RandomForest, _resample
 from foldwise.models.knn import NearestNeighbours
 from foldwise.models.logistic import LogisticRegression
 from foldwise.models.stacking import FoldClasses
@@ -28,7 +28,7 @@ from foldwise.models.tuning import Result, Search, cross_validate, grid_candidat
 from foldwise.operators.encoding import ThresholdEncoder
 from foldwise.sources.tables import small_table
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import rows_of, spark_settings
 
 FEATURES = {"colour": "Colour", "size": "Size", "shape": "Shape"}
 N_FOLDS = 3
@@ -59,7 +59,7 @@ def training(things):
 
 @pytest.fixture(scope="module")
 def partitioned(training):
-    partitioned = replace(training, block_entries=400)
+    partitioned = replace(training, block_entries=400, bucket_patterns=16)
     assert isinstance(partitioned.table, PartitionedTable)
     return partitioned
 
@@ -154,6 +154,46 @@ def test_the_forest_works_in_an_ml_pipeline_and_keeps_up_with_mllib(training, th
     assert ours == pytest.approx(accuracy(mllib.transform(vectors)), abs=0.02)
 
 
+def test_a_fitted_pipeline_survives_storage(things, tmp_path):
+    columns = {"inputCols": list(FEATURES), "labelCol": "y", "predictionCol": "guess"}
+    fitted = Pipeline(stages=[CategoricalEstimator(RandomForest(5), "id", **columns)]).fit(things)
+    fitted.save(str(tmp_path / "pipeline"))
+    loaded = PipelineModel.load(str(tmp_path / "pipeline"))
+    assert sorted(loaded.transform(things).collect()) == sorted(fitted.transform(things).collect())
+    assert "guess" in loaded.transform(things).columns
+
+
+@pytest.mark.parametrize(
+    "classifier",
+    [
+        RandomForest(n_estimators=150, max_depth=3),
+        GradientBoosting(0.3, 3, max_depth=2, max_features=4, subsample=0.6),
+        RegularizedBoosting(0.3, 3, max_depth=2, colsample_bytree=0.7, subsample=0.6),
+    ],
+    ids=lambda classifier: type(classifier).__name__,
+)
+def test_a_seed_gives_one_model_in_every_layout(spark, training, things, classifier):
+    bucketed = replace(training, bucket_patterns=6)
+    expected = probabilities(classifier.fit(bucketed, held_out=1), things)
+    for partitions, batch_rows in [(1, 7), (3, 7), (3, 10_000)]:
+        with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            model = classifier.fit(bucketed.partitioned(partitions), held_out=1)
+        assert_allclose(probabilities(model, things), expected, atol=1e-12)
+
+
+def test_bootstrap_samples_are_as_large_as_the_table_and_vary_across_buckets():
+    buckets = [np.array(counts) for counts in ([5, 1], [30], [2, 2, 60])]
+    before = np.cumsum([0, *map(sum, buckets)])
+    draws = [
+        [_resample(own, before, at, 42, number) for at, own in enumerate(buckets)]
+        for number in range(200)
+    ]
+    samples, chances = np.block(draws), np.concatenate(buckets) / 100
+    assert set(samples.sum(axis=1)) == {100}
+    assert_allclose(samples.mean(axis=0), 100 * chances, rtol=0.06)
+    assert_allclose(samples.var(axis=0), 100 * chances * (1 - chances), rtol=0.1)
+
+
 def test_seeded_fits_ignore_how_rows_are_partitioned(training, things):
     forest, shuffled = RandomForest(n_estimators=10), training_set(things.repartition(7, "size"))
     expected = probabilities(forest.fit(training), things)
@@ -214,7 +254,7 @@ def test_the_labels_of_a_fold_never_reach_its_own_predictions(training, things):
     flipped = training_set(things.withColumn("y", F.expr(f"if(id % {N_FOLDS} = 0, 1 - y, y)")))
 
     def fold_zero(each: TrainingSet) -> list[tuple]:
-        rows = FoldClasses.of_classifiers(each, classifiers, each.patterns).training_rows()
+        rows = FoldClasses.of_classifiers(each, classifiers, each.patterns).training_rows(each)
         return rows_of(rows.where("fold = 0").drop("y"))
 
     assert fold_zero(training) == fold_zero(flipped)
@@ -227,7 +267,11 @@ def test_the_earliest_of_the_best_candidates_wins():
     assert search.best.deviation == pytest.approx(0.1)
 
 
-@pytest.mark.parametrize("classifier", [NaiveBayes(), RandomForest(5)], ids=["linear", "trees"])
+@pytest.mark.parametrize(
+    "classifier",
+    [NaiveBayes(), RandomForest(5), NearestNeighbours(weights="distance")],
+    ids=["linear", "trees", "neighbours"],
+)
 def test_models_survive_storage(spark, training, things, tmp_path, classifier):
     model, folder = classifier.fit(training), str(tmp_path / "model")
     save_model(spark, model, folder)

@@ -1,6 +1,6 @@
 """Every query whose result SQL can state gives the same rows and types as DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
@@ -29,7 +29,7 @@ from foldwise.plans import (
     vectors_sql,
 )
 from foldwise.streaming import jobs, jobs_sql
-from tests.support import assert_same_table, duckdb_result, plan_of
+from tests.support import assert_same_table, duckdb_result, executed_plans
 
 UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
@@ -40,6 +40,8 @@ CASES = [
     (raw_files.csv_scan, raw_files_sql.TYPED_ROWS),
     (raw_files.csv_rejects, raw_files_sql.REJECTED_LINES),
     (raw_files.csv_infer_types, raw_files_sql.INFERRED_TYPES),
+    (raw_files.csv_load_by_header, raw_files_sql.LINE_STATUSES),
+    (raw_files.csv_read_inferred, raw_files_sql.INFERRED_VALUES),
     (exploration.exploration_report, exploration_sql.EXPLORATION_REPORT),
     (exploration.profile_table, exploration_sql.PROFILE_TABLE),
     (exploration.head_rows, exploration_sql.HEAD_ROWS),
@@ -106,14 +108,18 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def results(spark, request):
-    """The rows and plans of the selected cases. Tiny queries mostly wait, so four run at once."""
+def earlier_actions(spark) -> set[int]:
+    return set(executed_plans(spark))
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, earlier_actions):
+    """The rows of the selected cases. Tiny queries mostly wait, so four run at once."""
 
     def run(query, folder: str):
-        result = query(spark, folder)
-        return result.toArrow(), plan_of(result)
+        return query(spark, folder).toArrow()
 
-    selected = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.function is test_query_matches_sql]
     cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
     threads = ThreadPoolExecutor(4)
     yield {
@@ -127,6 +133,11 @@ def results(spark, request):
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 def test_query_matches_sql(results, request, tables, query, sql):
     expected = duckdb_result(request.getfixturevalue(tables), sql)
-    rows, plan = results[query, tables].result()
-    assert_same_table(rows, expected)
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_same_table(results[query, tables].result(), expected)
+
+
+def test_no_step_of_any_query_is_unscalable(spark, results, earlier_actions):
+    wait(results.values())
+    plans = [plan for run, plan in executed_plans(spark).items() if run not in earlier_actions]
+    assert len(plans) >= len(results)
+    assert not {operator for operator in UNSCALABLE for plan in plans if operator in plan}

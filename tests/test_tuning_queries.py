@@ -10,6 +10,7 @@ from numpy.testing import assert_allclose
 
 from foldwise.plans import preparation_sql, stacking, studies, studies_sql, tuning, tuning_sql
 from foldwise.plans.classification import UNTUNED
+from foldwise.streaming import jobs
 from tests import brute_force
 from tests.sample import matrix
 
@@ -86,7 +87,12 @@ def test_gradient_boosting_search(sample):
         "subsample": 0.8,
         "max_features": math.isqrt(len(sample.indicators)),
     }
-    grids = dict(enumerate(tuning.GRADIENT_STAGES, start=1))
+    rates = [0.001, 0.0015, 0.002, 0.0025]
+    grids = {
+        1: {"learning_rate": rates, "n_estimators": [1000, 1500, 2000, 2500]},
+        2: {"max_depth": [1, 2, 3, 4], "min_samples_split": [2, 3, 4, 5]},
+        3: {"max_features": [2, 3, 4, 5], "subsample": [0.4, 0.5, 0.6, 0.7]},
+    }
     search = sample.run(tuning.gradient_boosting_staged_search)
     winner = assert_stages_carry_winners(search, start, grids)
     sample.assert_near_the_best_possible(winner.mean_score, slack=0.03)
@@ -110,8 +116,16 @@ def test_regularized_boosting_search(sample):
         "subsample": 0.8,
         "reg_alpha": 0,
     }
-    grids = dict(enumerate(tuning.REGULARIZED_STAGES, start=2))
     search = sample.run(tuning.regularized_boosting_staged_search)
+    gammas = search[search.stage == 3].sort_values("candidate_no").gamma
+    shares = [0.6, 0.7, 0.8, 0.9]
+    assert gammas.nunique() == 10 and gammas.between(0.001, 1).all() and gammas.min() < 0.01
+    grids = {
+        2: {"max_depth": [2, 3], "min_child_weight": [1, 2, 3]},
+        3: {"gamma": gammas},
+        4: {"colsample_bytree": shares, "subsample": shares},
+        5: {"reg_alpha": [0, 0.001, 0.002, 0.003, 0.004]},
+    }
     winner = assert_stages_carry_winners(search, start, grids)
     sample.assert_near_the_best_possible(winner.mean_score, slack=0.05)
     assert set(sample.run(studies.submit_regularized_boosting).cv_accuracy) == {winner.mean_score}
@@ -173,6 +187,17 @@ def test_the_study_votes_among_seven_models(sample):
     assert (study.vote == (study.drop(columns="vote").sum(axis=1) >= 4)).all()
 
 
+def test_the_study_keeps_its_bounds_on_more_passengers(larger):
+    study = larger.run(studies.eight_model_study)
+    shares = {"logistic": 0.9, "forest": 0.95, "gradient": 0.95, "regularized": 0.9, "stack": 0.95}
+    for name, share in shares.items():
+        assert larger.share_of_clear_outcomes(study[name]) >= share
+
+
+def test_the_stored_ensemble_classifies_a_stream_as_the_study_does(sample):
+    assert sample.run(jobs.stream_stored_ensemble).equals(sample.run(studies.eight_model_study))
+
+
 def test_the_drop_first_study_leaves_out_refused_passengers(sample):
     study = sample.run(studies.drop_first_study)
     train = sample.sql(preparation_sql.ONEHOT_DROP_FIRST)
