@@ -23,7 +23,10 @@ from foldwise.operators.joins import lookup_join
 from foldwise.sources.folders import materialize
 from foldwise.sources.tables import small_table
 
-LEAK_SCHEMA = "doc_id long, item_id long, cosine double, overlap double, answer_overlap double"
+LEAK_SCHEMA = (
+    "doc_id long, item_id long, cosine double, overlap double, answer_overlap double, "
+    "excerpt_overlap double"
+)
 
 _CELLS_AT_ONCE = 2**18
 
@@ -34,8 +37,9 @@ class Decontaminator:
 
     A passage is a candidate if its cosine with a benchmark passage reaches `min_cosine`, lowered in
     proportion if the latter is the shorter. A document leaks an item if it has `copy_overlap` of
-    the item's text, or `paraphrase_overlap` of it and `answer_overlap` of its answer. Items of fewer
-    than `min_words` words cannot be told from chance and are ignored.
+    the item's text, or `paraphrase_overlap` of it and `answer_overlap` of its answer, or
+    `excerpt_overlap` of one full passage of it. Items of fewer than `min_words` words cannot be
+    told from chance and are ignored.
 
     The benchmark is searched in blocks of about `block_chars` characters, which bounds what is
     collected and broadcast. Each block costs one scan of the corpus.
@@ -46,15 +50,16 @@ class Decontaminator:
     copy_overlap: float = 0.6
     paraphrase_overlap: float = 0.45
     answer_overlap: float = 0.5
+    excerpt_overlap: float = 0.9
     min_words: int = 5
     block_chars: int = 2**18
 
     def find_leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per document and item that it leaks, with the best measures of the match.
 
-        `benchmark` has `item_id`, `text` and optionally `answer`. Where there is no answer, the last
-        quarter of the text stands for it. Null and empty texts leak nothing, and repeated rows of
-        either table count once.
+        `benchmark` has `item_id`, `text` and optionally `answer`. Where there is no answer, the
+        last quarter of the text stands for it. Null and empty texts leak nothing, and repeated rows
+        of either table count once.
         """
         texts, leaks = ids_and_texts(docs), small_table(docs.sparkSession, [], LEAK_SCHEMA)
         for items in self._blocks(benchmark):
@@ -88,25 +93,24 @@ class Decontaminator:
     def _search(
         self, vocabulary: Vocabulary, queries: "_Queries", space: LatentSpace, batches: Batches
     ) -> Batches:
+        latent = queries.passages.times(space.term_vectors)
+        norms = queries.passages.norms(space.idf)
         # Scaled so that a verbatim copy scores as it would without the loss of rank.
-        latent, norms = queries.passages.times(space.term_vectors), queries.passages.norms(space.idf)
         directions = latent * (norms / np.maximum((latent**2).sum(axis=1), 1e-12))[:, None]
         for doc_ids, passages in vocabulary.passages(batches):
             for passage, query, cosine in self._candidates(passages, space, directions, norms):
-                doc, item = passages.text_no[passage], queries.passages.text_no[query]
-                aligned = passages.first_word[passage] - queries.passages.first_word[query]
-                overlap, answer = queries.overlaps(item, passages, doc, aligned, space.idf)
+                overlap, answer, excerpt = queries.overlaps(query, passages, passage, space.idf)
+                copied = (overlap >= self.copy_overlap) | (excerpt >= self.excerpt_overlap)
                 reworded = (overlap >= self.paraphrase_overlap) & (answer >= self.answer_overlap)
-                matches = pa.record_batch(
-                    {
-                        "doc_id": doc_ids[doc],
-                        "item_id": queries.item_ids.take(item),
-                        "cosine": np.minimum(cosine, 1).astype(float),
-                        "overlap": overlap,
-                        "answer_overlap": answer,
-                    }
-                )
-                yield matches.filter((overlap >= self.copy_overlap) | reworded)
+                matches = {
+                    "doc_id": doc_ids[passages.text_no[passage]],
+                    "item_id": queries.item_ids.take(queries.passages.text_no[query]),
+                    "cosine": np.minimum(cosine, 1).astype(float),
+                    "overlap": overlap,
+                    "answer_overlap": answer,
+                    "excerpt_overlap": excerpt,
+                }
+                yield pa.record_batch(matches).filter(copied | reworded)
 
     def _candidates(
         self, passages: Passages, space: LatentSpace, directions: np.ndarray, norms: np.ndarray
@@ -151,7 +155,8 @@ class _Queries:
     """A block of benchmark items as term numbers."""
 
     def __init__(self, items: list[Row], vocabulary: Vocabulary) -> None:
-        terms, lengths = vocabulary.encode([part for row in items for part in (row.text, row.answer)])
+        parts = [part for row in items for part in (row.text, row.answer)]
+        terms, lengths = vocabulary.encode(parts)
         n_text, n_answer = lengths[::2], lengths[1::2]
         bounds = bounds_of(n_text + n_answer)
         self.item_ids = pa.array([row.item_id for row in items], pa.int64())
@@ -161,17 +166,29 @@ class _Queries:
         self._answers = _Stretches(terms, bounds[1:] - tail, bounds[1:])
 
     def overlaps(
-        self, item: np.ndarray, corpus: Passages, doc: np.ndarray, at: np.ndarray, idf: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """How much of each item's text and answer a document has, if the item starts near `at`."""
-        length = np.diff(self.passages.bounds)[item]
-        first, stop, slack = corpus.bounds[doc], corpus.bounds[doc + 1], 2 * STRIDE + length // 4
-        around = _Stretches(
-            corpus.terms,
-            np.maximum(first + at - slack, first),
-            np.minimum(first + at + length + slack, stop),
-        )
-        return tuple(_shared(own[item], around, idf) for own in (self._texts, self._answers))
+        self, query: np.ndarray, corpus: Passages, passage: np.ndarray, idf: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How much of an item's text, answer and matched passage is found around each candidate."""
+        item, doc = self.passages.text_no[query], corpus.text_no[passage]
+        first, stop = corpus.bounds[doc], corpus.bounds[doc + 1]
+        length, offset = np.diff(self.passages.bounds)[item], self.passages.first_word[query]
+
+        def around(start: np.ndarray, n_words: np.ndarray) -> _Stretches:
+            slack = 2 * STRIDE + n_words // 4
+            ends = np.maximum(start - slack, first), np.minimum(start + n_words + slack, stop)
+            return _Stretches(corpus.terms, *ends)
+
+        found_at, start = first + corpus.first_word[passage], self.passages.bounds[item] + offset
+        n_words = np.minimum(length - offset, 2 * STRIDE)
+        matched = _Stretches(self.passages.terms, start, start + n_words)
+        excerpt = _shared(matched, around(found_at, n_words), idf) * (n_words == 2 * STRIDE)
+
+        # All passages of a long item point to the same place, which is checked only once.
+        places = np.array([item, doc, found_at - offset])
+        _, once, again = np.unique(places, return_index=True, return_inverse=True, axis=1)
+        item, whole = item[once], around(found_at - offset, length)[once]
+        text, answer = (_shared(own[item], whole, idf) for own in (self._texts, self._answers))
+        return text[again], answer[again], excerpt
 
 
 def _shared(wanted: _Stretches, found: _Stretches, weights: np.ndarray) -> np.ndarray:

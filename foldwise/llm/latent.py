@@ -2,7 +2,7 @@
 
 Texts are stored once as arrays of term numbers. A passage is two consecutive blocks of `STRIDE`
 words, so passages overlap by half and every short phrase lies inside one. The matrix of passages by
-terms is never built: each pass multiplies the tasks' own rows with a thin matrix and sums the results.
+terms is never built: each pass multiplies the tasks' own rows by a thin matrix and sums that up.
 """
 
 from collections.abc import Iterator, Sequence
@@ -158,7 +158,8 @@ class LatentSpace:
                     yield passages.transposed_times(passages.times(shared.value), size)
 
             of_corpus = array_sum(stored, products, basis.shape) / corpus_energy
-            of_queries = queries.transposed_times(query_weights * queries.times(known * basis), size)
+            weighted = query_weights * queries.times(known * basis)
+            of_queries = queries.transposed_times(weighted, size)
             shared.unpersist()
             return known * (of_corpus + of_queries)
 
@@ -171,7 +172,7 @@ class LatentSpace:
 def _in_blocks(
     values: np.ndarray, sizes: np.ndarray, n_blocks: np.ndarray, filling: int
 ) -> np.ndarray:
-    """Lay out consecutive groups of values in rows of `STRIDE`, giving each group `n_blocks` rows."""
+    """Lay out consecutive groups of values in `n_blocks` rows of `STRIDE` each."""
     starts = bounds_of(n_blocks) * STRIDE
     cells = np.full(starts[-1], filling, values.dtype)
     cells[ranges(starts[:-1], sizes)] = values

@@ -1,6 +1,7 @@
 """The latent space against a dense SVD, and the search against planted and brute-force matches."""
 
 import random
+from itertools import pairwise, starmap
 
 import numpy as np
 import pytest
@@ -36,7 +37,7 @@ def dense_passages(vocabulary: Vocabulary, texts: list[str]) -> np.ndarray:
     for text in texts:
         terms = vocabulary.encode([text])[0]
         blocks = [set(terms[at : at + STRIDE]) for at in range(0, max(len(terms), 17), STRIDE)]
-        rows += [np.bincount([*a, *b, 0], None, vocabulary.size) for a, b in zip(blocks, blocks[1:])]
+        rows += [np.bincount([*a, *b, 0], None, vocabulary.size) for a, b in pairwise(blocks)]
     return np.array(rows) * (np.arange(vocabulary.size) > 1)
 
 
@@ -87,9 +88,9 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_left(spark, block_
 
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question, answer = [f"q{number}" for number in range(20)], "purple walrus"
-    loose = " ".join(word if number % 2 or not number else "so" for number, word in enumerate(question))
+    loose = " ".join(word if n % 2 or not n else "so" for n, word in enumerate(question))
     passages = [f"{loose} it is a Purple Walrus", f"{loose} unknown", answer, " ".join(question)]
-    docs = documents(spark, [inside_a_document(n, text) for n, text in enumerate(passages + [""] * 99)])
+    docs = documents(spark, starmap(inside_a_document, enumerate(passages + [""] * 99)))
     items = small_table(
         spark, [(7, " ".join(question), answer)], "item_id long, text string, answer string"
     )
@@ -97,10 +98,19 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert rows_of(leaks.select("doc_id", "answer_overlap")) == [(0, 1), (3, 0)]
 
 
+def test_an_excerpt_of_a_long_item_counts_but_a_phrase_does_not(spark):
+    words = prose(77, 600).split()
+    passages = [" ".join(words[205:255]), " ".join(words[205:213]), *[""] * 50]
+    docs = documents(spark, starmap(inside_a_document, enumerate(passages)))
+    leaks = Decontaminator().find_leaks(docs, benchmark(spark, [" ".join(words)])).collect()
+    assert [(row.doc_id, row.overlap < 0.2) for row in leaks] == [(0, True)]
+
+
 def test_odd_rows_stay_unless_they_leak(spark):
     docs = odd_documents(spark, ODD_ROWS + UNRULY_ROWS)
     items = benchmark(spark, [None, "", "x", prose(2, 20_000)[-3000:], ITEMS[0], ITEMS[0]])
-    assert rows_of(Decontaminator().drop_contaminated(docs, items)) == rows_of(docs.where("doc_id <> 5"))
+    kept = Decontaminator().drop_contaminated(docs, items)
+    assert rows_of(kept) == rows_of(docs.where("doc_id <> 5"))
 
 
 def test_the_query_equals_a_search_without_candidates(sample):
