@@ -3,7 +3,7 @@
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 
 # The largest matrix of languages by buckets that is collected and broadcast.
 MAX_MATRIX_ENTRIES = 2**25
+_FEWEST_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -66,12 +67,17 @@ class LanguageIdentifier:
     def fit(
         cls, docs: DataFrame, grams: CharacterGrams = CharacterGrams(), smoothing: float = 0.1
     ) -> "LanguageIdentifier":
-        """Count the n-grams of all rows that have a `lang` and a letter. Repeated rows each count."""
+        """Count the n-grams of all rows with a `lang` and a letter. Repeated rows each count.
+
+        With hundreds of languages there are fewer buckets, so that the matrix keeps its bound.
+        """
         rows = docs.where(F.col("text").rlike(r"\p{L}")).select("lang", "text").dropna()
-        limit = MAX_MATRIX_ENTRIES >> grams.bits
-        sizes = dict(collect_bounded(rows.groupBy("lang").count(), limit, "languages; use fewer bits"))
-        languages = tuple(sorted(sizes))
-        counted = rows.mapInArrow(partial(_count, grams, languages), "lang long, bucket long, n long")
+        limit = MAX_MATRIX_ENTRIES >> _FEWEST_BITS
+        sizes = dict(collect_bounded(rows.groupBy("lang").count(), limit, "languages"))
+        languages, room = tuple(sorted(sizes)), MAX_MATRIX_ENTRIES // max(len(sizes), 1)
+        grams = replace(grams, bits=min(grams.bits, room.bit_length() - 1))
+        schema = "lang long, bucket long, n long"
+        counted = rows.mapInArrow(partial(_count, grams, languages), schema)
         lang, bucket, n = map(np.asarray, counted.groupBy("lang", "bucket").sum("n").toArrow())
         counts = np.full((len(languages), 2**grams.bits), float(smoothing))
         counts[lang, bucket] += n
@@ -95,10 +101,12 @@ class LanguageIdentifier:
             best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
             known = [number for number, text in enumerate(texts) if any(map(str.isalpha, text))]
             if known and len(log_priors):
-                joint = log_priors + _log_likelihoods(grams, matrix.value, [texts[n] for n in known])
+                lettered = [texts[number] for number in known]
+                joint = log_priors + _log_likelihoods(grams, matrix.value, lettered)
                 best[known] = joint.argmax(axis=1)
                 score[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-            return pa.StructArray.from_arrays([pa.array(names).take(best), score], ["lang", "score"])
+            languages = pa.array(names).take(best)
+            return pa.StructArray.from_arrays([languages, score], ["lang", "score"])
 
         found = from_text(identify, "lang string, score double")
         return docs.withColumns({"lang_pred": found["lang"], "score": found["score"]})
