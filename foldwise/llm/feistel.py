@@ -10,8 +10,8 @@ _MIXING_STEPS = 6
 def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     """Where each number goes in the permutation of `range(size)` that `key` selects.
 
-    A Feistel network permutes the next power of four. A result beyond `size` is fed through it again
-    until it is inside, which keeps the mapping one to one (Black and Rogaway, 2002).
+    A Feistel network permutes the next power of four. A result beyond `size` is fed through it
+    again until it is inside, which keeps the mapping one to one (Black and Rogaway, 2002).
     """
     if len(numbers) and not 0 <= numbers.min() <= numbers.max() < size:
         raise ValueError(f"Only numbers below {size} can be permuted")

@@ -1,11 +1,11 @@
 """Document fingerprints as Merkle trees over paragraphs and sections, in built-in functions only.
 
-Every line is a paragraph. A section ends after an empty paragraph, or after one whose hash is in the
-lowest quarter. Such bounds depend on content and not on position, so an insertion or a deletion
+Every line is a paragraph. A section ends after an empty paragraph, or after one whose hash is in
+the lowest quarter. Such bounds depend on content and not on position, so an insertion or a deletion
 changes only the branch that it falls in.
 
-A tree is a struct of `root` and `sections`. A section has a `hash` and `paragraphs`, and a paragraph
-a `hash` and its `n_chars`. All hashes are SHA-256 in hexadecimal.
+A tree is a struct of `root` and `sections`. A section has a `hash` and `paragraphs`, and a
+paragraph a `hash` and its `n_chars`. All hashes are SHA-256 in hexadecimal.
 """
 
 from collections.abc import Callable

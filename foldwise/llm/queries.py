@@ -20,14 +20,14 @@ MIXING_EXPONENT = 0.5
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash in hexadecimal, and the smallest id that near fingerprints lead to."""
+    """Each document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good. The labels of a third of them are held out."""
-    docs, held_out = _documents(spark, data_dir), _id_remainder(3) == 1
+    docs, held_out = _documents(spark, data_dir), _held_out(3, 1)
     model = QualityClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int")
     return model.transform(docs).select(
@@ -57,7 +57,7 @@ def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers by kind, and the places of them and of the words revealing them."""
+    """Each document's identifiers by kind, and where they and the words revealing them are."""
 
     def listed(spans: Column) -> Column:
         places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -105,7 +105,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language. A quarter of the documents are held out from learning."""
-    docs, held_out = _documents(spark, data_dir), _id_remainder(4) == 2
+    docs, held_out = _documents(spark, data_dir), _held_out(4, 2)
     predictions = LanguageIdentifier.fit(docs.where(~held_out)).transform(docs)
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -130,5 +130,6 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def _id_remainder(divisor: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % divisor
+def _held_out(divisor: int, remainder: int) -> Column:
+    """Whether the CRC-32 of the id, as text, leaves this remainder. Never for a row without one."""
+    return (F.crc32(F.col("doc_id").cast("string")) % divisor).eqNullSafe(remainder)

@@ -50,7 +50,7 @@ _SPANS_TYPE = pa.list_(
 def sanitise(
     docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, context_words: int = CONTEXT_WORDS
 ) -> DataFrame:
-    """Each row's `doc_id`, its sanitised `text`, and the `spans` of the original that were replaced.
+    """Each row's `doc_id`, its sanitised `text`, and the replaced `spans` of the original.
 
     A document loses its identifiers and every occurrence of the words that reveal one of them.
     Documents without an identifier stay as they are; a null text becomes empty. Spans count code

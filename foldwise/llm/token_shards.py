@@ -1,8 +1,8 @@
 """Writing a corpus as token ids, in the order in which a training job is to read them.
 
 Documents are joined into one stream, in the order of a keyed hash, and the stream is cut into
-sequences. A keyed Feistel permutation gives every sequence a global slot, which any task can compute
-without a sort or a lookup. Ranges of slots are then written as files of fixed stride.
+sequences. A keyed Feistel permutation gives every sequence a global slot, which any task can
+compute without a sort or a lookup. Ranges of slots are then written as files of fixed stride.
 """
 
 import math

@@ -72,9 +72,9 @@ class ToxicityModel:
         return cls(terms, grades if len(grades) else np.zeros(1, np.int64), regression)
 
     def transform(self, docs: DataFrame) -> DataFrame:
-        """Add the expected grade as `severity`, the chance of a grade above 0 as `score`, the
-        median grade as `grade`, and whether the document is rejected as `toxic`.
+        """Add the expected grade as `severity`, and the median grade as `grade`.
 
+        `score` is the chance of a grade above 0, and `toxic` says whether that rejects the row.
         Null and empty texts have no terms, and get the values of any other text without them.
         """
         rating = self._rating()

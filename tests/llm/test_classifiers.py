@@ -21,15 +21,9 @@ from foldwise.llm.toxicity import ToxicityModel
 from foldwise.sources.tables import read_table, small_table
 from tests import brute_force
 from tests.llm.corpus import documents, prose
-from tests.sample import Sample
 from tests.support import rows_of
 
 
-@pytest.fixture(scope="module")
-def larger(spark, larger_dir) -> Sample:
-    return Sample(spark, larger_dir)
-
-
 def remainders(ids, divisor: int) -> np.ndarray:
     return np.array([zlib.crc32(str(each).encode()) % divisor for each in ids])
 
@@ -46,7 +40,8 @@ def test_quality_is_learned_without_the_held_out_labels(spark, larger, tmp_path)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     docs = read_table(spark, larger.data_dir, "documents").select("doc_id", "text")
     docs.repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
-    assert [row[2] for row in rows_of(queries.quality_scores(spark, tmp_path))] == list(result.score)
+    again = rows_of(queries.quality_scores(spark, tmp_path).select("doc_id", "score"))
+    assert again == list(zip(result.doc_id, result.score))
 
 
 def test_statistics_of_each_text_ignore_its_neighbours():

@@ -64,7 +64,8 @@ def test_likeness_and_first_edit_equal_comparisons_of_lines(spark):
     measures = [measure(F.col("left"), F.col("right")) for measure in (likeness, first_edit)]
     for a, b, near, edit in trees.select("a", "b", *measures).collect():
         left, right = a.split("\n"), b.split("\n")
-        shared, *own = (sum(len(p) + 1 for p in ps) for ps in ({*left} & {*right}, {*left}, {*right}))
+        sets = set(left) & set(right), set(left), set(right)
+        shared, *own = (sum(len(line) + 1 for line in lines) for lines in sets)
         assert near == pytest.approx(1 if a == b else 2 * shared / (sum(own) + 1))
         differing = (at for at, (x, y) in zip(line_starts(a), zip_longest(left, right)) if x != y)
         assert edit == next(differing, None)

@@ -47,7 +47,7 @@ def test_sources_get_their_share_of_the_bytes(mixed):
 def test_counts_are_poisson_and_copies_are_numbered(mixed):
     books = mixed[mixed.source == "books"]
     copies = books.groupby("doc_id").copy_no
-    assert (copies.max() + 1 == copies.nunique()).all() and (copies.nunique() == copies.size()).all()
+    assert all(sorted(numbers) == list(range(len(numbers))) for _, numbers in copies)
     assert_allclose([copies.size().mean(), copies.size().var()], books.rate.iloc[0], rtol=0.07)
 
 

@@ -22,7 +22,8 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PIECES = [*"a_@.-+ (é0", "255", "256.", "1.2.3.", "0007", "b.c", "4111 1111 1111 1111", "+1 55501", "٣"]
+NUMBERS = ["255", "256.", "1.2.3.", "0007", "4111 1111 1111 1111", "+1 55501", "٣"]
+PIECES = [*"a_@.-+ (é0", "b.c", *NUMBERS]
 
 
 def is_valid(kind: str, value: str) -> bool:
@@ -30,7 +31,9 @@ def is_valid(kind: str, value: str) -> bool:
     luhn = sum(d if n % 2 == 0 else 2 * d - 9 * (d > 4) for n, d in enumerate(digits)) % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
-    return {"card": 14 <= len(digits) <= 19 and luhn, "phone": 10 <= len(digits) <= 15}.get(kind, True)
+    if kind == "card":
+        return 14 <= len(digits) <= 19 and luhn
+    return kind == "email" or 10 <= len(digits) <= 15
 
 
 def plain_identifiers(text: str) -> list[tuple]:
@@ -57,7 +60,7 @@ def plain_spans(texts: list[str]) -> list[list[tuple]]:
         revealing = {
             term
             for entity, term in pairs
-            if term and 1 + math.log(n_both[entity, term] / n_term[term]) / information[entity] > 0.9
+            if term and math.log(n_term[term] / n_both[entity, term]) < 0.1 * information[entity]
         }
         own += [("term", *m.span()) for m in matches if m[0] in revealing]
     return [sorted(own, key=lambda span: span[1]) for own in spans]
@@ -82,7 +85,8 @@ def test_adjoining_addresses_and_very_long_runs():
 
 def test_the_query_equals_plain_counting(sample):
     texts = list(sample.sql("SELECT text FROM documents ORDER BY doc_id").text)
-    result, expected = sample.run(queries.personal_data_spans).sort_values("doc_id"), plain_spans(texts)
+    result = sample.run(queries.personal_data_spans).sort_values("doc_id")
+    expected = plain_spans(texts)
     assert list(result.spans) == list(map(listed, expected))
     assert result.spans.str.contains("term").any()
     base = [listed(plain_identifiers(text)) for text in texts]

@@ -86,7 +86,8 @@ def test_crowded_shards_lose_no_link(spark, broadcast_bytes):
     values = clustered_values(1200)
     prints = small_table(spark, zip(values.tolist()), "fingerprint long")
     links = simhash.hamming_links(prints, 4, tree_size=16, broadcast_bytes=broadcast_bytes)
-    expected = [pair for pair in zip(values, smallest_reachable(values, values)) if len({*pair}) > 1]
+    roots = smallest_reachable(values, values)
+    expected = [(value, root) for value, root in zip(values, roots) if value != root]
     assert rows_of(components.component_roots(links)) == expected
 
 

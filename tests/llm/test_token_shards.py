@@ -29,7 +29,8 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def index(spark, tokenizer, folder):
-    return sorted(write_token_shards(odd_documents(spark, ROWS), tokenizer, folder, **LAYOUT).collect())
+    docs = odd_documents(spark, ROWS)
+    return sorted(write_token_shards(docs, tokenizer, folder, **LAYOUT).collect())
 
 
 def files(folder) -> dict[str, bytes]:
@@ -60,7 +61,8 @@ def test_the_shards_give_back_every_text(tokenizer, folder, index):
     slots = permuted(np.arange(manifest.n_sequences), manifest.n_sequences, manifest.key)
     stream, padding = np.split(by_slot[slots].ravel(), [manifest.n_tokens])
     ends = np.flatnonzero(stream == tokenizer.end_id)
-    texts = tokenizer.encoding().decode_batch([ids[:-1].tolist() for ids in np.split(stream, ends + 1)])
+    documents = [ids[:-1].tolist() for ids in np.split(stream, ends + 1)]
+    texts = tokenizer.encoding().decode_batch(documents)
     expected = [(doc_id, text or "") for doc_id, text, *_ in ROWS if doc_id is not None]
     assert sorted(texts[:-1]) == sorted(text for _, text in expected)
     assert set(padding) <= {tokenizer.pad_id}
