@@ -1,9 +1,10 @@
 """From raw documents to token shards that a training job can read.
 
-Toxic documents, near duplicates and benchmark leaks go. What is left is mixed to the sources' target
-weights and written as token ids. Every stage takes `(spark, docs, sf_dir)`, and all but the last
-return the columns that they were given. Null texts count as empty, rows without a `doc_id` go with
-the near duplicates, and so do repeated rows; the mixing stage then repeats rows on purpose.
+Toxic documents, near duplicates and benchmark leaks go. What is left is mixed to the sources'
+target weights and written as token ids. Every stage takes `(spark, docs, sf_dir)`, and all but the
+last return the columns that they were given, whatever their names. Null texts count as empty, and
+an empty table stays empty. Rows without a `doc_id` go with the near duplicates, and so do repeated
+rows; the mixing stage then repeats rows on purpose.
 """
 
 from pyspark.sql import DataFrame, SparkSession
