@@ -1,7 +1,8 @@
 """Removing the passages that repeat an earlier document, by a depth-limited suffix sort.
 
 The suffixes of the corpus are dealt to bounded buckets in one shuffle, and each bucket is radix
-sorted through the first `window` bytes. Hashes only choose buckets: every match is one of bytes.
+sorted through the first `window` bytes. The hash of a window's anchor is the leading digit, which
+only keeps unequal windows apart: every match is one of bytes.
 """
 
 from functools import partial
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from foldwise.functions.batches import Batches, each_group, run_starts, whole_groups
 from foldwise.llm.kernels import bounds_of, ranges
-from foldwise.llm.suffix_buckets import packed_buckets, unpacked
-from foldwise.llm.suffix_sort import later_repeats
+from foldwise.llm.suffix_buckets import COPY, packed_buckets, unpacked
+from foldwise.llm.suffix_sort import later_repeats, shared_groups
 from foldwise.llm.texts import encoded, ids_and_texts, small_batches
 from foldwise.sources.folders import materialize
 
@@ -36,8 +37,9 @@ def repeated_spans(
     if window < 1:
         raise ValueError("The window needs at least one byte")
     packs = packed_buckets(ids_and_texts(docs), window, bucket_size)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = (
-        packs.repartition("bucket")
+        packs.repartitionById(tasks, (packs["bucket"] % tasks).cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_sort_buckets, window), "doc_id long, start long, end long")
         .repartition("doc_id")
@@ -63,15 +65,17 @@ def remove_repeats(
 
 def _sort_buckets(window: int, batches: Batches) -> Batches:
     for packs in each_group(batches, "bucket"):
-        data, (doc_id, start, size, stored) = unpacked(packs)
-        copies, bounds = stored == 0, bounds_of(stored)
+        data, segments = unpacked(packs)
+        doc_id, start, size, anchor = (segments[name].astype(int) for name in segments.dtype.names)
+        copies = anchor == COPY
         yield _spans(doc_id[copies], start[copies], size[copies])
 
-        order = np.argsort(doc_id)
-        n_suffixes = np.maximum(stored[order] - window + 1, 0)
-        suffixes = ranges(bounds[order], n_suffixes)
-        owners = np.repeat(np.cumsum(run_starts(doc_id[order]), dtype=np.int32), n_suffixes)
-        repeats = later_repeats(data, suffixes, owners, window)
+        order = np.lexsort((doc_id, anchor))[copies.sum() :]
+        order, counts = shared_groups(order, np.flatnonzero(run_starts(anchor[order])), doc_id)
+        bounds, n_suffixes = bounds_of(size * ~copies), size[order] - window + 1
+        suffixes, owners = ranges(bounds[order], n_suffixes), np.repeat(doc_id[order], n_suffixes)
+        group_sizes = np.diff(bounds_of(n_suffixes)[bounds_of(counts)])
+        repeats = later_repeats(data, suffixes, owners, group_sizes, window)
 
         segment = np.searchsorted(bounds, repeats, "right") - 1
         firsts = np.flatnonzero(run_starts(repeats - np.arange(len(repeats))) | run_starts(segment))

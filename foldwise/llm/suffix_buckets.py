@@ -5,15 +5,13 @@ anchor: the short substring with the lowest hash (Roberts et al., 2004). Neighbo
 mostly have the same anchor and travel as one segment, which costs about 3.5 bytes a suffix before
 compression, where a bucket by leading bytes would cost a whole window.
 
-Tables of segments have the columns `bucket`, `doc_id`, `start`, `size` and `data`. A segment that
-is already known to repeat an earlier document has empty `data`.
+Tables of segments have the columns `bucket`, `doc_id`, `start`, `size`, `anchor` and `data`.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +19,19 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.batches import Batches, run_starts
+from foldwise.functions.batches import Batches, run_slices, run_starts
 from foldwise.llm.buffers import binary_column, buffered, flat_bytes
 from foldwise.llm.kernels import SliceHashes, ranges, scrambled
 from foldwise.llm.texts import text_slices
 
+# The anchor of a segment that is known to repeat an earlier document, and travels without its data.
+COPY = -1
+
+_PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<i4")])
+_ANCHOR_BITS = 20
+
 # Equal segments are merged, and the rest compressed, within buffers of this size.
-_BUFFER_BYTES = 2**25
+_BUFFER_BYTES = 2**24
 _MIN_BUCKETS_PER_TASK = 4
 
 
@@ -65,21 +69,20 @@ def packed_buckets(texts: DataFrame, window: int, bucket_size: int) -> DataFrame
 
 
 def unpacked(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of some packs, and rows of their segments' ids, starts, sizes and stored sizes."""
+    """The bytes of some packs, and a record of each segment's document, start, size and anchor."""
     expand = zstandard.ZstdDecompressor().decompress
     planes = [
-        np.frombuffer(expand(places), np.uint8).reshape(32, -1)
+        np.frombuffer(expand(places), np.uint8).reshape(_PLACE.itemsize, -1)
         for places in packs["places"].to_pylist()
     ]
-    doc_id, start, size, has_data = np.hstack(planes).T.copy().view(np.int64).T
     data = b"".join(map(expand, packs["data"].to_pylist()))
-    return np.frombuffer(data, np.uint8), np.stack([doc_id, start, size, size * has_data])
+    return np.frombuffer(data, np.uint8), np.hstack(planes).T.copy().view(_PLACE).ravel()
 
 
 def _crowded(
     pieces: DataFrame, levels: Sequence[_Level], window: int, limit: int
 ) -> dict[int, int]:
-    """The number of suffixes in each of the last level's buckets above `limit` that can be split."""
+    """The suffixes in each of the last level's buckets that is above `limit` and can be split."""
     if levels[-1].anchor == window:
         return {}
 
@@ -101,16 +104,15 @@ def _packs(levels: Sequence[_Level], window: int, batches: Batches) -> Batches:
     for segments in filter(len, _dealt(map(pa.table, batches), levels, window)):
         segments = segments.sort_by("bucket")
         data, bounds = flat_bytes(segments["data"])
-        bucket, *numbers = (column.to_numpy() for column in segments.columns[:4])
+        places = np.rec.fromarrays([segments[name].to_numpy() for name in _PLACE.names], _PLACE)
         # The same byte of many numbers compresses far better than one number after the other.
-        planes = np.column_stack([*numbers, np.diff(bounds) > 0]).view(np.uint8).T
-        firsts = np.flatnonzero(run_starts(bucket))
-        cuts = list(pairwise([*firsts, len(bucket)]))
+        planes = np.frombuffer(places, np.uint8).reshape(len(places), -1).T.copy()
+        packs = run_slices(bucket := segments["bucket"].to_numpy())
         yield pa.record_batch(
             {
-                "bucket": bucket[firsts],
-                "places": [shrink(planes[:, first:stop].tobytes()) for first, stop in cuts],
-                "data": [shrink(data[bounds[first] : bounds[stop]]) for first, stop in cuts],
+                "bucket": [bucket[pack.start] for pack in packs],
+                "places": [shrink(planes[:, pack].tobytes()) for pack in packs],
+                "data": [shrink(data[bounds[pack.start] : bounds[pack.stop]]) for pack in packs],
             }
         )
 
@@ -119,8 +121,8 @@ def _dealt(tables: Iterable[pa.Table], levels: Sequence[_Level], window: int) ->
     level, *deeper = levels
     parts = (table[part] for table in tables for part in text_slices(table["data"]))
     for segments in buffered((_cut(part, level, window) for part in parts), _BUFFER_BYTES):
-        segments, is_copy = _without_copies(segments, level)
-        again = np.isin(segments["bucket"], level.crowded) & ~is_copy
+        segments = _without_copies(segments, level)
+        again = np.isin(segments["bucket"], level.crowded) & np.not_equal(segments["anchor"], COPY)
         if again.any():
             yield segments.filter(~again)
             yield from _dealt([segments.filter(again)], deeper, window)
@@ -147,12 +149,13 @@ def _cut(pieces: pa.Table, level: _Level, window: int) -> pa.Table:
             "doc_id": pieces["doc_id"].to_numpy()[piece],
             "start": pieces["start"].to_numpy()[piece] + first - bounds[piece],
             "size": size,
+            "anchor": (scrambled(anchors[first]) >> (64 - _ANCHOR_BITS)).astype(np.int32),
             "data": binary_column(data[ranges(first, size)], size),
         }
     )
 
 
-def _without_copies(segments: pa.Table, level: _Level) -> tuple[pa.Table, np.ndarray]:
+def _without_copies(segments: pa.Table, level: _Level) -> pa.Table:
     """Empty the segments that equal one of a smaller document, and spread them by document.
 
     However many copies a passage has, its bucket then gets one from each buffer.
@@ -164,11 +167,12 @@ def _without_copies(segments: pa.Table, level: _Level) -> tuple[pa.Table, np.nda
     is_copy = doc_id > earliest[kind]
     changed = {
         "bucket": np.where(is_copy, _bucket_of(doc_id, level), segments["bucket"]),
+        "anchor": np.where(is_copy, COPY, segments["anchor"]),
         "data": binary_column(
             flat_bytes(data.filter(~is_copy))[0], np.where(is_copy, 0, segments["size"])
         ),
     }
-    return pa.table(dict(zip(segments.column_names, segments.columns)) | changed), is_copy
+    return pa.table(dict(zip(segments.column_names, segments.columns)) | changed)
 
 
 def _bucket_of(keys: np.ndarray, level: _Level) -> np.ndarray:

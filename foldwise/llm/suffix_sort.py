@@ -10,34 +10,46 @@ _SUFFIXES_AT_ONCE = 2**15
 
 
 def later_repeats(
-    data: np.ndarray, starts: np.ndarray, owners: np.ndarray, depth: int
+    data: np.ndarray, starts: np.ndarray, owners: np.ndarray, sizes: np.ndarray, depth: int
 ) -> np.ndarray:
     """The suffix starts whose first `depth` bytes also begin a suffix of a smaller owner.
 
-    `owners` must ascend, and every suffix must have `depth` bytes. Each pass splits the groups by
-    their next digit, and drops those within one owner. The groups that reach `depth` are exactly
-    the repeated windows. Passes are stable, so the first suffix of a group has its smallest owner.
+    Suffixes come in groups of the given `sizes`, with equal ones in the same group and owners
+    ascending in each. Every pass splits the groups by their next digit, and drops those within one
+    owner. The groups that reach `depth` are exactly the repeated windows. Passes are stable, so the
+    first suffix of a group has its smallest owner.
     """
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes = np.ndarray(len(data), ">u8", padded, strides=(1,))
-    repeats = [starts[:0]]
-    pending = [(starts, owners, np.array([len(starts)]), 0)] if len(starts) else []
+    repeats, pending = [starts[:0]], _in_parts(starts, owners, sizes, 0)
     while pending:
         starts, owners, sizes, done = pending.pop()
         if done == depth:
             repeats.append(starts[owners > np.repeat(owners[bounds_of(sizes)[:-1]], sizes)])
-            continue
-        order, firsts, width = _split(eight_bytes[starts + done], sizes, depth - done)
-        sizes = np.diff(firsts, append=len(order))
-        shared = owners[order[firsts]] != owners[order[firsts + sizes - 1]]
-        order, sizes = order[np.repeat(shared, sizes)], sizes[shared]
-        bounds = bounds_of(sizes)
-        for groups in bounded_slices(sizes, _SUFFIXES_AT_ONCE):
-            members = order[bounds[groups.start] : bounds[groups.stop]]
-            pending.append((starts[members], owners[members], sizes[groups], done + width))
+        else:
+            order, firsts, width = _split(eight_bytes[starts + done], sizes, depth - done)
+            order, sizes = shared_groups(order, firsts, owners)
+            pending += _in_parts(starts[order], owners[order], sizes, done + width)
     return np.sort(np.concatenate(repeats))
 
 
+def shared_groups(
+    order: np.ndarray, firsts: np.ndarray, owners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The members and sizes of the groups with several owners. `order` is cut at `firsts`."""
+    sizes = np.diff(firsts, append=len(order))
+    shared = owners[order[firsts]] != owners[order[firsts + sizes - 1]]
+    return order[np.repeat(shared, sizes)], sizes[shared]
+
+
+def _in_parts(starts: np.ndarray, owners: np.ndarray, sizes: np.ndarray, done: int) -> list[tuple]:
+    bounds, parts = bounds_of(sizes), []
+    for groups in bounded_slices(sizes, _SUFFIXES_AT_ONCE):
+        members = slice(bounds[groups.start], bounds[groups.stop])
+        parts.append((starts[members], owners[members], sizes[groups], done))
+    return parts
+
+
 def _split(
     next_bytes: np.ndarray, sizes: np.ndarray, most: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
