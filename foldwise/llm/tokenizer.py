@@ -48,8 +48,10 @@ class Tokenizer:
         """The vocabulary, ready for use. Texts that spell a special token are ordinary text."""
         lines = map(bytes.split, self.rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
+        # Without any special token, the search for them would stop at every character.
+        special = {"<|endoftext|>": self.end_id}
         return tiktoken.Encoding(
-            self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
 
     def document_encoder(self) -> Callable[[str], np.ndarray]:
