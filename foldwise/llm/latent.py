@@ -2,11 +2,12 @@
 
 Texts are stored once as arrays of term numbers. A passage is two consecutive blocks of `STRIDE`
 words, so passages overlap by half and every short phrase lies inside one. The matrix of passages by
-terms is never built: each pass multiplies the tasks' own rows by a thin matrix and sums that up.
+terms is never built: every task multiplies its own rows by a thin matrix, and Spark sums that up.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ PADDING, UNKNOWN = 0, 1
 
 _OVERSAMPLING = 16
 _BLOCKS_AT_ONCE = 2**8
-_BATCH_BYTES = 2**19
+_BATCH_BYTES = 2**20
 
 # A task returns a whole matrix, so it is given at least this many bytes of term numbers.
 _BYTES_PER_TASK = 2**24
@@ -81,6 +82,7 @@ class Passages:
         self._blocks = np.sort(_in_blocks(terms, lengths, per_text + 1, PADDING), axis=1)
         later = self._blocks[:, 1:]
         later[(later == self._blocks[:, :-1]) & (later != UNKNOWN)] = PADDING
+        self._blocks.sort(axis=1)
         self.text_no = np.repeat(np.arange(len(lengths)), per_text)
         self.first_word = ranges(np.zeros_like(per_text), per_text) * STRIDE
         self._first_block = np.arange(len(self.text_no)) + self.text_no
@@ -94,28 +96,33 @@ class Passages:
         return counts
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The product with a matrix that has one row per term, and zeros for `PADDING`."""
-        sums = _block_sums(matrix, self._blocks)
-        return sums[self._first_block] + sums[self._first_block + 1]
+        """The product with a matrix that has one row per term. The reserved terms do not count."""
+        sums = _block_sums(matrix, self._blocks[:, ::-1], (self._blocks > UNKNOWN).sum(axis=1))
+        return self._by_passage(sums)
 
     def transposed_times(self, matrix: np.ndarray, n_terms: int) -> np.ndarray:
         """The product of the transpose with a matrix that has one row per passage."""
-        by_block = np.zeros((len(self._blocks) + 1, matrix.shape[1]), matrix.dtype)
-        by_block[self._first_block] = matrix
-        by_block[self._first_block + 1] += matrix
+        spaced = np.zeros((len(self._blocks) + 1, matrix.shape[1]), matrix.dtype)
+        spaced[self._first_block + 1] = matrix
+        by_block = spaced[:-1] + spaced[1:]
         words = self._blocks.ravel()
         counts = np.bincount(words, minlength=n_terms)
         block_no = np.argsort(words, kind="stable")[counts[:2].sum() :] // STRIDE
         present = np.flatnonzero(counts[2:]) + 2
         n_lanes = -(-counts[present] // STRIDE)
-        sums = _block_sums(by_block, _in_blocks(block_no, counts[present], n_lanes, -1))
-        product = np.zeros((n_terms, matrix.shape[1]))
-        product[present] = np.add.reduceat(sums, bounds_of(n_lanes)[:-1])
+        lanes, lane_bounds = _in_blocks(block_no, counts[present], n_lanes, -1), bounds_of(n_lanes)
+        sums = _block_sums(by_block, lanes, (lanes >= 0).sum(axis=1))
+        product = np.zeros((n_terms, matrix.shape[1]), matrix.dtype)
+        for term, (start, stop) in zip(present, pairwise(lane_bounds)):
+            sums[start:stop].sum(axis=0, out=product[term])
         return product
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The length of each TF-IDF vector, taking its words as distinct."""
-        return np.sqrt(self.times(idf[:, None] ** 2)[:, 0])
+        return np.sqrt(self._by_passage((idf**2).take(self._blocks).sum(axis=1)))
+
+    def _by_passage(self, by_block: np.ndarray) -> np.ndarray:
+        return (by_block[:-1] + by_block[1:]).take(self._first_block, axis=0)
 
 
 @dataclass(frozen=True)
@@ -150,23 +157,25 @@ class LatentSpace:
         text_energy = np.bincount(queries.text_no, queries.norms(idf) ** 2)
         query_weights = 1 / (len(text_energy) * text_energy[queries.text_no, None])
 
-        def gram_times(basis: np.ndarray) -> np.ndarray:
-            shared = context.broadcast((known * basis).astype(np.float32))
+        random = np.random.default_rng(seed).normal(size=(size, min(rank + _OVERSAMPLING, size)))
+        shared = context.broadcast((known * random).astype(np.float32))
+
+        def products(batches: Batches) -> Iterator[np.ndarray]:
+            for _, passages in vocabulary.passages(batches):
+                yield passages.transposed_times(passages.times(shared.value), size)
 
-            def products(batches: Batches) -> Iterator[np.ndarray]:
-                for _, passages in vocabulary.passages(batches):
-                    yield passages.transposed_times(passages.times(shared.value), size)
+        of_corpus = array_sum(stored, products, random.shape) / corpus_energy
+        of_queries = queries.transposed_times(query_weights * queries.times(known * random), size)
+        directions = _eigenvectors(random, known * (of_corpus + of_queries))
+        return cls(idf, (known * directions[:, :rank]).astype(np.float32))
 
-            of_corpus = array_sum(stored, products, basis.shape) / corpus_energy
-            weighted = query_weights * queries.times(known * basis)
-            of_queries = queries.transposed_times(weighted, size)
-            shared.unpersist()
-            return known * (of_corpus + of_queries)
 
-        random = np.random.default_rng(seed).normal(size=(size, min(rank + _OVERSAMPLING, size)))
-        basis = np.linalg.qr(gram_times(random)).Q
-        rotation = np.linalg.eigh(basis.T @ gram_times(basis)).eigenvectors[:, ::-1][:, :rank]
-        return cls(idf, (known * (basis @ rotation)).astype(np.float32))
+def _eigenvectors(random: np.ndarray, image: np.ndarray) -> np.ndarray:
+    """The leading ones of a Gram matrix, from its `image` of random vectors by Nyström's method."""
+    values, vectors = np.linalg.eigh(random.T @ image)
+    reliable = values > 1e-6 * values[-1]
+    root = image @ (vectors[:, reliable] / np.sqrt(values[reliable]))
+    return np.linalg.svd(root, full_matrices=False).U
 
 
 def _in_blocks(
@@ -179,11 +188,14 @@ def _in_blocks(
     return cells.reshape(-1, STRIDE)
 
 
-def _block_sums(matrix: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    """For each block, the sum of the matrix rows that it names."""
-    sums = np.zeros((len(blocks), matrix.shape[1]), matrix.dtype)
+def _block_sums(matrix: np.ndarray, blocks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each block, the sum of the matrix rows that its first `lengths` entries name."""
+    sums, order = np.empty((len(blocks), matrix.shape[1]), matrix.dtype), np.argsort(lengths)
     for start in range(0, len(blocks), _BLOCKS_AT_ONCE):
-        total = sums[start : start + _BLOCKS_AT_ONCE]
-        for rows in blocks[start : start + _BLOCKS_AT_ONCE].T:
-            total += matrix.take(rows, axis=0)
+        alike = order[start : start + _BLOCKS_AT_ONCE]
+        total = np.zeros((len(alike), matrix.shape[1]), matrix.dtype)
+        ended = np.searchsorted(lengths[alike], np.arange(lengths[alike[-1]]), "right")
+        for first, rows in zip(ended, blocks[alike].T):
+            total[first:] += matrix.take(rows[first:], axis=0)
+        sums[alike] = total
     return sums
