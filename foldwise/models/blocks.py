@@ -39,7 +39,7 @@ BLOCK_ENTRIES = 2**25
 BLOCK_ROWS = 10_000
 
 # Updates that a partitioned table replays in every pass before it stores their outcome instead.
-_MAX_PENDING = 10
+_MAX_PENDING = 20
 
 # The batches of a partitioned table that submit their jobs side by side.
 _CONCURRENT_BATCHES = 8

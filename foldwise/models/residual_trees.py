@@ -97,7 +97,8 @@ class ResidualGrower:
             rule = Rule(*self._rules.take(tree, axis=1))
             question, gain, sides = self._split(sums, keys, rule)
             goes_on = (question >= 0) & (rule.max_depth > depth)
-            no_side = np.arange(n_places, n_places := n_places + 2 * len(place), 2)
+            no_side = np.arange(n_places, n_places + 2 * len(place), 2)
+            n_places += 2 * len(place)
             grown.append((tree, question, gain, goes_on, sides.T))
             levels.append(_Level(summed, question, partial(_descend, place, question, no_side)))
             blocks.update(levels[-1].descend)

@@ -58,19 +58,21 @@ class Questions:
 
 
 class Answers:
-    """What some patterns answer to questions: from a table if it is small, else from the codes."""
+    """What some patterns answer to questions. A table takes over once it is worth building."""
 
     def __init__(self, questions: Questions, codes: np.ndarray) -> None:
-        self._questions, self._codes, self._table = questions, codes, None
-        if len(questions) * len(codes) <= TABLE_ENTRIES:
-            everything = np.arange(len(questions) + 1)[:, None], np.arange(len(codes))
-            self._table = self._compare(*everything).ravel()
+        self._questions, self._codes, self._table, self._asked = questions, codes, None, 0
 
     def at(self, question: np.ndarray, node: np.ndarray, pattern: np.ndarray) -> np.ndarray:
         """Each pattern's answer at its node, given the `question` of every node."""
+        n_patterns = len(self._codes)
         if self._table is None:
-            return self._compare(question[node], pattern)
-        return self._table.take((question * len(self._codes)).take(node) + pattern)
+            self._asked += node.size
+            if len(self._questions) * n_patterns > min(self._asked, TABLE_ENTRIES):
+                return self._compare(question.take(node), pattern)
+            everything = np.arange(len(self._questions) + 1)[:, None], np.arange(n_patterns)
+            self._table = self._compare(*everything).ravel()
+        return self._table.take((question * n_patterns).take(node) + pattern)
 
     def _compare(self, question: np.ndarray, pattern: np.ndarray) -> np.ndarray:
         code = self._codes[pattern, self._questions.position[question]]
