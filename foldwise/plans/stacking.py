@@ -44,7 +44,7 @@ class TunedStack:
         results = concurrently(training.spark, calls)
         tuned = {name: model for name, (model, _) in results.items()}
         classes = {name: table for name, (_, table) in results.items()}
-        first_level = FoldClasses.side_by_side(training, classes)
+        first_level = FoldClasses.side_by_side(training.n_folds, classes)
         second_level = first_level.second_level(training)
         tuning = tune_forest(second_level)
         stack = Tuned(tuning, tuning.best.classifier.fit(second_level))
