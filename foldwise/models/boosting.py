@@ -23,7 +23,7 @@ from foldwise.sources.folders import materialize
 MIN_GAIN = 1e-6
 
 # With fewer (series, pattern) pairs than this, a round costs little more than its overhead.
-_PAIRS_WORTH_A_TASK = 1000
+_PAIRS_WORTH_A_TASK = 1800
 
 HISTORY_SCHEMA = pa.schema(
     {

@@ -184,9 +184,9 @@ class _Round:
 
     @cached_property
     def has_code(self) -> np.ndarray:
-        """By code and pattern: 1 where the pattern has it. The last row is all ones."""
-        matrix = np.zeros((self.n_sums, len(self._codes)))
-        matrix[self._codes.T, self.patterns] = matrix[-1] = 1.0
+        """By pattern and code: 1 where the pattern has it. The last column is all ones."""
+        matrix = np.zeros((len(self._codes), self.n_sums))
+        matrix[self.patterns, self._codes.T] = matrix[:, -1] = 1.0
         return matrix
 
     def sample(self, block: Block, sampling: Sampling, number: int) -> np.ndarray:
@@ -230,7 +230,8 @@ def _place_sums(tree: np.ndarray, place: np.ndarray, block: Block) -> np.ndarray
         if place[0] >= trees:
             amounts = amounts.take(tree, axis=1)
             amounts *= (state.place.take(tree, axis=0) == place[:, None]).astype(float)
-        return state.has_code @ amounts.swapaxes(1, 2)
+        sums = amounts.reshape(-1, len(block)) @ state.has_code
+        return sums.reshape(len(amounts), len(place), -1).swapaxes(1, 2)
 
     numbers = np.full(place[-1] + 2, -1)
     numbers[place] = np.arange(len(place))
@@ -264,4 +265,4 @@ def _descend(place: np.ndarray, question: np.ndarray, no_side: np.ndarray, block
 
 def _harvest(values: np.ndarray, shares: np.ndarray, block: Block) -> None:
     place = block.growth.place
-    block.scores += shares @ values[place - len(place)]
+    block.scores += shares @ values.take(place - len(place))

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import constant, with_count_at_most
+from foldwise.functions.columns import constant, nan_to_null, with_count_at_most
 from foldwise.operators.joins import lookup_join
 from foldwise.sources.folders import materialize
 
@@ -120,7 +120,9 @@ def approx_roc_auc(
 def _score_quantiles(df: DataFrame) -> Counter:
     """The finite scores that bound slices, at least one, and how many slices each one bounds."""
     count = _SLICES_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (found,) = df.approxQuantile(["score"], [n / count for n in range(1, count)], 0.25 / count)
+    shares = constant([number / count for number in range(1, count)], "array<double>")
+    score = nan_to_null(F.col("score").cast("double"))
+    found = df.agg(F.percentile_approx(score, shares, 4 * count)).first()[0] or []
     return Counter(filter(math.isfinite, found)) or Counter([0.0])
 
 

@@ -1,6 +1,7 @@
 """The tables that a tuning job leaves behind to explain its models."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from foldwise.models.training_set import TrainingSet
 from foldwise.models.tree_ensemble import TreeModel
 from foldwise.models.tuning import Search
 from foldwise.plans.tuning import RANKED_SCORES, TUNERS, Tuning
+from foldwise.session import concurrently
 from foldwise.sources.tables import record_table, small_table
 
 _SCORED_PARAMS = f"params map<string, string>, {RANKED_SCORES}"
@@ -45,7 +47,8 @@ def tuning_reports(spark: SparkSession, tuned: Mapping[str, Tuned]) -> dict[str,
     candidates = [
         {**record, "model": name} for name, tuning in tunings.items() for record in tuning.records()
     ]
-    weights = [(name, *row) for name, each in tuned.items() for row in _feature_weights(each)]
+    calls = {name: partial(_feature_weights, each) for name, each in tuned.items()}
+    weights = [(name, *row) for name, rows in concurrently(spark, calls).items() for row in rows]
     histories = {name: t.history for name, t in tunings.items() if t.history is not None}
     return {
         "search_results": record_table(spark, candidates, _CANDIDATES),

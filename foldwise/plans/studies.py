@@ -136,8 +136,9 @@ class Study:
     ) -> None:
         """Write the reports, and a submission for each of the class columns, even without rows."""
         by_model = classes.unpivot(ID, models, "model", LABEL)
-        SUBMISSION.export(by_model, child(self.out, "submissions"), models)
-        write_tables(self.spark, child(self.out, "reports"), reports)
+        export = partial(SUBMISSION.export, by_model, child(self.out, "submissions"), models)
+        report = partial(write_tables, self.spark, child(self.out, "reports"), reports)
+        concurrently(self.spark, {"submissions": export, "reports": report})
 
     def _tuned_stack(self) -> tuple[TunedStack, DataFrame]:
         features = sentinel_features(self.test)
