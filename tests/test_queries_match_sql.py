@@ -3,7 +3,10 @@
 from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from foldwise.operators.projection import MissingColumnsError
 from foldwise.plans import (
     classification,
     classification_sql,
@@ -28,6 +31,8 @@ from foldwise.plans import (
     vectors,
     vectors_sql,
 )
+from foldwise.plans.passengers import SCHEMAS, TITLES
+from foldwise.sources.tables import read_table, write_tables
 from foldwise.streaming import jobs, jobs_sql
 from tests.support import assert_same_table, duckdb_result, executed_plans
 
@@ -132,10 +137,24 @@ def results(spark, request, earlier_actions):
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 def test_query_matches_sql(results, request, tables, query, sql):
+    if (query, tables) == (raw_files.csv_load_by_header, "awkward_dir"):
+        # These files have no usable headers. The test below gives them some.
+        assert isinstance(results[query, tables].exception(), MissingColumnsError)
+        return
     expected = duckdb_result(request.getfixturevalue(tables), sql)
     assert_same_table(results[query, tables].result(), expected)
 
 
+def test_awkward_lines_under_proper_headers_match_sql(spark, awkward_dir, tmp_path):
+    for dataset, schema in SCHEMAS.items():
+        name, titles = f"{dataset}_csv_lines", map(TITLES.get, StructType.fromDDL(schema).names)
+        lines = read_table(spark, awkward_dir, name).where("line_no > 1")
+        headers = lines.select("file_name", F.lit(1), F.lit(",".join(titles))).distinct()
+        write_tables(spark, tmp_path, {name: lines.union(headers)})
+    expected = duckdb_result(tmp_path, raw_files_sql.LINE_STATUSES)
+    assert_same_table(raw_files.csv_load_by_header(spark, tmp_path).toArrow(), expected)
+
+
 def test_no_step_of_any_query_is_unscalable(spark, results, earlier_actions):
     wait(results.values())
     plans = [plan for run, plan in executed_plans(spark).items() if run not in earlier_actions]
