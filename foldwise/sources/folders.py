@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ FINISHED_MARKER = "_SUCCESS"
 UNFINISHED_FOLDER = "_unfinished"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = Lock()
 
 
 def child(folder: str, *names: str) -> str:
@@ -54,16 +56,17 @@ def materialize(df: DataFrame, release_shuffles: bool = False) -> DataFrame:
     instead of at some later garbage collection.
     """
     shared_folder(df.sparkSession)
-    if not release_shuffles:
-        return df.checkpoint()
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        # A table reads the setting when it is made, so it has to be a new one.
-        return df.select("*").checkpoint()
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+    if release_shuffles:
+        settings = df.sparkSession.conf
+        # A table reads the setting when it is made, so the session needs it only for that moment.
+        with _SETTINGS_LOCK:
+            before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+            settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            try:
+                df = df.select("*")
+            finally:
+                settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return df.checkpoint()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
