@@ -61,7 +61,8 @@ class ToxicityModel:
         grade's documents that is densest in marker terms is moved to a grade of its own. Without
         any labels, every text is harmless.
         """
-        sample = materialize(labelled_texts(docs, labels, label_col, max_rows), True)
+        chosen = labelled_texts(docs, labels, label_col, max_rows)
+        sample = materialize(chosen, release_shuffles=True)
         terms = _marker_terms(sample)
         features, given = _collect_features(sample, terms)
         if split_top_grade and given.any():
