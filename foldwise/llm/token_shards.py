@@ -52,6 +52,7 @@ def write_token_shards(
     Every text is followed by the end token, so a null or empty text is that token alone. Repeated
     rows are each written, at unrelated places. Only the stream's last sequence is padded. Shards
     are written in `waves`, so that shuffle files hold only that fraction of the tokens at a time.
+    There are fewer waves if a wave would otherwise leave cores without a shard.
     """
     spark = docs.sparkSession
     require_absent(spark, folder)
@@ -71,7 +72,7 @@ def write_token_shards(
     )
 
     index = [small_table(spark, [], INDEX_SCHEMA)]
-    per_wave = max(math.ceil(manifest.n_shards / waves), 1)
+    per_wave = max(math.ceil(manifest.n_shards / waves), spark.sparkContext.defaultParallelism)
     for first in range(0, manifest.n_shards, per_wave):
         shards = range(first, min(first + per_wave, manifest.n_shards))
         tasks = min(len(shards), int(spark.conf.get("spark.sql.shuffle.partitions")))
