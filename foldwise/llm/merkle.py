@@ -5,7 +5,8 @@ the lowest quarter. Such bounds depend on content and not on position, so an ins
 changes only the branch that it falls in.
 
 A tree is a struct of `root` and `sections`. A section has a `hash` and `paragraphs`, and a
-paragraph a `hash` and its `n_chars`. All hashes are SHA-256 in hexadecimal.
+paragraph a `hash` and its `n_chars`. All these hashes are SHA-256 in hexadecimal. A paragraph also
+has a short label for each of its `sentences`, which tell how much of an edited paragraph is left.
 """
 
 from collections.abc import Callable
@@ -16,15 +17,22 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import computed_once
 from foldwise.llm.texts import ids_and_texts
 
-_HASH_DIGITS = 64
 _SECTION_ENDS_BELOW = "4"
+_SENTENCE_END = r" (?<=[.!?] )|(?<=[。！？])(?!\z)"
+
+# A sentence's label has its weight in these bits, and a hash in the others.
+_WEIGHT_MASK = 2**24 - 1
 
 
 def merkle_tree(text: Column) -> Column:
     """The tree of a text; null counts as empty. Roots are equal exactly if the texts are."""
 
     def paragraph(line: Column) -> Column:
-        return F.struct(_digest("paragraph", line).alias("hash"), F.length(line).alias("n_chars"))
+        return F.struct(
+            _digest("paragraph", line).alias("hash"),
+            F.length(line).alias("n_chars"),
+            _sentence_labels(line).alias("sentences"),
+        )
 
     def section(paragraphs: Column) -> Column:
         digest = _digest("section", F.array_join(paragraphs["hash"], ""))
@@ -58,18 +66,17 @@ def fingerprint_documents(docs: DataFrame, text_col: str = "text", name: str = "
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """1 for equal roots. Otherwise, and below 1, the share of characters in common paragraphs.
+    """1 for equal roots. Otherwise, and below 1, the share of characters in common sentences.
 
-    A paragraph counts with its line feed, and once however often it is repeated.
+    A sentence counts with one separator, and once however often it is repeated. A paragraph without
+    closing marks is one sentence.
     """
 
     def leaves(own: Column) -> Column:
-        labels = F.transform(_paragraphs(own), lambda p: F.concat(p["hash"], p["n_chars"] + 1))
-        return F.array_distinct(labels)
+        return F.array_distinct(F.flatten(_paragraphs(own)["sentences"]))
 
     def weight(labels: Column) -> Column:
-        sizes = F.transform(labels, lambda label: F.substr(label, F.lit(_HASH_DIGITS + 1)))
-        return _total(sizes.cast("array<long>"))
+        return _total(F.transform(labels, lambda label: label.bitwiseAND(_WEIGHT_MASK)))
 
     def overlap(both: Column) -> Column:
         return 2 * weight(F.array_intersect(both[0], both[1])) / (weight(F.flatten(both)) + 1)
@@ -143,6 +150,14 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
+def _sentence_labels(line: Column) -> Column:
+    def label(sentence: Column) -> Column:
+        weight = F.least(F.length(sentence) + 1, F.lit(_WEIGHT_MASK))
+        return F.xxhash64(sentence).bitwiseAND(~_WEIGHT_MASK) + weight
+
+    return F.transform(F.split(line, _SENTENCE_END), label)
+
+
 def _paragraphs(tree: Column) -> Column:
     return F.flatten(tree["sections"]["paragraphs"])
 

@@ -71,6 +71,19 @@ def test_likeness_and_first_edit_equal_comparisons_of_lines(spark):
         assert edit == next(differing, None)
 
 
+@pytest.mark.parametrize("mark", [". ", "? ", "。", ".\n"])
+def test_likeness_sees_the_sentences_that_an_edited_paragraph_keeps(spark, mark):
+    old, new, other = LINES[:10], LINES[:5] + LINES[20:25], LINES[30:40]
+    first, *others = (mark.join([*own, ""]).strip() for own in (old, new, other, old[::-1]))
+    pairs = small_table(spark, [(first, text) for text in others], "a string, b string")
+    trees = fingerprint_documents(fingerprint_documents(pairs, "a", "left"), "b", "right")
+    near = dict(trees.select("b", likeness(F.col("left"), F.col("right"))).collect())
+    edited, unrelated, reordered = map(near.get, others)
+    shared, whole = (sum(len(sentence) + 2 for sentence in own) for own in (old[:5], old + new))
+    assert edited == pytest.approx(2 * shared / (whole + 1))
+    assert unrelated == 0 and 0.99 < reordered < 1
+
+
 def test_edits_are_the_paragraphs_that_the_old_version_lacks(spark):
     old, new = documents(spark, VERSIONS[:1] * len(VERSIONS)), [*VERSIONS, "all\nnew"]
     edits = locate_edits(old, documents(spark, new)).select("doc_id", "start", "end")
