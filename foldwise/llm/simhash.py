@@ -4,6 +4,9 @@ Equal fingerprints are merged first. The distinct ones are dealt to shards by ma
 such that any two within the radius share a shard (Manku et al., 2007). A shard's tree is built and
 probed in one task. A crowded shard is split into several trees, which are broadcast to the tasks
 that hold its other parts, or joined by shuffle if they are measured to be too large for that.
+
+What crowds a shard is a large group of near copies. A first, linear pass connects most of that
+group, and values that are known to be connected to it are not compared with each other again.
 """
 
 import math
@@ -34,6 +37,8 @@ TREE_SIZE = 512
 # More masks make shards smaller, but each of them costs a copy of every fingerprint.
 _MAX_MASKS = 128
 
+_TREE_SCHEMA = "shard long, part long, core_parts long, nodes array<long>, edges array<long>"
+
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     """The SimHash of the `text` column, as a signed 64-bit number.
@@ -94,22 +99,17 @@ def hamming_links(
     masks = shard_masks(distinct.count(), radius, tree_size)
     shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     members = distinct.withColumn("shard", F.explode(F.array(shards)))
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts"))
-    members = (
-        lookup_join(members, sizes.where("parts > 1"), ["shard"], broadcast_bytes)
-        .withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))))
-        .withColumn("tree", F.col("shard").bitwiseXOR(F.col("part")))
-    )
-    own_links = _by_tree(members.select("tree", "fingerprint")).mapInArrow(
-        partial(_probe_own_trees, radius), LINK_SCHEMA
-    )
+    sizes = materialize(members.groupBy("shard").count().where(F.col("count") > tree_size))
+    if sizes.isEmpty():
+        return _links_within_shards(members, radius)
 
-    tree_schema = "shard long, part long, nodes array<long>, edges array<long>"
-    trees = materialize(_by_tree(members.where("parts > 1")).mapInArrow(_grow_trees, tree_schema))
-    earlier_part = F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part")
-    probes = trees.where("part > 0").select("shard", F.col("nodes").alias("probes"), earlier_part)
-    visits = lookup_join(probes, trees, ["shard", "part"], broadcast_bytes).dropna(subset="nodes")
-    return own_links.union(visits.mapInArrow(partial(_probe_other_trees, radius), LINK_SCHEMA))
+    members = lookup_join(members, sizes, ["shard"], broadcast_bytes)
+    crowded = materialize(members.dropna().drop("count").orderBy("shard", "fingerprint"))
+    nearby = crowded.mapInArrow(partial(_probe_neighbours, radius, tree_size), LINK_SCHEMA)
+    ordinary = _links_within_shards(members.where(F.col("count").isNull()), radius)
+    known = component_roots(ordinary.union(nearby))
+    visits = _open_visits(crowded, known, tree_size, broadcast_bytes)
+    return known.union(visits.mapInArrow(partial(_probe_visited_trees, radius), LINK_SCHEMA))
 
 
 def shard_masks(n_values: int, radius: int, tree_size: int) -> list[int]:
@@ -138,6 +138,46 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
+def _links_within_shards(members: DataFrame, radius: int) -> DataFrame:
+    trees = _by_tree(members.select(F.col("shard").alias("tree"), "fingerprint"))
+    return trees.mapInArrow(partial(_probe_own_trees, radius), LINK_SCHEMA)
+
+
+def _open_visits(
+    members: DataFrame, known: DataFrame, tree_size: int, broadcast_bytes: int
+) -> DataFrame:
+    """Pair `probes` with the trees in which they could find a link that is not yet `known`.
+
+    A shard's largest known component, its core, fills the parts with negative numbers, and those
+    probe nothing. Every other part probes itself and all parts before it.
+    """
+    roots = known.withColumnRenamed("node", "fingerprint")
+    joined = members.join(roots, "fingerprint", "left")
+    rooted = materialize(joined.withColumn("root", F.coalesce("root", "fingerprint")))
+    layouts = (
+        rooted.groupBy("shard", "root")
+        .count()
+        .groupBy("shard")
+        .agg(
+            F.max(F.struct("count", "root"))["root"].alias("core"),
+            F.ceil(F.max("count") / tree_size).alias("core_parts"),
+            F.ceil((F.sum("count") - F.max("count")) / tree_size).alias("other_parts"),
+        )
+    )
+    spread, in_core = F.xxhash64("fingerprint"), F.col("root") == F.col("core")
+    core_part, other_part = -1 - F.pmod(spread, "core_parts"), F.pmod(spread, "other_parts")
+    dealt = (
+        lookup_join(rooted, layouts, ["shard"], broadcast_bytes)
+        .where("other_parts > 0")
+        .withColumn("part", F.when(in_core, core_part).otherwise(other_part))
+        .withColumn("tree", F.xxhash64("shard", "part"))
+    )
+    trees = materialize(_by_tree(dealt).mapInArrow(_grow_trees, _TREE_SCHEMA))
+    visited = F.explode(F.sequence(-F.col("core_parts"), "part")).alias("part")
+    probes = trees.where("part >= 0").select("shard", F.col("nodes").alias("probes"), visited)
+    return lookup_join(probes, trees, ["shard", "part"], broadcast_bytes).dropna(subset="nodes")
+
+
 def _by_tree(members: DataFrame) -> DataFrame:
     return members.repartition("tree").sortWithinPartitions("tree", "fingerprint")
 
@@ -152,15 +192,27 @@ def _probe_own_trees(radius: int, batches: Batches) -> Batches:
     return contracted(matches())
 
 
+def _probe_neighbours(radius: int, tree_size: int, batches: Batches) -> Batches:
+    """Search stretches of sorted values, which share their leading bits and so are often near."""
+
+    def matches():
+        for batch in filter(len, batches):
+            values = batch["fingerprint"].to_numpy()
+            tree_no = np.arange(len(values)) // tree_size
+            yield from Forest.grow(tree_no, values).matches(tree_no, values, radius)
+
+    return contracted(matches())
+
+
 def _grow_trees(batches: Batches) -> Batches:
     for table in each_group(batches, "tree"):
         values = table["fingerprint"].to_numpy()
         tree = Forest.grow(np.zeros_like(values), values)
-        place = table.select(["shard", "part"])[:1].to_pydict()
+        place = table.select(["shard", "part", "core_parts"])[:1].to_pydict()
         yield pa.record_batch({**place, "nodes": [tree.values], "edges": [tree.edges]})
 
 
-def _probe_other_trees(radius: int, batches: Batches) -> Batches:
+def _probe_visited_trees(radius: int, batches: Batches) -> Batches:
     def matches():
         for batch in batches:
             for row in zip(batch["probes"], batch["nodes"], batch["edges"]):

@@ -91,6 +91,38 @@ def test_crowded_shards_lose_no_link(spark, broadcast_bytes):
     assert rows_of(components.component_roots(links)) == expected
 
 
+def near_copies(count: int, flip_chance: float) -> np.ndarray:
+    """Distinct values around one centre, of which some bits flip far more readily than others."""
+    random = np.random.default_rng(4)
+    flips = random.random((count, 64)) < flip_chance * random.random(64) ** 4
+    return np.unique(np.packbits(flips, axis=1).view(np.int64) ^ 0x1234_5678_9ABC_DEF0)
+
+
+@pytest.mark.parametrize("flip_chance", [0.3, 0.6])
+def test_a_loose_group_of_near_copies_loses_no_link(spark, flip_chance):
+    values = near_copies(2500, flip_chance)
+    prints = small_table(spark, zip(values.tolist()), "fingerprint long")
+    roots = smallest_reachable(values, values)
+    expected = [(value, root) for value, root in zip(values, roots) if value != root]
+    assert len(set(roots)) > 1
+    assert rows_of(components.component_roots(simhash.hamming_links(prints, 4, 32))) == expected
+
+
+def test_most_pairs_of_a_huge_group_are_never_compared(spark, monkeypatch):
+    values, open_visits, shares = near_copies(60_000, 0.3), simhash._open_visits, []
+
+    def counted(members, *arguments):
+        visits = open_visits(members, *arguments)
+        compared = visits.selectExpr("sum(size(probes) * size(nodes))").first()[0]
+        pairs = members.groupBy("shard").count().selectExpr("sum(count * count / 2)").first()[0]
+        shares.append(compared / pairs)
+        return visits
+
+    monkeypatch.setattr(simhash, "_open_visits", counted)
+    simhash.hamming_links(small_table(spark, zip(values.tolist()), "fingerprint long"), 4)
+    assert shares[0] < 0.1
+
+
 def test_a_long_path_over_many_tasks_is_one_component(spark):
     path = np.random.default_rng(3).permutation(np.arange(-300, 300)).tolist()
     rows = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(1000, 999)]
