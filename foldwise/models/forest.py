@@ -9,7 +9,7 @@ import numpy as np
 
 from foldwise.models.base import require
 from foldwise.models.blocks import Block, Blocks, PartitionedTable, start_scores
-from foldwise.models.gini_trees import GiniGrower, Limits
+from foldwise.models.gini_trees import GiniGrower, Limits, Sampler
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.tree_ensemble import Grown, Series, TreeClassifier
 from foldwise.models.trees import PAIRS_AT_ONCE, Questions
@@ -50,11 +50,12 @@ class RandomForest(TreeClassifier):
     def batches(cls, training: TrainingSet, series: list[Series]) -> list[Sequence[Series]]:
         """Deal the series out by size, so that all tasks get about the same number of trees.
 
-        Series share no passes, so on a partitioned table each goes alone and keeps few scores.
+        On a partitioned table, only series that can share their passes go together, so that a batch
+        keeps few scores.
         """
-        if isinstance(training.table, PartitionedTable):
-            return [[member] for member in series]
         by_size = sorted(series, key=lambda member: -member.classifier.n_estimators)
+        if isinstance(training.table, PartitionedTable):
+            return _packed(by_size, _step(training.table.block_rows))
         count = min(len(series), 4 * training.table.parallel_batches)
         return [by_size[start::count] for start in range(count)]
 
@@ -65,27 +66,30 @@ class RandomForest(TreeClassifier):
         for forest, held_out, sizes, _ in series:
             for first in range(0, forest.n_estimators, step):
                 stop = min(first + step, forest.n_estimators)
-                parts.append([Series(replace(forest, n_estimators=stop), held_out, sizes, first)])
-        return parts
+                parts.append(Series(replace(forest, n_estimators=stop), held_out, sizes, first))
+        return _packed(parts, step)
 
     @classmethod
     def grow(cls, blocks: Blocks, questions: Questions, batch: Sequence[Series]) -> Iterator[Grown]:
+        """Trees of different settings and folds share a step, and so every level's pass."""
         owners, sizes = np.array(
             [(index, size) for index, series in enumerate(batch) for size in series.sizes.values()]
         ).T[:, :, None]
         blocks.update(partial(start_scores, np.zeros(len(sizes))))
-        step, grower = _step(blocks.block_rows), GiniGrower(questions)
-        for index, (forest, held_out, _, start) in enumerate(batch):
-            limits = forest._limits(questions.n_features)
-            rows = partial(_bucket_rows, held_out, blocks.n_buckets)
-            before = blocks.total(rows, (blocks.n_buckets + 1,)).astype(np.int64).cumsum()
-            for first in range(start, forest.n_estimators, step):
-                numbers = np.arange(first, min(first + step, forest.n_estimators))
-                shares = ((owners == index) & (numbers < sizes)).astype(float)
-                sampler = partial(forest._sample, held_out, before, numbers)
-                nodes = grower.grow(blocks, limits, numbers, sampler, shares)
-                blocks.settle()
-                yield Grown(np.full(len(numbers), index), numbers, nodes)
+        forests, folds, *_ = zip(*batch)
+        count_rows = partial(_bucket_rows, np.array(folds), blocks.n_buckets)
+        rows = blocks.total(count_rows, (len(batch), blocks.n_buckets + 1))
+        before, grower = rows.astype(np.int64).cumsum(axis=1), GiniGrower(questions)
+        limits = [forest._limits(questions.n_features) for forest in forests]
+        for step in _steps(batch, _step(blocks.block_rows)):
+            members = np.repeat(list(step), [len(own) for own in step.values()])
+            numbers = np.concatenate(list(step.values()))
+            shares = ((owners == members) & (numbers < sizes)).astype(float)
+            samplers = [partial(forests[n]._sample, folds[n], before[n], step[n]) for n in step]
+            sampler = partial(_side_by_side, samplers)
+            nodes = grower.grow(blocks, [limits[n] for n in members], numbers, sampler, shares)
+            blocks.settle()
+            yield Grown(members, numbers, nodes)
 
     def tree_settings(self) -> "RandomForest":
         """A node too small for two leaves stays whole whatever `min_samples_split` says."""
@@ -111,11 +115,42 @@ class RandomForest(TreeClassifier):
         return samples
 
 
-def _bucket_rows(held_out: int, n_buckets: int, block: Block) -> np.ndarray:
-    """A zero, and then the fitted rows that the block has of each bucket."""
-    rows, counts = np.zeros(n_buckets + 1), block.fitted(held_out)
+def _packed(series: Sequence[Series], room: int) -> list[Sequence[Series]]:
+    """Runs of series with at most `room` trees together. A larger series goes alone."""
+    runs, free = [], 0
+    for member in series:
+        trees = member.classifier.n_estimators - member.first
+        if trees > free:
+            runs.append([])
+            free = room
+        runs[-1].append(member)
+        free -= trees
+    return runs
+
+
+def _steps(batch: Sequence[Series], room: int) -> Iterator[dict[int, np.ndarray]]:
+    """At most `room` trees at a time, as their numbers by the index of their series."""
+    step = {}
+    for index, member in enumerate(batch):
+        stop = member.classifier.n_estimators
+        for first in range(member.first, stop, room):
+            numbers = np.arange(first, min(first + room, stop))
+            if sum(map(len, step.values())) + len(numbers) > room:
+                yield step
+                step = {}
+            step[index] = numbers
+    yield step
+
+
+def _side_by_side(samplers: Sequence[Sampler], block: Block) -> np.ndarray:
+    return np.concatenate([sample(block) for sample in samplers], axis=2)
+
+
+def _bucket_rows(held_out: np.ndarray, n_buckets: int, block: Block) -> np.ndarray:
+    """For each held-out fold: a zero, and then the block's fitted rows of each bucket."""
+    rows, counts = np.zeros((len(held_out), n_buckets + 1)), block.fitted(held_out).sum(axis=0)
     for bucket, patterns in block.buckets.items():
-        rows[bucket + 1] = counts[:, patterns].sum()
+        rows[:, bucket + 1] = counts[:, patterns].sum(axis=1)
     return rows
 
 

@@ -4,7 +4,7 @@ That sum is a histogram of rows and positives by code and open node. The two cou
 real and the imaginary part of one number, which halves the work of adding them up.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import count
 from typing import NamedTuple
@@ -22,7 +22,7 @@ Sampler = Callable[[Block], np.ndarray]
 
 
 class Limits(NamedTuple):
-    """How trees grow. A node keeps drawing features until one of them can split it."""
+    """How a tree grows. A node keeps drawing features until one of them can split it."""
 
     drawn_features: int
     max_depth: float
@@ -40,17 +40,19 @@ class GiniGrower:
     def grow(
         self,
         blocks: Blocks,
-        limits: Limits,
+        limits: Sequence[Limits],
         numbers: np.ndarray,
         sampler: Sampler,
         shares: np.ndarray,
     ) -> Nodes:
         """Grow the trees of these `numbers`, and add `shares @ leaf values` to the scores.
 
-        A node's draw depends only on the seed, its tree's number and its path.
+        Every tree has its own `limits`. A node's draw depends only on the seed, its tree's number
+        and its path, and not on the trees beside it.
         """
         blocks.update(partial(_plant, self._questions, sampler))
-        tree, keys = np.arange(len(numbers)), mixed(mixed(numbers + 1) + np.uint64(limits.seed))
+        by_tree, tree = Limits(*map(np.array, zip(*limits))), np.arange(len(numbers))
+        keys = mixed(mixed(numbers + 1) + by_tree.seed.astype(np.uint64))
         span = max(HISTOGRAM_ENTRIES // self._questions.n_codes, 1)
         grown = []
         for depth in count(1):
@@ -59,7 +61,8 @@ class GiniGrower:
                 stop = min(start + span, len(tree))
                 measure = partial(_histogram, self._questions.n_codes, start, stop)
                 sums = blocks.total(measure, (self._questions.n_codes + 1, 2 * (stop - start)))
-                parts.append(self._split(sums.view(complex), keys[start:stop], limits, depth))
+                by_node = Limits(*(limit[tree[start:stop]] for limit in by_tree))
+                parts.append(self._split(sums.view(complex), keys[start:stop], by_node, depth))
             level = Nodes(tree, *map(np.concatenate, zip(*parts)))
             grown.append(level)
             blocks.update(partial(_descend, level.question, level.values.ravel()))
@@ -85,19 +88,20 @@ class GiniGrower:
         right = np.append(right, 0)[chosen]
         sides = np.array([whole - right, right])
         values = sides.imag / np.maximum(sides.real, 1)
-        if depth < limits.max_depth:
-            divisible = (values > 0) & (values < 1) & (sides.real >= limits.min_split_rows)
-            values = np.where(divisible & (chosen < len(entry)), np.nan, values)
+        divisible = (values > 0) & (values < 1) & (sides.real >= limits.min_split_rows)
+        values[divisible & (chosen < len(entry)) & (depth < limits.max_depth)] = np.nan
         return np.append(entry, -1)[chosen] // size, np.append(gains, 0)[chosen], values.T
 
     def _candidates(self, whole: np.ndarray, yes: np.ndarray, keys: np.ndarray, limits: Limits):
         """By question and node: whether it was drawn and leaves both sides enough rows."""
         turn, features = self._orders.turns(keys), max(self._questions.n_features, 1)
         # Features that cannot split the node go behind all those that can.
-        unusable = (yes < limits.min_leaf_rows) | (yes > whole - limits.min_leaf_rows)
+        fewest = limits.min_leaf_rows.astype(yes.dtype)
+        unusable = (yes < fewest) | (yes > whole - fewest)
         turn += unusable * turn.dtype.type(features)
         first_usable = turn.min(axis=0, initial=features) % features
-        return turn <= np.maximum(first_usable, min(limits.drawn_features, features) - 1)
+        last_drawn = np.minimum(limits.drawn_features, features).astype(turn.dtype) - 1
+        return turn <= np.maximum(first_usable, last_drawn)
 
 
 class _Descent(NamedTuple):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from foldwise.models import gini_trees, tree_ensemble
 from foldwise.models.base import Fit
 from foldwise.models.bayes import NaiveBayes
-from foldwise.models.blocks import BroadcastTable, PartitionedTable
+from foldwise.models.blocks import BroadcastTable, ManyBlocks, PartitionedTable
 from foldwise.models.boosting import GradientBoosting, RegularizedBoosting, early_stopping
 from foldwise.models.estimator import CategoricalEstimator
 from foldwise.models.forest import RandomForest, _resample
@@ -181,6 +181,28 @@ def test_a_seed_gives_one_model_in_every_layout(spark, training, things, classif
         assert_allclose(probabilities(model, things), expected, atol=1e-12)
 
 
+def test_forests_share_their_passes_and_equal_single_fits(training, monkeypatch):
+    forests = [
+        RandomForest(7, max_depth=2),
+        RandomForest(9, max_features=5, min_samples_leaf=20, max_depth=4, seed=3),
+        RandomForest(5, min_samples_split=90, bootstrap=False, max_depth=3),
+    ]
+    fits = [Fit(forest, fold) for forest in forests for fold in (0, 2)]
+    bucketed, passes, total = replace(training, bucket_patterns=6), [], ManyBlocks.total
+    monkeypatch.setattr(ManyBlocks, "total", lambda *given: passes.append(1) or total(*given))
+
+    def chances(model) -> np.ndarray:
+        rows = model.predict(training.rows).select("id", "probabilities").collect()
+        return np.array([row.probabilities for row in sorted(rows)])
+
+    together = chances(RandomForest.fit_many(bucketed.partitioned(3), fits))
+    assert len(passes) == 1 + 4
+    alone = [chances(forest.fit(bucketed, fold)) for forest, fold in fits]
+    assert_allclose(together, np.hstack(alone), atol=1e-12)
+    scores = (RandomForest.held_out_accuracy(t, fits) for t in (bucketed, bucketed.partitioned(3)))
+    assert_allclose(*map(rows_of, scores))
+
+
 def test_bootstrap_samples_are_as_large_as_the_table_and_vary_across_buckets():
     buckets = [np.array(counts) for counts in ([5, 1], [30], [2, 2, 60])]
     before = np.cumsum([0, *map(sum, buckets)])
