@@ -1,15 +1,18 @@
 """Stored Parquet tables, and the two crossings between small tables and Python values."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from fnmatch import fnmatch
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.session import concurrently
-from foldwise.sources.folders import child, list_names
+from foldwise.sources.folders import child, list_names, qualified, write_once
 
 
 class TooLargeError(ValueError):
@@ -51,6 +54,27 @@ def write_tables(spark: SparkSession, data_dir: str, tables: Mapping[str, DataFr
     )
 
 
+def bucketed_copy(df: DataFrame, key: str, folder: str) -> DataFrame:
+    """A stored copy of a table that can be joined on `key` without being shuffled again.
+
+    The copy is named by a checksum of the rows, so a later call finds it unless they have changed.
+    """
+    spark, table = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checksum = df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38)"))).first()[0] or 0
+    name = f"{key}-{buckets}-{int(checksum) % 2**64:016x}"
+    path = unquote(qualified(spark, child(folder, name)))
+    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+    if not write_once(spark, folder, name, lambda _: writer.saveAsTable(table, path=path)):
+        layout = f"USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+        columns = df.schema.toNullable().toDDL()
+        spark.sql(f"CREATE TABLE {table} ({columns}) {layout} LOCATION {{path}}", path=path)
+    # The catalogue is needed only to attach the layout. The table is external, so its files stay.
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that must be small. Fails, and never truncates, beyond `limit`."""
     rows = df.take(limit + 1)

@@ -6,6 +6,7 @@ watermark, since rows count however late they are, so their state is best kept i
 """
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from foldwise.sources.csv_lines import (
     rejected_lines,
 )
 from foldwise.sources.folders import child, fresh_folder, materialize
-from foldwise.sources.tables import read_table
+from foldwise.sources.tables import bucketed_copy, read_table
 from foldwise.streaming.repeats import first_arrivals
 from foldwise.streaming.runs import backfill
 from foldwise.streaming.sinks import BatchTable, UpsertTable
@@ -179,7 +180,8 @@ class VoteTracking:
 class AccuracyTracking:
     """Keeps each model's accuracy per day of saving, against a table of known `outcomes`.
 
-    A prediction that is sent again counts once; a correction is another prediction.
+    A prediction that is sent again counts once; a correction is another prediction. The outcomes
+    are stored once in buckets by id, so a batch shuffles only its own rows.
     """
 
     folder: str
@@ -194,18 +196,23 @@ class AccuracyTracking:
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         predictions = first_arrivals(with_valid_class(log).drop("score"))
-        return predictions.writeStream.outputMode("update").foreachBatch(self._add)
+        add = partial(self._add, self._stored_outcomes)
+        return predictions.writeStream.outputMode("update").foreachBatch(add)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.versions.read_latest(spark)
 
-    def _add(self, predictions: DataFrame, batch_id: int) -> None:
+    @cached_property
+    def _stored_outcomes(self) -> DataFrame:
+        return bucketed_copy(self.outcomes.select(ID, LABEL), ID, child(self.folder, "outcomes"))
+
+    def _add(self, outcomes: DataFrame, predictions: DataFrame, batch_id: int) -> None:
         # Counting first leaves each passenger a few rows per day, so the join has no hot key.
         day = F.col("saved_at").cast("date").alias("saved_day")
         keys = [ID, "model", day, "predicted"]
         counts = predictions.groupBy(*keys).agg(F.count("*").alias("scored"))
         correct = F.when(F.col("predicted") == F.col(LABEL), F.col("scored")).otherwise(0)
-        added = counts.join(self.outcomes.select(ID, LABEL), ID).withColumn("correct", correct)
+        added = counts.join(outcomes, ID).withColumn("correct", correct)
         before = self.result(predictions.sparkSession).drop("accuracy")
         totals = (
             before.union(added.select(*before.columns))

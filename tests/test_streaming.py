@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from foldwise.sources.tables import small_table
+from foldwise.sources.tables import bucketed_copy, small_table
 from foldwise.streaming.jobs import AccuracyTracking, CsvIngestion, VoteTracking
 from foldwise.streaming.runs import catch_up
 from foldwise.streaming.sinks import BatchTable, UpsertTable
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, spark_settings
 
 JANUARY, APRIL = datetime(2024, 1, 1, 23, 59), datetime(2024, 4, 1)
 
@@ -58,6 +58,26 @@ def test_a_crash_after_writing_a_batch_doubles_nothing(spark, tmp_path):
     ]
 
 
+def test_a_restart_stores_the_outcomes_again_only_if_they_changed(spark, tmp_path):
+    for run_id, (known, copies, correct) in enumerate([(1, 1, 1), (1, 1, 2), (0, 2, 2)]):
+        outcomes = small_table(spark, [(7, known)], "passenger_id long, survived long")
+        job = AccuracyTracking(str(tmp_path), outcomes)
+        assert deliver(spark, job, (run_id, "knn", 7, 1, 0.9, APRIL))[0][3] == correct
+        assert len(list((tmp_path / "outcomes").iterdir())) == copies
+
+
+@pytest.mark.parametrize("size", [0, 100])
+def test_a_bucketed_copy_is_joined_without_a_shuffle_of_its_own(spark, tmp_path, size):
+    rows, tables = spark.range(size).selectExpr("id", "id % 2 AS odd"), spark.catalog.listTables()
+    for _ in ("written", "found again"):
+        stored = bucketed_copy(rows, "id", str(tmp_path / "it's 100% here"))
+        with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            joined = spark.range(200).join(stored, "id")
+            assert plan_of(joined).count("Exchange") == 1
+            assert rows_of(joined) == rows_of(rows)
+    assert spark.catalog.listTables() == tables
+
+
 def test_bad_lines_go_to_quarantine_and_change_no_row(spark, tmp_path):
     # Made-up lines; the second one is corrupted on purpose.
     line = "5,{},3,Roe,male,,0,0,T,{},,".format
