@@ -37,6 +37,9 @@ _RUN_SCHEMA = (
 )
 _PIECE_SCHEMA = "shard long, slot long, start long, doc_ids array<long>, ids binary"
 
+# Equal rows are counted, and then written out again in blocks of this many.
+_COPIES_AT_ONCE = 1024
+
 
 def write_token_shards(
     docs: DataFrame,
@@ -91,15 +94,26 @@ def write_token_shards(
 def _in_stream_order(docs: DataFrame, key: int) -> DataFrame:
     """Sort by a hash that differs for every row, so that no id can fill a partition."""
     texts = ids_and_texts(docs)
-    if texts.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        copies = texts.withColumn("copy_no", F.lit(1).cast("long"))
-    else:
-        counted = texts.groupBy("doc_id", "text").count()
-        copies = counted.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "count")))
+    most = texts.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
+    copies = texts.withColumn("copy_no", F.lit(1).cast("long"))
+    if most > 1:
+        copies = _numbered_copies(texts, spread=most > _COPIES_AT_ONCE)
     place = F.xxhash64(F.lit(key), "doc_id", "text", "copy_no")
     return copies.select(place.alias("place"), "doc_id", "text").orderBy("place", "doc_id")
 
 
+def _numbered_copies(texts: DataFrame, spread: bool) -> DataFrame:
+    """Give equal rows a `copy_no` from 1. With `spread`, many tasks share a row's copies."""
+    count, first = F.col("count"), F.col("first")
+    firsts = F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_AT_ONCE)))
+    blocks = texts.groupBy("doc_id", "text").count().withColumn("first", firsts)
+    if spread:
+        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.repartition(tasks, "doc_id", "text", "first")
+    last = F.least(first + (_COPIES_AT_ONCE - 1), count)
+    return blocks.withColumn("copy_no", F.explode(F.sequence(first, last)))
+
+
 def _token_runs(ordered: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def tokenise(batches: Batches) -> Batches:
         encode, offset = tokenizer.document_encoder(), 0

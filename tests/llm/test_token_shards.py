@@ -5,10 +5,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.llm.feistel import permuted
 from foldwise.llm.token_files import Manifest, read_sequences
-from foldwise.llm.token_shards import write_token_shards
+from foldwise.llm.token_shards import _numbered_copies, write_token_shards
 from foldwise.llm.tokenizer import Tokenizer
 from tests.llm.corpus import ODD_ROWS, UNRULY_ROWS, odd_documents, prose
 from tests.support import spark_settings
@@ -89,6 +90,17 @@ def test_reading_resumes_at_any_slot(folder, index):
         assert [each.tolist() for each in read_sequences(folder, slot)] == everything[slot:]
 
 
+def test_the_copies_of_a_hot_row_are_numbered_by_many_tasks(spark, tokenizer, tmp_path):
+    docs = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "'x' AS text")
+    hot = _numbered_copies(docs, spread=True).where("doc_id = 0")
+    numbers, tasks = map(np.asarray, hot.select("copy_no", F.spark_partition_id()).toArrow())
+    assert sorted(numbers) == list(range(1, 20_001)) and np.bincount(tasks).max() < 8000
+
+    index = write_token_shards(docs, tokenizer, str(tmp_path / "corpus")).collect()
+    written = sorted(doc_id for row in index for doc_id in row.doc_ids)
+    assert written == sorted(row.doc_id for row in docs.collect())
+
+
 def test_files_ignore_partitioning_and_are_never_overwritten(spark, tokenizer, folder, index):
     docs = odd_documents(spark, ROWS[::-1]).repartition(3)
     with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
