@@ -92,8 +92,10 @@ class Study:
     def eight_models(self) -> DataFrame:
         """Submit the classes of six tuned classifiers, their stack and the vote of these seven."""
         stack, test = self._tuned_stack()
-        rows = eight_classes(test, stack.first_level, stack.tuned["stack"].model)
-        self.publish(rows, [*VOTERS, "vote"], tuning_reports(self.spark, stack.tuned))
+        classify = partial(eight_classes, test, stack.first_level, stack.tuned["stack"].model)
+        report = partial(tuning_reports, self.spark, stack.tuned)
+        rows, reports = concurrently(self.spark, {"rows": classify, "reports": report}).values()
+        self.publish(rows, [*VOTERS, "vote"], reports)
         return rows
 
     def drop_first(self, earlier_forest: str | None = None) -> DataFrame:
