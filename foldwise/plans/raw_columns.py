@@ -39,6 +39,7 @@ RAW_CATEGORIES = {"ticket": "Ticket", "cabin": "Cabin", "embarked": "Embarked"}
 
 NEIGHBOURS = 9
 TREE_SHAPES = {"max_depth": [2, 3, 4], "min_child_weight": [1, 10], "subsample": [0.7, 1.0]}
+FOREST_SHAPES = {"max_depth": [4, 7], "max_features": [2, 4], "min_samples_leaf": [1, 20]}
 
 
 def raw_numbers(passengers: DataFrame) -> DataFrame:
@@ -162,6 +163,18 @@ def raw_column_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_table(spark, search.records(), f"{settings}, {RANKED_SCORES}")
 
 
+def raw_column_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked fold scores of eight shapes of small forests, to choose one for a large forest.
+
+    Settings and folds grow side by side, and share their passes over the partitioned patterns.
+    """
+    training = _folded_numbers(raw_numbers(passenger_table(spark, data_dir, "train")), bins=64)
+    start = RandomForest(n_estimators=10, seed=SEED)
+    search = grid_search(training.partitioned(), start, FOREST_SHAPES)
+    settings = "candidate_no long, max_depth long, max_features long, min_samples_leaf long"
+    return record_table(spark, search.records(), f"{settings}, {RANKED_SCORES}")
+
+
 def _folded_numbers(rows: DataFrame, bins: int) -> TrainingSet:
     encoder, fold = ThresholdEncoder.fit(rows, NUMBERS, bins), stratified_fold(rows, ID, LABEL)
     shuffled = shuffled_fold(ID, SEED)

@@ -56,6 +56,14 @@ def test_a_search_runs_on_the_partitioned_table(larger, monkeypatch):
     assert search.mean_score.max() >= larger.bounds.lookup_accuracy.mean() - 0.03
 
 
+def test_a_forest_search_runs_on_the_partitioned_table(larger, monkeypatch):
+    monkeypatch.setattr(training_set, "BroadcastTable", None)
+    search = larger.run(raw_columns.raw_column_forest_search).sort_values("candidate_no")
+    settings = search[["max_depth", "max_features", "min_samples_leaf"]].itertuples(index=False)
+    assert list(settings) == list(itertools.product([4, 7], [2, 4], [1, 20]))
+    assert search.mean_score.max() >= larger.bounds.lookup_accuracy.mean() - 0.03
+
+
 def test_the_study_on_numbers_submits_its_cross_validated_winner(sample, tmp_path):
     result = raw_columns.tune_on_numbers(study_in(tmp_path, sample)).toArrow().to_pandas()
     result = result.set_index("passenger_id").sort_index()
