@@ -133,6 +133,7 @@ class ManyBlocks:
     ) -> None:
         self._patterns, self.n_buckets, self._partitions = patterns, n_buckets, partitions
         self._pending: list[Callable[[Block], None]] = []
+        self.spark = patterns.sparkSession
 
     def total(self, measure: Callable[[Block], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         replayed = self._replay()
@@ -156,7 +157,7 @@ class ManyBlocks:
                 scored = rows.select(names).append_column("scores", from_matrix(block.scores.T))
                 yield from scored.combine_chunks().to_batches()
 
-        scored = self._map(with_scores, f"{inputs.toDDL()}, scores array<double>")
+        scored = self.map(with_scores, f"{inputs.toDDL()}, scores array<double>")
         self._patterns = materialize(scored)
         self._pending = []
 
@@ -166,11 +167,12 @@ class ManyBlocks:
                 columns = [np.arange(count).repeat(len(block)), *map(np.ravel, curves(block))]
                 yield pa.record_batch(columns, ["curve", "score", "negatives", "positives"])
 
-        scored = self._map(points, "curve long, score double, negatives double, positives double")
+        scored = self.map(points, "curve long, score double, negatives double, positives double")
         areas = {row.curve: row.auc for row in roc_auc_from_counts(scored, ["curve"]).collect()}
         return np.array([areas[number] for number in range(count)], dtype=float)
 
-    def _map(self, emit: Callable[[Iterator], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    def map(self, emit: Callable[[Iterator], Batches], schema: str) -> DataFrame:
+        """The table that `emit` makes from each task's pairs of stored rows and updated block."""
         replayed = self._replay()
         return self._patterns.mapInArrow(lambda batches: emit(replayed(batches)), schema)
 
@@ -193,7 +195,9 @@ class ManyBlocks:
 
 
 Blocks = OneBlock | ManyBlocks
-Work = Callable[[Blocks, Batch], dict[str, object]]
+
+# Gives the columns of its result or, if it works on `ManyBlocks`, perhaps a table of them.
+Work = Callable[[Blocks, Batch], dict[str, object] | DataFrame]
 
 
 class BroadcastTable:
@@ -234,8 +238,10 @@ class PartitionedTable:
         spark = self._patterns.sparkSession
 
         def result(batch: Batch) -> DataFrame:
-            columns = work(ManyBlocks(self._patterns, self._n_buckets, self.partitions), batch)
-            return materialize(spark.createDataFrame(pa.table(columns, schema=schema)))
+            rows = work(ManyBlocks(self._patterns, self._n_buckets, self.partitions), batch)
+            if isinstance(rows, dict):
+                rows = spark.createDataFrame(pa.table(rows, schema=schema))
+            return materialize(rows)
 
         calls = {number: partial(result, batch) for number, batch in enumerate(batches)}
         return reduce(DataFrame.union, concurrently(spark, calls, _CONCURRENT_BATCHES).values())

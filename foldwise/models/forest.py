@@ -6,10 +6,14 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-
-from foldwise.models.base import require
-from foldwise.models.blocks import Block, Blocks, PartitionedTable, start_scores
-from foldwise.models.gini_trees import GiniGrower, Limits, Sampler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.functions.columns import constant
+from foldwise.models.base import Fit, require
+from foldwise.models.blocks import Block, Blocks, OneBlock, PartitionedTable, start_scores
+from foldwise.models.gini_trees import GiniGrower, Limits, Planting, Sampler
+from foldwise.models.subtrees import WIDE_LEVEL, grow_trees
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.tree_ensemble import Grown, Series, TreeClassifier
 from foldwise.models.trees import PAIRS_AT_ONCE, Questions
@@ -76,29 +80,47 @@ class RandomForest(TreeClassifier):
             [(index, size) for index, series in enumerate(batch) for size in series.sizes.values()]
         ).T[:, :, None]
         blocks.update(partial(start_scores, np.zeros(len(sizes))))
-        forests, folds, *_ = zip(*batch)
-        count_rows = partial(_bucket_rows, np.array(folds), blocks.n_buckets)
-        rows = blocks.total(count_rows, (len(batch), blocks.n_buckets + 1))
-        before, grower = rows.astype(np.int64).cumsum(axis=1), GiniGrower(questions)
-        limits = [forest._limits(questions.n_features) for forest in forests]
-        for step in _steps(batch, _step(blocks.block_rows)):
-            members = np.repeat(list(step), [len(own) for own in step.values()])
-            numbers = np.concatenate(list(step.values()))
-            shares = ((owners == members) & (numbers < sizes)).astype(float)
-            samplers = [partial(forests[n]._sample, folds[n], before[n], step[n]) for n in step]
-            sampler = partial(_side_by_side, samplers)
-            nodes = grower.grow(blocks, [limits[n] for n in members], numbers, sampler, shares)
+        grower = GiniGrower(questions)
+        for members, planting in _plantings(blocks, questions, batch):
+            shares = ((owners == members) & (planting.numbers < sizes)).astype(float)
+            nodes = grower.grow(blocks, planting, shares)
             blocks.settle()
-            yield Grown(members, numbers, nodes)
+            yield Grown(members, planting.numbers, nodes)
+
+    @classmethod
+    def tree_rows(
+        cls, questions: Questions, blocks: Blocks, batch: Sequence[Series]
+    ) -> dict | DataFrame:
+        """On a partitioned table, tasks grow the deep levels and put the trees together."""
+        if isinstance(blocks, OneBlock):
+            return super().tree_rows(questions, blocks, batch)
+        ((members, planting),) = _plantings(blocks, questions, batch)
+        uses = [
+            [{"fit_no": fit, "tree_no": n} for fit, size in batch[at].sizes.items() if n < size]
+            for at, n in zip(members, planting.numbers.tolist())
+        ]
+        by_tree = constant(uses, "array<array<struct<fit_no: long, tree_no: long>>>")
+        trees = grow_trees(blocks, questions, planting)
+        return trees.select(F.inline(by_tree[F.col("tree")]), "*").drop("tree")
+
+    @classmethod
+    def held_out_accuracy(cls, training: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
+        """Trees that tasks may have to finish are stored, and then applied to their fold."""
+        table, depth = training.table, max(fit.classifier.max_depth or math.inf for fit in fits)
+        narrow_depth = 1 + math.log2(WIDE_LEVEL / _step(table.block_rows))
+        if isinstance(table, PartitionedTable) and depth > narrow_depth:
+            return super(TreeClassifier, cls).held_out_accuracy(training, fits)
+        return super().held_out_accuracy(training, fits)
 
     def tree_settings(self) -> "RandomForest":
         """A node too small for two leaves stays whole whatever `min_samples_split` says."""
         split = max(self.min_samples_split, 2 * self.min_samples_leaf)
         return replace(self, n_estimators=1, min_samples_split=split)
 
-    def _limits(self, features: int) -> Limits:
+    def _limits(self, features: int) -> tuple:
+        """One tree's entries in `Limits`."""
         drawn, depth = self.max_features or math.isqrt(features), self.max_depth or math.inf
-        return Limits(drawn, depth, self.min_samples_split, self.min_samples_leaf, self.seed)
+        return drawn, depth, self.min_samples_split, self.min_samples_leaf, self.seed
 
     def _sample(
         self, held_out: int, before: np.ndarray, numbers: np.ndarray, block: Block
@@ -128,6 +150,22 @@ def _packed(series: Sequence[Series], room: int) -> list[Sequence[Series]]:
     return runs
 
 
+def _plantings(
+    blocks: Blocks, questions: Questions, batch: Sequence[Series]
+) -> Iterator[tuple[np.ndarray, Planting]]:
+    """The trees of a batch in steps, and for each tree the index of its series."""
+    forests, folds, *_ = zip(*batch)
+    count_rows = partial(_bucket_rows, np.array(folds), blocks.n_buckets)
+    rows = blocks.total(count_rows, (len(batch), blocks.n_buckets + 1))
+    before = rows.astype(np.int64).cumsum(axis=1)
+    limits = Limits(*map(np.array, zip(*(each._limits(questions.n_features) for each in forests))))
+    for step in _steps(batch, _step(blocks.block_rows)):
+        members = np.repeat(list(step), [len(numbers) for numbers in step.values()])
+        samplers = [partial(forests[at]._sample, folds[at], before[at], step[at]) for at in step]
+        numbers, sampler = np.concatenate(list(step.values())), partial(_side_by_side, samplers)
+        yield members, Planting(numbers, limits.take(members), sampler)
+
+
 def _steps(batch: Sequence[Series], room: int) -> Iterator[dict[int, np.ndarray]]:
     """At most `room` trees at a time, as their numbers by the index of their series."""
     step = {}

@@ -4,9 +4,8 @@ That sum is a histogram of rows and positives by code and open node. The two cou
 real and the imaginary part of one number, which halves the work of adding them up.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -20,61 +19,77 @@ HISTOGRAM_ENTRIES = 2**22
 # Gives a block's sampled negatives and positives, each indexed by pattern and tree.
 Sampler = Callable[[Block], np.ndarray]
 
+# Takes a level, its keys and its sides' rows. Gives its values, with numbers for sides to stop at.
+Stopper = Callable[[Nodes, np.ndarray, np.ndarray], np.ndarray]
+
 
 class Limits(NamedTuple):
-    """How a tree grows. A node keeps drawing features until one of them can split it."""
+    """How trees grow, by tree. A node keeps drawing features until one of them can split it."""
+
+    drawn_features: np.ndarray
+    max_depth: np.ndarray
+    min_split_rows: np.ndarray
+    min_leaf_rows: np.ndarray
+    seed: np.ndarray
+
+    def take(self, tree: np.ndarray) -> "Limits":
+        """The limits of these trees."""
+        return Limits(*(limit[tree] for limit in self))
 
-    drawn_features: int
-    max_depth: float
-    min_split_rows: int
-    min_leaf_rows: int
-    seed: int
+
+class Planting(NamedTuple):
+    """Trees that grow side by side: each one's number in its forest, its limits and its rows."""
+
+    numbers: np.ndarray
+    limits: Limits
+    sampler: Sampler
 
 
 class GiniGrower:
-    """Splits by the largest decrease in Gini impurity. A leaf is worth its share of positives."""
+    """Splits by the largest decrease in Gini impurity. A leaf is worth its share of positives.
+
+    A node's draw depends only on the seed, its tree's number and its path.
+    """
 
     def __init__(self, questions: Questions) -> None:
         self._questions, self._orders = questions, FeatureOrders(questions)
 
-    def grow(
-        self,
-        blocks: Blocks,
-        limits: Sequence[Limits],
-        numbers: np.ndarray,
-        sampler: Sampler,
-        shares: np.ndarray,
-    ) -> Nodes:
-        """Grow the trees of these `numbers`, and add `shares @ leaf values` to the scores.
-
-        Every tree has its own `limits`. A node's draw depends only on the seed, its tree's number
-        and its path, and not on the trees beside it.
-        """
-        blocks.update(partial(_plant, self._questions, sampler))
-        by_tree, tree = Limits(*map(np.array, zip(*limits))), np.arange(len(numbers))
-        keys = mixed(mixed(numbers + 1) + by_tree.seed.astype(np.uint64))
+    def grow(self, blocks: Blocks, planting: Planting, shares: np.ndarray) -> Nodes:
+        """Grow the trees whole, and add `shares @ leaf values` to the scores."""
+        levels = self.levels(blocks, planting.limits, self.plant(blocks, planting))
+        blocks.update(partial(_harvest, shares))
+        return Nodes(*map(np.concatenate, zip(*levels)))
+
+    def plant(self, blocks: Blocks, planting: Planting) -> np.ndarray:
+        """Put every pattern at the root of every tree, and return the roots' keys."""
+        blocks.update(partial(_plant, self._questions, planting.sampler))
+        return mixed(mixed(planting.numbers + 1) + planting.limits.seed.astype(np.uint64))
+
+    def levels(
+        self, blocks: Blocks, limits: Limits, keys: np.ndarray, stopper: Stopper | None = None
+    ) -> list[Nodes]:
+        """Grow from the roots of these keys, at which the patterns are, until no side is open."""
+        tree, grown = np.arange(len(keys)), []
         span = max(HISTOGRAM_ENTRIES // self._questions.n_codes, 1)
-        grown = []
-        for depth in count(1):
-            parts = []
+        while len(tree):
+            parts, depth = [], len(grown) + 1
             for start in range(0, len(tree), span):
                 stop = min(start + span, len(tree))
                 measure = partial(_histogram, self._questions.n_codes, start, stop)
                 sums = blocks.total(measure, (self._questions.n_codes + 1, 2 * (stop - start)))
-                by_node = Limits(*(limit[tree[start:stop]] for limit in by_tree))
+                by_node = limits.take(tree[start:stop])
                 parts.append(self._split(sums.view(complex), keys[start:stop], by_node, depth))
-            level = Nodes(tree, *map(np.concatenate, zip(*parts)))
-            grown.append(level)
-            blocks.update(partial(_descend, level.question, level.values.ravel()))
-            parent, side = np.divmod(np.flatnonzero(np.isnan(level.values)), 2)
-            if not len(parent):
-                break
-            tree, keys = tree[parent], mixed(keys[parent] + side.view(np.uint64))
-        blocks.update(partial(_harvest, shares))
-        return Nodes(*map(np.concatenate, zip(*grown)))
+            question, gain, values, rows = map(np.concatenate, zip(*parts))
+            grown.append(Nodes(tree, question, gain, values))
+            if stopper:
+                values = stopper(grown[-1], keys, rows)
+            blocks.update(partial(_descend, question, values.ravel()))
+            parent, side = np.isnan(values).nonzero()
+            tree, keys = tree[parent], child_keys(keys[parent], side)
+        return grown
 
     def _split(self, sums: np.ndarray, keys: np.ndarray, limits: Limits, depth: int):
-        """The question, the gain and the values of each node of a histogram."""
+        """For each node of a histogram: the question, the gain, and both sides' values and rows."""
         size, whole, yes = len(keys), sums[-1], self._questions.yes_sums(sums)
         entry = np.flatnonzero(self._candidates(whole.real, yes.real.copy(), keys, limits))
         node, right = entry % size, yes.ravel()[entry]
@@ -90,7 +105,8 @@ class GiniGrower:
         values = sides.imag / np.maximum(sides.real, 1)
         divisible = (values > 0) & (values < 1) & (sides.real >= limits.min_split_rows)
         values[divisible & (chosen < len(entry)) & (depth < limits.max_depth)] = np.nan
-        return np.append(entry, -1)[chosen] // size, np.append(gains, 0)[chosen], values.T
+        question = np.append(entry, -1)[chosen] // size
+        return question, np.append(gains, 0)[chosen], values.T, sides.real.T
 
     def _candidates(self, whole: np.ndarray, yes: np.ndarray, keys: np.ndarray, limits: Limits):
         """By question and node: whether it was drawn and leaves both sides enough rows."""
@@ -116,13 +132,24 @@ class _Descent(NamedTuple):
     counts: np.ndarray
 
 
+def child_keys(keys: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """The keys of the nodes on these sides of the nodes with the given keys."""
+    return mixed(keys + side.astype(np.uint64))
+
+
+def place(
+    questions: Questions, pattern: np.ndarray, root: np.ndarray, rows: np.ndarray, block: Block
+) -> None:
+    """Put patterns at roots that are numbered from 0, with their negative and positive `rows`."""
+    answers, pair = Answers(questions, block.codes), np.arange(len(pattern))
+    leaves, counts = np.empty(len(pair)), rows[0] + (1 + 1j) * rows[1]
+    block.growth = _Descent(answers, leaves, root.max() + 1, pair, pattern, root, counts)
+
+
 def _plant(questions: Questions, sampler: Sampler, block: Block) -> None:
-    negatives, positives = sampler(block)
-    counts = (negatives + (1 + 1j) * positives).ravel()
-    trees, pair = negatives.shape[1], np.arange(len(counts))
-    answers = Answers(questions, block.codes)
-    pattern, root = np.divmod(pair, trees)
-    block.growth = _Descent(answers, np.empty(len(pair)), trees, pair, pattern, root, counts)
+    samples = sampler(block)
+    pattern, root = np.indices(samples.shape[1:]).reshape(2, -1)
+    place(questions, pattern, root, samples.reshape(2, -1), block)
 
 
 def _histogram(n_codes: int, start: int, stop: int, block: Block) -> np.ndarray:

@@ -5,6 +5,7 @@ from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,9 @@ from foldwise.sources.folders import materialize
 # applied in instalments.
 BROADCAST_NODES = 3_000_000
 
+# A score this close to an even chance is one, so that no order of summation decides a class.
+_EVEN_WITHIN = 1e-12
+
 # One row per tree, with the arrays of `Nodes`.
 TREE_SCHEMA = pa.schema(
     {
@@ -80,7 +84,10 @@ class TreeModel(Model):
             scored = more.withColumn("_sums", sums).drop("_more")
 
         def probability(total: Column, divisor: Column) -> Column:
-            return sigmoid(total) if self.scores_are_margins else total / divisor
+            if self.scores_are_margins:
+                return sigmoid(total)
+            mean = total / divisor
+            return F.when(F.abs(mean - 0.5) <= _EVEN_WITHIN, 0.5).otherwise(mean)
 
         divisors = constant(list(self.divisors), "array<double>")
         return (
@@ -158,12 +165,15 @@ class TreeClassifier(Classifier):
         """Grow all trees of a batch, leaving one row of scores per fit in the blocks."""
 
     @classmethod
-    def fit_many(cls, training: TrainingSet, fits: Sequence[Fit]) -> TreeModel:
-        encoder, questions = training.encoder, Questions(training.encoder)
-
-        def work(blocks: Blocks, batch: Sequence[Series]) -> dict:
-            return _tree_columns(batch, cls.grow(blocks, questions, batch))
+    def tree_rows(
+        cls, questions: Questions, blocks: Blocks, batch: Sequence[Series]
+    ) -> dict | DataFrame:
+        """The trees of one of the `fit_batches`, as rows of `TREE_SCHEMA`."""
+        return _tree_columns(batch, cls.grow(blocks, questions, batch))
 
+    @classmethod
+    def fit_many(cls, training: TrainingSet, fits: Sequence[Fit]) -> TreeModel:
+        encoder, work = training.encoder, partial(cls.tree_rows, Questions(training.encoder))
         trees = training.table.run(work, cls.fit_batches(training, _as_series(fits)), TREE_SCHEMA)
         divisors = [1 if cls.scores_are_margins else fit.classifier.n_estimators for fit in fits]
         return TreeModel(
@@ -180,8 +190,7 @@ class TreeClassifier(Classifier):
                 pass
             folds = {number: series.held_out for series in batch for number in series.sizes}
             sizes = np.array([[size] for series in batch for size in series.sizes.values()])
-            # The allowance keeps the order of summation from deciding an even chance.
-            bar = sizes * (even_chance + 1e-12)
+            bar = sizes * (even_chance + _EVEN_WITHIN)
             return accuracy_columns(blocks, folds, lambda block: block.scores > bar)
 
         return training.table.run(work, cls.batches(training, _as_series(fits)), ACCURACY_SCHEMA)
@@ -203,7 +212,7 @@ def _tree_columns(batch: Sequence[Series], steps: Iterable[Grown]) -> dict:
     firsts = np.cumsum([0, *map(len, series)])
     tree = np.concatenate([step.tree + first for step, first in zip(nodes, firsts)])
     order = np.argsort(tree, kind="stable")
-    _, question, gain, values = (np.concatenate(field)[order] for field in zip(*nodes))
+    by_tree = Nodes(*(np.concatenate(field)[order] for field in zip(*nodes)))
     offsets = np.append(0, np.bincount(tree).cumsum()).astype(np.int32)
     series, numbers = np.concatenate(series), np.concatenate(numbers)
     rows = {
@@ -215,9 +224,7 @@ def _tree_columns(batch: Sequence[Series], steps: Iterable[Grown]) -> dict:
     return {
         "fit_no": np.repeat(list(rows), [len(trees) for trees in rows.values()]),
         "tree_no": numbers[taken],
-        "questions": pa.ListArray.from_arrays(offsets, question.astype(np.int32)).take(taken),
-        "gains": pa.ListArray.from_arrays(offsets, gain).take(taken),
-        "values": pa.ListArray.from_arrays(offsets * 2, values.ravel()).take(taken),
+        **{name: lists.take(taken) for name, lists in by_tree.as_lists(offsets).items()},
     }
 
 

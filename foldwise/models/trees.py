@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from foldwise.operators.encoding import Encoder
 
@@ -35,6 +36,14 @@ class Nodes(NamedTuple):
     gain: np.ndarray
     values: np.ndarray
 
+    def as_lists(self, offsets: np.ndarray) -> dict[str, pa.ListArray]:
+        """The `questions`, `gains` and `values` of the nodes between consecutive offsets."""
+        return {
+            "questions": pa.ListArray.from_arrays(offsets, self.question.astype(np.int32)),
+            "gains": pa.ListArray.from_arrays(offsets, self.gain),
+            "values": pa.ListArray.from_arrays(offsets * 2, self.values.ravel()),
+        }
+
 
 class Questions:
     """An encoder's questions as arrays."""

@@ -151,6 +151,11 @@ def raw_column_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict_last_fold(spark, data_dir, forest, bins=256)
 
 
+def raw_column_deep_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the last fold by fully grown trees, to see what the limit on depth is worth."""
+    return _predict_last_fold(spark, data_dir, RandomForest(seed=SEED), bins=64)
+
+
 def raw_column_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked fold scores of twelve shapes of boosted trees on finely cut raw numbers.
 

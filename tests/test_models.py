@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from numpy.testing import assert_allclose
+from numpy.testing import assert_allclose, assert_equal
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from foldwise.models import gini_trees, tree_ensemble
+from foldwise.models import gini_trees, subtrees, tree_ensemble
 from foldwise.models.base import Fit
 from foldwise.models.bayes import NaiveBayes
 from foldwise.models.blocks import BroadcastTable, ManyBlocks, PartitionedTable
@@ -181,15 +181,22 @@ def test_a_seed_gives_one_model_in_every_layout(spark, training, things, classif
         assert_allclose(probabilities(model, things), expected, atol=1e-12)
 
 
-def test_forests_share_their_passes_and_equal_single_fits(training, monkeypatch):
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """Gains an entry with every sum over a partitioned table."""
+    seen, total = [], ManyBlocks.total
+    monkeypatch.setattr(ManyBlocks, "total", lambda *given: seen.append(1) or total(*given))
+    return seen
+
+
+def test_forests_share_their_passes_and_equal_single_fits(training, passes):
     forests = [
         RandomForest(7, max_depth=2),
         RandomForest(9, max_features=5, min_samples_leaf=20, max_depth=4, seed=3),
         RandomForest(5, min_samples_split=90, bootstrap=False, max_depth=3),
     ]
     fits = [Fit(forest, fold) for forest in forests for fold in (0, 2)]
-    bucketed, passes, total = replace(training, bucket_patterns=6), [], ManyBlocks.total
-    monkeypatch.setattr(ManyBlocks, "total", lambda *given: passes.append(1) or total(*given))
+    bucketed = replace(training, bucket_patterns=6)
 
     def chances(model) -> np.ndarray:
         rows = model.predict(training.rows).select("id", "probabilities").collect()
@@ -203,6 +210,27 @@ def test_forests_share_their_passes_and_equal_single_fits(training, monkeypatch)
     assert_allclose(*map(rows_of, scores))
 
 
+@pytest.mark.parametrize("bud_rows", [400, 90])
+def test_tasks_finish_the_same_trees_in_fewer_passes(training, passes, monkeypatch, bud_rows):
+    forests = [RandomForest(6), RandomForest(4), RandomForest(5, max_depth=4, min_samples_leaf=3)]
+    fits = [Fit(forest, fold) for forest in forests for fold in (0, 1)]
+    whole = replace(training, bucket_patterns=6)
+    parted = whole.partitioned(3)
+
+    def trees(layout: TrainingSet) -> list:
+        passes.clear()
+        return sorted(RandomForest.fit_many(layout, fits).trees.collect())
+
+    expected = trees(whole)
+    assert_equal(trees(parted), expected)
+    without_buds = len(passes)
+    monkeypatch.setattr(subtrees, "WIDE_LEVEL", 50)
+    monkeypatch.setattr(subtrees, "BUD_ROWS", bud_rows)
+    assert_equal(trees(parted), expected)
+    assert len(passes) < without_buds
+    assert_allclose(*(rows_of(RandomForest.held_out_accuracy(t, fits)) for t in (whole, parted)))
+
+
 def test_bootstrap_samples_are_as_large_as_the_table_and_vary_across_buckets():
     buckets = [np.array(counts) for counts in ([5, 1], [30], [2, 2, 60])]
     before = np.cumsum([0, *map(sum, buckets)])

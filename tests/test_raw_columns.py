@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from foldwise.models import training_set
+from foldwise.models import subtrees, training_set
 from foldwise.operators.encoding import ThresholdEncoder
 from foldwise.plans import preparation_sql, raw_columns
 from foldwise.plans.passengers import FEATURES
@@ -48,6 +48,15 @@ def test_raw_columns_beat_class_and_sex_without_collecting_patterns(sample, quer
     assert area >= brute_force.roc_area(rates.to_numpy(), labels)
 
 
+def test_the_deep_forest_equals_one_that_single_tasks_grow_whole(sample, monkeypatch):
+    monkeypatch.setattr(subtrees, "WIDE_LEVEL", 500)
+    result = sample.run(raw_columns.raw_column_deep_forest)
+    monkeypatch.setattr(training_set.TrainingSet, "partitioned", lambda training: training)
+    whole = raw_columns.raw_column_deep_forest(sample.spark, sample.data_dir).toArrow()
+    assert_allclose(result.probability, whole.sort_by("passenger_id")["probability"], atol=1e-12)
+    assert brute_force.roc_area(result.probability.to_numpy(), result.survived.to_numpy()) > 0.7
+
+
 def test_a_search_runs_on_the_partitioned_table(larger, monkeypatch):
     monkeypatch.setattr(training_set, "BroadcastTable", None)
     search = larger.run(raw_columns.raw_column_search).sort_values("candidate_no")
