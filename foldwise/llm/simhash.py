@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.batches import Batches, each_group, run_starts, whole_groups
+from foldwise.functions.batches import Batches, each_group, run_slices, run_starts, whole_groups
 from foldwise.llm.bk_trees import BITS, Forest
 from foldwise.llm.components import LINK_SCHEMA, component_roots, contracted
 from foldwise.llm.texts import encoded, from_text, identified, ids_and_texts
@@ -37,7 +37,8 @@ TREE_SIZE = 512
 # More masks make shards smaller, but each of them costs a copy of every fingerprint.
 _MAX_MASKS = 128
 
-_TREE_SCHEMA = "shard long, part long, core_parts long, nodes array<long>, edges array<long>"
+_TREE_SCHEMA = "shard long, part long, nodes array<long>, edges array<long>"
+_PROBES_SCHEMA = "shard long, parts long, probes array<long>"
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -148,8 +149,8 @@ def _open_visits(
 ) -> DataFrame:
     """Pair `probes` with the trees in which they could find a link that is not yet `known`.
 
-    A shard's largest known component, its core, fills the parts with negative numbers, and those
-    probe nothing. Every other part probes itself and all parts before it.
+    A shard's largest known component, its core, needs no tree. The other values are dealt to trees,
+    each of which is probed by the core, by its own values and by those of the later trees.
     """
     roots = known.withColumnRenamed("node", "fingerprint")
     joined = members.join(roots, "fingerprint", "left")
@@ -160,21 +161,22 @@ def _open_visits(
         .groupBy("shard")
         .agg(
             F.max(F.struct("count", "root"))["root"].alias("core"),
-            F.ceil(F.max("count") / tree_size).alias("core_parts"),
-            F.ceil((F.sum("count") - F.max("count")) / tree_size).alias("other_parts"),
+            F.ceil((F.sum("count") - F.max("count")) / tree_size).alias("parts"),
         )
     )
-    spread, in_core = F.xxhash64("fingerprint"), F.col("root") == F.col("core")
-    core_part, other_part = -1 - F.pmod(spread, "core_parts"), F.pmod(spread, "other_parts")
-    dealt = (
-        lookup_join(rooted, layouts, ["shard"], broadcast_bytes)
-        .where("other_parts > 0")
-        .withColumn("part", F.when(in_core, core_part).otherwise(other_part))
+    unsettled = lookup_join(rooted, layouts, ["shard"], broadcast_bytes).where("parts > 0")
+    others = (
+        unsettled.where("root <> core")
+        .withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
         .withColumn("tree", F.xxhash64("shard", "part"))
     )
-    trees = materialize(_by_tree(dealt).mapInArrow(_grow_trees, _TREE_SCHEMA))
-    visited = F.explode(F.sequence(-F.col("core_parts"), "part")).alias("part")
-    probes = trees.where("part >= 0").select("shard", F.col("nodes").alias("probes"), visited)
+    trees = materialize(_by_tree(others).mapInArrow(_grow_trees, _TREE_SCHEMA))
+    core = unsettled.where("root = core").sortWithinPartitions("shard")
+    probes = (
+        core.mapInArrow(_pack_probes, _PROBES_SCHEMA)
+        .union(trees.select("shard", F.col("part") + 1, "nodes"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    )
     return lookup_join(probes, trees, ["shard", "part"], broadcast_bytes).dropna(subset="nodes")
 
 
@@ -208,10 +210,17 @@ def _grow_trees(batches: Batches) -> Batches:
     for table in each_group(batches, "tree"):
         values = table["fingerprint"].to_numpy()
         tree = Forest.grow(np.zeros_like(values), values)
-        place = table.select(["shard", "part", "core_parts"])[:1].to_pydict()
+        place = table.select(["shard", "part"])[:1].to_pydict()
         yield pa.record_batch({**place, "nodes": [tree.values], "edges": [tree.edges]})
 
 
+def _pack_probes(batches: Batches) -> Batches:
+    for batch in batches:
+        for rows in run_slices(batch["shard"].to_numpy()):
+            place = batch.select(["shard", "parts"])[rows][:1].to_pydict()
+            yield pa.record_batch({**place, "probes": [batch["fingerprint"][rows].to_numpy()]})
+
+
 def _probe_visited_trees(radius: int, batches: Batches) -> Batches:
     def matches():
         for batch in batches:
