@@ -2,7 +2,8 @@
 
 Corpus passages are compared with the benchmark's by cosine in a latent semantic space. Around each
 candidate, the longest common subsequence of words decides. Words weigh by their inverse frequency
-in it, since any two texts share a long subsequence of function words.
+in it, since any two texts share a long subsequence of function words. Verbatim quotes are looked up
+in an index of the benchmark's runs of words, so they are found whatever their cosine or position.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwise.functions.batches import Batches
-from foldwise.llm.kernels import bounded_slices, bounds_of
+from foldwise.llm.kernels import SliceHashes, bounded_slices, bounds_of, ranges
 from foldwise.llm.latent import PADDING, STRIDE, LatentSpace, Passages, Vocabulary
 from foldwise.llm.texts import identified, ids_and_texts, whole_text, words_of
 from foldwise.operators.joins import lookup_join
@@ -29,6 +30,7 @@ LEAK_SCHEMA = (
 )
 
 _CELLS_AT_ONCE = 2**18
+_QUOTE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,9 @@ class Decontaminator:
     A passage is a candidate if its cosine with a benchmark passage reaches `min_cosine`, lowered in
     proportion if the latter is the shorter. A document leaks an item if it has `copy_overlap` of
     the item's text, or `paraphrase_overlap` of it and `answer_overlap` of its answer, or
-    `excerpt_overlap` of one full passage of it. Items of fewer than `min_words` words cannot be
-    told from chance and are ignored.
+    `excerpt_overlap` of one full passage of it. It also does, at any cosine, if it has
+    `quote_words` of the item's words in a row. Items of fewer than `min_words` words cannot be told
+    from chance and are ignored.
 
     The benchmark is searched in blocks of about `block_chars` characters, which bounds what is
     collected and broadcast. Each block costs one scan of the corpus.
@@ -53,6 +56,7 @@ class Decontaminator:
     excerpt_overlap: float = 0.9
     min_words: int = 5
     block_chars: int = 2**18
+    quote_words: int = 13
 
     def find_leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per document and item that it leaks, with the best measures of the match.
@@ -97,8 +101,11 @@ class Decontaminator:
         norms = queries.passages.norms(space.idf)
         # Scaled so that a verbatim copy scores as it would without the loss of rank.
         directions = latent * (norms / np.maximum((latent**2).sum(axis=1), 1e-12))[:, None]
+        quotes = _Quotes(queries.passages, self.quote_words)
         for doc_ids, passages in vocabulary.passages(batches):
-            for passage, query, cosine in self._candidates(passages, space, directions, norms):
+            quoting = quotes.pairs(passages)
+            candidates = self._candidates(passages, space, directions, norms, quoting)
+            for passage, query, cosine, quoted in candidates:
                 overlap, answer, excerpt = queries.overlaps(query, passages, passage, space.idf)
                 copied = (overlap >= self.copy_overlap) | (excerpt >= self.excerpt_overlap)
                 reworded = (overlap >= self.paraphrase_overlap) & (answer >= self.answer_overlap)
@@ -110,25 +117,69 @@ class Decontaminator:
                     "answer_overlap": answer,
                     "excerpt_overlap": excerpt,
                 }
-                yield pa.record_batch(matches).filter(copied | reworded)
+                yield pa.record_batch(matches).filter(quoted | copied | reworded)
 
     def _candidates(
-        self, passages: Passages, space: LatentSpace, directions: np.ndarray, norms: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Arrays of corpus passages, benchmark passages and their cosines."""
+        self,
+        passages: Passages,
+        space: LatentSpace,
+        directions: np.ndarray,
+        norms: np.ndarray,
+        quoting: np.ndarray,
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of corpus passages, benchmark passages, cosines, and whether they are quotes."""
         latent, own_norms = passages.times(space.term_vectors), passages.norms(space.idf)
         found, n_found = [], 0
         for part in bounded_slices(np.full(len(latent), len(norms)), _CELLS_AT_ONCE):
             scores = latent[part] @ directions.T
             bar = self.min_cosine * np.minimum(own_norms[part, None], norms)
-            row, query = np.divmod(np.flatnonzero(scores > bar), len(norms))
-            found.append((row + part.start, query, scores[row, query] / own_norms[part][row]))
+            first, quoted = part.start * len(norms), np.zeros(scores.shape, bool)
+            start, stop = quoting.searchsorted([first, first + scores.size])
+            quoted.put(quoting[start:stop] - first, True)
+            row, query = np.divmod(np.flatnonzero(quoted | (scores > bar)), len(norms))
+            cosine = scores[row, query] / own_norms[part][row]
+            found.append((row + part.start, query, cosine, quoted[row, query]))
             n_found += len(row)
             if n_found > _CELLS_AT_ONCE or (n_found and part.stop == len(latent)):
                 yield tuple(map(np.concatenate, zip(*found)))
                 found, n_found = [], 0
 
 
+class _Quotes:
+    """Every distinct run of `width` words of each item, in buckets by hash."""
+
+    def __init__(self, items: Passages, width: int) -> None:
+        self._items, self._width = items, width
+        n_runs = np.maximum(np.diff(items.bounds) - width + 1, 0)
+        starts = ranges(items.bounds[:-1], n_runs)
+        words = items.terms[starts[:, None] + np.arange(width)]
+        runs = np.c_[np.arange(len(n_runs)).repeat(n_runs), words]
+        starts = starts[np.unique(runs, return_index=True, axis=0)[1]]
+        buckets = self._buckets(items)[starts]
+        self._starts = starts[buckets.argsort()]
+        self._sizes = np.bincount(buckets, minlength=2**_QUOTE_BITS)
+        self._bounds, self._filled = bounds_of(self._sizes), self._sizes > 0
+
+    def pairs(self, corpus: Passages) -> np.ndarray:
+        """The sorted cells, in the matrix of corpus by benchmark passages, that share a run."""
+        buckets, found = self._buckets(corpus), [np.zeros(0, np.int64)]
+        hits = np.flatnonzero(self._filled.take(buckets))
+        hits = hits[hits + self._width <= corpus.bounds[corpus.bounds.searchsorted(hits, "right")]]
+        firsts, sizes = self._bounds[buckets[hits]], self._sizes[buckets[hits]]
+        for part in bounded_slices(sizes, _CELLS_AT_ONCE):
+            here = hits[part].repeat(sizes[part])
+            there = self._starts[ranges(firsts[part], sizes[part])]
+            for word in range(self._width):
+                same = corpus.terms[here + word] == self._items.terms[there + word]
+                here, there = here[same], there[same]
+            cells = corpus.holding(here) * len(self._items.text_no) + self._items.holding(there)
+            found.append(np.unique(cells))
+        return np.unique(np.concatenate(found))
+
+    def _buckets(self, texts: Passages) -> np.ndarray:
+        return (SliceHashes(texts.terms).rolling(self._width) >> (64 - _QUOTE_BITS)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class _Stretches:
     """Stretches of one array of term numbers."""

@@ -87,6 +87,10 @@ class Passages:
         self.first_word = ranges(np.zeros_like(per_text), per_text) * STRIDE
         self._first_block = np.arange(len(self.text_no)) + self.text_no
 
+    def holding(self, places: np.ndarray) -> np.ndarray:
+        """The last passage that holds each of these places in `terms`."""
+        return (self.bounds[self.text_no] + self.first_word).searchsorted(places, "right") - 1
+
     def frequencies(self, n_terms: int) -> np.ndarray:
         """In how many passages each term occurs. The place of `PADDING` counts all passages."""
         rows = np.hstack([self._blocks[self._first_block], self._blocks[self._first_block + 1]])

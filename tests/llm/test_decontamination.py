@@ -106,6 +106,31 @@ def test_an_excerpt_of_a_long_item_counts_but_a_phrase_does_not(spark):
     assert [(row.doc_id, row.overlap < 0.2) for row in leaks] == [(0, True)]
 
 
+@pytest.mark.parametrize("min_cosine", [0.4, 99], ids=["usual bar", "bar out of reach"])
+def test_quotes_of_13_to_40_words_are_found_at_every_offset(spark, min_cosine):
+    items = [prose(9000 + length, length).split() for length in (13, 28, 50, 90)]
+    quotes = [
+        (item, " ".join(words[at : at + length]))
+        for item, words in enumerate(items)
+        for length in range(13, 41)
+        for at in range(len(words) - length + 1)
+    ]
+    docs = documents(spark, [inside_a_document(n, quote) for n, (_, quote) in enumerate(quotes)])
+    search = Decontaminator(min_cosine=min_cosine)
+    leaks = search.find_leaks(docs, benchmark(spark, map(" ".join, items)))
+    found = {(row.doc_id, row.item_id) for row in leaks.collect()}
+    assert len(found) == len(quotes)
+    assert found == {(n, item) for n, (item, _) in enumerate(quotes)}
+
+
+def test_a_quote_names_all_its_items_and_never_spans_two_texts(spark):
+    first, second = prose(81, 200).split(), prose(82, 200).split()
+    parts = [first[50:62], first[62:74], first[-7:] + second[:7], [], first[100:113]]
+    items = benchmark(spark, map(" ".join, [first, second + first[100:113]]))
+    leaks = Decontaminator().find_leaks(documents(spark, map(" ".join, parts)).coalesce(1), items)
+    assert rows_of(leaks.select("doc_id", "item_id")) == [(4, 0), (4, 1)]
+
+
 def test_odd_rows_stay_unless_they_leak(spark):
     docs = odd_documents(spark, ODD_ROWS + UNRULY_ROWS)
     items = benchmark(spark, [None, "", "x", prose(2, 20_000)[-3000:], ITEMS[0], ITEMS[0]])
