@@ -32,6 +32,9 @@ TILE_ROWS = 50_000
 # The queries whose true neighbours show how many cells an approximate search has to visit.
 CALIBRATION_QUERIES = 300
 
+# The recall to reach on those queries: 0.9, plus about three standard errors of such a sample.
+TARGET_RECALL = 0.92
+
 # As the fold of a query: it is a new row, and any stored vector may be its neighbour.
 NEW = -1
 
@@ -86,7 +89,7 @@ class VectorIndex:
         bounds = Search(self, queries, cells=1).neighbours().select("id", reach)
         return Search(self, materialize(queries.join(bounds, "id")), cells=1)
 
-    def approximate(self, queries: DataFrame, recall: float = 0.87) -> "Search":
+    def approximate(self, queries: DataFrame, recall: float = TARGET_RECALL) -> "Search":
         """A search in which about the share `recall` of the neighbours are true ones.
 
         How many cells that takes depends on how clustered the vectors are, so it is measured.

@@ -97,10 +97,19 @@ def test_approximate_neighbours_are_mostly_true_ones(tables):
     found = np.take_along_axis(distances, listed, axis=1)
     assert all(len(set(row)) == 9 for row in listed)
     assert np.isfinite(found).all() and (np.diff(found) >= 0).all()
-    assert (found <= np.sort(distances)[:, 8:9]).mean() >= 0.85
+    assert (found <= np.sort(distances)[:, 8:9]).mean() >= 0.9
     assert np.array_equal(result.predicted, used.label.to_numpy()[listed].sum(axis=1) >= 5)
 
 
+def test_approximate_search_finds_nine_in_ten_beyond_its_calibration_sample(spark):
+    points, folds = np.random.default_rng(7).normal(size=(2_000, 64)), np.arange(2_000) % 5
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table, distances = vector_table(spark, points, folds), distances_to_other_folds(points, folds)
+    search = VectorIndex.build(table, k=9, fineness=12).approximate(table)
+    found = np.take_along_axis(distances, np.array(neighbour_ids(search)), axis=1)
+    assert (found <= np.sort(distances)[:, 8:9]).mean() >= 0.9
+
+
 def test_approximate_search_compares_a_falling_share_of_all_pairs(spark):
     shares = []
     for size in (5_000, 40_000):
@@ -110,7 +119,7 @@ def test_approximate_search_compares_a_falling_share_of_all_pairs(spark):
         search = VectorIndex.build(table, k=9, fineness=12).approximate(table.where("id < 600"))
         similarity = np.where(folds[:600, None] == folds, -1, points[:600] @ points.T)
         found = np.take_along_axis(similarity, np.array(neighbour_ids(search)), axis=1)
-        assert (found >= np.partition(similarity, -9)[:, -9:-8]).mean() >= 0.83
+        assert (found >= np.partition(similarity, -9)[:, -9:-8]).mean() >= 0.9
         shares.append(search.compared_pairs / (600 * 0.8 * size))
     assert shares[1] < min(shares[0], 0.2)
 
