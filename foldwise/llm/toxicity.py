@@ -1,15 +1,15 @@
 """Toxicity as an ordered grade, by ordinal regression on sparse counts of words and stems.
 
-No word list is built in. Spark counts the terms of the labelled documents and keeps those that mark
-the higher grades; the regression then weighs them.
+No word list is built in. Spark counts the terms of the labelled documents and keeps all that lean
+towards the higher grades, however many or rare; the regression then weighs each of them.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +20,8 @@ from foldwise.llm.ordinal import OrdinalModel, SparseRows
 from foldwise.llm.texts import Runs, decoded, from_text, small_batches, tally, words_of
 from foldwise.sources.folders import materialize
 
-# The most labelled documents that a model is fitted on, and the most terms that it weighs.
+# The most labelled documents that a model is fitted on.
 MAX_TRAINING_ROWS = 100_000
-MAX_TERMS = 1024
 
 # A document is rejected if its chance of any grade above the lowest exceeds this.
 REJECT_ABOVE = 0.5
@@ -31,17 +30,34 @@ REJECT_ABOVE = 0.5
 _STEM_LENGTHS = range(3, 8)
 _TERM_BITS = 22
 
-# A term is kept if its G statistic reaches this, and if it is this many times as common in toxic
-# documents as in the others.
-_MIN_EVIDENCE = 20.0
+# A term is kept if it is this many times as common in toxic documents as in the others.
 _MIN_LIFT = 3.0
 
+# Below this G statistic a term's counts shrink in proportion, so that the penalty holds its weight
+# tighter. Otherwise the words that a toxic document has by chance would explain its label.
+_FULL_EVIDENCE = 20.0
+
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The sorted hashed terms, the ascending grades, and the regression that relates them."""
+class Lexicon:
+    """The sorted hashed terms, and the share of full evidence that there is for each."""
 
     terms: np.ndarray
+    trust: np.ndarray
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        """By hash bucket: its place among the terms, or -1."""
+        places = np.full(2**_TERM_BITS, -1, np.int32)
+        places[self.terms] = np.arange(len(self.terms))
+        return places
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The lexicon, the ascending grades, and the regression that relates them."""
+
+    lexicon: Lexicon
     grades: np.ndarray
     regression: OrdinalModel
 
@@ -63,14 +79,14 @@ class ToxicityModel:
         """
         chosen = labelled_texts(docs, labels, label_col, max_rows)
         sample = materialize(chosen, release_shuffles=True)
-        terms = _marker_terms(sample)
-        features, given = _collect_features(sample, terms)
+        lexicon = _lexicon(sample)
+        features, given = _collect_features(sample, lexicon)
         if split_top_grade and given.any():
-            density, top = features.times(np.ones(len(terms))), given == given.max()
+            density, top = features.times(lexicon.trust == 1), given == given.max()
             given = given + (top & (density > np.median(density[top])))
         grades, numbers = np.unique(given, return_inverse=True)
         regression = OrdinalModel.fit(features, numbers, l2)
-        return cls(terms, grades if len(grades) else np.zeros(1, np.int64), regression)
+        return cls(lexicon, grades if len(grades) else np.zeros(1, np.int64), regression)
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add the expected grade as `severity`, and the median grade as `grade`.
@@ -88,7 +104,7 @@ class ToxicityModel:
 
     def _rating(self) -> Column:
         def rate(texts: pa.Array) -> pa.Array:
-            above = self.regression.exceedances(_features(decoded(texts), self.terms))
+            above = self.regression.exceedances(_features(decoded(texts), self.lexicon))
             chances = -np.diff(above, prepend=1, append=0)
             return pa.StructArray.from_arrays(
                 [
@@ -112,13 +128,14 @@ def _terms(words: Runs) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(text_no), (np.concatenate(hashes) >> (64 - _TERM_BITS)).view(np.int64)
 
 
-def _features(texts: Sequence[str], terms: np.ndarray) -> SparseRows:
+def _features(texts: Sequence[str], lexicon: Lexicon) -> SparseRows:
     """Counts of the terms over the root of the text's length, so that stray hits fade with it."""
     words = words_of(texts)
     text_no, buckets = _terms(words)
-    places = pc.index_in(buckets, pa.array(terms)).fill_null(-1).to_numpy()
+    places = lexicon.places.take(buckets)
     row, column, counts = tally(text_no[places >= 0], places[places >= 0])
-    return SparseRows((len(texts), len(terms)), row, column, counts / np.sqrt(words.per_text[row]))
+    values = lexicon.trust[column] * counts / np.sqrt(words.per_text[row])
+    return SparseRows((len(texts), len(lexicon.terms)), row, column, values)
 
 
 def _document_counts(batches: Batches) -> Batches:
@@ -131,13 +148,13 @@ def _document_counts(batches: Batches) -> Batches:
     yield pa.record_batch({"term": seen, "harmless": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _marker_terms(sample: DataFrame) -> np.ndarray:
-    """The terms whose presence speaks most clearly for a grade above 0 (Dunning, 1993)."""
+def _lexicon(sample: DataFrame) -> Lexicon:
+    """The terms that speak for a grade above 0 (Dunning, 1993), at most one per hash bucket."""
     n_toxic, n_harmless = sample.agg(
         F.count_if(F.col("label") > 0), F.count_if(F.col("label") <= 0)
     ).first()
     if not n_toxic or not n_harmless:
-        return np.zeros(0, np.int64)
+        return Lexicon(np.zeros(0, np.int64), np.zeros(0))
 
     def log_likelihood(hits: Column, total: int) -> Column:
         return sum(n * F.log(F.greatest(n, F.lit(1)) / total) for n in (hits, total - hits))
@@ -146,19 +163,19 @@ def _marker_terms(sample: DataFrame) -> np.ndarray:
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(harmless, n_harmless)
     evidence = 2 * (apart - log_likelihood(toxic + harmless, n_toxic + n_harmless))
     is_marker = toxic / n_toxic >= _MIN_LIFT * harmless / n_harmless
-    best = (
+    leaning = (
         sample.mapInArrow(_document_counts, "term long, harmless int, toxic int")
         .groupBy("term")
         .agg(F.when(is_marker, evidence).alias("evidence"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
+        .dropna()
     )
-    return np.array(sorted(row.term for row in best.take(MAX_TERMS)), np.int64)
+    terms, strength = map(np.asarray, leaning.toArrow().sort_by("term").columns)
+    return Lexicon(terms, np.minimum(strength / _FULL_EVIDENCE, 1))
 
 
-def _collect_features(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+def _collect_features(sample: DataFrame, lexicon: Lexicon) -> tuple[SparseRows, np.ndarray]:
     def entries(texts: pa.Array) -> pa.Array:
-        found = _features(decoded(texts), terms)
+        found = _features(decoded(texts), lexicon)
         cells = pa.StructArray.from_arrays([found.column, found.value], ["column", "value"])
         return pa.ListArray.from_arrays(bounds_of(np.bincount(found.row, None, len(texts))), cells)
 
@@ -166,4 +183,5 @@ def _collect_features(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows,
     rows = sample.select("rank", "label", sparse.alias("entries")).toArrow().sort_by("rank")
     lists = rows["entries"].combine_chunks()
     parts = (lists.value_parent_indices(), *lists.flatten().flatten())
-    return SparseRows((len(rows), len(terms)), *map(np.asarray, parts)), np.asarray(rows["label"])
+    shape = len(rows), len(lexicon.terms)
+    return SparseRows(shape, *map(np.asarray, parts)), np.asarray(rows["label"])

@@ -122,6 +122,19 @@ def test_expected_severity_follows_given_grades(spark):
     assert model.drop_toxic(docs).count() == grades.count(0) + 2
 
 
+@pytest.mark.parametrize(("n_insults", "uses"), [(40, 3), (400, 10)], ids=["rare", "many"])
+def test_every_toxic_word_counts(spark, n_insults, uses):
+    # The insults are made up from random letters, and each toxic text has only one of them.
+    letters = np.random.default_rng(8).choice(list("bcdfghjklmnpqrstvwxz"), (n_insults, 8))
+    insults = [*map("".join, letters), *[""] * 3 * n_insults] * (uses + 1)
+    docs = documents(spark, [f"{prose(n, 12)} {insult}" for n, insult in enumerate(insults)])
+    grades, n_known = [int(bool(insult)) for insult in insults], 4 * n_insults * uses
+    labels = small_table(spark, enumerate(grades[:n_known]), "doc_id long, toxic int")
+    rated = ToxicityModel.fit(docs, labels).transform(docs.where(F.col("doc_id") >= n_known))
+    rejected = np.array([row.toxic for row in sorted(rated.collect())])
+    assert rejected[:n_insults].mean() == 1 and rejected[n_insults:].mean() <= 0.01
+
+
 def test_toxic_documents_are_found_on_held_out_labels(spark, larger):
     docs, labels = (read_table(spark, larger.data_dir, name) for name in ("documents", "labels"))
     model = ToxicityModel.fit(docs, labels.where("doc_id % 3 > 0"), split_top_grade=True)
