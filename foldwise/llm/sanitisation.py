@@ -3,8 +3,8 @@
 The protected entities are the identifiers in the corpus. Masking one is not enough if the words
 around it give it away, as a name beside an address does. The disclosure of entity c by term t is
 PMI(c; t) / IC(c), estimated from document counts over the whole corpus: 0 if the term says nothing
-about the entity, and 1 if it occurs only beside it. A word above the threshold is generalised to
-its stem, or removed if the stem is above the threshold too.
+about the entity, and 1 if it occurs only in its documents. A word above the threshold is
+generalised to its stem, or removed if the stem is above the threshold too.
 """
 
 from bisect import bisect_left
@@ -32,12 +32,15 @@ REVEALING = "term"
 # The share of an entity's information that a term may reveal.
 MAX_DISCLOSURE = 0.9
 
-# A term co-occurs with an entity if it is among this many words before or after it.
+# A term co-occurs with an entity anywhere in a document. Every rare word does so once by chance, so
+# a pair must share this many documents, unless the term is within this many words of the entity.
+MIN_SUPPORT = 2
 CONTEXT_WORDS = 10
 
 STEM_LENGTH = 3
 
 _COUNT_BUFFER_BYTES = 2**24
+_MENTION_SCHEMA = "doc_id long, entity long, term long, is_near boolean"
 _RESULT_SCHEMA = (
     "doc_id long, text string, "
     "spans array<struct<kind: string, start: long, end: long, replacement: string>>"
@@ -48,7 +51,10 @@ _SPANS_TYPE = pa.list_(
 
 
 def sanitise(
-    docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, context_words: int = CONTEXT_WORDS
+    docs: DataFrame,
+    max_disclosure: float = MAX_DISCLOSURE,
+    context_words: int = CONTEXT_WORDS,
+    min_support: int = MIN_SUPPORT,
 ) -> DataFrame:
     """Each row's `doc_id`, its sanitised `text`, and the replaced `spans` of the original.
 
@@ -57,12 +63,10 @@ def sanitise(
     points and are ordered by start. Every row, repeated or not, is one document of the corpus.
     """
     texts = ids_and_texts(docs)
-    mentions = materialize(
-        texts.mapInArrow(partial(_mentions, context_words), "doc_id long, entity long, term long")
-    )
-    risky = disclosures(texts, mentions).where(F.col("disclosure") > max_disclosure)
+    mentions = _mentions(texts, context_words, min_support)
+    risky = disclosures(texts, mentions, min_support).where(F.col("disclosure") > max_disclosure)
     revealing = (
-        salted_join(mentions, risky, ["entity", "term"])
+        lookup_join(mentions, risky, ["entity", "term"])
         .dropna(subset="disclosure")
         .groupBy("doc_id")
         .agg(F.collect_set("term").alias("revealing"))
@@ -70,12 +74,18 @@ def sanitise(
     return lookup_join(texts, revealing, ["doc_id"]).mapInArrow(_rewrite, _RESULT_SCHEMA)
 
 
-def disclosures(texts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term` beside it; null if it is in every document.
+def disclosures(texts: DataFrame, mentions: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """The `disclosure` of each `entity` by each `term` with it; null if it is in every document.
 
     `mentions` has one row per document, entity and term, and one with a null term for the entity.
     """
-    together = materialize(mentions.groupBy("entity", "term").agg(F.count("*").alias("n_both")))
+    together = materialize(
+        mentions.groupBy("entity", "term")
+        .agg(F.count("*").alias("n_both"), F.max("is_near").alias("is_near"))
+        .where(F.col("is_near") | (F.col("n_both") >= min_support))
+        .drop("is_near"),
+        release_shuffles=True,
+    )
     entities = together.where("term IS NULL").select("entity", F.col("n_both").alias("n_entity"))
     counted = texts.mapInArrow(_document_counts, "term long, n_sum long")
     terms = counted.groupBy("term").agg(F.sum("n_sum").alias("n_term"))
@@ -103,21 +113,64 @@ def _plain_words(text: str, identifiers: Sequence[Span]) -> tuple[np.ndarray, ..
     return starts[plain], ends[plain], _terms(words)[:, plain]
 
 
-def _mentions(context_words: int, batches: Batches) -> Batches:
-    def of_text(text: str) -> Iterator[tuple[int, int | None]]:
-        if identifiers := find_identifiers(text):
-            starts, _, terms = _plain_words(text, identifiers)
-            for span in identifiers:
-                entity = xxhash.xxh64_intdigest(canonical(text, span).encode()) - 2**63
-                after = bisect_left(starts, span.start)
-                context = terms[:, max(after - context_words, 0) : after + context_words]
-                yield from ((entity, term) for term in [None, *context.ravel().tolist()])
+def _mentions(texts: DataFrame, context_words: int, min_support: int) -> DataFrame:
+    """Each document's pairs of entity and term, but for far ones that cannot reach the support."""
+    near = materialize(texts.mapInArrow(partial(_near_mentions, context_words), _MENTION_SCHEMA))
+    held = near.where("term IS NULL").select("doc_id", "entity")
+    frequent = held.groupBy("entity").count().where(F.col("count") >= min_support)
+    holders = (
+        lookup_join(held, frequent, ["entity"])
+        .dropna(subset="count")
+        .groupBy("doc_id")
+        .agg(F.collect_set("entity").alias("entities"))
+    )
+    holding = lookup_join(texts, holders, ["doc_id"]).where(F.col("entities").isNotNull())
+    far = holding.mapInArrow(partial(_far_mentions, context_words), _MENTION_SCHEMA)
+    return near.union(far)
+
+
+def _contexts(text: str, context_words: int) -> dict[int, set[int]]:
+    """Each entity of a text, with the terms before and after it."""
+    contexts: dict[int, set[int]] = {}
+    if identifiers := find_identifiers(text):
+        starts, _, terms = _plain_words(text, identifiers)
+        for span in identifiers:
+            entity = xxhash.xxh64_intdigest(canonical(text, span).encode()) - 2**63
+            after = bisect_left(starts, span.start)
+            context = terms[:, max(after - context_words, 0) : after + context_words]
+            contexts.setdefault(entity, set()).update(context.ravel().tolist())
+    return contexts
 
+
+def _near_mentions(context_words: int, batches: Batches) -> Batches:
     for batch in small_batches(batches):
-        documents = zip(batch["doc_id"].to_pylist(), decoded(batch["text"]))
-        if rows := [(doc_id, *pair) for doc_id, text in documents for pair in {*of_text(text)}]:
-            columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
-            yield pa.record_batch(columns, names=["doc_id", "entity", "term"])
+        rows = [
+            (doc_id, entity, term)
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), decoded(batch["text"]))
+            for entity, terms in _contexts(text, context_words).items()
+            for term in [None, *terms]
+        ]
+        if rows:
+            yield _mention_batch([pa.array(column, pa.int64()) for column in zip(*rows)], True)
+
+
+def _far_mentions(context_words: int, batches: Batches) -> Batches:
+    for batch in small_batches(batches):
+        texts = decoded(batch["text"])
+        words = words_of(texts)
+        by_text = np.split(_terms(words), words.per_text.cumsum()[:-1], axis=1)
+        rows = zip(batch["doc_id"].to_pylist(), batch["entities"].to_pylist(), texts, by_text)
+        for doc_id, entities, text, terms in rows:
+            contexts, present = _contexts(text, context_words), set(terms.ravel().tolist())
+            for entity in contexts.keys() & entities:
+                far = np.fromiter(present - contexts[entity], np.int64)
+                keys = (np.full(len(far), key, np.int64) for key in (doc_id, entity))
+                yield _mention_batch([*keys, far], False)
+
+
+def _mention_batch(columns: list, is_near: bool) -> pa.RecordBatch:
+    flags = np.full(len(columns[0]), is_near)
+    return pa.record_batch([*columns, flags], names=["doc_id", "entity", "term", "is_near"])
 
 
 def _document_counts(batches: Batches) -> Batches:

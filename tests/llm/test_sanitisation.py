@@ -46,13 +46,16 @@ def plain_spans(texts: list[str]) -> list[list[tuple]]:
     """Identifiers, and the words whose disclosure of one of them exceeds 0.9."""
     spans, free, mentions = list(map(plain_identifiers, texts)), [], []
     words = [list(re.finditer(r"[^\W_]+", text.lower())) for text in texts]
+    near = set()
     for text, own, matches in zip(texts, spans, words):
         free.append([m for m in matches if all(m.end() <= a or m.start() >= b for _, a, b in own)])
         mentions.append(set())
         for _, start, end in own:
             before = [m[0] for m in free[-1] if m.start() < start][-10:]
             after = [m[0] for m in free[-1] if m.start() > start][:10]
-            mentions[-1] |= {(text[start:end].lower(), term) for term in [None, *before, *after]}
+            entity = text[start:end].lower()
+            near |= {(entity, term) for term in [*before, *after]}
+            mentions[-1] |= {(entity, None), *((entity, m[0]) for m in matches)}
     n_term = Counter(term for matches in words for term in {m[0] for m in matches})
     n_both = Counter(pair for own in mentions for pair in own)
     for own, matches, pairs in zip(spans, free, mentions):
@@ -60,6 +63,7 @@ def plain_spans(texts: list[str]) -> list[list[tuple]]:
         revealing = {
             term
             for entity, term in pairs
+            if (entity, term) in near or n_both[entity, term] >= 2
             if term and math.log(n_term[term] / n_both[entity, term]) < 0.1 * information[entity]
         }
         own += [("term", *m.span()) for m in matches if m[0] in revealing]
@@ -115,6 +119,25 @@ def test_revealing_words_are_generalised_or_removed(spark):
     assert [span.kind for span in result[1].spans] == ["phone", "ip"]
 
 
+def test_a_name_is_sanitised_however_far_it_is_from_the_identifier(spark):
+    # The names and addresses are made up.
+    gap = "and so on " * 10
+    texts = [
+        *[f"Qxyzzy {gap}a@example.com"] * 2,
+        "Zwicky b@example.com",
+        *[f"b@example.com {gap}Zwicky"] * 3,
+        f"Vortle {gap}c@example.com",
+    ]
+    docs = documents(spark, texts + [gap] * 60)
+    assert [row.text for row in sorted(sanitise(docs).collect())[:7]] == [
+        *[f"[REMOVED] {gap}[EMAIL]"] * 2,
+        "[REMOVED] [EMAIL]",
+        *[f"[EMAIL] {gap}[REMOVED]"] * 3,
+        f"Vortle {gap}[EMAIL]",
+    ]
+    assert sorted(sanitise(docs, min_support=1).collect())[6].text == f"[REMOVED] {gap}[EMAIL]"
+
+
 def test_an_entity_in_every_document_carries_no_information(spark):
     rows = sanitise(documents(spark, ["Qxyzzy 10.0.0.1"] * 2)).collect()
     assert [row.text for row in rows] == ["Qxyzzy [IP]"] * 2
