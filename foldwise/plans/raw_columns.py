@@ -49,7 +49,7 @@ def raw_numbers(passengers: DataFrame) -> DataFrame:
     return passengers.withColumn("female", female).select(*keys, *NUMBERS)
 
 
-def tune_on_numbers(study: Study, bins: int = 16) -> DataFrame:
+def tune_on_numbers(study: Study, bins: int = 32) -> DataFrame:
     """Tune regularised boosting on the raw numbers, refit the winner and submit its classes.
 
     Returns the winner's chance for every passenger: out of fold in training, and by the refit for

@@ -91,6 +91,18 @@ def test_the_study_on_numbers_submits_its_cross_validated_winner(sample, tmp_pat
     assert len(pd.read_parquet(tmp_path / "reports/search_results.parquet")) == 37
 
 
+def test_the_study_on_numbers_cuts_them_into_32_bins(sample, tmp_path, monkeypatch):
+    def stop_with_edges(training):
+        raise InterruptedError(training.encoder.edges)
+
+    monkeypatch.setattr(raw_columns, "tune_regularized", stop_with_edges)
+    study = study_in(tmp_path, sample)
+    with pytest.raises(InterruptedError) as stopped:
+        raw_columns.tune_on_numbers(study)
+    numbers = raw_columns.raw_numbers(study.train)
+    assert stopped.value.args[0] == ThresholdEncoder.fit(numbers, raw_columns.NUMBERS, 32).edges
+
+
 def test_the_study_on_categories_equals_a_dense_fit(sample, tmp_path):
     raw = "SELECT passenger_id, ticket, cabin, embarked FROM {}_passengers"
     features = sample.sql(preparation_sql.FEATURES_SENTINEL)
