@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import constant
 from foldwise.functions.scores import sigmoid
-from foldwise.models.base import Model
+from foldwise.models.base import Model, first_fit
 from foldwise.operators.encoding import CODES, OneHotEncoder
+from foldwise.operators.joins import lookup_join
+from foldwise.sources.folders import materialize
 from foldwise.sources.tables import small_table
 
 INTERCEPT = "intercept"
@@ -34,8 +37,7 @@ class LinearModel(Model):
         """The encoder's vocabulary, of any size, with one fit's `coefficient` and its intercept."""
         schema = "slot long, coefficient double"
         weights = small_table(spark, enumerate(self.weights[fit_no]), schema)
-        named = self.encoder.vocabulary(spark).join(weights, "slot", "right")
-        return named.fillna({"indicator": INTERCEPT})
+        return _with_names(self.encoder.vocabulary(spark), weights)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         all_fits = constant([_by_code(weights) for weights in self.weights], "array<array<double>>")
@@ -66,6 +68,74 @@ class LinearModel(Model):
         return (margin > self.threshold).cast("long")
 
 
+@dataclass(frozen=True)
+class WideLinearModel(Model):
+    """A linear model whose weights stay in a `table` of `fit_no`, `slot` and `coefficient`.
+
+    The intercept has the slot after the last indicator. A positive margin means class 1.
+    """
+
+    encoder: OneHotEncoder
+    table: DataFrame
+    n_fits: int
+
+    @cached_property
+    def weights(self) -> list[list[float]]:
+        """As in `LinearModel`, collected. Scoring, storing and `coefficient_table` do without."""
+        rows = self.table.toArrow().sort_by([("fit_no", "ascending"), ("slot", "ascending")])
+        return rows["coefficient"].to_numpy().reshape(self.n_fits, -1).tolist()
+
+    def coefficients(self, fit_no: int = 0) -> dict[str, float]:
+        """One fit's weights by name."""
+        return LinearModel(self.encoder, self.weights).coefficients(fit_no)
+
+    def coefficient_table(self, spark: SparkSession, fit_no: int = 0) -> DataFrame:
+        """The encoder's vocabulary with one fit's `coefficient` and its intercept."""
+        weights = self.table.where(F.col("fit_no") == fit_no).drop("fit_no")
+        return _with_names(self.encoder.vocabulary(spark), weights)
+
+    def predict(self, encoded: DataFrame) -> DataFrame:
+        """The weights of long vocabularies are joined, and the few others go into the plan."""
+        features, width = list(zip(self.encoder.features, self.encoder.slots)), self.encoder.width
+        listed = [slot for feature, slots in features if feature.is_listed for slot in slots]
+        few = dict(self._by_slot(F.col("slot").isin([*listed, width])).collect())
+        joined, terms = encoded, []
+        for at, (feature, slots) in enumerate(features):
+            code, key, name = F.col(CODES)[at], f"_slot_{at}", f"_weights_{at}"
+            if feature.is_listed:
+                own = constant([few[slot] for slot in slots], "array<array<double>>")
+                terms.append(F.get(own, code - slots.start))
+            else:
+                own = self._by_slot(F.col("slot").between(slots.start, slots.stop - 1))
+                # A large lookup reads the rows twice, and they come from joins themselves.
+                rows = joined if joined.isStreaming else materialize(joined)
+                joined = lookup_join(rows.withColumn(key, code), own.toDF(key, name), [key])
+                terms.append(F.col(name))
+
+        def margin(fit_no: int) -> Column:
+            total = sum(F.coalesce(term[fit_no], F.lit(0.0)) for term in terms)
+            return F.when(F.col(CODES).isNotNull(), total + few[width][fit_no])
+
+        return joined.withColumn("_margins", F.array(*map(margin, range(self.n_fits)))).select(
+            *encoded.columns,
+            F.transform("_margins", sigmoid).alias("probabilities"),
+            F.transform("_margins", lambda each: (each > 0).cast("long")).alias("classes"),
+        )
+
+    def score_rows(self, encoded: DataFrame) -> DataFrame:
+        """Such rows rarely repeat, so they are scored as they are."""
+        return first_fit(self.predict(encoded))
+
+    def _by_slot(self, wanted: Column) -> DataFrame:
+        """Each wanted slot with an array of its weights by fit."""
+        by_fit = F.sort_array(F.collect_list(F.struct("fit_no", "coefficient")))
+        return self.table.where(wanted).groupBy("slot").agg(by_fit["coefficient"])
+
+
+def _with_names(vocabulary: DataFrame, weights: DataFrame) -> DataFrame:
+    return vocabulary.join(weights, "slot", "right").fillna({"indicator": INTERCEPT})
+
+
 def _by_code(weights: Sequence[float]) -> list[float]:
     """The weights with a zero, before the intercept, for the code that sets no indicator."""
     return [*weights[:-1], 0.0, weights[-1]]

@@ -6,10 +6,11 @@ first-order methods need hundreds, and all fits of a batch share them.
 
 Only the commonest indicators are kept as a dense matrix with a full Hessian. Any others are summed
 by their codes and get the diagonal alone, and L-BFGS updates make up for what that leaves out.
+The coefficients of a very wide feature are solved inside tasks, and the model is then a table.
 """
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import from_matrix
 from foldwise.models.base import ACCURACY_SCHEMA, Classifier, Fit, accuracy_columns, require
 from foldwise.models.blocks import NO_FOLD, Block, Blocks, ManyBlocks, spread
-from foldwise.models.linear import LinearModel
+from foldwise.models.elimination import Elimination
+from foldwise.models.linear import LinearModel, WideLinearModel
 from foldwise.models.training_set import TrainingSet
 from foldwise.operators.encoding import CODES, OneHotEncoder
 
@@ -31,6 +33,9 @@ HESSIAN_ENTRIES = 2**22
 # The most coefficients that the full Hessian covers.
 DENSE_COLUMNS = 128
 
+# A feature with more indicators than this keeps their coefficients in Spark.
+WIDE_FEATURE = 2**13
+
 MAX_ITERATIONS = 500
 
 # Newton's method converges quadratically, so after such a step the error is near its square.
@@ -41,6 +46,9 @@ QUASI_NEWTON_TOLERANCE = 1e-7
 _REMEMBERED_STEPS = 10
 
 _WEIGHT_SCHEMA = pa.schema({"fit_no": pa.int64(), "weights": pa.list_(pa.float64())})
+_COEFFICIENT_SCHEMA = pa.schema(
+    {"fit_no": pa.int64(), "slot": pa.int64(), "coefficient": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -92,8 +100,10 @@ class LogisticRegression(Classifier):
         require(self.class_weight in ("balanced", "none"), "class_weight is 'balanced' or 'none'")
 
     @classmethod
-    def fit_many(cls, training: TrainingSet, fits: Sequence[Fit]) -> LinearModel:
+    def fit_many(cls, training: TrainingSet, fits: Sequence[Fit]) -> LinearModel | WideLinearModel:
         size = _coefficients(training)
+        if max(map(len, training.encoder.slots)) > WIDE_FEATURE:
+            return _fit_wide(training, fits)
 
         def work(blocks: Blocks, batch: dict[int, Fit]) -> dict:
             design = _Design.of_indicators(blocks, size)
@@ -132,6 +142,34 @@ class LogisticRegression(Classifier):
         return _minimise(ManyBlocks(rows), design, [Fit(self)])[0].tolist()
 
 
+def _fit_wide(training: TrainingSet, fits: Sequence[Fit]) -> WideLinearModel:
+    """Minimise over the shared coefficients, with the local ones at their best at every step."""
+    encoder = training.encoder
+    elimination, table = training.shared("elimination", partial(Elimination.lay_out, training))
+    slots = elimination.shared_slots()
+    narrow = [own for feature, own in zip(encoder.features, encoder.slots) if feature.is_listed]
+    dense = slots.searchsorted(np.concatenate([*narrow, elimination.crowded])[: DENSE_COLUMNS - 1])
+    design = _Design(len(slots), np.append(dense, len(slots) - 1), is_one_hot=True)
+
+    def work(blocks: ManyBlocks, fit_no: int) -> DataFrame:
+        fit, derivatives = fits[fit_no], partial(_shared_derivatives, elimination)
+        weights, costs = _minimise(blocks, design, [fit], derivatives), _class_costs(blocks, [fit])
+
+        def as_rows(own: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([np.full(len(own), fit_no), own, values], _COEFFICIENT_SCHEMA)
+
+        def local_rows(pairs):
+            for shared, local in (elimination.split(block) for _, block in pairs):
+                counts = shared.fitted(fit.held_out) * costs.T
+                yield as_rows(local.slots, local.solve(_margins(weights, shared)[0], counts))
+
+        shared_rows = blocks.spark.createDataFrame(pa.table(as_rows(slots, weights[0])))
+        return blocks.map(local_rows, shared_rows.schema.toDDL()).union(shared_rows)
+
+    coefficients = table.run(work, range(len(fits)), _COEFFICIENT_SCHEMA)
+    return WideLinearModel(encoder, coefficients, len(fits))
+
+
 def _batches(training: TrainingSet, fits: Sequence[Fit], size: int) -> list[dict[int, Fit]]:
     numbered, most = list(enumerate(fits)), HESSIAN_ENTRIES // (size * min(size, DENSE_COLUMNS))
     runs = spread(numbered, training.table.parallel_batches, most)
@@ -154,7 +192,9 @@ def _sum_by_code(block: Block, amounts: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(block.codes.ravel(), amounts.repeat(block.codes.shape[1]), size)
 
 
-def _minimise(blocks: Blocks, design: _Design, fits: Sequence[Fit]) -> np.ndarray:
+def _minimise(
+    blocks: Blocks, design: _Design, fits: Sequence[Fit], derivatives: Callable | None = None
+) -> np.ndarray:
     """Each fit's coefficients. A step that raises the objective is halved and tried again."""
     folds, size = np.array([fit.held_out for fit in fits]), design.size
     costs = _class_costs(blocks, fits)
@@ -164,7 +204,7 @@ def _minimise(blocks: Blocks, design: _Design, fits: Sequence[Fit]) -> np.ndarra
     tolerance = STEP_TOLERANCE if design.is_complete else QUASI_NEWTON_TOLERANCE
     for _ in range(MAX_ITERATIONS):
         trial = accepted + step
-        measure = partial(_derivatives, design, folds, costs, trial)
+        measure = partial(derivatives or _derivatives, design, folds, costs, trial)
         sums = blocks.total(measure, (len(fits), 1 + 2 * size + len(design.dense) ** 2))
         loss, gradient, diagonal, hessian = np.split(sums, [1, 1 + size, 1 + 2 * size], axis=1)
         objective, gradient = loss[:, 0] + (trial**2).sum(axis=1) / 2, gradient + trial
@@ -234,3 +274,34 @@ def _derivatives(
         loss = negatives @ loss_if_0 + positives @ loss_if_1
         sums.append(np.concatenate([loss, by_code, matrix.T * curvature @ matrix], axis=None))
     return np.array(sums)
+
+
+def _shared_derivatives(
+    elimination: Elimination,
+    design: _Design,
+    folds: np.ndarray,
+    costs: np.ndarray,
+    weights: np.ndarray,
+    block: Block,
+) -> np.ndarray:
+    """`_derivatives` of one fit by its shared coefficients, with the local ones at their best.
+
+    There these have no slope, but they take up some of the curvature: the Schur complement is left.
+    """
+    block, local = elimination.split(block)
+    margin, counts = _margins(weights, block)[0], block.fitted(folds[0]) * costs.T
+    own = local.solve(margin, counts)
+    margin[local.rows] += own[local.category]
+
+    losses = np.logaddexp(0, [margin, -margin])
+    (negatives, positives), (chance_of_0, chance_of_1) = counts, np.exp(-losses)
+    slope = negatives * chance_of_1 - positives * chance_of_0
+    curvature = (negatives + positives) * chance_of_0 * chance_of_1
+    matrix, own_curvature = design.matrix(block), 1 + local.sums(curvature[local.rows])
+    weighted = matrix.T * curvature
+    coupling = np.array([local.sums(column[local.rows]) for column in weighted])
+    hessian = weighted @ matrix - coupling / own_curvature @ coupling.T
+    curvature[local.rows] *= 1 - curvature[local.rows] / own_curvature[local.category]
+    by_code = [_sum_by_code(block, each, design.size) for each in (slope, curvature)]
+    by_code[0][-1] = slope.sum()
+    return np.concatenate([(counts * losses).sum() + own @ own / 2, *by_code, hessian], axis=None)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import to_matrix
 from foldwise.models.base import Classifier, Fit, Model, require
 from foldwise.models.knn import NearestNeighbours, NeighbourModel
-from foldwise.models.linear import LinearModel
+from foldwise.models.linear import LinearModel, WideLinearModel
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.tree_ensemble import TreeModel
 from foldwise.models.tuning import cross_validate
@@ -35,6 +35,8 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     """Store a model with its encoder, in a folder that must not exist yet."""
     if isinstance(model, LinearModel):
         tables = {"weights": small_table(spark, [(model.weights, model.threshold)], _WEIGHTS)}
+    elif isinstance(model, WideLinearModel):
+        tables = {"coefficients": model.table}
     elif isinstance(model, TreeModel):
         settings = (model.divisors, model.scores_are_margins, model.importance)
         tables = {"trees": model.trees, "ensemble": small_table(spark, [settings], _ENSEMBLE)}
@@ -68,6 +70,9 @@ def load_model(spark: SparkSession, folder: str) -> Model:
         encoder = OneHotEncoder(tuple(features), rows[0].drop_first)
     if has("weights"):
         return LinearModel(encoder, *read_table(spark, folder, "weights").first())
+    if has("coefficients"):
+        table = read_table(spark, folder, "coefficients")
+        return WideLinearModel(encoder, table, table.agg(F.max("fit_no")).first()[0] + 1)
     if has("votes"):
         rows = sorted(read_table(spark, folder, "votes").collect())
         fits = [Fit(NearestNeighbours(*row[3:]), row.held_out) for row in rows]

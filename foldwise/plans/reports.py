@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.models.base import Model
-from foldwise.models.linear import LinearModel
+from foldwise.models.linear import LinearModel, WideLinearModel
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.tree_ensemble import TreeModel
 from foldwise.models.tuning import Search
@@ -59,7 +59,7 @@ def tuning_reports(spark: SparkSession, tuned: Mapping[str, Tuned]) -> dict[str,
 
 
 def _feature_weights(tuned: Tuned) -> list[tuple[str, str, float]]:
-    if isinstance(tuned.model, LinearModel):
+    if isinstance(tuned.model, LinearModel | WideLinearModel):
         return [("coefficient", *item) for item in tuned.model.coefficients(tuned.fit_no).items()]
     if isinstance(tuned.model, TreeModel):
         return [("importance", *item) for item in tuned.model.importances(tuned.fit_no).items()]

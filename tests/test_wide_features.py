@@ -7,6 +7,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from foldwise.models import blocks, elimination, logistic
 from foldwise.models.base import Fit
 from foldwise.models.bayes import NaiveBayes
 from foldwise.models.boosting import GradientBoosting, RegularizedBoosting
@@ -19,7 +20,7 @@ from foldwise.operators import neighbours
 from foldwise.operators.encoding import CODES, OneHotEncoder
 from foldwise.sources.tables import small_table
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 N_ROWS, N_TAGS, N_FEATURES = 12_000, 10_000, 16
 
@@ -79,6 +80,42 @@ def test_logistic_regression_on_ten_thousand_categories_is_at_its_minimum(tagged
     assert_allclose(weights + np.bincount(slots.ravel(), np.tile(residuals, 3)), 0, atol=1e-5)
 
 
+def test_the_weights_of_a_wide_feature_stay_in_spark(spark, tagged, wide, tmp_path, monkeypatch):
+    sizes, array_sum = [], blocks.array_sum
+
+    def recorded(df, terms, shape, partitions):
+        sizes.append(np.prod(shape))
+        return array_sum(df, terms, shape, partitions)
+
+    monkeypatch.setattr(blocks, "array_sum", recorded)
+    save_model(spark, LogisticRegression().fit(wide), str(tmp_path / "model"))
+    assert max(sizes) < 100
+    model = load_model(spark, tmp_path / "model")
+    scored = model.transform(tagged)
+    assert len(plan_of(scored)) < N_TAGS and scored.where("predicted <> y").isEmpty()
+    assert model.coefficient_table(spark).dropna(subset="indicator").count() == N_TAGS + 3
+
+
+def test_weights_solved_in_tasks_equal_those_solved_together(spark, monkeypatch):
+    rows = spark.range(1_500).selectExpr(
+        "id",
+        "CASE id % 7 WHEN 0 THEN 5 WHEN 1 THEN NULL ELSE id % 300 END AS tag",
+        "nullif(pmod(hash(id), 70), 3) AS room",
+        "id % 2 AS side",
+        "int(pmod(hash(id, 1), 10) < 2 + id % 2 * 4) AS y",
+    )
+    features = {"room": "Room", "tag": "Tag", "side": "Side"}
+    training = TrainingSet.one_hot(rows, features, "id", "y", F.col("id") % 5)
+    fits = [Fit(LogisticRegression()), Fit(LogisticRegression(5, "balanced"), 2)]
+    together = LogisticRegression.fit_many(training, fits)
+    monkeypatch.setattr(logistic, "WIDE_FEATURE", 100)
+    monkeypatch.setattr(elimination, "BLOCK_ROWS", 20)
+    apart = LogisticRegression.fit_many(training, fits)
+    assert_allclose(apart.weights, together.weights, atol=1e-5)
+    scored = (model.predict(training.rows).orderBy("id") for model in (apart, together))
+    assert_allclose(*(each.select("probabilities").collect() for each in scored), rtol=1e-4)
+
+
 @pytest.mark.parametrize(
     "classifier",
     [
