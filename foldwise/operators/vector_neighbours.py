@@ -3,8 +3,8 @@
 Vectors are grouped into the cells of k-means centroids, and a query is sent only to some cells: for
 an approximate search its nearest ones, and for an exact search all that the triangle inequality
 cannot rule out (Lu et al., 2012). Cells are packed, or cut, into shards of bounded size, and a
-shard's queries into parts of bounded size. Each such tile is a few matrix products in one task,
-from which no more than `k` rows per query come out.
+shard's queries into parts of bounded size. One task works through such a tile in small matrix
+products, and keeps no more than the nearest `k` of each query between them.
 """
 
 import math
@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldwise.functions.arrays import to_matrix
-from foldwise.functions.batches import Batches, array_sum, run_slices
+from foldwise.functions.batches import Batches, array_sum, run_slices, run_starts
 from foldwise.functions.columns import constant
 from foldwise.operators.ordered import first_rows, hash_sample
 from foldwise.sources.folders import materialize
@@ -43,11 +44,24 @@ _LLOYD_STEPS = 3
 # The most distances that a task holds at once.
 _DISTANCES_AT_ONCE = 2**20
 
+# Inside a tile: the queries that are answered together, and the side of one matrix product.
+_QUERIES_AT_ONCE = 2**12
+_PRODUCT_SIDE = 2**9
+
 # A generous bound on the relative rounding error of a distance that comes from a matrix product.
 _SLACK = 1e-10
 
-_VISITS = "id long, fold long, vector {}, shard int, cells array<int>"
-_FOUND = "query long, closeness double, id long, distance double, label long, cell long"
+_VISITS = "id long, fold long, vector {}, shard int, first_cell int, cells binary"
+_FOUND = pa.schema(
+    {
+        "query": pa.int64(),
+        "closeness": pa.float64(),
+        "id": pa.int64(),
+        "distance": pa.float64(),
+        "label": pa.int64(),
+        "cell": pa.int64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -157,7 +171,7 @@ class Search:
         schema = _VISITS.format(dict(self._queries.dtypes)["vector"])
         visits = self._queries.mapInArrow(lambda rows: map(_Routes.visits, routes(rows)), schema)
         asked, stored = self._tiles(visits)
-        found = asked.cogroup(stored).applyInArrow(answer, _FOUND)
+        found = asked.cogroup(stored).applyInArrow(answer, from_arrow_schema(_FOUND))
         neighbour = F.struct(*found.drop("query").columns)
         return (
             first_rows(found, ["query"], ["closeness", "id"], k)
@@ -212,33 +226,40 @@ class _Routes:
 
         first, last = shards
         pieces = (last - first + 1) * filled
-        self._cell = np.arange(len(pieces), dtype=np.int32).repeat(pieces)
-        shard = np.arange(len(self._cell)) + (first - pieces.cumsum() + pieces)[self._cell]
-        query, self._piece = wanted[:, self._cell].nonzero()
-        starts = np.flatnonzero(np.diff(query * (shard[-1] + 1) + shard[self._piece], prepend=-1))
-        self._query, self._shard = query[starts], shard[self._piece[starts]]
-        self._lengths = np.diff(starts, append=len(query))
-        self._is_whole = self._lengths == np.bincount(shard)[self._shard]
+        cell = np.arange(len(pieces)).repeat(pieces)
+        shard = np.arange(len(cell)) + (first - pieces.cumsum() + pieces)[cell]
+        query, piece = wanted[:, cell].nonzero()
+        is_first = run_starts(query * (shard[-1] + 1) + shard[piece])
+        self._query, self._shard = query[is_first], shard[piece[is_first]]
+        self._visit, self._cell = is_first.cumsum() - 1, cell[piece]
+        self._first_cell = last.searchsorted(self._shard)
+        self._n_cells = first.searchsorted(self._shard, "right") - self._first_cell
 
     def counts(self, n_shards: int) -> np.ndarray:
         """The visits to each shard, and last the pairs of vectors that they compare."""
         return np.append(np.bincount(self._shard, minlength=n_shards), self._pairs)
 
     def visits(self) -> pa.RecordBatch:
-        """Each query once per shard that it visits, with its cells there unless it wants all."""
-        listed = self._cell[self._piece[~self._is_whole.repeat(self._lengths)]]
-        offsets = np.append(0, (self._lengths * ~self._is_whole).cumsum())
-        copies = self._queries.drop_columns("reach").take(self._query)
-        with_shards = copies.append_column("shard", pa.array(self._shard, pa.int32()))
-        return with_shards.append_column("cells", pa.ListArray.from_arrays(offsets, listed))
+        """Each query once per shard that it visits, with a bit for each of the shard's cells."""
+        offsets = np.append(0, (-(-self._n_cells // 8)).cumsum())
+        bits = np.zeros(8 * offsets[-1], dtype=bool)
+        bits[(8 * offsets[:-1] - self._first_cell)[self._visit] + self._cell] = True
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.packbits(bits))]
+        return (
+            self._queries.drop_columns("reach")
+            .take(self._query)
+            .append_column("shard", pa.array(self._shard, pa.int32()))
+            .append_column("first_cell", pa.array(self._first_cell, pa.int32()))
+            .append_column("cells", pa.Array.from_buffers(pa.binary(), len(self._query), buffers))
+        )
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return to_matrix(column).astype(float)
 
 
-def _chunks(rows, columns: int) -> list:
-    step = max(_DISTANCES_AT_ONCE // columns, 1)
+def _chunks(rows, columns: int, entries: int = _DISTANCES_AT_ONCE) -> list:
+    step = max(entries // columns, 1)
     return [rows[start : start + step] for start in range(0, len(rows), step)]
 
 
@@ -316,43 +337,104 @@ def _nearest_in_tile(
     asked: pa.Table, stored: pa.Table, k: int, decimals: int | None, tie_width: float
 ) -> pa.Table:
     """Each query's nearest k of the stored vectors in its cells, with exact distances."""
-    query, member, square = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    if asked.num_rows and stored.num_rows:
-        stored = stored.sort_by("cell")
-        left, right = _matrix(asked["vector"]), _matrix(stored["vector"])
-        query, member = _shortlist(asked, stored, left, right, k, tie_width)
-        square = ((left[query] - right[member]) ** 2).sum(axis=1)
-    closeness = np.sqrt(square) if decimals is None else square.round(decimals)
-    order = np.lexsort((stored["id"].to_numpy()[member], closeness, query))
-    kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-    found = {name: stored[name].take(member[kept]) for name in ("id", "label", "cell")}
-    measures = {"closeness": closeness[kept], "distance": np.sqrt(square[kept])}
-    return pa.table({"query": asked["id"].take(query[kept]), **measures, **found})
-
-
-def _shortlist(
-    asked: pa.Table, stored: pa.Table, left: np.ndarray, right: np.ndarray, k: int, tie_width: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, member) pairs that are among the nearest k, or could be after rounding."""
-    lists = asked["cells"].combine_chunks()
-    visited, visitor = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-    by_cell, home = visited.argsort(), stored["cell"].to_numpy()
-    visited, visitor = visited[by_cell], visitor[by_cell]
-    meetings = [(np.flatnonzero(lists.value_lengths().to_numpy() == 0), slice(0, len(home)))]
-    for members in run_slices(home):
-        start, stop = visited.searchsorted(home[members.start] + np.arange(2, dtype=visited.dtype))
-        meetings.append((visitor[start:stop], members))
-
-    slack, left, right = _rounding(left, right) + tie_width, _as_queries(left), _as_members(right)
-    left_fold, right_fold = asked["fold"].to_numpy(), stored["fold"].to_numpy()
-    best, pairs = np.full((len(left), k), np.finfo(float).max / 2), [np.zeros((3, 0))]
-    for visitors, members in meetings:
-        for queries in _chunks(visitors, members.stop - members.start):
-            squares = left[queries] @ right[members].T
-            squares[left_fold[queries, None] == right_fold[members]] = np.inf
-            best[queries] = np.partition(np.c_[best[queries], squares], k - 1)[:, :k]
-            row, column = (squares <= (best[queries, -1] + slack[queries])[:, None]).nonzero()
-            pairs.append([queries[row], members.start + column, squares[row, column]])
-    query, member, square = np.concatenate(pairs, axis=1)
-    close = square <= (best[:, -1] + slack)[query.astype(int)]
-    return query[close].astype(int), member[close].astype(int)
+    if not (asked.num_rows and stored.num_rows):
+        return _FOUND.empty_table()
+    shard, found = _Shard(stored), []
+    for chunk in _chunks(asked, 1, _QUERIES_AT_ONCE):
+        nearest = _Nearest(chunk, shard, k, decimals, tie_width)
+        for visitors, members in shard.meetings(chunk):
+            for start in range(members.start, members.stop, _PRODUCT_SIDE):
+                stop = min(start + _PRODUCT_SIDE, members.stop)
+                for queries in _chunks(visitors, stop - start, _PRODUCT_SIDE**2):
+                    nearest.compare(queries, slice(start, stop))
+        found.append(nearest.table())
+    return pa.concat_tables(found)
+
+
+class _Shard:
+    """The stored vectors of a tile as arrays, ordered by cell."""
+
+    def __init__(self, stored: pa.Table) -> None:
+        order = stored["cell"].to_numpy().argsort(kind="stable")
+        self.ids, self.labels, self.folds, self.cells = (
+            stored[name].to_numpy()[order] for name in ("id", "label", "fold", "cell")
+        )
+        place, length = order.argsort(), len(stored["vector"][0])
+        self.factors = np.empty((len(order), length + 2))
+        for rows in _chunks(range(len(order)), length, _PRODUCT_SIDE**2):
+            vectors = _matrix(stored["vector"][rows.start : rows.stop])
+            self.factors[place[rows.start : rows.stop]] = _as_members(vectors)
+
+    def meetings(self, asked: pa.Table) -> Iterator[tuple[np.ndarray, slice]]:
+        """The queries that visit the whole shard, then the other visitors of each cell."""
+        packed = np.frombuffer(b"".join(asked["cells"].to_numpy()), np.uint8)
+        filled = self.cells[run_starts(self.cells)] - asked["first_cell"][0].as_py()
+        by_byte = packed.reshape(len(asked), -1).T.copy()
+        visits = np.unpackbits(by_byte, axis=0).view(bool)[filled]
+        wants_all = visits.all(axis=0)
+        yield np.flatnonzero(wants_all), slice(0, len(self.ids))
+        visits &= ~wants_all
+        yield from zip(map(np.flatnonzero, visits), run_slices(self.cells))
+
+
+class _Nearest:
+    """The nearest `k` members of a shard so far, for some queries.
+
+    A matrix product only rules members out. The others get exact distances and are cut to `k` per
+    query as they pile up, so that not even masses of near ties take much memory.
+    """
+
+    def __init__(
+        self, asked: pa.Table, shard: _Shard, k: int, decimals: int | None, tie_width: float
+    ) -> None:
+        self._shard, self._k, self._decimals = shard, k, decimals
+        self._ids, self._folds = asked["id"].to_numpy(), asked["fold"].to_numpy()
+        self._factors = _as_queries(_matrix(asked["vector"]))
+        self._slack = _SLACK * (self._factors[:, -2] + shard.factors[:, -1].max()) + tie_width
+        self._bound = np.full(len(asked), np.inf)
+        self._pairs, self._squares = np.zeros((2, 0), int), np.zeros(0)
+        self._pending, self._n_pending = [], 0
+
+    def compare(self, queries: np.ndarray, members: slice) -> None:
+        """Note the members that are among these queries' nearest, or could be after rounding."""
+        shard, k = self._shard, self._k
+        squares = self._factors.take(queries, axis=0) @ shard.factors[members].T
+        close = squares <= self._bound[queries, None]
+        if np.count_nonzero(close) > 2 * k * len(queries):
+            np.putmask(squares, self._folds[queries, None] == shard.folds[members], np.inf)
+            kth = np.partition(squares, k - 1)[:, k - 1] + self._slack[queries]
+            self._bound[queries] = np.minimum(self._bound[queries], kth)
+            close = squares <= self._bound[queries, None]
+        row, column = np.divmod(np.flatnonzero(close), close.shape[1])
+        pairs = np.array([queries[row], members.start + column])
+        self._pending.append(pairs[:, self._folds[pairs[0]] != shard.folds[pairs[1]]])
+        self._n_pending += self._pending[-1].shape[1]
+        if self._n_pending > 2 * k * len(self._ids):
+            self._settle()
+
+    def table(self) -> pa.Table:
+        """The nearest, as rows of `_FOUND`."""
+        self._settle()
+        shard, (query, member) = self._shard, self._pairs
+        measured = [self._closeness(self._squares), shard.ids[member], np.sqrt(self._squares)]
+        columns = [self._ids[query], *measured, shard.labels[member], shard.cells[member]]
+        return pa.table(columns, schema=_FOUND)
+
+    def _settle(self) -> None:
+        pairs, squares = np.concatenate([self._pairs, *self._pending], axis=1), [self._squares]
+        for new in _chunks(pairs.T[len(self._squares) :], self._factors.shape[1], 2**16):
+            left, right = self._factors[new[:, 0], :-2], self._shard.factors[new[:, 1], :-2]
+            # The factors of a member are its vector times -2, which halving undoes exactly.
+            squares.append(((left + right / 2) ** 2).sum(axis=1))
+        squares = np.concatenate(squares)
+        order = np.lexsort((self._shard.ids[pairs[1]], self._closeness(squares), pairs[0]))
+        sizes = np.bincount(pairs[0])
+        place = np.arange(len(order)) - (sizes.cumsum() - sizes).repeat(sizes)
+        kept, last = order[place < self._k], order[place == self._k - 1]
+        full = pairs[0, last]
+        self._bound[full] = np.minimum(self._bound[full], squares[last] + self._slack[full])
+        self._pairs, self._squares = pairs[:, kept], squares[kept]
+        self._pending, self._n_pending = [], 0
+
+    def _closeness(self, squares: np.ndarray) -> np.ndarray:
+        return np.sqrt(squares) if self._decimals is None else squares.round(self._decimals)

@@ -1,12 +1,14 @@
 """Approximate queries keep their error bounds, and the vector searches find the neighbours."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from foldwise.functions.arrays import from_matrix
-from foldwise.operators import metrics
+from foldwise.operators import metrics, vector_neighbours
 from foldwise.operators.vector_neighbours import VectorIndex
 from foldwise.plans import exploration, saved_predictions, saved_predictions_sql, vectors
 from foldwise.sources.folders import materialize
@@ -29,6 +31,23 @@ def neighbour_ids(search) -> list[list[int]]:
     return [ids for _, ids in sorted(search.neighbours().select("id", "neighbours.id").collect())]
 
 
+def limit_tile_memory(monkeypatch, megabytes: int) -> None:
+    """Make a task fail if its arrays take more than this while it answers a tile."""
+    answer = vector_neighbours._nearest_in_tile
+
+    def traced(*arguments):
+        tracemalloc.start()
+        try:
+            found, peak = answer(*arguments), tracemalloc.get_traced_memory()[1] / 2**20
+        finally:
+            tracemalloc.stop()
+        if peak > megabytes:
+            raise MemoryError(f"A tile took {peak:.0f} MB")
+        return found
+
+    monkeypatch.setattr(vector_neighbours, "_nearest_in_tile", traced)
+
+
 def test_bin_edges_lie_near_their_quantiles(tables):
     people = tables.sql("SELECT age, fare FROM train_passengers")
     result = tables.run(exploration.approx_bin_edges).sort_values("edge_no")
@@ -124,6 +143,14 @@ def test_approximate_search_compares_a_falling_share_of_all_pairs(spark):
     assert shares[1] < min(shares[0], 0.2)
 
 
+def test_approximate_search_visits_many_cells_in_little_memory(spark, monkeypatch):
+    points, folds = np.random.default_rng(5).normal(size=(24_000, 64)), np.arange(24_000) % 5
+    table = vector_table(spark, points, folds)
+    search = VectorIndex.build(table, k=30, fineness=12).approximate(table)
+    limit_tile_memory(monkeypatch, 80)
+    assert search.neighbours().where("size(neighbours) = 30").count() == 24_000
+
+
 def test_exact_search_prunes_clusters_and_is_unchanged_by_small_tiles(spark):
     random = np.random.default_rng(3)
     points = (random.normal(size=(500, 3)) * 2).round() + 30 * random.integers(3, size=(500, 1))
