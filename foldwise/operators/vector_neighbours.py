@@ -51,7 +51,7 @@ _PRODUCT_SIDE = 2**9
 # A generous bound on the relative rounding error of a distance that comes from a matrix product.
 _SLACK = 1e-10
 
-_VISITS = "id long, fold long, vector {}, shard int, first_cell int, cells binary"
+_VISITS = "id long, fold long, vector {}, reach double, shard int, first_cell int, cells binary"
 _FOUND = pa.schema(
     {
         "query": pa.int64(),
@@ -141,12 +141,13 @@ class Search:
         self._queries = queries.select(
             "id", fold.cast("long").alias("fold"), "vector", reach.alias("reach")
         )
-        # Cells lie end to end, and a shard is a stretch of that line.
+        # Cells lie end to end, and the shards are equal stretches of that line.
         self._sizes = index.candidates[NEW]
         self._starts = self._sizes.cumsum() - self._sizes
-        shards = np.array([self._starts, self._starts + self._sizes - 1]) // index.tile_rows
-        shared = self._spark.sparkContext.broadcast((index.centroids, index.candidates, shards))
         n_shards, k = math.ceil(self._sizes.sum() / index.tile_rows), index.k
+        self._shard_rows = math.ceil(self._sizes.sum() / n_shards)
+        shards = np.array([self._starts, self._starts + self._sizes - 1]) // self._shard_rows
+        shared = self._spark.sparkContext.broadcast((index.centroids, index.candidates, shards))
 
         def routes(batches: Batches) -> Iterator[_Routes]:
             for batch in batches:
@@ -191,7 +192,7 @@ class Search:
         def somewhere_in(stretch: Column) -> Column:
             return stretch[0] + F.pmod(F.xxhash64("id"), stretch[1])
 
-        own = tiles[F.floor(somewhere_in(stretches[F.col("cell")]) / tile_rows)]
+        own = tiles[F.floor(somewhere_in(stretches[F.col("cell")]) / self._shard_rows)]
         every_tile = F.explode(F.when(own[1] > 0, F.sequence(own[0], own[0] + own[1] - 1)))
         asked = visits.withColumn("tile", somewhere_in(tiles[F.col("shard")]))
         stored = self._index.pool.withColumn("tile", every_tile)
@@ -246,8 +247,7 @@ class _Routes:
         bits[(8 * offsets[:-1] - self._first_cell)[self._visit] + self._cell] = True
         buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.packbits(bits))]
         return (
-            self._queries.drop_columns("reach")
-            .take(self._query)
+            self._queries.take(self._query)
             .append_column("shard", pa.array(self._shard, pa.int32()))
             .append_column("first_cell", pa.array(self._first_cell, pa.int32()))
             .append_column("cells", pa.Array.from_buffers(pa.binary(), len(self._query), buffers))
@@ -391,7 +391,7 @@ class _Nearest:
         self._ids, self._folds = asked["id"].to_numpy(), asked["fold"].to_numpy()
         self._factors = _as_queries(_matrix(asked["vector"]))
         self._slack = _SLACK * (self._factors[:, -2] + shard.factors[:, -1].max()) + tie_width
-        self._bound = np.full(len(asked), np.inf)
+        self._bound = asked["reach"].to_numpy() ** 2 + self._slack
         self._pairs, self._squares = np.zeros((2, 0), int), np.zeros(0)
         self._pending, self._n_pending = [], 0
 

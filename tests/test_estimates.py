@@ -162,6 +162,31 @@ def test_exact_search_prunes_clusters_and_is_unchanged_by_small_tiles(spark):
     assert search.compared_pairs < 0.2 * np.isfinite(distances).sum()
 
 
+def test_exact_search_among_masses_of_near_ties_takes_little_memory(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    points, folds = 1 + 1e-7 * random.normal(size=(1_500, 64)), np.arange(1_500) % 5
+    table = vector_table(spark, points, folds)
+    limit_tile_memory(monkeypatch, 80)
+    nearest = distances_to_other_folds(points, folds).argsort(axis=1, kind="stable")[:, :9]
+    assert neighbour_ids(VectorIndex.build(table, k=9).exact(table)) == nearest.tolist()
+
+
+def test_shards_are_of_even_size(spark, monkeypatch):
+    answer = vector_neighbours._nearest_in_tile
+
+    def from_about_half(asked, stored, *settings):
+        if len(stored) > 600:
+            raise MemoryError(f"A shard has {len(stored)} vectors")
+        return answer(asked, stored, *settings)
+
+    monkeypatch.setattr(vector_neighbours, "_nearest_in_tile", from_about_half)
+    points, folds = np.random.default_rng(6).normal(size=(1_010, 16)), np.arange(1_010) % 5
+    table = vector_table(spark, points, folds)
+    search = VectorIndex.build(table, k=3, tile_rows=1_000).exact(table)
+    nearest = distances_to_other_folds(points, folds).argsort(axis=1)[:, :3]
+    assert neighbour_ids(search) == nearest.tolist()
+
+
 @pytest.mark.parametrize("query", [vectors.vector_knn_classify, vectors.vector_knn_approx])
 @pytest.mark.parametrize(
     ("labels", "expected"), [([None], []), ([0, 9], [[], []]), ([0, 9, 9], [[2], [2], [1, 0]])]
