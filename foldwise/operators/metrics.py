@@ -10,7 +10,10 @@ from foldwise.functions.columns import constant, nan_to_null, with_count_at_most
 from foldwise.operators.joins import lookup_join
 from foldwise.sources.folders import materialize
 
-# Scores are cut into this many slices for each shuffle partition.
+# The rows that one task merges and sorts. More rows get more tasks, not larger ones.
+TASK_ROWS = 500_000
+
+# Scores are cut into this many slices for each task.
 _SLICES_PER_TASK = 2
 
 
@@ -48,8 +51,8 @@ def roc_auc(
     """Per group: its `positives`, its `negatives` and the exact area under its ROC curve.
 
     The area is the share of positive-negative pairs in which the positive scores higher, with ties
-    counting half. It is null for a group that lacks a class. The work is divided by quantiles of
-    the scores, which may come from a table that is cheaper to read and has scores `like` these.
+    counting half. It is null for a group that lacks a class. The work is divided by the number and
+    the quantiles of the scores, which may come from a cheaper table with scores `like` these.
     """
     scores = (df if like is None else like).select(F.col(score_col).alias("score"))
     return roc_auc_from_counts(_as_counts(df, groups, score_col, label_col), groups, scores)
@@ -65,18 +68,20 @@ def roc_auc_from_counts(
     window over the whole group. A score that is itself a quantile has a slice of its own, in as
     many parts as it fills quantiles, so that no frequent score overloads a task.
     """
-    bounds, ways = zip(*sorted(_score_quantiles(df if like is None else like).items()))
+    tasks, quantiles = _tasks_and_quantiles(df if like is None else like)
+    bounds, ways = zip(*sorted(quantiles.items()))
     placed = with_count_at_most(df, "below", bounds, F.col("score"), "double")
     last = F.col("below") - 1
     is_bound = F.get(constant(bounds, "array<double>"), last) == F.col("score")
     part = F.when(is_bound, F.spark_partition_id() % constant(ways, "array<int>")[last])
 
     keys = [*groups, "below", "part"]
-    ties = placed.withColumn("part", part).repartition(*keys).groupBy(*keys, "score")
+    ties = placed.withColumn("part", part).repartition(tasks, *keys).groupBy(*keys, "score")
     slices = _merge_ranges(_with_tied_wins(ties.agg(*_class_totals())), keys)
     tied_wins = F.sum("positives").cast("double") * F.sum("negatives") / 2
     wins = F.when(F.count("part") > 0, tied_wins).otherwise(F.sum("wins")).alias("wins")
-    by_group = slices.repartition(*groups) if groups else slices
+    # Small groups have about as many slices as rows, so this step needs as many tasks.
+    by_group = slices.repartition(tasks, *groups) if groups else slices
     ranges = by_group.groupBy(*groups, "score").agg(*_class_totals(), wins)
     return _merge_ranges(ranges, groups).select(*groups, *_area_columns())
 
@@ -117,13 +122,22 @@ def approx_roc_auc(
     return flagged(estimates, "too_coarse IS NULL").union(exact)
 
 
-def _score_quantiles(df: DataFrame) -> Counter:
-    """The finite scores that bound slices, at least one, and how many slices each one bounds."""
-    count = _SLICES_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _tasks_and_quantiles(df: DataFrame) -> tuple[int, Counter]:
+    """The tasks that the rows need, and quantiles for that many or for the shuffle partitions."""
+    spark = df.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows, quantiles = _score_quantiles(df, usual)
+    tasks = max(math.ceil(rows / TASK_ROWS), min(usual, spark.sparkContext.defaultParallelism))
+    return tasks, quantiles if tasks <= usual else _score_quantiles(df, tasks)[1]
+
+
+def _score_quantiles(df: DataFrame, tasks: int) -> tuple[int, Counter]:
+    """The row count, and the finite scores that bound slices, at least one, each with how many."""
+    count = _SLICES_PER_TASK * tasks
     shares = constant([number / count for number in range(1, count)], "array<double>")
     score = nan_to_null(F.col("score").cast("double"))
-    found = df.agg(F.percentile_approx(score, shares, 4 * count)).first()[0] or []
-    return Counter(filter(math.isfinite, found)) or Counter([0.0])
+    rows, found = df.agg(F.count("*"), F.percentile_approx(score, shares, 4 * count)).first()
+    return rows, Counter(filter(math.isfinite, found or [])) or Counter([0.0])
 
 
 def _as_counts(df: DataFrame, groups: list[str], score_col: str, label_col: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 
+from foldwise.operators import metrics
 from foldwise.plans import (
     exploration,
     exploration_sql,
@@ -28,6 +29,17 @@ def test_roc_areas_take_at_most_five_exchanges(spark, data_dir):
         assert plan_of(saved_predictions.roc_auc(spark, data_dir)).count("Exchange ") <= 5
 
 
+def test_more_scores_get_more_tasks_and_the_same_roc_areas(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr(
+        "least(id % 100, 50) AS key", "id % 997 / 997 AS score", "pmod(hash(id), 2) AS label"
+    )
+    expected = rows_of(metrics.roc_auc(rows, ["key"], "score", "label"))
+    monkeypatch.setattr(metrics, "TASK_ROWS", 1_000)
+    areas = metrics.roc_auc(rows, ["key"], "score", "label")
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(areas)) == ["20", "20"]
+    assert rows_of(areas) == expected
+
+
 def test_the_fare_test_reaches_the_scan(spark, data_dir):
     with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(feature_steps.high_fare_third_class_women(spark, data_dir))
