@@ -42,7 +42,7 @@ NEW = -1
 _LLOYD_STEPS = 3
 
 # The most distances that a task holds at once.
-_DISTANCES_AT_ONCE = 2**20
+_DISTANCES_AT_ONCE = 2**18
 
 # Inside a tile: the queries that are answered together, and the side of one matrix product.
 _QUERIES_AT_ONCE = 2**12
@@ -52,9 +52,8 @@ _PRODUCT_SIDE = 2**9
 _SLACK = 1e-10
 
 _VISITS = "id long, fold long, vector {}, reach double, shard int, first_cell int, cells binary"
-_FOUND = pa.schema(
+_NEIGHBOUR = pa.struct(
     {
-        "query": pa.int64(),
         "closeness": pa.float64(),
         "id": pa.int64(),
         "distance": pa.float64(),
@@ -62,6 +61,7 @@ _FOUND = pa.schema(
         "cell": pa.int64(),
     }
 )
+_FOUND = pa.schema({"id": pa.int64(), "neighbours": pa.list_(_NEIGHBOUR)})
 
 
 @dataclass(frozen=True)
@@ -150,9 +150,10 @@ class Search:
         shared = self._spark.sparkContext.broadcast((index.centroids, index.candidates, shards))
 
         def routes(batches: Batches) -> Iterator[_Routes]:
+            centroids, candidates, shards = shared.value
             for batch in batches:
-                for chunk in _chunks(batch, len(shared.value[0])):
-                    yield _Routes(chunk, *shared.value, cells, k)
+                for query, cell in _wanted_cells(batch, centroids, candidates, cells, k):
+                    yield _Routes(batch, query, cell, candidates, shards)
 
         self._routes = routes
         *self._visits, self.compared_pairs = array_sum(
@@ -173,13 +174,8 @@ class Search:
         visits = self._queries.mapInArrow(lambda rows: map(_Routes.visits, routes(rows)), schema)
         asked, stored = self._tiles(visits)
         found = asked.cogroup(stored).applyInArrow(answer, from_arrow_schema(_FOUND))
-        neighbour = F.struct(*found.drop("query").columns)
-        return (
-            first_rows(found, ["query"], ["closeness", "id"], k)
-            .groupBy("query")
-            .agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))
-            .withColumnRenamed("query", "id")
-        )
+        nearest_first = F.sort_array(F.flatten(F.collect_list("neighbours")))
+        return found.groupBy("id").agg(F.slice(nearest_first, 1, k).alias("neighbours"))
 
     def _tiles(self, visits: DataFrame) -> list:
         """Cut each shard's visits into parts, and copy the shard's vectors to every part."""
@@ -206,7 +202,7 @@ class Search:
 
 
 class _Routes:
-    """The cells and shards that some queries visit. The cells always hold `k` candidates.
+    """The shards that some of the `queries` visit, given their `_wanted_cells`.
 
     `shards` has the first and last shard of each cell. A piece is what one shard has of one cell.
     """
@@ -214,25 +210,19 @@ class _Routes:
     def __init__(
         self,
         queries: pa.RecordBatch,
-        centroids: np.ndarray,
+        query: np.ndarray,
+        cell: np.ndarray,
         candidates: np.ndarray,
         shards: np.ndarray,
-        cells: int,
-        k: int,
     ) -> None:
-        self._queries, filled = queries, candidates[NEW] > 0
-        candidates = candidates[queries["fold"].to_numpy()]
-        wanted = _wanted_cells(queries, centroids, candidates, cells, k)
-        self._pairs = (wanted * candidates).sum()
-
-        first, last = shards
-        pieces = (last - first + 1) * filled
-        cell = np.arange(len(pieces)).repeat(pieces)
-        shard = np.arange(len(cell)) + (first - pieces.cumsum() + pieces)[cell]
-        query, piece = wanted[:, cell].nonzero()
-        is_first = run_starts(query * (shard[-1] + 1) + shard[piece])
-        self._query, self._shard = query[is_first], shard[piece[is_first]]
-        self._visit, self._cell = is_first.cumsum() - 1, cell[piece]
+        self._queries, (first, last) = queries, shards
+        self._pairs = candidates[queries["fold"].to_numpy()[query], cell].sum()
+        pieces = (last[cell] - first[cell] + 1) * (candidates[NEW, cell] > 0)
+        shard = (first[cell] - pieces.cumsum() + pieces).repeat(pieces) + np.arange(pieces.sum())
+        query, self._cell = query.repeat(pieces), cell.repeat(pieces)
+        is_first = run_starts(query) | run_starts(shard)
+        self._query, self._shard = query[is_first], shard[is_first]
+        self._visit = is_first.cumsum() - 1
         self._first_cell = last.searchsorted(self._shard)
         self._n_cells = first.searchsorted(self._shard, "right") - self._first_cell
 
@@ -281,9 +271,32 @@ def _rounding(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return _SLACK * ((left**2).sum(axis=1) + (right**2).sum(axis=1).max())
 
 
+def _surroundings(
+    vectors: np.ndarray, centroids: np.ndarray, reach: np.ndarray | float = 0.0
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups of nearby vectors: their rows, the cells that matter to them, and their `_squares`.
+
+    A few centroids serve as pivots. For a vector at distance d from one, its nearest centroid and
+    that of anything within its `reach` lie within 2 (d + reach) of the pivot.
+    """
+    left, right, step = _as_queries(vectors), _as_members(centroids), math.isqrt(len(centroids))
+    pivots, to_pivots = _as_queries(centroids[::step]), left @ right[::step].T
+    pivot, rounding = to_pivots.argmin(axis=1), _rounding(vectors, centroids)
+    limit = 4 * (np.sqrt(abs(to_pivots.min(axis=1)) + rounding) + reach) ** 2 + rounding
+    order = pivot.argsort(kind="stable")
+    for rows in (order[group] for group in run_slices(pivot[order])):
+        is_far = right @ pivots[pivot[rows[0]]] > limit[rows].max()
+        near = np.flatnonzero(~is_far)
+        members = right[near] if is_far.any() else right
+        for chunk in _chunks(rows, len(near)):
+            yield chunk, near, left[chunk] @ members.T
+
+
 def _cells_of(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    members, chunks = _as_members(centroids).T, _chunks(_as_queries(vectors), len(centroids))
-    return np.concatenate([(chunk @ members).argmin(axis=1) for chunk in chunks])
+    cells = np.empty(len(vectors), dtype=np.int64)
+    for rows, near, squares in _surroundings(vectors, centroids):
+        cells[rows] = near[squares.argmin(axis=1)]
+    return cells
 
 
 def _nearest_centroid(pool: DataFrame, centroids: np.ndarray) -> Column:
@@ -316,21 +329,39 @@ def _cell_means(pool: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
 def _wanted_cells(
     queries: pa.RecordBatch, centroids: np.ndarray, candidates: np.ndarray, cells: int, k: int
-) -> np.ndarray:
-    """By query and cell: whether to visit it."""
-    vectors, reach = _matrix(queries["vector"]), queries["reach"].to_numpy()
-    squares = _squares(vectors, centroids)
-    order = squares.argsort(axis=1)
-    in_order = np.take_along_axis(candidates, order, axis=1)
-    wanted = np.empty(squares.shape, dtype=bool)
-    needed = (np.arange(len(centroids)) < cells) | (in_order.cumsum(axis=1) - in_order < k)
-    np.put_along_axis(wanted, order, needed, axis=1)
-    if np.isfinite(reach).all():
-        # A cell lies beyond the plane halfway between its centroid and the query's nearest one.
-        rounding = _rounding(vectors, centroids)[:, None]
-        apart = np.sqrt(abs(_squares(centroids[order[:, 0]], centroids)) + rounding)
-        wanted |= squares - squares.min(axis=1)[:, None] <= 2 * reach[:, None] * apart + rounding
-    return wanted
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a query and a cell to visit. A query's come together, ascend and hold `k` or all."""
+    vectors = _matrix(queries["vector"])
+    reach, folds = queries["reach"].to_numpy(), queries["fold"].to_numpy()
+    rounding, short = _rounding(vectors, centroids)[:, None], np.zeros(len(vectors), dtype=bool)
+
+    def pairs(rows: np.ndarray, near: np.ndarray, squares: np.ndarray, wanted: np.ndarray):
+        if (reach[rows] >= 0).any():
+            # A cell lies beyond the plane halfway between its centroid and the query's nearest one.
+            between = _squares(centroids[near[squares.argmin(axis=1)]], centroids[near])
+            leeway = 2 * reach[rows, None] * np.sqrt(abs(between) + rounding[rows])
+            wanted |= squares - squares.min(axis=1)[:, None] <= leeway + rounding[rows]
+        row, column = np.divmod(np.flatnonzero(wanted), len(near))
+        return rows[row], near[column]
+
+    sight = np.maximum(reach, 0) if cells == 1 else math.inf
+    for rows, near, squares in _surroundings(vectors, centroids, sight):
+        if cells == 1:
+            nearest = squares.argmin(axis=1)[:, None]
+        else:
+            nearest = squares.argpartition(min(cells, len(near)) - 1)[:, :cells]
+        wanted = np.zeros(squares.shape, dtype=bool)
+        np.put_along_axis(wanted, nearest, True, axis=1)
+        short[rows] = candidates[folds[rows, None], near[nearest]].sum(axis=1) < k
+        if (enough := ~short[rows]).any():
+            yield pairs(rows[enough], near, squares[enough], wanted[enough])
+
+    for rows in _chunks(np.flatnonzero(short), len(centroids)):
+        squares = _squares(vectors[rows], centroids)
+        order, wanted = squares.argsort(axis=1), np.empty(squares.shape, dtype=bool)
+        in_order = candidates[folds[rows, None], order]
+        np.put_along_axis(wanted, order, in_order.cumsum(axis=1) - in_order < k, axis=1)
+        yield pairs(rows, np.arange(len(centroids)), squares, wanted)
 
 
 def _nearest_in_tile(
@@ -417,8 +448,11 @@ class _Nearest:
         self._settle()
         shard, (query, member) = self._shard, self._pairs
         measured = [self._closeness(self._squares), shard.ids[member], np.sqrt(self._squares)]
-        columns = [self._ids[query], *measured, shard.labels[member], shard.cells[member]]
-        return pa.table(columns, schema=_FOUND)
+        fields = [*measured, shard.labels[member], shard.cells[member]]
+        neighbours = pa.record_batch(fields, schema=pa.schema(_NEIGHBOUR)).to_struct_array()
+        starts = np.flatnonzero(run_starts(query))
+        lists = pa.ListArray.from_arrays(np.append(starts, len(query)), neighbours)
+        return pa.table([self._ids[query[starts]], lists], schema=_FOUND)
 
     def _settle(self) -> None:
         pairs, squares = np.concatenate([self._pairs, *self._pending], axis=1), [self._squares]

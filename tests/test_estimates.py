@@ -187,6 +187,15 @@ def test_shards_are_of_even_size(spark, monkeypatch):
     assert neighbour_ids(search) == nearest.tolist()
 
 
+def test_vectors_find_their_cell_without_measuring_most_centroids():
+    points = np.random.default_rng(2).random((5_000, 3)) * [80, 300, 3]
+    centroids = np.unique(points[:2_500] + 0.5, axis=0)
+    measured = sum(each.size for *_, each in vector_neighbours._surroundings(points, centroids))
+    assert measured < 0.25 * len(points) * len(centroids)
+    nearest = [((centroids - point) ** 2).sum(axis=1).argmin() for point in points]
+    assert vector_neighbours._cells_of(points, centroids).tolist() == nearest
+
+
 @pytest.mark.parametrize("query", [vectors.vector_knn_classify, vectors.vector_knn_approx])
 @pytest.mark.parametrize(
     ("labels", "expected"), [([None], []), ([0, 9], [[], []]), ([0, 9, 9], [[2], [2], [1, 0]])]
