@@ -110,9 +110,10 @@ class OneBlock:
 
     def roc_auc(self, curves: Curves, count: int) -> np.ndarray:
         """The exact area under each ROC curve; NaN for a curve that lacks a class."""
-        areas = np.full(count, np.nan)
+        areas, ranked = np.full(count, np.nan), None
         for number, (scores, negatives, positives) in enumerate(zip(*curves(self._block))):
-            tie = np.unique(scores, return_inverse=True)[1]
+            if not np.array_equal(scores, ranked):
+                ranked, tie = scores, np.unique(scores, return_inverse=True)[1]
             negatives, positives = np.bincount(tie, negatives), np.bincount(tie, positives)
             if pairs := negatives.sum() * positives.sum():
                 areas[number] = positives @ (negatives.cumsum() - negatives / 2) / pairs

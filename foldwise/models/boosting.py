@@ -2,9 +2,10 @@
 
 import math
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.functions.scores import SCORE_DECIMALS
 from foldwise.models.base import require
-from foldwise.models.blocks import Block, Blocks, spread, start_scores
+from foldwise.models.blocks import Block, Blocks, BroadcastTable, spread, start_scores
 from foldwise.models.residual_trees import ResidualGrower, Rule, Sampling
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.tree_ensemble import Grown, Series, TreeClassifier
@@ -25,6 +26,8 @@ MIN_GAIN = 1e-6
 # With fewer (series, pattern) pairs than this, a round costs little more than its overhead.
 _PAIRS_WORTH_A_TASK = 1800
 
+_STRETCH_SCHEMA = pa.schema({"fold": pa.int64(), "areas": pa.binary(), "margins": pa.binary()})
+
 HISTORY_SCHEMA = pa.schema(
     {
         "round_no": pa.int64(),
@@ -88,7 +91,7 @@ class Boosting(TreeClassifier):
         rules = [series.classifier.rule(questions.n_features) for series in batch]
         samplings = list(map(_sampling, batch))
         grower = ResidualGrower(questions, rules, samplings, cls.second_order)
-        for number in range(sizes.max()):
+        for number in range(batch[0].first, sizes.max()):
             nodes = grower.grow(blocks, number, longest, members * (number < sizes[:, None]))
             blocks.settle()
             yield Grown(everyone, np.full(len(batch), number), nodes)
@@ -168,27 +171,66 @@ def early_stopping(training: TrainingSet, boosting: Boosting, patience: int) ->
     Returns the areas of each round up to the best one, whose `round_no` is the number of trees to
     use. `boosting.n_estimators` is the most rounds that are tried.
     """
-    questions, folds = Questions(training.encoder), np.arange(training.n_folds)
+    table, questions = training.table, Questions(training.encoder)
+    if isinstance(table, BroadcastTable) and table.block_rows > _PAIRS_WORTH_A_TASK:
+        history = _up_to_best(_areas_from_fold_tasks(training, boosting, 2 * patience), patience)
+        return training.spark.createDataFrame(pa.table(history, schema=HISTORY_SCHEMA))
+
+    def work(blocks: Blocks, batch: Sequence[Series]) -> dict:
+        rounds = boosting.grow(blocks, questions, batch)
+        next(rounds)
+        return _up_to_best((_areas(blocks, batch) for _ in rounds), patience)
+
+    folds = range(training.n_folds)
+    batch = [Series(boosting, fold, {fold: boosting.n_estimators}) for fold in folds]
+    return materialize(table.run(work, [batch], HISTORY_SCHEMA))
+
+
+def _areas(blocks: Blocks, batch: Sequence[Series]) -> np.ndarray:
+    """The ROC areas of the current margins: on fitted and on held-out rows, by series."""
+    folds = np.array([series.held_out for series in batch])
 
     def curves(block: Block):
         counts = np.concatenate([block.fitted(folds), block.held_out(folds)], axis=1)
         return np.concatenate([block.scores] * 2), *counts
 
-    def work(blocks: Blocks, batch: Sequence[Series]) -> dict:
-        history, best_round, best_area = [], 0, -math.inf
-        rounds = boosting.grow(blocks, questions, batch)
+    return blocks.roc_auc(curves, 2 * len(folds)).reshape(2, -1)
+
+
+def _areas_from_fold_tasks(
+    training: TrainingSet, boosting: Boosting, stretch: int
+) -> Iterator[np.ndarray]:
+    """Every round's `_areas`. Each fold has a task, and each job adds a `stretch` of rounds."""
+    questions, margins = Questions(training.encoder), dict.fromkeys(range(training.n_folds))
+
+    def work(blocks: Blocks, task: tuple[Series, bytes | None]) -> dict:
+        series, reached = task
+        rounds = boosting.grow(blocks, questions, [series])
         next(rounds)
-        for round_no, _ in enumerate(rounds, start=1):
-            train, valid = np.split(blocks.roc_auc(curves, 2 * len(folds)), 2)
-            history.append((round_no, *_mean_and_deviation(train), *_mean_and_deviation(valid)))
-            if (area := round(history[-1][3], SCORE_DECIMALS)) > best_area:
-                best_round, best_area = round_no, area
-            elif round_no - best_round >= patience:
-                break
-        return dict(zip(HISTORY_SCHEMA.names, zip(*history[:best_round])))
-
-    batch = [Series(boosting, fold, {fold: boosting.n_estimators}) for fold in folds.tolist()]
-    return materialize(training.table.run(work, [batch], HISTORY_SCHEMA))
+        if reached is not None:
+            blocks.update(lambda block: np.copyto(block.scores, np.frombuffer(reached)))
+        areas = np.array([_areas(blocks, [series]) for _ in rounds]).tobytes()
+        reached = blocks.total(lambda block: block.scores, (blocks.block_rows,)).tobytes()
+        return {"fold": [series.held_out], "areas": [areas], "margins": [reached]}
+
+    cuts = [*range(0, boosting.n_estimators, max(stretch, 1)), boosting.n_estimators]
+    for first, last in pairwise(cuts):
+        tasks = [(Series(boosting, fold, {fold: last}, first), margins[fold]) for fold in margins]
+        rows = sorted(training.table.run(work, tasks, _STRETCH_SCHEMA).collect())
+        margins = {row.fold: row.margins for row in rows}
+        yield from np.stack([np.frombuffer(row.areas).reshape(-1, 2) for row in rows], axis=2)
+
+
+def _up_to_best(areas: Iterable[np.ndarray], patience: int) -> dict:
+    """The columns of `HISTORY_SCHEMA`, from no more rounds of `_areas` than the rule needs."""
+    history, best_round, best_area = [], 0, -math.inf
+    for round_no, (train, valid) in enumerate(areas, start=1):
+        history.append((round_no, *_mean_and_deviation(train), *_mean_and_deviation(valid)))
+        if (area := round(history[-1][3], SCORE_DECIMALS)) > best_area:
+            best_round, best_area = round_no, area
+        elif round_no - best_round >= patience:
+            break
+    return dict(zip(HISTORY_SCHEMA.names, zip(*history[:best_round])))
 
 
 def _sampling(series: Series) -> Sampling:

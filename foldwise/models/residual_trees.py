@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from foldwise.functions.batches import run_slices
 from foldwise.models.blocks import Block, Blocks, OneBlock
 from foldwise.models.trees import TIE_TOLERANCE, Answers, FeatureOrders, Nodes, Questions, mixed
 
@@ -26,6 +27,10 @@ _SAMPLED_ROUNDS = 128
 # Up to this many sums per tree, a product with the indicator matrix beats counting code by code.
 _DENSE_SUMS = 400
 
+# A whole table of this many patterns is summed by bundles of features, with so many combinations.
+_BUNDLED_PATTERNS = 2**12
+_BUNDLE_COMBINATIONS = 2**10
+
 _TINY = 1e-150
 
 
@@ -173,6 +178,44 @@ def _shrink(residual: np.ndarray, l1: np.ndarray) -> np.ndarray:
     return residual - residual.clip(-l1, l1) if np.count_nonzero(l1) else residual
 
 
+class _Bundles:
+    """Features in bundles, so that one count by combination gives the sums of all their codes."""
+
+    def __init__(self, codes: np.ndarray, n_sums: int) -> None:
+        bundles: list[tuple[list[int], np.ndarray]] = []
+        for at in np.argsort(-np.ptp(codes, axis=0), kind="stable"):
+            for positions, combination in bundles:
+                joint = np.unique(combination * n_sums + codes[:, at], return_inverse=True)[1]
+                if joint.max() < _BUNDLE_COMBINATIONS:
+                    positions.append(at)
+                    combination[:] = joint
+                    break
+            else:
+                bundles.append(([at], np.unique(codes[:, at], return_inverse=True)[1]))
+        self._n_sums, self._bundles = n_sums, []
+        for positions, combination in bundles:
+            examples = np.unique(combination, return_index=True)[1]
+            self._bundles.append((combination, codes[examples][:, positions].T))
+
+    def sums(self, statistics: np.ndarray, node: np.ndarray | None, n_nodes: int) -> np.ndarray:
+        """One tree's sums by statistic, code and node. Patterns at node `n_nodes` are left out.
+
+        Without a `node`, all patterns are at the root.
+        """
+        sums, width = np.zeros((len(statistics), self._n_sums, n_nodes + 1)), n_nodes + 1
+        for combination, codes in self._bundles:
+            entry = combination * width
+            if node is not None:
+                entry += node
+            targets = np.add.outer(codes * width, np.arange(width)).reshape(len(codes), -1)
+            for total, statistic in zip(sums, statistics):
+                counted = np.bincount(entry, statistic, targets.shape[1])
+                for target in targets:
+                    np.add.at(total.reshape(-1), target, counted)
+                total[-1] = counted.reshape(-1, width).sum(axis=0)
+        return sums[..., :-1]
+
+
 class _Round:
     """A block's lookup tables, and by tree and pattern its statistics and place in this round."""
 
@@ -181,6 +224,9 @@ class _Round:
         self.n_sums, self.place, self.statistics = questions.n_codes + 1, None, None
         self._codes, self._rounds = block.codes, max(_SAMPLED_ROUNDS // n_buckets, 1)
         self._samples: dict[Sampling, np.ndarray] = {}
+        # A part of a table is read anew for every sum, which would not repay the bundling.
+        is_bundled = len(block.buckets) == n_buckets and len(block) >= _BUNDLED_PATTERNS
+        self.bundles = _Bundles(block.codes, self.n_sums) if is_bundled else None
 
     @cached_property
     def has_code(self) -> np.ndarray:
@@ -225,6 +271,16 @@ def _start_round(
 
 def _place_sums(tree: np.ndarray, place: np.ndarray, block: Block) -> np.ndarray:
     state, trees = block.growth, len(block.growth.place)
+    if state.bundles:
+        sums = []
+        for own in run_slices(tree):
+            number, size = tree[own.start], own.stop - own.start
+            numbers = np.full(place[-1] + 2, size)
+            numbers[place[own]] = np.arange(size)
+            node = numbers.take(state.place[number], mode="clip") if place[0] >= trees else None
+            sums.append(state.bundles.sums(state.statistics[:, number], node, size))
+        return np.concatenate(sums, axis=2)
+
     if len(place) * state.n_sums <= _DENSE_SUMS * trees:
         amounts = state.statistics
         if place[0] >= trees:

@@ -61,7 +61,10 @@ def tune_on_numbers(study: Study, bins: int = 32) -> DataFrame:
     model = fit_folds(training, tuning.best.classifier, refit=True)
 
     encoded = training.encoder.encode(test).select(ID, CODES)
-    chances = materialize(model.predict(distinct_patterns(training.patterns, encoded)))
+    # The patterns take few bytes but thousands of trees each, so they are dealt to every core.
+    cores = study.spark.sparkContext.defaultParallelism
+    patterns = distinct_patterns(training.patterns, encoded).repartition(cores)
+    chances = materialize(model.predict(patterns))
     rows = union_tagged({"train": training.rows, "test": encoded}, "dataset")
     own_fit = F.coalesce(F.col(FOLD), F.lit(N_FOLDS))
     scored = lookup_join(rows, chances, [CODES]).select(

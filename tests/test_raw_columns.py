@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from foldwise.models import subtrees, training_set
+from foldwise.models import blocks, boosting, residual_trees, subtrees, training_set
+from foldwise.models.tree_ensemble import Series
+from foldwise.models.trees import Questions
 from foldwise.operators.encoding import ThresholdEncoder
 from foldwise.plans import preparation_sql, raw_columns
 from foldwise.plans.passengers import FEATURES
@@ -103,6 +105,46 @@ def test_the_study_on_numbers_cuts_them_into_32_bins(sample, tmp_path, monkeypat
     assert stopped.value.args[0] == ThresholdEncoder.fit(numbers, raw_columns.NUMBERS, 32).edges
 
 
+@pytest.fixture(scope="module")
+def many_patterns(spark):
+    numbers = [f"pmod(hash(id, {size}), {size}) AS x{size}" for size in (3, 5, 29, 31)]
+    rows = spark.range(12_000).selectExpr("id", *numbers)
+    rows = rows.selectExpr("*", "int(pmod(hash(id), 90) < x29 + x31 + 9 * x3) AS y")
+    encoder = ThresholdEncoder({f"x{size}": list(range(size - 1)) for size in (3, 5, 29, 31)})
+    return training_set.TrainingSet.encoded_by(rows, encoder, "id", "y", rows.id % 5)
+
+
+def test_early_stopping_on_many_patterns_gives_each_fold_a_task(many_patterns, monkeypatch):
+    tasks, run = [], blocks.BroadcastTable.run
+
+    def counted(table, work, batches, schema):
+        tasks.append(len(batches))
+        return run(table, work, batches, schema)
+
+    monkeypatch.setattr(blocks.BroadcastTable, "run", counted)
+    model = boosting.RegularizedBoosting(0.5, 40, subsample=0.8, colsample_bytree=0.8)
+    apart = boosting.early_stopping(many_patterns, model, patience=3).collect()
+    assert set(tasks) == {5} and 6 < len(apart) < 37
+    monkeypatch.setattr(boosting, "_PAIRS_WORTH_A_TASK", 10**9)
+    together = boosting.early_stopping(many_patterns, model, patience=3).collect()
+    assert_allclose(sorted(apart), sorted(together), atol=1e-12)
+
+
+def test_sums_by_bundles_of_features_grow_the_same_trees(many_patterns, monkeypatch):
+    patterns = many_patterns.patterns.selectExpr("*", "0 AS bucket").toArrow()
+    model = boosting.RegularizedBoosting(0.3, max_depth=5, subsample=0.8)
+
+    def margins(is_bundled: bool) -> np.ndarray:
+        block, batch = blocks.Block(patterns), [Series(model, n, {n: 5}) for n in range(3)]
+        list(model.grow(blocks.OneBlock(block, 1), Questions(many_patterns.encoder), batch))
+        assert bool(block.growth.bundles) == is_bundled
+        return block.scores
+
+    bundled = margins(True)
+    monkeypatch.setattr(residual_trees, "_BUNDLED_PATTERNS", 10**9)
+    assert_allclose(bundled, margins(False), atol=1e-12)
+
+
 def test_the_study_on_categories_equals_a_dense_fit(sample, tmp_path):
     raw = "SELECT passenger_id, ticket, cabin, embarked FROM {}_passengers"
     features = sample.sql(preparation_sql.FEATURES_SENTINEL)
